@@ -4,13 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from lectern.plans.lineage import checkpoint
 from lectern.plans.sizes import fits_broadcast, shuffle_partitions
 
 JOIN_KINDS = ("inner", "left", "right", "full")
 
-_MAX_SALTED_KEYS = 1000
+_MAX_HOT_KEYS = 1000
+_MAX_SALTS = 1024
+_SALTS_PER_PARTITION = 8
 _PROBE_FRACTION = 0.01
 
 
@@ -23,10 +26,10 @@ def salted_join(
 ) -> DataFrame:
     """The rows of ``left.join(right, keys, how)``, with the hot keys of ``left`` spread out.
 
-    Left rows with one of the most frequent keys are dealt over all shuffle partitions, and the
-    right rows with these keys are copied to each. All other rows join as usual. Unlike Spark's
-    adaptive skew handling, this also works for right and full joins and for an aggregated right
-    side. ``left`` is read twice, so it should be a stored or checkpointed table.
+    The left rows of a hot key are dealt over many salts, and its right rows are copied to each
+    salt. All other rows join as usual. Unlike Spark's adaptive skew handling, this also works for
+    right and full joins and for an aggregated right side. The keys of ``left`` are read twice, so
+    it should be a stored or checkpointed table.
 
     Null keys match each other only if ``null_safe``. Right and full joins take a single key.
     """
@@ -36,12 +39,13 @@ def salted_join(
     if keeps_right and len(keys) > 1:
         raise ValueError(f"A salted {how} join takes a single key.")
 
-    salts = shuffle_partitions(left.sparkSession)
+    salts = min(_SALTS_PER_PARTITION * shuffle_partitions(left.sparkSession), _MAX_SALTS)
     key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
-    is_hot = _among_most_frequent(left, key, min(salts, _MAX_SALTED_KEYS))
-    # The partition id parts identical rows and, unlike a random number, is the same on a retry.
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), F.lit(salts)).cast("int")
-    left_salt = F.when(is_hot if null_safe else is_hot | key.isNull(), dealt).otherwise(0)
+    hot = _hot_keys(left, key)
+    is_hot = F.when(key.isNull(), null_safe and None in hot).otherwise(key.isin(*hot - {None}))
+    # Null keys that match nothing need no partner, so they can always be dealt out.
+    is_dealt = is_hot if null_safe else is_hot | key.isNull()
+    left_salt = F.when(is_dealt, _deal(left, salts)).otherwise(0)
     right_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted_left = left.withColumn("_salt", left_salt).alias("l")
     salted_right = right.select("*", is_hot.alias("_hot"), right_salt.alias("_salt")).alias("r")
@@ -59,15 +63,25 @@ def salted_join(
     )
 
 
-def _among_most_frequent(rows: DataFrame, key: Column, count: int) -> Column:
-    """A test for the ``count`` most frequent keys; any other holds about 1/count rows at most.
+def _hot_keys(rows: DataFrame, key: Column) -> set:
+    """The keys that alone would fill over half of an evenly loaded shuffle partition.
 
-    The keys are found in a sample, which only steers where rows go and never which are joined.
+    They are found in a sample, which only steers where rows go and never which are joined.
     """
     probe = rows.select(key.alias("key")).sample(_PROBE_FRACTION, seed=0)
-    frequent = [row.key for row in probe.groupBy("key").count().sort(F.desc("count")).take(count)]
-    listed = key.isin([value for value in frequent if value is not None])
-    return F.when(key.isNull(), None in frequent).otherwise(listed)
+    counts = probe.rollup("key").agg(F.count("*").alias("rows"), F.grouping("key").alias("all"))
+    largest = counts.sort(F.desc("all"), F.desc("rows")).take(1 + _MAX_HOT_KEYS)
+    partitions = shuffle_partitions(rows.sparkSession)
+    return {row.key for row in largest[1:] if 2 * partitions * row.rows > largest[0].rows}
+
+
+def _deal(rows: DataFrame, piles: int) -> Column:
+    """A pile number for each row. Unlike a random number, it is the same when a task is retried.
+
+    The partition id is part of it so that even identical rows end up on different piles.
+    """
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *plain), F.lit(piles)).cast("int")
 
 
 def lookup_join(
@@ -100,8 +114,7 @@ def pair_with_each(rows: DataFrame, others: DataFrame) -> DataFrame:
     slices = int(shuffle_partitions(rows.sparkSession) ** 0.5) + 1
 
     def tiled(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
-        own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *side.columns), F.lit(slices))
         every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
-        return side.withColumn(own_axis, own_slice.cast("int")).withColumn(other_axis, every_slice)
+        return side.withColumn(own_axis, _deal(side, slices)).withColumn(other_axis, every_slice)
 
     return tiled(rows, "_x", "_y").join(tiled(others, "_y", "_x"), ["_x", "_y"]).drop("_x", "_y")

@@ -14,6 +14,7 @@ from lectern.operators.graphs import connected_components
 from lectern.operators.joins import lookup_join, salted_join
 from lectern.operators.ranking import top_per_group
 from lectern.plans.lineage import checkpoint
+from lectern.plans.sizes import shuffle_partitions
 from lectern.subtitles.courses import counts_with_spread, filed
 
 SIGNATURE_SIZE = 10
@@ -29,22 +30,30 @@ def signatures(lines: DataFrame) -> DataFrame:
 
 
 def related_pairs(course_signatures: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
-    """Every pair of courses whose signatures share ``min_shared`` words or more, with the words."""
-    keyed = _under_each_key(course_signatures, min_shared)
-    lower = keyed.toDF("course_a", "signature_a", "key")
-    higher = keyed.toDF("course_b", "signature_b", "key")
-    shared = F.array_intersect("signature_a", "signature_b")
-    # A pair that shares more words meets under several keys; it is kept under the first alone.
-    first_key = F.array_join(F.slice(shared, 1, min_shared), " ")
+    """Every pair of courses whose signatures share ``min_shared`` words or more, with the words.
+
+    Only different signatures are compared, so the copies of a course cost nothing until the
+    result itself is unfolded, which is spread over all tasks.
+    """
+    courses = checkpoint(course_signatures.withColumn("text", F.array_join("signature", " ")))
+    keyed = checkpoint(_under_each_key(courses.drop("course_id").distinct(), min_shared))
+    others = keyed.select("key", F.col("signature").alias("other"))
+    shared = F.array_intersect("signature", "other")
+    # Signatures that share more words meet under several keys; only the first key counts.
+    related = (
+        salted_join(keyed, others, ["key"])
+        .where(F.col("key") == F.array_join(F.slice(shared, 1, min_shared), " "))
+        .select("text", F.array_join("other", " ").alias("other"), shared.alias("shared_words"))
+    )
+    firsts = courses.select("text", F.col("course_id").alias("course_a"))
+    seconds = courses.select(F.col("text").alias("other"), F.col("course_id").alias("course_b"))
+    halves = lookup_join(firsts, related, ["text"]).drop("text")
+    halves = checkpoint(halves.repartition(shuffle_partitions(courses.sparkSession), "course_a"))
     return (
-        salted_join(lower, higher, ["key"])
-        .where((F.col("course_a") < F.col("course_b")) & (F.col("key") == first_key))
-        .select(
-            "course_a",
-            "course_b",
-            F.size(shared).alias("shared_count"),
-            shared.alias("shared_words"),
-        )
+        lookup_join(halves, seconds, ["other"])
+        .where(F.col("course_a") < F.col("course_b"))
+        .withColumn("shared_count", F.size("shared_words"))
+        .select("course_a", "course_b", "shared_count", "shared_words")
     )
 
 
@@ -56,7 +65,7 @@ def families(
     Linking each course to the lowest course under each of its keys connects the same courses as
     linking all pairs, with a number of links that stays linear.
     """
-    keyed = _under_each_key(course_signatures, min_shared).drop("signature")
+    keyed = _under_each_key(checkpoint(course_signatures), min_shared).drop("signature")
     hubs = (
         keyed.groupBy("key")
         .agg(F.min("course_id").alias("hub"), F.count("*").alias("members"))
@@ -78,15 +87,15 @@ def families(
     )
 
 
-def _under_each_key(course_signatures: DataFrame, min_shared: int) -> DataFrame:
+def _under_each_key(rows: DataFrame, min_shared: int) -> DataFrame:
+    """Repeat each row for every ``key`` of ``min_shared`` words from its sorted ``signature``."""
     choices = ", ".join(
         f"array({', '.join(map(str, places))})"
         for places in combinations(range(SIGNATURE_SIZE), min_shared)
     )
     chosen_words = [F.get("signature", F.col("places")[i]) for i in range(min_shared)]
     return (
-        checkpoint(course_signatures)
-        .withColumn("places", F.explode(F.expr(f"array({choices})")))
+        rows.withColumn("places", F.explode(F.expr(f"array({choices})")))
         .where(F.array_max("places") < F.size("signature"))
-        .select("course_id", "signature", F.concat_ws(" ", *chosen_words).alias("key"))
+        .select(*rows.columns, F.concat_ws(" ", *chosen_words).alias("key"))
     )

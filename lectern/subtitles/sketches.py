@@ -49,6 +49,8 @@ def frequent_words(lines: DataFrame, share: float) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"),
             F.count("*").alias("words"),
         )
+        # Without a grouping key, a task that gets no sketch would fail to combine nothing.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("words").alias("all_words"),

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -78,6 +80,23 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in rows.columns)))
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
+
+
+def table_rows(folder: str, table: str, *columns: str) -> list[tuple]:
+    """Some columns of an input table, read without Spark."""
+    return tuples(pq.read_table(Path(folder, f"{table}.parquet"), columns=list(columns)))
+
+
+def words_of(line: str) -> list[str]:
+    """The words of a subtitle line, found without Spark."""
+    cleaned = re.sub(r"[^a-zA-Z \t-\r]", "", line).lower()
+    return [piece for piece in cleaned.split(" ") if len(piece) > 3] if cleaned.strip() else []
+
+
 def assert_rows(actual: DataFrame, expected: Iterable[tuple], ordered: bool = False) -> None:
     """Assert equal rows, repeats included. Floats may differ in their last digits."""
     found, wanted = tuples(actual), list(expected)

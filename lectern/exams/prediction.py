@@ -5,7 +5,6 @@ described by aggregates that stay distributed, and a small regression learns how
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +19,7 @@ from lectern.plans.lineage import checkpoint
 _PAPER_PRIOR = 20
 _STUDENT_PRIOR = 1
 _PENALTY = 1e-4
+_ROC_STEPS = 100_000
 
 
 def describe_sittings(results: DataFrame, held_out: Column) -> DataFrame:
@@ -74,12 +74,24 @@ def _paper_levels(sittings: DataFrame, known: Column, mean: float) -> DataFrame:
 
 
 def _split(sittings: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
-    """The labelled rows to learn from, and the held-out rows with the target as ``actual``."""
-    rows = sittings.withColumn("features", array_to_vector(F.array("level", "ability")))
-    training = rows.where(~F.col("held_out") & F.col(target).isNotNull())
+    """The examples to learn from, and the held-out rows with the target as ``actual``.
+
+    Examples that agree to the nearest mark become one with a ``weight``, so the regression
+    iterates over a few thousand rows however many results there are.
+    """
+    features = array_to_vector(F.array("level", "ability")).alias("features")
+    examples = (
+        sittings.where(~F.col("held_out") & F.col(target).isNotNull())
+        .groupBy(
+            F.rint("level").alias("level"),
+            F.rint("ability").alias("ability"),
+            F.col(target).cast("double").alias("label"),
+        )
+        .agg(F.count("*").alias("weight"))
+    )
     return (
-        training.select("features", F.col(target).cast("double").alias("label")),
-        rows.where("held_out").select("result_id", F.col(target).alias("actual"), "features"),
+        checkpoint(examples).select(features, "label", "weight"),
+        sittings.where("held_out").select("result_id", F.col(target).alias("actual"), features),
     )
 
 
@@ -97,7 +109,7 @@ def predict_scores(sittings: DataFrame) -> DataFrame:
     constant = _only_label(training, default=(MIN_SCORE + MAX_SCORE) / 2)
     if constant is not None:
         return held_out.select("result_id", "actual", F.lit(constant).alias("predicted"))
-    model = LinearRegression(regParam=_PENALTY).fit(training)
+    model = LinearRegression(weightCol="weight", regParam=_PENALTY).fit(training)
     in_range = F.least(F.greatest("prediction", F.lit(MIN_SCORE)), F.lit(MAX_SCORE))
     return model.transform(held_out).select("result_id", "actual", in_range.alias("predicted"))
 
@@ -108,7 +120,7 @@ def predict_top_grades(sittings: DataFrame) -> DataFrame:
     constant = _only_label(training, default=0.5)
     if constant is not None:
         return held_out.select("result_id", "actual", F.lit(constant).alias("probability"))
-    model = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(training)
+    model = LogisticRegression(weightCol="weight", regParam=_PENALTY).fit(training)
     chance = vector_to_array(F.col("probability"))[1].alias("probability")
     return model.transform(held_out).select("result_id", "actual", chance)
 
@@ -125,12 +137,25 @@ def score_errors(predictions: DataFrame, sittings: DataFrame) -> DataFrame:
 
 
 def top_grade_quality(predictions: DataFrame) -> DataFrame:
-    """One row with the area under the ROC curve, and the mean chance beside the true share."""
-    graded = predictions.dropna().withColumn("label", F.col("actual").cast("double"))
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    return graded.agg(
-        F.count("*").alias("results"),
-        F.lit(evaluator.evaluate(graded)).alias("area_under_roc"),
-        F.avg("probability").alias("mean_probability"),
-        F.avg("label").alias("top_share"),
+    """One row with the area under the ROC curve, and the mean chance beside the true share.
+
+    The curve is drawn from a histogram of the chances, to five decimals.
+    """
+    top, other = F.col("top"), F.col("other")
+    steps = (
+        predictions.dropna()
+        .groupBy(F.rint(F.col("probability") * _ROC_STEPS).alias("step"))
+        .agg(
+            F.count_if("actual").cast("double").alias("top"),
+            F.count_if(~F.col("actual")).cast("double").alias("other"),
+            F.sum("probability").alias("chances"),
+        )
+        .withColumn("outranked", F.sum(other).over(Window.orderBy("step")) - other / 2)
+    )
+    pairs = F.sum(top) * F.sum(other)
+    return steps.agg(
+        F.sum(top + other).cast("long").alias("results"),
+        F.try_divide(F.sum(top * F.col("outranked")), pairs).alias("area_under_roc"),
+        (F.sum("chances") / F.sum(top + other)).alias("mean_probability"),
+        (F.sum(top) / F.sum(top + other)).alias("top_share"),
     )

@@ -9,7 +9,7 @@ from lectern.exams.results import RESULTS_VIEW, TOP_GRADE, with_numbers
 from lectern.functions.numbers import decimal_number, whole_number, whole_part
 from lectern.operators.pivots import discover_values, lengthen, widen
 from lectern.operators.ranking import numbered_report
-from lectern.plans.lineage import checkpoint
+from lectern.plans.lineage import checkpoint, computed_once
 from lectern.sources.stored import SnapshotTable
 
 _MEASURES = ("average", "std")
@@ -19,16 +19,17 @@ def _heading(measure: str, year: object) -> str:
     return f"{measure}_{year}"
 
 
-def _score_cells(results: DataFrame, year: Column) -> DataFrame:
-    """Mean and sample standard deviation per subject and year, to two decimals.
+def _to_two_decimals(value: Column) -> Column:
+    """Halves go away from zero. Summing noise is shed first, so that it cannot hide a half."""
+    return F.round(F.round(value, 11), 2)
 
-    The mean is taken in decimal arithmetic, so a mean that ends in an exact half is rounded the
-    same way however the rows are ordered.
-    """
-    score = decimal_number(F.col("score"))
-    return results.groupBy("subject", year.alias("year")).agg(
-        F.round(F.avg(score), 2).cast("double").alias("average"),
-        F.round(F.stddev_samp(score), 2).alias("std"),
+
+def _score_cells(results: DataFrame, year: Column) -> DataFrame:
+    """Mean and sample standard deviation per subject and year."""
+    scored = results.withColumn("score", computed_once(decimal_number(F.col("score"))))
+    return scored.groupBy("subject", year.alias("year")).agg(
+        _to_two_decimals(F.avg("score")).alias("average"),
+        _to_two_decimals(F.stddev_samp("score")).alias("std"),
     )
 
 

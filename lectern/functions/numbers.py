@@ -17,8 +17,8 @@ def whole_number(text: Column) -> Column:
 
 
 def decimal_number(text: Column) -> Column:
-    """Like :func:`whole_number` with an optional fraction, as a decimal of 18 places."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("decimal(28,18)"))
+    """Like :func:`whole_number` with an optional fraction, as a double."""
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def whole_part(text: Column) -> Column:

@@ -93,11 +93,11 @@ def page_rank(
     lists = _neighbour_lists(distinct, nodes).repartition(partitions, *place).persist()
     try:
         lists.count()
-        state = nodes.select("id", "pieces", F.lit(1.0).alias("score"), F.lit(1.0).alias("last"))
-        weight = 1.0
+        starts = {"score": 1.0, "last": 1.0, "weight": 1.0}
+        state = nodes.select("id", "pieces", *[F.lit(v).alias(name) for name, v in starts.items()])
+        advance = _page_rank_step(lists, place, damping)
         for step in range(1, _MAX_STEPS + 1):
-            state = _spread_scores(state, lists, place, damping, weight)
-            weight = 1 / (1 - damping**2 * (weight if step > 1 else 2) / 4)
+            state = advance(state)
             if step % _STEPS_PER_CHECKPOINT == 0:
                 state = checkpoint(state)
                 if state.where(F.abs(F.col("last") / F.col("score") - 1) > tolerance).isEmpty():
@@ -125,25 +125,31 @@ def _neighbour_lists(links: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _spread_scores(
-    state: DataFrame, lists: DataFrame, place: list[str], damping: float, weight: float
-) -> DataFrame:
+def _page_rank_step(
+    lists: DataFrame, place: list[str], damping: float
+) -> Callable[[DataFrame], DataFrame]:
     """One step: ``weight`` times the plain PageRank update plus the rest times the last score.
 
-    A node mails its own part to itself, so that the step reads the state only once.
+    A node mails its own part to itself, so that a step reads the state only once. The Chebyshev
+    weight travels with the state, so that all steps run the same compiled code.
     """
-    if "piece" in place:
-        state = state.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    weight, score = F.col("weight"), F.col("score")
     to_self = F.col("target") == F.col("id")
     kept = weight * (1 - damping) + (1 - weight) * F.col("last")
-    sent = weight * damping * F.col("score") / F.col("degree")
-    return (
-        lists.join(state.hint("shuffle_hash"), place)
-        .withColumn("target", F.explode("targets"))
-        .groupBy(F.col("target").alias("id"))
-        .agg(
-            F.max(F.when(to_self, F.col("pieces"))).alias("pieces"),
-            F.sum(F.when(to_self, kept).otherwise(sent)).alias("score"),
-            F.max(F.when(to_self, F.col("score"))).alias("last"),
-        )
-    )
+    sent = weight * damping * score / F.col("degree")
+    next_weight = 1 / (1 - damping**2 * F.when(weight == 1, 2).otherwise(weight) / 4)
+    received = [
+        F.sum(F.when(to_self, kept).otherwise(sent)).alias("score"),
+        F.max(F.when(to_self, score)).alias("last"),
+        F.max(F.when(to_self, next_weight)).alias("weight"),
+        F.max(F.when(to_self, F.col("pieces"))).alias("pieces"),
+    ]
+    each_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
+    each_target, receiver = F.explode("targets").alias("target"), F.col("target").alias("id")
+
+    def advance(state: DataFrame) -> DataFrame:
+        senders = state.select("*", each_piece) if "piece" in place else state
+        mail = lists.join(senders.hint("shuffle_hash"), place).select("*", each_target)
+        return mail.groupBy(receiver).agg(*received)
+
+    return advance

@@ -17,9 +17,9 @@ Order = Sequence[Column | str]
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
-def highest_first(score: str) -> Column:
-    """A descending sort key that ignores floating-point noise below the ninth decimal."""
-    return F.rint(F.col(score) * 1e9).desc()
+def highest_first(score: str, decimals: int = 9) -> Column:
+    """A descending sort key that ignores floating-point noise beyond so many ``decimals``."""
+    return F.rint(F.col(score) * 10**decimals).desc()
 
 
 def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:

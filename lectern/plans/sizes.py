@@ -15,6 +15,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan of long rows that has too few splits to keep every core busy.
+
+    A large input has many splits per core and is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasting is turned off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

@@ -1,12 +1,12 @@
 """Reading arriving files, and applying each batch to a stored table exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lectern.plans.settings import settings
 from lectern.sources import filesystem
 from lectern.sources.inputs import Data, Inputs, MissingColumnError, is_parquet
 from lectern.sources.raw_files import CSV_DIALECT
@@ -15,7 +15,7 @@ from lectern.sources.stored import Versions
 
 FILES_PER_BATCH = 1000
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -77,7 +77,9 @@ class LiveTable:
             .foreachBatch(self._apply_once)
             .trigger(**trigger)
         )
-        with _state_on_disk(self.updates.sparkSession):
+        # No row is ever too late here, so state is never dropped and may outgrow the heap.
+        spark = self.updates.sparkSession
+        with settings(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -92,19 +94,3 @@ class LiveTable:
             batch.write.format("noop").mode("append").save()
         else:
             self.apply(batch, label)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started within keep their state in RocksDB, unless the session says otherwise.
-
-    No row is ever too late here, so state is never dropped and may outgrow the heap.
-    """
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)

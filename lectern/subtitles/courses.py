@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.operators.joins import lookup_join
-from lectern.operators.ranking import top_per_group
+from lectern.operators.ranking import highest_first, top_per_group
 from lectern.plans.lineage import checkpoint
+from lectern.plans.sizes import on_all_cores
 from lectern.subtitles.boring import group_count, keywords, word_spread
 from lectern.subtitles.words import most_frequent_first, text_lines, word_counts
 
@@ -39,13 +40,13 @@ def distinctive_words(lines: DataFrame, limit: int) -> DataFrame:
         .withColumn("score", F.col("total") * F.log(all_courses / F.col("courses")))
         .where(F.col("score") > 0)
     )
-    return top_per_group(scored, ["course_id"], [F.round("score", 6).desc(), "word"], limit)
+    return top_per_group(scored, ["course_id"], [highest_first("score", 6), "word"], limit)
 
 
 def source_keywords(documents: DataFrame, limit: int) -> DataFrame:
     """Each document source's ``limit`` most frequent words among those some source lacks."""
     usable = documents.where(F.col("source").isNotNull() & F.col("text").isNotNull())
-    counts = counts_with_spread(text_lines(usable), "source")
+    counts = counts_with_spread(text_lines(on_all_cores(usable)), "source")
     specific = counts.where(F.col("groups") < group_count(usable, "source")).drop("groups")
     return top_per_group(specific, ["source"], most_frequent_first(), limit)
 

@@ -1,56 +1,85 @@
-"""From the lines of subtitle files to timed cues."""
+"""From the lines of subtitle files to timed cues.
+
+Timing lines and blank lines are the breaks of a file. A section is a break with the lines after
+it up to the next break, and a cue is a section whose break is a timing.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lectern.functions.text import empty_to_null
 from lectern.operators.sequences import with_earlier_max
+from lectern.plans.lineage import materialize
+
+BLOCK_LINES = 4096
 
 _CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}"
-_TIMING_LINE = rf"\A{_CLOCK} --> {_CLOCK}\z"
-_BLANK_LINE = r"\A[ \t]*\z"
+_BREAK = rf"\A(?:{_CLOCK} --> {_CLOCK}|[ \t]*)\z"
 _END_CLOCK_OFFSET = len("00:00:00,000 --> ")
-_BLOCK_LINES = 1 << 16
+_BLOCKS_PER_STRETCH = 256
 
 
-def cues(lines: DataFrame) -> DataFrame:
+def cues(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per timing line: where it stands, ``start_ms``, ``end_ms`` and its ``speech``.
 
-    The speech is the lines that follow it up to the next timing or blank line, joined by spaces.
-    Lines loaded twice count once, and a malformed timing is ordinary speech.
+    Lines loaded twice count once, and a malformed timing is ordinary speech. The text is shuffled
+    once, into blocks of ``block_lines``, so a huge file is spread over many tasks. Only the
+    sections at the edges of the blocks move again, to be joined with their other parts.
     """
-    line, line_no = F.col("line"), F.col("line_no")
-    is_timing = F.when(line.rlike(_TIMING_LINE), True).when(line.rlike(_BLANK_LINE), False)
-    marked = lines.select("file_id", "line_no", "course_id", "line").distinct()
-    marked = marked.withColumn("is_timing", is_timing)
-    is_speech = F.col("is_timing").isNull()
-    placed = with_earlier_max(
-        marked,
-        keys=["file_id"],
-        clock="line_no",
-        block=F.floor(line_no / _BLOCK_LINES),
-        value=F.when(~is_speech, F.struct("line_no", "is_timing")),
-        name="last_break",
+    sections = materialize(_block_sections(lines, block_lines))
+    whole = sections.where(~F.col("at_edge")).select("file_id", "opener", "speech")
+    return whole.union(_joined_across_blocks(sections.where("at_edge"), block_lines)).select(
+        "file_id",
+        "opener.line_no",
+        "opener.course_id",
+        _milliseconds(F.col("opener.line"), 0).alias("start_ms"),
+        _milliseconds(F.col("opener.line"), _END_CLOCK_OFFSET).alias("end_ms"),
+        "speech",
     )
-    cue_line = F.when(F.col("is_timing"), line_no).when(
-        is_speech & F.col("last_break.is_timing"), F.col("last_break.line_no")
+
+
+def _block_sections(lines: DataFrame, block_lines: int) -> DataFrame:
+    """Each block's cues, and its sections ``at_edge``; lines before any break have no opener."""
+    different_lines = F.sort_array(F.collect_set(F.struct("line_no", "course_id", "line")))
+    blocks = lines.groupBy("file_id", F.floor(F.col("line_no") / block_lines))
+    block, start, stop = F.col("block"), F.col("start"), F.col("stop")
+    breaks = F.filter(
+        F.sequence(F.lit(0), F.size(block) - 1), lambda place: block[place]["line"].rlike(_BREAK)
     )
-    gathered = (
-        placed.withColumn("cue_line", cue_line)
-        .where(F.col("cue_line").isNotNull())
-        .groupBy("file_id", "cue_line")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "course_id", "line"))).alias("parts"))
+    bounds = F.arrays_zip(F.array_prepend("breaks", -1), F.array_append("breaks", F.size(block)))
+    return (
+        blocks.agg(different_lines.alias("block"))
+        .withColumn("breaks", breaks)
+        .select("file_id", "block", F.inline(bounds).alias("start", "stop"))
+        .where(stop > 0)
+        .select(
+            "file_id",
+            F.get(block, start).alias("opener"),
+            block[stop - 1]["line_no"].alias("last_line"),
+            F.array_join(F.slice(block, start + 2, stop - start - 1)["line"], " ").alias("speech"),
+            ((start < 0) | (stop == F.size(block))).alias("at_edge"),
+        )
+        .where(F.col("at_edge") | _opens_cue())
     )
-    timing = F.col("parts")[0]
-    return gathered.select(
-        "file_id",
-        F.col("cue_line").alias("line_no"),
-        timing["course_id"].alias("course_id"),
-        _milliseconds(timing["line"], 0).alias("start_ms"),
-        _milliseconds(timing["line"], _END_CLOCK_OFFSET).alias("end_ms"),
-        F.array_join(F.slice("parts.line", 2, F.size("parts")), " ").alias("speech"),
+
+
+def _joined_across_blocks(edges: DataFrame, block_lines: int) -> DataFrame:
+    """Give each section without an opener to the last break before it, and join up the cues."""
+    stretch = F.floor(F.col("last_line") / (block_lines * _BLOCKS_PER_STRETCH))
+    part = F.struct("last_line", empty_to_null(F.col("speech")).alias("text"))
+    return (
+        with_earlier_max(edges, ["file_id"], "last_line", stretch, F.col("opener"), "earlier")
+        .withColumn("opener", F.coalesce("opener", "earlier"))
+        .where(_opens_cue())
+        .groupBy("file_id", "opener")
+        .agg(F.array_join(F.sort_array(F.collect_list(part))["text"], " ").alias("speech"))
     )
 
 
+def _opens_cue() -> Column:
+    return F.col("opener.line").contains("-->")
+
+
 def _milliseconds(timing: Column, offset: int) -> Column:
     """The ``HH:MM:SS,mmm`` clock that starts ``offset`` characters into a timing line."""
     hours, minutes, seconds, millis = (

@@ -95,7 +95,8 @@ def _under_each_key(rows: DataFrame, min_shared: int) -> DataFrame:
     )
     chosen_words = [F.get("signature", F.col("places")[i]) for i in range(min_shared)]
     return (
-        rows.withColumn("places", F.explode(F.expr(f"array({choices})")))
+        rows.repartition(shuffle_partitions(rows.sparkSession))
+        .withColumn("places", F.explode(F.expr(f"array({choices})")))
         .where(F.array_max("places") < F.size("signature"))
         .select(*rows.columns, F.concat_ws(" ", *chosen_words).alias("key"))
     )

@@ -75,10 +75,12 @@ def test_top_grade_chances_rank_well_and_are_calibrated(spark, scale, caplog):
     held_out = [(n, None if grade is None else grade == "A+") for n, grade in grades if n % 5 == 0]
     assert [row[:2] for row in rows] == sorted(held_out)
     top, rest = (np.array([p for _, actual, p in rows if actual is kind]) for kind in (True, False))
-    assert (np.sign(np.subtract.outer(top, rest)).mean() + 1) / 2 > 0.8
+    area = (np.sign(np.subtract.outer(top, rest)).mean() + 1) / 2
+    assert area > 0.8
     graded = np.concatenate([top, rest])
     assert graded.mean() == pytest.approx(len(top) / len(graded), abs=0.03)
-    assert "area_under_roc=" in caplog.text
+    reported = re.search(r"area_under_roc=([\d.]+)", caplog.text)[1]
+    assert float(reported) == pytest.approx(area, abs=1e-3)
 
 
 @pytest.mark.parametrize("job", PREDICTIONS, ids=lambda job: job.__name__)

@@ -1,7 +1,6 @@
 """Column expressions, on text that is made up and deliberately malformed."""
 
 from datetime import date, datetime
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -39,7 +38,7 @@ def test_whole_numbers(spark):
 
 def test_decimal_numbers(spark):
     refused = dict.fromkeys(["7.", ".5", "61,5", "NaN", "A+"])
-    check(spark, numbers.decimal_number, {" 72.5": Decimal("72.5"), "-3": -3} | refused)
+    check(spark, numbers.decimal_number, {" 72.5": 72.5, "-3": -3} | refused)
     check(spark, numbers.whole_part, {"-1.9 ": -1, "-0.5": 0, "5." + "9" * 40: 5} | refused)
 
 

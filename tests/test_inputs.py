@@ -5,6 +5,7 @@ import gzip
 import pytest
 
 from lectern.logs.months import LOG_SCHEMA
+from lectern.plans.settings import settings
 from lectern.sources.inputs import (
     Inputs,
     MissingColumnError,
@@ -14,7 +15,7 @@ from lectern.sources.inputs import (
 )
 from lectern.sources.raw_files import write_csv
 from lectern.sources.schemas import INT, schema_of, split_by_schema
-from tests.support import assert_rows, frame, settings, tuples
+from tests.support import assert_rows, frame, tuples
 
 
 def test_csv_is_read_by_header_names_and_survives_ragged_lines(spark, tmp_path):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lectern.operators.joins import JOIN_KINDS, lookup_join, pair_with_each, salted_join
 from lectern.plans.inspection import plan_text
-from tests.support import LIKE_A_CLUSTER, assert_rows, frame, largest_task_share, settings
+from lectern.plans.settings import settings
+from tests.support import LIKE_A_CLUSTER, assert_rows, frame, largest_task_share
 
 LEFT = [*[(1, 0)] * 900, *[(None, 1)] * 900, *[(8, 2)] * 900, (2, 3), (2, 4), (3, None)]
 RIGHT = [(1, "a"), (1, "a"), (1, None), (2, "b"), (4, "c"), (None, "d")]

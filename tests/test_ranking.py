@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lectern.operators import ranking
-from tests.support import NO_COALESCING, assert_rows, frame, settings
+from lectern.plans.settings import settings
+from tests.support import NO_COALESCING, assert_rows, frame
 
 SCHEMA = "id long, amount int"
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lectern.operators import sequences
-from tests.support import NO_COALESCING, assert_rows, frame, largest_task_share, settings
+from lectern.plans.settings import settings
+from tests.support import NO_COALESCING, assert_rows, frame, largest_task_share
 
 SCHEMA = "key string, clock long, value long"
 

@@ -8,13 +8,14 @@ from lectern.logs import duckdb_sql as log_sql
 from lectern.logs import jobs as logs
 from lectern.measurements import duckdb_sql as measurement_sql
 from lectern.measurements import jobs as measurements
+from lectern.plans.settings import settings
 from lectern.streaming import duckdb_sql as stream_sql
 from lectern.streaming import jobs as streams
 from lectern.subtitles import duckdb_sql as subtitle_sql
 from lectern.subtitles import jobs as subtitles
 from lectern.visits import duckdb_sql as visit_sql
 from lectern.visits import jobs as visits
-from tests.support import LIKE_A_CLUSTER, assert_matches_sql, settings
+from tests.support import LIKE_A_CLUSTER, assert_matches_sql
 
 SQL_OF_JOB = {
     subtitles.subtitle_top_words: subtitle_sql.TOP_WORDS,

@@ -6,15 +6,16 @@ from pathlib import Path
 
 import pytest
 
+from lectern.plans.settings import settings
 from lectern.sources.inputs import Inputs, MissingInputError
 from lectern.sources.stored import SnapshotTable
-from lectern.subtitles import boring, jobs, similarity
+from lectern.subtitles import boring, cues, duckdb_sql, jobs, similarity
 from tests.odd_tables import BORING_WORDS, SUBTITLE_LINES
 from tests.support import (
     LIKE_A_CLUSTER,
+    assert_matches_sql,
     assert_rows,
     frame,
-    settings,
     table_rows,
     tuples,
     words_of,
@@ -81,6 +82,12 @@ def test_keyword_sequences_with_a_short_and_a_long_list(spark, max_inline_entrie
     assert_rows(found, [(sequence,) for sequence in kept if sequence])
 
 
+@pytest.mark.parametrize("block_lines", [1, 5])
+def test_cues_do_not_depend_on_where_blocks_end(spark, odd, block_lines):
+    found = cues.cues(frame(spark, "subtitle_lines", SUBTITLE_LINES), block_lines)
+    assert_matches_sql(found, duckdb_sql.CUES, odd)
+
+
 def test_related_pairs_equal_a_comparison_of_all_courses(spark):
     draw = random.Random(4)
     vocabulary = [f"word{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"]

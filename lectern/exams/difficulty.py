@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lectern.exams.results import student_marks
 from lectern.operators.joins import lookup_join
 from lectern.operators.linear import conjugate_gradients
-from lectern.plans.lineage import checkpoint
+from lectern.plans.lineage import checkpoint, checkpoint_counted
 
 MAX_DIRECT_SUBJECTS = 256
 
@@ -28,7 +28,7 @@ def subject_difficulty(
     """
     cells = checkpoint(_cells(student_marks(results)))
     sittings, share = F.col("sittings"), F.col("sittings") * F.col("shrink")
-    equations = checkpoint(
+    equations, subjects = checkpoint_counted(
         cells.groupBy("subject").agg(
             F.sum(sittings).alias("results"),
             (F.sum("points") / F.sum(sittings)).alias("raw_mean"),
@@ -36,7 +36,7 @@ def subject_difficulty(
             F.sum(sittings * (1 - share)).alias("diagonal"),
         )
     )
-    if equations.count() <= max_direct_subjects:
+    if subjects <= max_direct_subjects:
         solved = _solve_directly(cells, equations)
     else:
         means = conjugate_gradients(equations, "subject", lambda m: _multiply(cells, m))

@@ -6,18 +6,27 @@ from pyspark.sql import functions as F
 from lectern.functions.times import seconds_between
 from lectern.logs.records import dated, each_record_once
 from lectern.operators.sequences import even_cuts, with_block, with_earlier_max
+from lectern.operators.skew import hot_keys, is_among
 
 
 def arrival_delay(records: DataFrame, late_after_seconds: float) -> DataFrame:
     """Per source: its dated records, the late and the early ones, and the largest delay.
 
     A record is ``out_of_order`` if the same source sent a later time under a lower ``record_id``.
+    The records of a source that is too busy for one task are compared in blocks of ids.
     """
     delay = seconds_between(F.col("logged_at"), F.col("received_at")).alias("delay")
     once = each_record_once(dated(records), "source", "logged_at", delay)
-    blocked = with_block(once, "record_id", even_cuts(records, "record_id"), "block")
+    busy_sources = hot_keys(records, F.col("source"))
+    is_busy = is_among(F.col("source"), busy_sources)
+    cuts = even_cuts(records.where(is_busy), "record_id") if busy_sources else []
     compared = with_earlier_max(
-        blocked, ["source"], "record_id", F.col("block"), F.col("logged_at"), "latest_before"
+        with_block(once, "record_id", cuts, "block"),
+        keys=["source"],
+        clock="record_id",
+        block=F.when(is_busy, F.col("block")),
+        value=F.col("logged_at"),
+        name="latest_before",
     )
     return compared.groupBy("source").agg(
         F.count("*").alias("records"),

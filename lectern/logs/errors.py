@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.times import DAY_SECONDS, from_hours, from_seconds, to_hours, to_seconds
-from lectern.logs.records import dated, each_record_once, is_error
+from lectern.logs.records import dated, each_record_once, is_error, record_counts
+from lectern.operators.counting import id_runs
 from lectern.operators.joins import lookup_join
 from lectern.operators.sequences import merge_runs, with_earlier_max, with_trailing_sums
 from lectern.plans.lineage import checkpoint
@@ -23,10 +24,10 @@ _BLOCK_SECONDS = 16 * DAY_SECONDS
 def daily_error_rate(records: DataFrame) -> DataFrame:
     """Per day with records: the share of errors, that day and over the last seven calendar days."""
     day = F.unix_date(F.col("logged_at").cast("date")).alias("day")
-    daily = (
-        each_record_once(dated(records), day, is_error().alias("is_error"))
-        .groupBy("day")
-        .agg(F.count("*").alias("records"), F.count_if("is_error").alias("errors"))
+    runs = id_runs(dated(records), [day, is_error().alias("is_error")], "record_id")
+    daily = runs.groupBy("day").agg(
+        F.sum("ids").alias("records"),
+        F.sum(F.when(F.col("is_error"), F.col("ids")).otherwise(0)).alias("errors"),
     )
     week = {"week_records": "records", "week_errors": "errors"}
     return with_trailing_sums(daily, [], "day", (-6, 0), week).select(
@@ -40,12 +41,8 @@ def daily_error_rate(records: DataFrame) -> DataFrame:
 
 def error_spikes(records: DataFrame, min_errors: int, factor: float) -> DataFrame:
     """Hours with ``min_errors`` or more, and over ``factor`` times the previous week's mean."""
-    errors = dated(records.where(is_error()))
-    hourly = (
-        each_record_once(errors, to_hours(F.col("logged_at")).alias("hour"))
-        .groupBy("hour")
-        .agg(F.count("*").alias("errors"))
-    )
+    hour = to_hours(F.col("logged_at")).alias("hour")
+    hourly = record_counts(dated(records.where(is_error())), [hour], "errors")
     return (
         with_trailing_sums(hourly, [], "hour", (-WEEK_HOURS, -1), {"week_errors": "errors"})
         .where(F.col("errors") >= min_errors)

@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.logs.records import dated, each_record_once
+from lectern.logs.records import dated, record_counts
 from lectern.plans.lineage import checkpoint
 
 BASELINE_DAYS = 364
@@ -28,7 +28,7 @@ def daily_volume(records: DataFrame, start: date, days: int) -> DataFrame:
     It covers three years before ``start``, as negative days, and ``days`` days from it.
     """
     day = F.datediff(F.col("logged_at").cast("date"), F.lit(start)).alias("day")
-    counts = each_record_once(dated(records), day).groupBy("day").agg(F.count("*").alias("actual"))
+    counts = record_counts(dated(records), [day], "actual")
     calendar = records.sparkSession.range(-_HISTORY_DAYS, days, numPartitions=1)
     calendar = calendar.select(F.col("id").cast("int").alias("day"))
     return checkpoint(

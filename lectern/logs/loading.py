@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lectern.functions.text import empty_to_null
 from lectern.functions.times import month_start
-from lectern.logs.records import dated, each_record_once, with_logged_at
+from lectern.logs.records import dated, with_logged_at
+from lectern.operators.counting import id_runs
 from lectern.operators.pivots import discover_values
 from lectern.sources.schemas import INT, LONG, TEXT, TIME, schema_of
 from lectern.sources.stored import SnapshotTable
@@ -49,7 +50,9 @@ class MonthCounts:
     """A stored table of records per level and month, kept current one batch at a time."""
 
     # The month is stored as a time because Spark refuses to write dates before 1582 to Parquet.
-    _SCHEMA = schema_of(level=TEXT, month_start=TIME, total=LONG, batches=INT, last_received_at=TIME)
+    _SCHEMA = schema_of(
+        level=TEXT, month_start=TIME, total=LONG, batches=INT, last_received_at=TIME
+    )
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = SnapshotTable(spark, path, self._SCHEMA)
@@ -63,10 +66,11 @@ class MonthCounts:
         if self._table.versions.has(batch_name):
             return False
         month = month_start(F.col("logged_at")).cast(TIME).alias("month_start")
+        latest = F.max("received_at").alias("received_at")
         added = (
-            each_record_once(dated(batch), "level", month, "received_at")
+            id_runs(dated(batch), ["level", month], "record_id", latest)
             .groupBy("level", "month_start")
-            .agg(F.count("*"), F.lit(1), F.max("received_at"))
+            .agg(F.sum("ids"), F.lit(1), latest)
         )
         merged = (
             self._table.read()

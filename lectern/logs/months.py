@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lectern.functions.times import MONTH_NAMES, month_name, parse_time, register_month_name
-from lectern.logs.records import dated, each_record_once
+from lectern.logs.records import dated, record_counts
 from lectern.operators.pivots import discover_values, widen
 from lectern.operators.ranking import numbered_report
 from lectern.plans.lineage import checkpoint
@@ -83,8 +83,7 @@ def month_totals_in_sql(records: DataFrame) -> DataFrame:
 def calendar_rollup(records: DataFrame) -> DataFrame:
     """Distinct dated records per level and month, with subtotals that ``grain`` tells apart."""
     calendar = [F.year("logged_at").alias("year"), F.month("logged_at").alias("monthnum")]
-    once = each_record_once(dated(records), "level", *calendar)
-    months = once.groupBy("level", "year", "monthnum").agg(F.count("*").alias("total"))
+    months = record_counts(dated(records), ["level", *calendar], "total")
     grain = (
         F.when(F.grouping("monthnum") == 0, "month")
         .when(F.grouping("year") == 0, "year")

@@ -1,9 +1,12 @@
 """The steps that log reports share: parsing the record's own time and dropping redeliveries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.times import parse_time
+from lectern.operators.counting import id_runs
 from lectern.plans.lineage import computed_once
 
 ERROR_LEVELS = ("ERROR", "FATAL")
@@ -30,3 +33,9 @@ def each_record_once(records: DataFrame, *columns: Column | str) -> DataFrame:
     Deliveries of a record are equal in every column, so only what a report needs is shuffled.
     """
     return records.select("record_id", *columns).distinct()
+
+
+def record_counts(records: DataFrame, keys: Sequence[Column | str], name: str) -> DataFrame:
+    """The exact number of different records for each value of the keys."""
+    runs = id_runs(records, keys, "record_id")
+    return runs.groupBy(*runs.drop("ids").columns).agg(F.sum("ids").alias(name))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.operators.joins import lookup_join
-from lectern.plans.lineage import checkpoint, materialize
+from lectern.plans.lineage import checkpoint, checkpoint_counted, checkpoint_with_totals
 from lectern.plans.sizes import shuffle_partitions
 
 MAX_PIECE_LINKS = 100_000
@@ -34,35 +34,36 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every node is merged into its lowest neighbour, and the links between the merged groups form
     the next, smaller graph. That at least halves the nodes every two passes, whatever the length
-    of the chains. The joins read written tables, so Spark knows when it may broadcast one and can
-    split the partition of a hot node when it may not.
+    of the chains.
     """
-    remaining = materialize(_distinct_links(links))
+    remaining, link_count = checkpoint_counted(_distinct_links(links))
     merges = []
-    while not merges or not remaining.isEmpty():
+    while link_count or not merges:
         lowest = remaining.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
         roots = _follow_to_roots(lowest)
         merges.append(roots)
-        merged_links = _to_parent(_to_parent(remaining, "high", roots), "low", roots)
-        remaining = materialize(_distinct_links(merged_links))
+        merged = _to_parent(_to_parent(remaining, "high", roots), "low", roots)
+        remaining, link_count = checkpoint_counted(_distinct_links(merged.drop("moved")))
     roots = _follow_to_roots(reduce(DataFrame.union, merges)) if len(merges) > 1 else merges[0]
     return roots.union(roots.select("parent", "parent").distinct()).toDF("node", "component")
 
 
 def _to_parent(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    """Replace the node in ``column`` by its parent, where it has one."""
-    joined = rows.join(parents.toDF("_node", "_parent"), F.col(column) == F.col("_node"), "left")
-    return joined.withColumn(column, F.coalesce("_parent", column)).select(*rows.columns)
+    """Replace the node in ``column`` by its parent where it has one, and note if it ``moved``."""
+    joined = lookup_join(rows, parents.toDF(column, "_parent"), [column], "left")
+    moved = {column: F.coalesce("_parent", column), "moved": F.col("_parent").isNotNull()}
+    return joined.withColumns(moved).drop("_parent")
 
 
 def _follow_to_roots(parents: DataFrame) -> DataFrame:
     """Point each node of a forest at its root, halving the remaining distance in each step."""
+    parents = checkpoint(parents)
     while True:
-        parents = materialize(parents)
-        inner_nodes = parents.select(F.col("node").alias("parent"))
-        if parents.join(inner_nodes, "parent", "left_semi").isEmpty():
+        jumped = _to_parent(parents, "parent", parents)
+        jumped, totals = checkpoint_with_totals(jumped, moves=F.count_if("moved"))
+        if not totals["moves"]:
             return parents
-        parents = _to_parent(parents, "parent", parents)
+        parents = jumped.select("node", "parent")
 
 
 def page_rank(
@@ -82,14 +83,14 @@ def page_rank(
     """
     distinct = checkpoint(_distinct_links(links))
     ends = distinct.select(F.explode(F.array("high", "low")).alias("node"))
-    nodes = checkpoint(
+    nodes, largest = checkpoint_with_totals(
         ends.groupBy("node")
         .agg(F.count("*").alias("degree"))
         .withColumn("id", F.monotonically_increasing_id())
-        .withColumn("pieces", F.ceil(F.col("degree") / max_piece_links))
+        .withColumn("pieces", F.ceil(F.col("degree") / max_piece_links)),
+        pieces=F.max("pieces"),
     )
-    has_hubs = not nodes.where(F.col("pieces") > 1).isEmpty()
-    place = ["id", "piece"] if has_hubs else ["id"]
+    place = ["id"] if largest["pieces"] == 1 else ["id", "piece"]
     partitions = shuffle_partitions(links.sparkSession)
     lists = _neighbour_lists(distinct, nodes).repartition(partitions, *place).persist()
     try:
@@ -97,11 +98,12 @@ def page_rank(
         starts = {"score": 1.0, "last": 1.0, "weight": 1.0}
         state = nodes.select("id", "pieces", *[F.lit(v).alias(name) for name, v in starts.items()])
         advance = _page_rank_step(lists, place, damping)
+        change = F.abs(F.col("last") / F.col("score") - 1)
         for step in range(1, _MAX_STEPS + 1):
             state = advance(state)
             if step % _STEPS_PER_CHECKPOINT == 0:
-                state = checkpoint(state)
-                if state.where(F.abs(F.col("last") / F.col("score") - 1) > tolerance).isEmpty():
+                state, largest = checkpoint_with_totals(state, change=F.max(change))
+                if (largest["change"] or 0) <= tolerance:
                     return nodes.join(state, "id").select("node", "degree", "score")
     finally:
         lists.unpersist()

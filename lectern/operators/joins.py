@@ -1,87 +1,37 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
-from lectern.plans.lineage import checkpoint
-from lectern.plans.sizes import fits_broadcast, shuffle_partitions
+from lectern.operators.skew import deal, hot_keys, is_among
+from lectern.plans.sizes import checkpoint_measured, looks_small, shuffle_partitions
 
 JOIN_KINDS = ("inner", "left", "right", "full")
 
-_MAX_HOT_KEYS = 1000
 _MAX_SALTS = 1024
 _SALTS_PER_PARTITION = 8
-_PROBE_FRACTION = 0.01
 
 
 def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    null_safe: bool = False,
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
-    """The rows of ``left.join(right, keys, how)``, with the hot keys of ``left`` spread out.
+    """The rows of ``left.join(right, key, how)``, with the hot keys of either side spread out.
 
-    The left rows of a hot key are dealt over many salts, and its right rows are copied to each
-    salt. All other rows join as usual. Unlike Spark's adaptive skew handling, this also works for
-    right and full joins and for an aggregated right side. The keys of ``left`` are read twice, so
-    it should be a stored or checkpointed table.
-
-    Null keys match each other only if ``null_safe``. Right and full joins take a single key.
+    The many rows of a hot key are dealt over several salts, and its rows on the other side are
+    copied to each salt. All other rows join as usual. Unlike Spark's adaptive skew handling, this
+    works for both sides of every kind of join. The key columns are read twice, so pass stored or
+    checkpointed tables. Null keys match each other only if ``null_safe``.
     """
     if how not in JOIN_KINDS:
         raise ValueError(f"how must be one of {JOIN_KINDS}, not {how!r}.")
-    keeps_right = how in ("right", "full")
-    if keeps_right and len(keys) > 1:
-        raise ValueError(f"A salted {how} join takes a single key.")
-
-    salts = min(_SALTS_PER_PARTITION * shuffle_partitions(left.sparkSession), _MAX_SALTS)
-    key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
-    hot = _hot_keys(left, key)
-    is_hot = F.when(key.isNull(), null_safe and None in hot).otherwise(key.isin(*hot - {None}))
-    # Null keys that match nothing need no partner, so they can always be dealt out.
-    is_dealt = is_hot if null_safe else is_hot | key.isNull()
-    left_salt = F.when(is_dealt, _deal(left, salts)).otherwise(0)
-    right_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted_left = left.withColumn("_salt", left_salt).alias("l")
-    salted_right = right.select("*", is_hot.alias("_hot"), right_salt.alias("_salt")).alias("r")
-
-    pairs = [(F.col(f"l.{name}"), F.col(f"r.{name}")) for name in keys]
-    equal = [a.eqNullSafe(b) if null_safe else a == b for a, b in pairs]
-    joined = salted_left.join(salted_right, [*equal, F.col("l._salt") == F.col("r._salt")], how)
-    if keeps_right:
-        # A hot key occurs on the left, so a copy that met no row there is not an unmatched row.
-        joined = joined.where(F.col("l._salt").isNotNull() | ~F.col("r._hot"))
-    return joined.select(
-        *[(F.coalesce(a, b) if keeps_right else a).alias(n) for n, (a, b) in zip(keys, pairs)],
-        *[f"l.{name}" for name in left.columns if name not in keys],
-        *[f"r.{name}" for name in right.columns if name not in keys],
-    )
-
-
-def _hot_keys(rows: DataFrame, key: Column) -> set:
-    """The keys that alone would fill over half of an evenly loaded shuffle partition.
-
-    They are found in a sample, which only steers where rows go and never which are joined.
-    """
-    probe = rows.select(key.alias("key")).sample(_PROBE_FRACTION, seed=0)
-    counts = probe.rollup("key").agg(F.count("*").alias("rows"), F.grouping("key").alias("all"))
-    largest = counts.sort(F.desc("all"), F.desc("rows")).take(1 + _MAX_HOT_KEYS)
-    partitions = shuffle_partitions(rows.sparkSession)
-    return {row.key for row in largest[1:] if 2 * partitions * row.rows > largest[0].rows}
-
-
-def _deal(rows: DataFrame, piles: int) -> Column:
-    """A pile number for each row. Unlike a random number, it is the same when a task is retried.
-
-    The partition id is part of it so that even identical rows end up on different piles.
-    """
-    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *plain), F.lit(piles)).cast("int")
+    may_be_broadcast = {"inner": [left, right], "left": [right], "right": [left], "full": []}[how]
+    if any(map(looks_small, may_be_broadcast)):
+        hot_left = hot_right = set()
+    else:
+        hot_left, hot_right = hot_keys(left, F.col(key)), hot_keys(right, F.col(key))
+    return _join(left, right, [key], how, hot_left, hot_right, null_safe)
 
 
 def lookup_join(
@@ -90,12 +40,14 @@ def lookup_join(
     """Inner or left join with a computed table whose size is not known beforehand.
 
     ``lookup`` is computed once and measured. If it is small it is broadcast and ``rows`` is not
-    shuffled at all; otherwise the two meet in a :func:`salted_join`.
+    shuffled at all; otherwise both are shuffled, with the hot keys of ``rows`` spread out.
     """
-    lookup = checkpoint(lookup)
-    if fits_broadcast(lookup):
+    if how not in ("inner", "left"):
+        raise ValueError(f"A lookup is an inner or a left join, not {how!r}.")
+    lookup, is_small = checkpoint_measured(lookup)
+    if is_small:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return _join(rows, lookup, keys, how, hot_keys(rows, _as_one(keys)), set())
 
 
 def pair_with_each(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -105,8 +57,8 @@ def pair_with_each(rows: DataFrame, others: DataFrame) -> DataFrame:
     Otherwise the grid is cut into square tiles that are filled by an equi-join, so that no task
     needs more than a slice of either side.
     """
-    others = checkpoint(others)
-    if fits_broadcast(others):
+    others, is_small = checkpoint_measured(others)
+    if is_small:
         everything = others.agg(F.collect_list(F.struct(*others.columns))).scalar()
         packed = rows.withColumn("_others", everything)
         return packed.select(*rows.columns, F.inline("_others"))
@@ -115,6 +67,51 @@ def pair_with_each(rows: DataFrame, others: DataFrame) -> DataFrame:
 
     def tiled(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
         every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
-        return side.withColumn(own_axis, _deal(side, slices)).withColumn(other_axis, every_slice)
+        return side.withColumn(own_axis, deal(side, slices)).withColumn(other_axis, every_slice)
 
     return tiled(rows, "_x", "_y").join(tiled(others, "_y", "_x"), ["_x", "_y"]).drop("_x", "_y")
+
+
+def _as_one(keys: Sequence[str]) -> Column:
+    return F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
+
+
+def _join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot_left: Set,
+    hot_right: Set,
+    null_safe: bool = False,
+) -> DataFrame:
+    pairs = {name: (F.col(f"l.{name}"), F.col(f"r.{name}")) for name in keys}
+    equal = [a.eqNullSafe(b) if null_safe else a == b for a, b in pairs.values()]
+    keeps_right = how in ("right", "full")
+    columns = [
+        *[(F.coalesce(a, b) if keeps_right else a).alias(name) for name, (a, b) in pairs.items()],
+        *[f"l.{name}" for name in left.columns if name not in keys],
+        *[f"r.{name}" for name in right.columns if name not in keys],
+    ]
+    if not hot_left and not hot_right:
+        return left.alias("l").join(right.alias("r"), equal, how).select(*columns)
+
+    # A key is dealt on one side only, except for a null that matches nothing and needs no copies.
+    no_partner = set() if null_safe else {None}
+    hot_right = hot_right - (hot_left - no_partner)
+    left = _with_salt(left, _as_one(keys), hot_left, hot_right - no_partner).alias("l")
+    right = _with_salt(right, _as_one(keys), hot_right, hot_left - no_partner).alias("r")
+    joined = left.join(right, [*equal, F.col("l._salt") == F.col("r._salt")], how)
+    if how != "inner":
+        # A copied key does occur on the other side, so a copy that met no row is not unmatched.
+        joined = joined.where(~F.col("l._copied") | ~F.col("r._copied"))
+    return joined.select(*columns)
+
+
+def _with_salt(rows: DataFrame, key: Column, dealt: Set, copied: Set) -> DataFrame:
+    """Give the rows of ``dealt`` keys any one salt, those of ``copied`` keys all, and others 0."""
+    salts = min(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
+    salt = F.when(is_among(key, dealt), deal(rows, salts)).otherwise(0)
+    last_salt = F.when(F.col("_copied"), salts - 1).otherwise(F.col("_salt"))
+    marked = rows.withColumns({"_salt": salt, "_copied": is_among(key, copied)})
+    return marked.withColumn("_salt", F.explode(F.sequence("_salt", last_salt)))

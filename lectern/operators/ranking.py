@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.plans.lineage import checkpoint
+from lectern.plans.sizes import task_count
 
 Order = Sequence[Column | str]
 
@@ -40,22 +41,21 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: in
 
 
 def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
-    """Add each row's number from 1 in the order of the whole table, as a long."""
+    """Sort the whole table, and add each row's number from 1 in that order as a long."""
+    ranges = _ranges(rows, order)
+    before = _totals_of_earlier_ranges(ranges, {name: F.lit(1)})[name]
     in_range = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
-    ranges = checkpoint(_sorted_ranges(rows, order).withColumn(name, in_range))
-    before = _totals_of_earlier_ranges(ranges, {name: F.lit(1)})
-    return ranges.withColumn(name, F.col(name) + before[name]).drop("_range")
+    return ranges.sortWithinPartitions(*order).withColumn(name, before + in_range).drop("_range")
 
 
 def numbered_report(rows: DataFrame, order: Order, columns: Sequence[Column | str]) -> DataFrame:
     """``columns`` delivered in order and led by ``position``; the sort keys need not be shown."""
-    numbered = with_position(rows, order)
-    return numbered.select(F.col("position").cast("int"), *columns).orderBy("position")
+    return with_position(rows, order).select(F.col("position").cast("int"), *columns)
 
 
 def with_running_totals(rows: DataFrame, order: Order, **amounts: Column) -> DataFrame:
     """Add, for each integer amount, its sum up to and including each row of the whole table."""
-    ranges = checkpoint(_sorted_ranges(rows, order))
+    ranges = _ranges(rows, order)
     amounts = {name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()}
     before = _totals_of_earlier_ranges(ranges, amounts)
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -63,25 +63,30 @@ def with_running_totals(rows: DataFrame, order: Order, **amounts: Column) -> Dat
     return ranges.withColumns(totals).drop("_range")
 
 
-def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """The rows cut into consecutive sorted ranges, numbered by ``_range``.
+def _ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows cut into consecutive ranges of the order, one per partition and ``_range`` number.
 
-    Spark draws the cuts at random, so the result must be checkpointed before it is read twice.
+    Spark draws the cuts at random, so the ranges are checkpointed before they are read twice.
+    An aggregate so small that Spark leaves it in one partition is a single range as it stands.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranges.withColumn("_range", F.spark_partition_id())
+    ranges = checkpoint(rows.withColumn("_range", F.spark_partition_id()))
+    if task_count(ranges) <= 1:
+        return ranges
+    return checkpoint(ranges.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
 def _totals_of_earlier_ranges(
     ranges: DataFrame, amounts: Mapping[str, Column]
 ) -> dict[str, Column]:
     """For each amount, its sum over all ranges before a row's own. Fetches one row per range."""
+    if task_count(ranges) <= 1:
+        return dict.fromkeys(amounts, F.lit(0))
     sums = ranges.groupBy("_range").agg(*[F.sum(a).alias(name) for name, a in amounts.items()])
     by_range = {row["_range"]: row for row in sums.collect()}
     numbers = range(max(by_range, default=0))
     offsets = {}
     for name in amounts:
         per_range = (by_range[n][name] if n in by_range else 0 for n in numbers)
-        totals = F.lit(list(accumulate(per_range, initial=0))).cast("array<long>")
-        offsets[name] = totals[F.col("_range")]
+        totals = ", ".join(f"{total}L" for total in accumulate(per_range, initial=0))
+        offsets[name] = F.expr(f"array({totals})[_range]")
     return offsets

@@ -23,14 +23,16 @@ def with_earlier_max(
 
     ``clock`` is a non-null integer column, and ``block`` must never fall as it rises. Each block
     is headed by one extra row that carries the maximum of all blocks before it. With a struct of
-    time and payload as ``value`` this is an as-of lookup. Null is a key like any other.
+    time and payload as ``value`` this is an as-of lookup. Null is a key like any other. A key
+    that is small enough for one task may have a null ``block`` throughout, and needs no heads.
     """
     blocked = rows.withColumns({"_block": block, "_value": value})
     earlier_blocks = (
         Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
     heads = (
-        blocked.groupBy(*keys, "_block")
+        blocked.where(F.col("_block").isNotNull())
+        .groupBy(*keys, "_block")
         .agg(F.max("_value").alias("_value"), (F.min(clock).cast("long") - 1).alias("_clock"))
         .withColumn("_value", F.max("_value").over(earlier_blocks))
         .where(F.col("_value").isNotNull())

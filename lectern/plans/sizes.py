@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
+from lectern.plans.lineage import checkpoint_with_totals
+
 _FIELD_BYTES = 8
 _UNIT_BYTES = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
@@ -15,13 +17,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(stored: DataFrame) -> int:
+    """The number of tasks that read a file scan or a checkpoint."""
+    return stored.rdd.getNumPartitions()
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan of long rows that has too few splits to keep every core busy.
 
     A large input has many splits per core and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    return scan if task_count(scan) > cores else scan.repartition(cores)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -31,16 +38,17 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * _UNIT_BYTES[unit]
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, measured rather than estimated, are within the broadcast threshold.
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark, going by the size of the files behind the rows, would broadcast them."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= broadcast_limit(rows.sparkSession)
 
-    This reads the rows once, so pass a stored or checkpointed table.
-    """
-    limit = broadcast_limit(rows.sparkSession)
-    if limit < 0:
-        return False
+
+def checkpoint_measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows as a checkpoint, and whether their true size is within the broadcast threshold."""
     row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(_FIELD_BYTES))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    rows, totals = checkpoint_with_totals(rows, size=F.sum(row_bytes))
+    return rows, (totals["size"] or 0) <= broadcast_limit(rows.sparkSession)
 
 
 def _field_bytes(field: StructField) -> Column:

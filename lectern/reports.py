@@ -1,7 +1,9 @@
 """One entry point that writes the standard exam, log and measurement reports."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,24 +36,29 @@ def run_all_reports(spark: SparkSession, data: Data, output: str | None = None)
     """Write each standard report in full to ``<output>/<report>``, and list their row counts.
 
     All inputs are checked before anything is written. A report that was already written from the
-    very same input files is left alone, so a restart does only what is missing.
+    very same input files is left alone, so a restart does only what is missing. The reports are
+    written side by side, so that the cluster does not idle while one of them finishes.
     """
     for name, columns in NEEDED_COLUMNS.items():
         read_table(spark, data, name, *columns)
     output = output or scratch_folder(spark)
     label = f"input-{fingerprint(spark, data, *NEEDED_COLUMNS)}"
 
-    counts = []
-    for position, report in enumerate(STANDARD_REPORTS, start=1):
+    def write(position: int) -> DataFrame:
+        report = STANDARD_REPORTS[position - 1]
         table = SnapshotTable(spark, f"{output}/{report.__name__}")
         current = table.current()
         up_to_date = current is not None and current.label == label
         written = table.read() if up_to_date else table.publish(report(spark, data), label)
-        counts.append(
-            written.agg(
-                F.lit(position).alias("position"),
-                F.lit(report.__name__).alias("report"),
-                F.count("*").alias("row_count"),
-            )
+        return written.agg(
+            F.lit(position).alias("position"),
+            F.lit(report.__name__).alias("report"),
+            F.count("*").alias("row_count"),
         )
-    return reduce(DataFrame.union, counts).orderBy("position")
+
+    with ThreadPoolExecutor(len(STANDARD_REPORTS)) as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(spark)(write), position)
+            for position in range(1, len(STANDARD_REPORTS) + 1)
+        ]
+    return reduce(DataFrame.union, [done.result() for done in writes]).orderBy("position")

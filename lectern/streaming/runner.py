@@ -15,8 +15,14 @@ from lectern.sources.stored import Versions
 
 FILES_PER_BATCH = 1000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late here, so state is never dropped and must be able to outgrow the heap.
+# Counting its rows would cost a lookup for every write. A session's own settings take priority.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(
@@ -77,9 +83,9 @@ class LiveTable:
             .foreachBatch(self._apply_once)
             .trigger(**trigger)
         )
-        # No row is ever too late here, so state is never dropped and may outgrow the heap.
         spark = self.updates.sparkSession
-        with settings(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}):
+        chosen = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        with settings(spark, chosen):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

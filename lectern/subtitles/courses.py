@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectern.operators.counting import id_runs
 from lectern.operators.joins import lookup_join
 from lectern.operators.ranking import highest_first, top_per_group
 from lectern.plans.lineage import checkpoint
 from lectern.plans.sizes import on_all_cores
 from lectern.subtitles.boring import group_count, keywords, word_spread
-from lectern.subtitles.words import most_frequent_first, text_lines, word_counts
+from lectern.subtitles.words import most_frequent_first, text_lines, word_counts, words
 
 
 def filed(lines: DataFrame) -> DataFrame:
@@ -74,32 +75,26 @@ def text_profile(lines: DataFrame, boring: DataFrame) -> DataFrame:
 
 
 def _line_profile(lines: DataFrame) -> DataFrame:
-    """Files, lines and repeats per course. A 64-bit mask per 64 lines keeps the shuffle small."""
-    masks = lines.groupBy("course_id", "file_id", F.shiftright("line_no", 6)).agg(
-        F.count("*").alias("rows"), F.expr("bit_or(shiftleft(1L, line_no & 63))").alias("seen")
-    )
-    return masks.groupBy("course_id").agg(
+    runs = id_runs(lines, ["course_id", "file_id"], "line_no", F.count("*").alias("rows"))
+    return runs.groupBy("course_id").agg(
         F.count_distinct("file_id").alias("files"),
         F.sum("rows").alias("line_count"),
-        F.sum(F.col("rows") - F.bit_count("seen")).alias("repeated_lines"),
+        F.sum(F.col("rows") - F.col("ids")).alias("repeated_lines"),
     )
 
 
 def search_index(lines: DataFrame, boring: DataFrame) -> DataFrame:
     """Per keyword: its occurrences, its files, all courses using it and the one using it most."""
-    counts = checkpoint(keywords(word_counts(filed(lines), "course_id", "file_id"), boring))
-    # Counted apart from the courses, because one file's lines may lie under several of them.
-    files = counts.groupBy("word").agg(F.count_distinct("file_id").alias("files"))
-    most_used = F.struct((-F.col("total")).alias("rank"), "course_id")
-    courses = (
-        counts.groupBy("word", "course_id")
-        .agg(F.sum("total").alias("total"))
-        .groupBy("word")
-        .agg(
-            F.sum("total").alias("total"),
-            F.sort_array(F.collect_list("course_id")).alias("course_ids"),
-            F.min(most_used)["course_id"].alias("top_course_id"),
-        )
+    spoken = keywords(words(filed(lines), "course_id", "file_id"), boring)
+    # Files are counted apart from courses, because one file's lines may lie under several of them.
+    per_course_or_file = spoken.groupingSets(
+        [["word", "course_id"], ["word", "file_id"]], "word", "course_id", "file_id"
+    ).agg(F.count("*").alias("uses"))
+    is_course = F.col("course_id").isNotNull()
+    most_used = F.when(is_course, F.struct((-F.col("uses")).alias("rank"), "course_id"))
+    return per_course_or_file.groupBy("word").agg(
+        F.sum(F.when(is_course, F.col("uses"))).alias("total"),
+        F.count("file_id").alias("files"),
+        F.sort_array(F.collect_list("course_id")).alias("course_ids"),
+        F.min(most_used)["course_id"].alias("top_course_id"),
     )
-    index = courses.join(files, "word")
-    return index.select("word", "total", "files", "course_ids", "top_course_id")

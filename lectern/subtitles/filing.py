@@ -9,9 +9,10 @@ courses at most, so scoring never compares a lesson with the whole catalogue.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lectern.functions.text import has_letter
 from lectern.operators.joins import lookup_join
 from lectern.operators.ranking import highest_first, top_per_group
-from lectern.plans.lineage import checkpoint
+from lectern.plans.lineage import checkpoint, checkpoint_counted
 from lectern.subtitles.words import word_counts
 
 MIN_EVIDENCE_SHARE = 0.05
@@ -23,15 +24,16 @@ def lessons(lines: DataFrame, held_out: Column) -> DataFrame:
     return checkpoint(files.withColumn("held_out", F.col("course_id").isNull() | held_out))
 
 
-def train(counts: DataFrame) -> DataFrame:
-    """From rows of ``course_id``, ``word`` and ``total``: the ``weight`` of each telling word."""
-    per_course = checkpoint(counts.groupBy("course_id", "word").agg(F.sum("total").alias("total")))
-    lengths = per_course.groupBy("course_id").agg(F.sum("total").alias("length"))
+def train(per_course: DataFrame) -> DataFrame:
+    """The ``weight`` of each telling word, from a stored ``total`` per ``course_id`` and word."""
+    lengths, courses = checkpoint_counted(
+        per_course.groupBy("course_id").agg(F.sum("total").alias("length"))
+    )
     rates = lookup_join(per_course, lengths, ["course_id"]).select(
         "word", "course_id", (F.col("total") / F.col("length")).alias("rate")
     )
     usage = rates.groupBy("word").agg(F.sum("rate").alias("all_rates"), F.count("*").alias("users"))
-    rarity = F.log((lengths.count() + 1) / F.col("users"))
+    rarity = F.log((courses + 1) / F.col("users"))
     return (
         lookup_join(rates, usage, ["word"])
         .where(F.col("rate") >= MIN_EVIDENCE_SHARE * F.col("all_rates"))
@@ -55,8 +57,14 @@ def predict_held_out(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     A file without any telling word is given the course with the most training files.
     """
-    counts = checkpoint(lookup_join(word_counts(lines, "file_id"), files, ["file_id"]))
-    predictions = classify(counts.where("held_out"), train(counts.where(~F.col("held_out"))))
+    speech = lines.where(has_letter(F.col("line"))).select("file_id", "line")
+    # Training files lose their id, so that one pass counts them by course and the rest by file.
+    labelled = lookup_join(speech, files, ["file_id"]).withColumn(
+        "file_id", F.when(F.col("held_out"), F.col("file_id"))
+    )
+    counts = checkpoint(word_counts(labelled, "course_id", "file_id"))
+    model = train(counts.where(F.col("file_id").isNull()))
+    predictions = classify(counts.where(F.col("file_id").isNotNull()), model)
     largest_course = files.where(~F.col("held_out")).groupBy("course_id").count()
     fallback = largest_course.orderBy(F.desc("count"), "course_id").select("course_id").limit(1)
     return (

@@ -124,7 +124,7 @@ def keyword_centrality(spark: SparkSession, data: Data) -> DataFrame:
 def keyword_neighbours(spark: SparkSession, data: Data, limit: int = 10) -> DataFrame:
     """List for each keyword those that are used most alike, for search suggestions."""
     sequences = boring.keyword_sequences(_lines(spark, data), _boring_list(spark, data))
-    profiles = neighbours.context_profiles(neighbours.context_counts(sequences))
+    profiles = neighbours.context_profiles(neighbours.meetings(sequences))
     return neighbours.nearest_words(profiles, limit)
 
 
@@ -155,7 +155,7 @@ def lesson_course_prediction(spark: SparkSession, data: Data, hold_out_every: in
 
 def lesson_topics(spark: SparkSession, data: Data, topic_count: int = 12) -> DataFrame:
     """Discover the topics of the catalogue, and give each lesson its mix of them."""
-    lines = _lines(spark, data, "file_id", "course_id")
+    lines = _lines(spark, data, "file_id")
     return topics.topic_mixes(lines, _boring_list(spark, data), topic_count)
 
 

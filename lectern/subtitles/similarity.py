@@ -41,7 +41,7 @@ def related_pairs(course_signatures: DataFrame, min_shared: int = MIN_SHARED) ->
     shared = F.array_intersect("signature", "other")
     # Signatures that share more words meet under several keys; only the first key counts.
     related = (
-        salted_join(keyed, others, ["key"])
+        salted_join(keyed, others, "key")
         .where(F.col("key") == F.array_join(F.slice(shared, 1, min_shared), " "))
         .select("text", F.array_join("other", " ").alias("other"), shared.alias("shared_words"))
     )

@@ -8,61 +8,46 @@ from pyspark.sql import functions as F
 
 from lectern.operators.joins import lookup_join
 from lectern.operators.ranking import with_position
-from lectern.plans.lineage import checkpoint
+from lectern.plans.lineage import checkpoint, checkpoint_counted
 from lectern.plans.sizes import shuffle_partitions
 from lectern.sources.schemas import schema_of
 from lectern.subtitles.boring import keywords
 from lectern.subtitles.words import word_counts
 
-VOCABULARY_SIZE = 100_000
-MIN_COURSES_PER_TERM = 3
-MAX_COURSE_SHARE = 0.6
+# A term makes up at least this share of all pairs of a lesson and a keyword in it. There can be
+# no more terms than its inverse, which bounds the model that Spark sends to every task.
+MIN_TERM_SHARE = 1 / 40_000
+MAX_LESSON_SHARE = 0.5
 LABEL_WORDS = 8
 
 _ITERATIONS = 20
-_LESSONS_PER_ITERATION = 5_000
+_MIN_PASSES = 3
+_MIN_LESSONS_PER_ITERATION = 1_000
 _RESULT_SCHEMA = "file_id long, topic int, share double, topic_words array<string>"
 
 
-def topic_vocabulary(counts: DataFrame) -> DataFrame:
-    """The ``word`` and ``term`` number from 0 of the keywords that can mark a topic.
-
-    A topic is shared by several courses but not by most, so one course's jargon and everyday
-    words are no terms. Of the rest, the model has room for those in the most lessons.
-    """
-    courses = counts.agg(F.count_distinct("course")).first()[0]
-    most = max(MAX_COURSE_SHARE * courses, MIN_COURSES_PER_TERM)
-    fewest = MIN_COURSES_PER_TERM if most > MIN_COURSES_PER_TERM else 1
-    candidates = (
-        counts.groupBy("word")
-        .agg(F.count("*").alias("lessons"), F.count_distinct("course").alias("courses"))
-        .where(F.col("courses").between(fewest, most))
-    )
-    ranked = with_position(candidates, [F.desc("lessons"), "word"])
-    terms = ranked.select("word", (F.col("position") - 1).alias("term"))
-    return terms.where(F.col("term") < VOCABULARY_SIZE)
-
-
 def topic_mixes(lines: DataFrame, boring: DataFrame, topics: int, seed: int = 0) -> DataFrame:
     """Each lesson's ``share`` of every topic, with the ``topic_words`` that describe the topic.
 
-    A lesson's shares add up to 1; without any term they are all equal. An unfiled lesson counts
-    as a course of its own. The result is empty if the catalogue has no terms at all.
+    A lesson's shares add up to 1; without any term they are all equal. The result is empty if the
+    catalogue has no terms at all. The online learner's batches grow with the catalogue, so that
+    they add up to several passes over all of it.
     """
-    spark = lines.sparkSession
-    course = F.struct("course_id", F.when(F.col("course_id").isNull(), F.col("file_id")))
-    counts = checkpoint(keywords(word_counts(lines, "file_id", "course_id"), boring))
-    vocabulary = topic_vocabulary(counts.withColumn("course", course))
-    size = vocabulary.count()
-    if size == 0:
-        return spark.createDataFrame([], _RESULT_SCHEMA)
-
-    bags = checkpoint(_bags_of_terms(lines, counts, vocabulary, size))
+    lessons, lesson_count = checkpoint_counted(lines.select("file_id").distinct())
+    counts, pair_count = checkpoint_counted(keywords(word_counts(lines, "file_id"), boring))
+    vocabulary, term_count = checkpoint_counted(
+        topic_terms(counts, MIN_TERM_SHARE * pair_count, max(MAX_LESSON_SHARE * lesson_count, 1))
+    )
+    if term_count == 0:
+        return lines.sparkSession.createDataFrame([], _RESULT_SCHEMA)
+
+    bags = checkpoint(_bags_of_terms(lessons, counts, vocabulary, term_count))
+    batch_share = max(_MIN_PASSES / _ITERATIONS, _MIN_LESSONS_PER_ITERATION / lesson_count)
     model = LDA(
         k=topics,
         seed=seed,
         maxIter=_ITERATIONS,
-        subsamplingRate=min(1.0, _LESSONS_PER_ITERATION / bags.count()),
+        subsamplingRate=min(batch_share, 1.0),
         learningOffset=1.0,
     ).fit(bags)
 
@@ -79,23 +64,33 @@ def topic_mixes(lines: DataFrame, boring: DataFrame, topics: int, seed: int = 0)
     return lookup_join(shares, labels, ["topic"]).select("file_id", "topic", share, "topic_words")
 
 
+def topic_terms(counts: DataFrame, fewest_lessons: float, most_lessons: float) -> DataFrame:
+    """The ``word`` and ``term`` number from 0 of the keywords that can mark a topic.
+
+    A topic runs through many lessons but not most, so rare and everyday words are no terms.
+    """
+    spread = counts.groupBy("word").count()
+    marking = spread.where(F.col("count").between(fewest_lessons, most_lessons)).select("word")
+    return with_position(marking, ["word"]).select("word", (F.col("position") - 1).alias("term"))
+
+
 def _bags_of_terms(
-    lines: DataFrame, counts: DataFrame, vocabulary: DataFrame, size: int
+    lessons: DataFrame, counts: DataFrame, vocabulary: DataFrame, size: int
 ) -> DataFrame:
     """One vector of term counts per lesson; however long the lesson, it is bounded by ``size``."""
-    bags = (
+    entry = F.when(F.col("term").isNotNull(), F.struct("term", "total"))
+    bag = F.col("bag")
+    return (
         lookup_join(counts, vocabulary, ["word"])
-        .groupBy("file_id", "term")
-        .agg(F.sum("total").alias("total"))
+        .unionByName(lessons, allowMissingColumns=True)
+        .repartition(shuffle_partitions(lessons.sparkSession), "file_id")
         .groupBy("file_id")
-        .agg(F.sort_array(F.collect_list(F.struct("term", "total"))).alias("bag"))
-    )
-    lessons = lines.select("file_id").distinct().join(bags, "file_id", "left")
-    bag = F.coalesce("bag", F.array())
-    return lessons.repartition(shuffle_partitions(lines.sparkSession), "file_id").select(
-        "file_id",
-        F.col("bag").isNotNull().alias("has_terms"),
-        _sparse_vector(size, bag["term"], bag["total"]).alias("features"),
+        .agg(F.sort_array(F.collect_list(entry)).alias("bag"))
+        .select(
+            "file_id",
+            (F.size(bag) > 0).alias("has_terms"),
+            _sparse_vector(size, bag["term"], bag["total"]).alias("features"),
+        )
     )
 
 

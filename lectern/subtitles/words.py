@@ -53,8 +53,5 @@ def top_words(counts: DataFrame, limit: int) -> DataFrame:
 def sorted_vocabulary(counts: DataFrame) -> DataFrame:
     """All counted words in alphabetical order, numbered both by word and by frequency."""
     ranked = with_position(counts, most_frequent_first(), "count_position")
-    return (
-        with_position(ranked, ["word"], "word_position")
-        .select("word", "total", "word_position", "count_position")
-        .orderBy("word_position")
-    )
+    numbered = with_position(ranked, ["word"], "word_position")
+    return numbered.select("word", "total", "word_position", "count_position")

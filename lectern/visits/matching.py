@@ -18,7 +18,7 @@ def visits_with_users(
     0 for a missing count.
     """
     counts, names = visits.select("user_id", "visits"), users.select("user_id", "name")
-    joined = salted_join(counts, names, ["user_id"], how, null_safe)
+    joined = salted_join(counts, names, "user_id", how, null_safe)
     if how in ("left", "full"):
         # The UNICODE collation makes the capitals independent of the JVM's default locale.
         name = F.collate(F.coalesce("name", F.lit(NO_NAME)), "UNICODE")

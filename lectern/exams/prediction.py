@@ -4,9 +4,9 @@ A model with a weight per student would not fit on one machine. So students and
 described by aggregates that stay distributed, and a small regression learns how to weigh those.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,10 +91,16 @@ def _split(sittings: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
     )
     return (
         checkpoint(examples).select(features, "label", "weight"),
-        sittings.where("held_out").select("result_id", F.col(target).alias("actual"), features),
+        sittings.where("held_out").withColumnRenamed(target, "actual"),
     )
 
 
+def _weighted_sum(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """The model as plain arithmetic, so that tasks need neither vectors nor the model object."""
+    per_level, per_ability = model.coefficients.toArray().tolist()
+    return model.intercept + per_level * F.col("level") + per_ability * F.col("ability")
+
+
 def _only_label(training: DataFrame, default: float) -> float | None:
     """The answer where there is nothing to learn, because the labels are absent or all equal."""
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
@@ -110,8 +116,8 @@ def predict_scores(sittings: DataFrame) -> DataFrame:
     if constant is not None:
         return held_out.select("result_id", "actual", F.lit(constant).alias("predicted"))
     model = LinearRegression(weightCol="weight", regParam=_PENALTY).fit(training)
-    in_range = F.least(F.greatest("prediction", F.lit(MIN_SCORE)), F.lit(MAX_SCORE))
-    return model.transform(held_out).select("result_id", "actual", in_range.alias("predicted"))
+    in_range = F.least(F.greatest(_weighted_sum(model), F.lit(MIN_SCORE)), F.lit(MAX_SCORE))
+    return held_out.select("result_id", "actual", in_range.alias("predicted"))
 
 
 def predict_top_grades(sittings: DataFrame) -> DataFrame:
@@ -121,8 +127,8 @@ def predict_top_grades(sittings: DataFrame) -> DataFrame:
     if constant is not None:
         return held_out.select("result_id", "actual", F.lit(constant).alias("probability"))
     model = LogisticRegression(weightCol="weight", regParam=_PENALTY).fit(training)
-    chance = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(held_out).select("result_id", "actual", chance)
+    chance = 1 / (1 + F.exp(-_weighted_sum(model)))
+    return held_out.select("result_id", "actual", chance.alias("probability"))
 
 
 def score_errors(predictions: DataFrame, sittings: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lectern.exams.results import student_marks
 from lectern.operators.joins import lookup_join
 from lectern.operators.linear import conjugate_gradients
-from lectern.plans.lineage import checkpoint, checkpoint_counted
+from lectern.plans.lineage import checkpoint
 
 MAX_DIRECT_SUBJECTS = 256
 
@@ -23,65 +23,79 @@ def subject_difficulty(
 ) -> DataFrame:
     """Per subject: its usable ``results``, their ``raw_mean`` and the ``adjusted_mean``.
 
-    For up to ``max_direct_subjects`` the system's small matrix is summed up in one more pass and
+    For up to ``max_direct_subjects`` the system's small matrix is summed up in one pass and
     solved exactly. With more subjects it is never built, and is solved by conjugate gradients.
+    Either way the results are first reduced to one row per student and subject.
     """
-    cells = checkpoint(_cells(student_marks(results)))
-    sittings, share = F.col("sittings"), F.col("sittings") * F.col("shrink")
-    equations, subjects = checkpoint_counted(
-        cells.groupBy("subject").agg(
-            F.sum(sittings).alias("results"),
-            (F.sum("points") / F.sum(sittings)).alias("raw_mean"),
-            F.sum(F.col("points") - share * F.col("student_points")).alias("rhs"),
-            F.sum(sittings * (1 - share)).alias("diagonal"),
-        )
-    )
-    if subjects <= max_direct_subjects:
-        solved = _solve_directly(cells, equations)
-    else:
-        means = conjugate_gradients(equations, "subject", lambda m: _multiply(cells, m))
-        solved = equations.join(means, "subject")
-    return solved.select("subject", "results", "raw_mean", F.col("solution").alias("adjusted_mean"))
-
-
-def _cells(marks: DataFrame) -> DataFrame:
-    """One row per student and subject, so a student's window holds one row per subject at most."""
-    student = Window.partitionBy("student_id")
-    return (
-        marks.groupBy("student_id", "subject")
+    cells = (
+        student_marks(results)
+        .groupBy("student_id", "subject")
         .agg(F.count("*").alias("sittings"), F.sum("score").alias("points"))
-        .withColumn("shrink", 1 / (F.sum("sittings").over(student) + 1))
-        .withColumn("student_points", F.sum("points").over(student))
     )
+    few_subjects = results.select("subject").distinct().count() <= max_direct_subjects
+    solved = _solve_directly(cells) if few_subjects else _solve_iteratively(cells)
+    raw_mean = (F.col("points") / F.col("results")).alias("raw_mean")
+    return solved.select("subject", "results", raw_mean, F.col("solution").alias("adjusted_mean"))
 
 
-def _solve_directly(cells: DataFrame, equations: DataFrame) -> DataFrame:
-    overlaps = (
-        cells.groupBy("student_id", "shrink")
-        .agg(F.collect_list(F.struct("subject", "sittings")).alias("sat"))
-        .select("*", F.inline("sat").alias("row", "row_sittings"))
-        .select("*", F.inline("sat").alias("column", "column_sittings"))
-        .groupBy("row", "column")
-        .agg(F.sum(F.col("shrink") * F.col("row_sittings") * F.col("column_sittings")))
+def _solve_directly(cells: DataFrame) -> DataFrame:
+    share = F.col("sittings") / (F.col("all_sittings") + 1)
+    entries = checkpoint(
+        cells.groupBy("student_id")
+        .agg(
+            F.collect_list(F.struct("subject", "sittings", "points")).alias("record"),
+            F.sum("sittings").alias("all_sittings"),
+            F.sum("points").alias("all_points"),
+        )
+        .select("*", F.inline("record"))
+        .select("*", F.explode("record").alias("other"))
+        .groupBy("subject", F.col("other.subject").alias("other_subject"))
+        .agg(
+            F.sum(share * F.col("other.sittings")).alias("overlap"),
+            F.sum(F.col("points") - share * F.col("all_points")).alias("rhs"),
+            F.sum("sittings").alias("results"),
+            F.sum("points").alias("points"),
+        )
     )
-    known = equations.collect()
-    if not known:
-        return equations.withColumn("solution", F.col("raw_mean"))
-    index = {equation.subject: i for i, equation in enumerate(known)}
-    matrix = np.diag([float(equation.results) for equation in known])
-    for row, column, overlap in overlaps.collect():
-        matrix[index[row], index[column]] -= overlap
-    means = np.linalg.solve(matrix, [equation.rhs for equation in known])
+    fetched = entries.collect()
+    diagonal = [entry for entry in fetched if entry.subject == entry.other_subject]
+    index = {entry.subject: i for i, entry in enumerate(diagonal)}
+    matrix = np.diag([float(entry.results) for entry in diagonal])
+    for entry in fetched:
+        matrix[index[entry.subject], index[entry.other_subject]] -= entry.overlap
+    means = np.linalg.solve(matrix, [entry.rhs for entry in diagonal])
     by_subject = F.map_from_arrays(F.lit(list(index)), F.lit(means.tolist()))
-    return equations.withColumn("solution", by_subject[F.col("subject")])
+    solution = by_subject.cast("map<string, double>")[F.col("subject")]
+    return entries.where("subject = other_subject").withColumn("solution", solution)
 
 
-def _multiply(cells: DataFrame, means: DataFrame) -> DataFrame:
-    expected = F.col("sittings") * F.col("value")
-    absorbed = F.col("shrink") * F.sum(expected).over(Window.partitionBy("student_id"))
-    return (
-        lookup_join(cells, means, ["subject"])
-        .withColumn("rest", expected - F.col("sittings") * absorbed)
-        .groupBy("subject")
-        .agg(F.sum("rest").alias("value"))
+def _solve_iteratively(cells: DataFrame) -> DataFrame:
+    student = Window.partitionBy("student_id")
+    sittings, share = F.col("sittings"), F.col("share")
+    cells = checkpoint(
+        cells.withColumns(
+            {
+                "share": sittings / (F.sum(sittings).over(student) + 1),
+                "all_points": F.sum("points").over(student),
+            }
+        )
+    )
+    equations = checkpoint(
+        cells.groupBy("subject").agg(
+            F.sum(sittings * (1 - share)).alias("diagonal"),
+            F.sum(F.col("points") - share * F.col("all_points")).alias("rhs"),
+            F.sum(sittings).alias("results"),
+            F.sum("points").alias("points"),
+        )
     )
+
+    def multiply(means: DataFrame) -> DataFrame:
+        expected = sittings * F.col("value")
+        return (
+            lookup_join(cells, means, ["subject"])
+            .withColumn("rest", expected - share * F.sum(expected).over(student))
+            .groupBy("subject")
+            .agg(F.sum("rest").alias("value"))
+        )
+
+    return equations.join(conjugate_gradients(equations, "subject", multiply), "subject")

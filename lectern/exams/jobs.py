@@ -17,7 +17,7 @@ from lectern.exams import (
 )
 from lectern.operators.profiling import profile_text_columns
 from lectern.operators.ranking import top_rows
-from lectern.plans.lineage import scratch_folder
+from lectern.plans.lineage import checkpoint, scratch_folder
 from lectern.sources.inputs import Data, read_like_csv, read_table
 
 DEFAULT_SUBJECT = "Modern Art"
@@ -168,14 +168,13 @@ def _sittings(spark: SparkSession, data: Data, hold_out_every: int) -> DataFrame
 
 def exam_score_prediction(spark: SparkSession, data: Data, hold_out_every: int = 5) -> DataFrame:
     """Learn to estimate a missing score, and log the error on held-out results."""
-    sittings = _sittings(spark, data, hold_out_every)
-    predictions = prediction.predict_scores(sittings)
-    metrics.report("Score prediction", prediction.score_errors(predictions, sittings))
-    return predictions
+    predictions = checkpoint(prediction.predict_scores(_sittings(spark, data, hold_out_every)))
+    metrics.report("Score prediction", prediction.score_errors(predictions))
+    return predictions.drop("baseline")
 
 
 def exam_pass_prediction(spark: SparkSession, data: Data, hold_out_every: int = 5) -> DataFrame:
     """Learn the chance that a sitting earns an A+, and log the quality on held-out results."""
-    predictions = prediction.predict_top_grades(_sittings(spark, data, hold_out_every))
+    predictions = checkpoint(prediction.predict_top_grades(_sittings(spark, data, hold_out_every)))
     metrics.report("Top grade prediction", prediction.top_grade_quality(predictions))
     return predictions

@@ -4,17 +4,20 @@ A model with a weight per student would not fit on one machine. So students and
 described by aggregates that stay distributed, and a small regression learns how to weigh those.
 """
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.exams.results import MAX_SCORE, MIN_SCORE, TOP_GRADE, usable_score
 from lectern.functions.numbers import whole_number
 from lectern.operators.joins import lookup_join
-from lectern.plans.lineage import checkpoint
+from lectern.plans.lineage import computed_once
+from lectern.plans.sizes import Measured, measure
 
+_PAPER = ("subject", "year")
+_MIDDLE_SCORE = (MIN_SCORE + MAX_SCORE) / 2
 # Small groups are pulled towards the level above them, as if by this many typical results.
 _PAPER_PRIOR = 20
 _STUDENT_PRIOR = 1
@@ -23,63 +26,58 @@ _ROC_STEPS = 100_000
 
 
 def describe_sittings(results: DataFrame, held_out: Column) -> DataFrame:
-    """Per result: ``held_out``, its ``score`` and ``top`` grade, and two features.
+    """Per result: ``held_out``, its ``score`` and ``top`` grade, two features and a ``baseline``.
 
     ``level`` is the usual score of its paper, that is its subject and year. ``ability`` is how
-    far its student lies above such levels in their *other* results. Held-out results feed
-    neither, and unknown papers and students get the overall mean and 0.
+    far its student lies above such levels in their *other* results. ``baseline`` is the mean of
+    all scores. Held-out results feed none of them, and unknown papers and students get the
+    baseline and 0.
     """
-    sittings = checkpoint(
-        results.select(
-            "result_id",
-            "student_id",
-            F.coalesce(F.lower(F.trim("subject")), F.lit("")).alias("subject"),
-            F.coalesce(whole_number(F.col("year")), F.lit(0)).alias("year"),
-            held_out.alias("held_out"),
-            usable_score(F.col("score")).alias("score"),
-            (F.col("grade") == TOP_GRADE).alias("top"),
-        )
+    sittings = results.fillna("", _PAPER).select(
+        "result_id",
+        "student_id",
+        *_PAPER,
+        held_out.alias("held_out"),
+        (F.col("grade") == TOP_GRADE).alias("top"),
+        computed_once(usable_score(F.col("score"))).alias("score"),
     )
     known = F.when(~F.col("held_out"), F.col("score"))
-    middle = F.lit((MIN_SCORE + MAX_SCORE) / 2)
-    mean = sittings.agg(F.coalesce(F.avg(known), middle)).first()[0]
-    levelled = lookup_join(
-        sittings, _paper_levels(sittings, known, mean), ["subject", "year"]
-    ).withColumn("lead", known - F.col("level"))
-
+    levelled = lookup_join(sittings, _paper_levels(sittings, known), _PAPER).withColumn(
+        "lead", known - F.col("level")
+    )
     students = levelled.groupBy("student_id").agg(
         F.sum("lead").alias("total_lead"), F.count("lead").alias("marks")
     )
     other_lead = F.col("total_lead") - F.coalesce("lead", F.lit(0.0))
     other_marks = F.col("marks") - F.col("lead").isNotNull().cast("int")
     ability = F.coalesce(other_lead / (other_marks + _STUDENT_PRIOR), F.lit(0.0))
-    return checkpoint(
-        lookup_join(levelled, students, ["student_id"], "left").select(
-            "result_id", "held_out", "score", "top", "level", ability.alias("ability")
-        )
+    return lookup_join(levelled, students, ["student_id"], "left").select(
+        "result_id", "held_out", "score", "top", "level", ability.alias("ability"), "baseline"
     )
 
 
-def _paper_levels(sittings: DataFrame, known: Column, mean: float) -> DataFrame:
-    def shrunk(points: Column, marks: Column, towards: Column | float) -> Column:
-        return (points + _PAPER_PRIOR * towards) / (marks + _PAPER_PRIOR)
-
-    papers = sittings.groupBy("subject", "year").agg(
-        F.coalesce(F.sum(known), F.lit(0)).alias("points"), F.count(known).alias("marks")
+def _paper_levels(sittings: DataFrame, known: Column) -> DataFrame:
+    """The ``level`` of each paper as written; other spellings of the same paper count with it."""
+    papers = measure(
+        sittings.groupBy(*_PAPER).agg(
+            F.coalesce(F.sum(known), F.lit(0)).alias("points"), F.count(known).alias("marks")
+        ),
+        mean=F.coalesce(F.try_divide(F.sum("points"), F.sum("marks")), F.lit(_MIDDLE_SCORE)),
     )
-    subject = Window.partitionBy("subject")
-    subject_level = shrunk(F.sum("points").over(subject), F.sum("marks").over(subject), mean)
-    level = shrunk(F.col("points"), F.col("marks"), subject_level)
-    return papers.select("subject", "year", level.alias("level"))
+    subject = F.lower(F.trim("subject"))
+    level = baseline = F.lit(papers.totals["mean"])
+    for keys in ([subject], [subject, whole_number(F.col("year"))]):
+        points, marks = (F.sum(name).over(Window.partitionBy(*keys)) for name in ("points", "marks"))
+        level = (points + _PAPER_PRIOR * level) / (marks + _PAPER_PRIOR)
+    return papers.rows.select(*_PAPER, level.alias("level"), baseline.alias("baseline"))
 
 
-def _split(sittings: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
-    """The examples to learn from, and the held-out rows with the target as ``actual``.
+def _examples(sittings: DataFrame, target: str) -> Measured:
+    """The rows to learn from, with the ``lowest`` and ``highest`` of their labels as totals.
 
     Examples that agree to the nearest mark become one with a ``weight``, so the regression
-    iterates over a few thousand rows however many results there are.
+    iterates over a table of bounded size however many results there are.
     """
-    features = array_to_vector(F.array("level", "ability")).alias("features")
     examples = (
         sittings.where(~F.col("held_out") & F.col(target).isNotNull())
         .groupBy(
@@ -89,56 +87,53 @@ def _split(sittings: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
         )
         .agg(F.count("*").alias("weight"))
     )
-    return (
-        checkpoint(examples).select(features, "label", "weight"),
-        sittings.where("held_out").withColumnRenamed(target, "actual"),
-    )
+    return measure(examples, lowest=F.min("label"), highest=F.max("label"))
 
 
-def _weighted_sum(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-    """The model as plain arithmetic, so that tasks need neither vectors nor the model object."""
-    per_level, per_ability = model.coefficients.toArray().tolist()
-    return model.intercept + per_level * F.col("level") + per_ability * F.col("ability")
+def _only_label(examples: Measured, default: float) -> Column | None:
+    """The answer where there is nothing to learn, because the labels are absent or all equal."""
+    lowest, highest = examples.totals["lowest"], examples.totals["highest"]
+    return F.lit(lowest if examples.count else default) if lowest == highest else None
 
 
-def _only_label(training: DataFrame, default: float) -> float | None:
-    """The answer where there is nothing to learn, because the labels are absent or all equal."""
-    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
-    if lowest is None:
-        return default
-    return lowest if lowest == highest else None
+def _fitted(regression: LinearRegression | LogisticRegression, examples: Measured) -> Column:
+    """The learnt weighted sum as plain arithmetic, so that tasks need no vectors and no model."""
+    features = array_to_vector(F.array("level", "ability"))
+    model = regression.fit(examples.rows.withColumn("features", features))
+    per_level, per_ability = model.coefficients.toArray().tolist()
+    return model.intercept + per_level * F.col("level") + per_ability * F.col("ability")
 
 
 def predict_scores(sittings: DataFrame) -> DataFrame:
-    """The ``actual`` and the ``predicted`` score of each held-out sitting."""
-    training, held_out = _split(sittings, "score")
-    constant = _only_label(training, default=(MIN_SCORE + MAX_SCORE) / 2)
-    if constant is not None:
-        return held_out.select("result_id", "actual", F.lit(constant).alias("predicted"))
-    model = LinearRegression(weightCol="weight", regParam=_PENALTY).fit(training)
-    in_range = F.least(F.greatest(_weighted_sum(model), F.lit(MIN_SCORE)), F.lit(MAX_SCORE))
-    return held_out.select("result_id", "actual", in_range.alias("predicted"))
+    """The ``actual`` and the ``predicted`` score of each held-out sitting, and the ``baseline``."""
+    examples = _examples(sittings, "score")
+    predicted = _only_label(examples, default=_MIDDLE_SCORE)
+    if predicted is None:
+        estimate = _fitted(LinearRegression(weightCol="weight", regParam=_PENALTY), examples)
+        predicted = F.least(F.greatest(estimate, F.lit(MIN_SCORE)), F.lit(MAX_SCORE))
+    return sittings.where("held_out").select(
+        "result_id", F.col("score").alias("actual"), predicted.alias("predicted"), "baseline"
+    )
 
 
 def predict_top_grades(sittings: DataFrame) -> DataFrame:
     """Whether each held-out sitting earned the top grade, and the ``probability`` that it would."""
-    training, held_out = _split(sittings, "top")
-    constant = _only_label(training, default=0.5)
-    if constant is not None:
-        return held_out.select("result_id", "actual", F.lit(constant).alias("probability"))
-    model = LogisticRegression(weightCol="weight", regParam=_PENALTY).fit(training)
-    chance = 1 / (1 + F.exp(-_weighted_sum(model)))
-    return held_out.select("result_id", "actual", chance.alias("probability"))
-
-
-def score_errors(predictions: DataFrame, sittings: DataFrame) -> DataFrame:
-    """One row with the root mean squared error, and that of always guessing the training mean."""
-    training_mean = sittings.where(~F.col("held_out")).agg(F.avg("score")).scalar()
-    compared = predictions.withColumn("mean", training_mean)
-    return compared.agg(
+    examples = _examples(sittings, "top")
+    chance = _only_label(examples, default=0.5)
+    if chance is None:
+        log_odds = _fitted(LogisticRegression(weightCol="weight", regParam=_PENALTY), examples)
+        chance = 1 / (1 + F.exp(-log_odds))
+    return sittings.where("held_out").select(
+        "result_id", F.col("top").alias("actual"), chance.alias("probability")
+    )
+
+
+def score_errors(predictions: DataFrame) -> DataFrame:
+    """One row with the root mean squared error, and that of always guessing the baseline."""
+    return predictions.agg(
         F.count("actual").alias("results"),
         F.sqrt(F.avg((F.col("predicted") - F.col("actual")) ** 2)).alias("rmse"),
-        F.sqrt(F.avg((F.col("mean") - F.col("actual")) ** 2)).alias("baseline_rmse"),
+        F.sqrt(F.avg((F.col("baseline") - F.col("actual")) ** 2)).alias("baseline_rmse"),
     )
 
 

@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.operators.joins import lookup_join
-from lectern.plans.lineage import checkpoint, checkpoint_counted, checkpoint_with_totals
-from lectern.plans.sizes import shuffle_partitions
+from lectern.plans.settings import settings
+from lectern.plans.sizes import Measured, measure, tasks_for
 
 MAX_PIECE_LINKS = 100_000
 
 _STEPS_PER_CHECKPOINT = 6
 _MAX_STEPS = 600
+_MIN_LINKS_PER_TASK = 50_000
+# All steps move the same amount of data, so they need no replanning and can share compiled code.
+_SAME_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -36,34 +39,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     the next, smaller graph. That at least halves the nodes every two passes, whatever the length
     of the chains.
     """
-    remaining, link_count = checkpoint_counted(_distinct_links(links))
+    remaining = measure(_distinct_links(links))
     merges = []
-    while link_count or not merges:
-        lowest = remaining.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
+    while remaining.count or not merges:
+        lowest = remaining.rows.groupBy("high").agg(F.min("low")).toDF("node", "parent")
         roots = _follow_to_roots(lowest)
-        merges.append(roots)
-        merged = _to_parent(_to_parent(remaining, "high", roots), "low", roots)
-        remaining, link_count = checkpoint_counted(_distinct_links(merged.drop("moved")))
-    roots = _follow_to_roots(reduce(DataFrame.union, merges)) if len(merges) > 1 else merges[0]
-    return roots.union(roots.select("parent", "parent").distinct()).toDF("node", "component")
+        merges.append(roots.rows.drop("moved"))
+        merged = _to_parent(_to_parent(remaining.rows, "high", roots), "low", roots)
+        remaining = measure(_distinct_links(merged.drop("moved")))
+    if len(merges) > 1:
+        roots = _follow_to_roots(reduce(DataFrame.union, merges))
+    members = roots.rows.select("node", F.col("parent").alias("component"))
+    return members.union(members.select("component", "component").distinct())
 
 
-def _to_parent(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+def _to_parent(rows: DataFrame, column: str, forest: Measured) -> DataFrame:
     """Replace the node in ``column`` by its parent where it has one, and note if it ``moved``."""
-    joined = lookup_join(rows, parents.toDF(column, "_parent"), [column], "left")
+    joined = lookup_join(rows, forest.renamed(column, "_parent", "_moved"), [column], "left")
     moved = {column: F.coalesce("_parent", column), "moved": F.col("_parent").isNotNull()}
-    return joined.withColumns(moved).drop("_parent")
+    return joined.withColumns(moved).select(*rows.drop("moved").columns, "moved")
 
 
-def _follow_to_roots(parents: DataFrame) -> DataFrame:
-    """Point each node of a forest at its root, halving the remaining distance in each step."""
-    parents = checkpoint(parents)
-    while True:
-        jumped = _to_parent(parents, "parent", parents)
-        jumped, totals = checkpoint_with_totals(jumped, moves=F.count_if("moved"))
-        if not totals["moves"]:
-            return parents
-        parents = jumped.select("node", "parent")
+def _follow_to_roots(parents: DataFrame) -> Measured:
+    """Make each ``node``'s ``parent`` its root, halving the remaining distance in each step."""
+    forest = measure(parents.withColumn("moved", F.lit(True)), moves=F.count("*"))
+    while forest.totals["moves"]:
+        forest = measure(_to_parent(forest.rows, "parent", forest), moves=F.count_if("moved"))
+    return forest
 
 
 def page_rank(
@@ -75,54 +77,63 @@ def page_rank(
     """Each linked ``node`` with its ``degree`` and its PageRank ``score``; the scores average 1.
 
     On an undirected graph the plain iteration has real eigenvalues within ``±damping``, so
-    Chebyshev acceleration applies (Golub and Varga, 1961) and needs a third of the steps. It ends
-    when a step changes no score by more than ``tolerance``, relatively.
+    Chebyshev acceleration applies (Golub and Varga, 1961) and needs a third of the steps. It
+    starts from scores that follow the degrees, and ends when a step changes no score by more
+    than ``tolerance``, relatively.
 
     The links are shuffled once into neighbour lists that then stay in place. A hub's list is cut
     into pieces of about ``max_piece_links``, which lie in different tasks.
     """
-    distinct = checkpoint(_distinct_links(links))
-    ends = distinct.select(F.explode(F.array("high", "low")).alias("node"))
-    nodes, largest = checkpoint_with_totals(
-        ends.groupBy("node")
+    distinct = measure(_distinct_links(links))
+    nodes = measure(
+        distinct.rows.select(F.explode(F.array("high", "low")).alias("node"))
+        .groupBy("node")
         .agg(F.count("*").alias("degree"))
         .withColumn("id", F.monotonically_increasing_id())
         .withColumn("pieces", F.ceil(F.col("degree") / max_piece_links)),
         pieces=F.max("pieces"),
+        degree=F.avg("degree"),
     )
-    place = ["id"] if largest["pieces"] == 1 else ["id", "piece"]
-    partitions = shuffle_partitions(links.sparkSession)
-    lists = _neighbour_lists(distinct, nodes).repartition(partitions, *place).persist()
-    try:
-        lists.count()
-        starts = {"score": 1.0, "last": 1.0, "weight": 1.0}
-        state = nodes.select("id", "pieces", *[F.lit(v).alias(name) for name, v in starts.items()])
-        advance = _page_rank_step(lists, place, damping)
-        change = F.abs(F.col("last") / F.col("score") - 1)
-        for step in range(1, _MAX_STEPS + 1):
+    guess = 1 - damping + damping * F.col("degree") / F.lit(nodes.totals["degree"])
+    start = nodes.rows.select(
+        "id", "pieces", guess.alias("score"), guess.alias("last"), F.lit(1.0).alias("weight")
+    )
+    place = ["id"] if nodes.totals["pieces"] == 1 else ["id", "piece"]
+    tasks = tasks_for(links.sparkSession, distinct.count, _MIN_LINKS_PER_TASK)
+    lists = _neighbour_lists(distinct.rows, nodes).repartition(tasks, *place)
+    with settings(links.sparkSession, {"spark.sql.shuffle.partitions": str(tasks), **_SAME_PLAN}):
+        try:
+            scores = _settle(start, _page_rank_step(lists.persist(), place, damping), tolerance)
+        finally:
+            lists.unpersist()
+    return lookup_join(scores, nodes, ["id"]).select("node", "degree", "score")
+
+
+def _settle(
+    state: DataFrame, advance: Callable[[DataFrame], DataFrame], tolerance: float
+) -> DataFrame:
+    for _ in range(_MAX_STEPS // _STEPS_PER_CHECKPOINT):
+        for _ in range(_STEPS_PER_CHECKPOINT):
             state = advance(state)
-            if step % _STEPS_PER_CHECKPOINT == 0:
-                state, largest = checkpoint_with_totals(state, change=F.max(change))
-                if (largest["change"] or 0) <= tolerance:
-                    return nodes.join(state, "id").select("node", "degree", "score")
-    finally:
-        lists.unpersist()
+        progress = measure(state, change=F.max(F.abs(F.col("last") / F.col("score") - 1)))
+        state = progress.rows
+        if (progress.totals["change"] or 0) <= tolerance:
+            return state
     raise RuntimeError(f"PageRank did not settle within {_MAX_STEPS} steps.")
 
 
-def _neighbour_lists(links: DataFrame, nodes: DataFrame) -> DataFrame:
+def _neighbour_lists(links: DataFrame, nodes: Measured) -> DataFrame:
     """Per node id and piece, the ``targets`` it sends to: its neighbours, and once itself."""
+    facts = nodes.rows.drop("node").columns
     for end in ("high", "low"):
-        about = nodes.select(F.col("node").alias(end), F.struct("id", "degree", "pieces"))
-        links = lookup_join(links, about.toDF(end, f"{end}_node"), [end])
-    both_ways = F.array(
-        F.struct(F.col("high_node").alias("source"), F.col("low_node.id").alias("target")),
-        F.struct(F.col("low_node").alias("source"), F.col("high_node.id").alias("target")),
-    )
+        links = lookup_join(links, nodes.renamed(end, *[f"{end}_{fact}" for fact in facts]), [end])
+    both_ways = [
+        F.struct(*[F.col(f"{end}_{f}").alias(f) for f in facts], F.col(f"{other}_id").alias("target"))
+        for end, other in (("high", "low"), ("low", "high"))
+    ]
     return (
-        links.select(F.inline(both_ways))
-        .select("source.*", "target")
-        .union(nodes.select("id", "degree", "pieces", "id"))
+        links.select(F.inline(F.array(*both_ways)))
+        .union(nodes.rows.select(*facts, "id"))
         .groupBy("id", "degree", F.pmod(F.xxhash64("target"), "pieces").alias("piece"))
         .agg(F.collect_list("target").alias("targets"))
     )

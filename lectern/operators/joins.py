@@ -1,17 +1,19 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence, Set
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.skew import deal, hot_keys, is_among
-from lectern.plans.sizes import checkpoint_measured, looks_small, shuffle_partitions
+from lectern.operators.skew import HotKeys, deal, hot_keys, is_among
+from lectern.plans.sizes import Measured, looks_small, measure, shuffle_partitions
 
 JOIN_KINDS = ("inner", "left", "right", "full")
 
-_MAX_SALTS = 1024
-_SALTS_PER_PARTITION = 8
+# A hot key gets this many salts for each partition's worth of rows, to even out hash collisions.
+_SALTS_PER_PARTITION = 16
+_MAX_HASH_TABLE_BYTES = 32 << 20
 
 
 def salted_join(
@@ -19,35 +21,38 @@ def salted_join(
 ) -> DataFrame:
     """The rows of ``left.join(right, key, how)``, with the hot keys of either side spread out.
 
-    The many rows of a hot key are dealt over several salts, and its rows on the other side are
-    copied to each salt. All other rows join as usual. Unlike Spark's adaptive skew handling, this
-    works for both sides of every kind of join. The key columns are read twice, so pass stored or
-    checkpointed tables. Null keys match each other only if ``null_safe``.
+    The many rows of a hot key are dealt over salts in proportion to their number, and its rows on
+    the other side are copied to each salt. All other rows join as usual. Unlike Spark's adaptive
+    skew handling, this works for both sides of every kind of join. The key columns are read
+    twice, so pass stored or checkpointed tables. Null keys match only if ``null_safe``.
     """
     if how not in JOIN_KINDS:
         raise ValueError(f"how must be one of {JOIN_KINDS}, not {how!r}.")
     may_be_broadcast = {"inner": [left, right], "left": [right], "right": [left], "full": []}[how]
     if any(map(looks_small, may_be_broadcast)):
-        hot_left = hot_right = set()
-    else:
-        hot_left, hot_right = hot_keys(left, F.col(key)), hot_keys(right, F.col(key))
+        return _join(left, right, [key], how, {}, {}, null_safe)
+    hot_left, hot_right = hot_keys(left, F.col(key)), hot_keys(right, F.col(key))
     return _join(left, right, [key], how, hot_left, hot_right, null_safe)
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join with a computed table whose size is not known beforehand.
+    """Inner or left join with a computed table of unknown size that has few rows per key.
 
     ``lookup`` is computed once and measured. If it is small it is broadcast and ``rows`` is not
-    shuffled at all; otherwise both are shuffled, with the hot keys of ``rows`` spread out.
+    shuffled at all. Otherwise both are shuffled, with the hot keys of ``rows`` spread out, and
+    they are sorted only if a task's part of the lookup is too large for a hash table.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, not {how!r}.")
-    lookup, is_small = checkpoint_measured(lookup)
-    if is_small:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return _join(rows, lookup, keys, how, hot_keys(rows, _as_one(keys)), set())
+    if not isinstance(lookup, Measured):
+        lookup = measure(lookup)
+    if lookup.is_small:
+        return rows.join(F.broadcast(lookup.rows), list(keys), how)
+    task_bytes = lookup.size / shuffle_partitions(rows.sparkSession)
+    strategy = "shuffle_hash" if task_bytes <= _MAX_HASH_TABLE_BYTES else "merge"
+    return _join(rows, lookup.rows.hint(strategy), keys, how, hot_keys(rows, _as_one(keys)), {})
 
 
 def pair_with_each(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -57,19 +62,19 @@ def pair_with_each(rows: DataFrame, others: DataFrame) -> DataFrame:
     Otherwise the grid is cut into square tiles that are filled by an equi-join, so that no task
     needs more than a slice of either side.
     """
-    others, is_small = checkpoint_measured(others)
-    if is_small:
-        everything = others.agg(F.collect_list(F.struct(*others.columns))).scalar()
-        packed = rows.withColumn("_others", everything)
-        return packed.select(*rows.columns, F.inline("_others"))
+    measured = measure(others)
+    if measured.is_small:
+        everything = measured.rows.agg(F.collect_list(F.struct(*others.columns))).scalar()
+        return rows.withColumn("_others", everything).select(*rows.columns, F.inline("_others"))
 
-    slices = int(shuffle_partitions(rows.sparkSession) ** 0.5) + 1
+    slices = math.isqrt(shuffle_partitions(rows.sparkSession)) + 1
 
     def tiled(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
         every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
         return side.withColumn(own_axis, deal(side, slices)).withColumn(other_axis, every_slice)
 
-    return tiled(rows, "_x", "_y").join(tiled(others, "_y", "_x"), ["_x", "_y"]).drop("_x", "_y")
+    grid = tiled(rows, "_x", "_y").join(tiled(measured.rows, "_y", "_x"), ["_x", "_y"])
+    return grid.drop("_x", "_y")
 
 
 def _as_one(keys: Sequence[str]) -> Column:
@@ -81,8 +86,8 @@ def _join(
     right: DataFrame,
     keys: Sequence[str],
     how: str,
-    hot_left: Set,
-    hot_right: Set,
+    hot_left: HotKeys,
+    hot_right: HotKeys,
     null_safe: bool = False,
 ) -> DataFrame:
     pairs = {name: (F.col(f"l.{name}"), F.col(f"r.{name}")) for name in keys}
@@ -96,11 +101,14 @@ def _join(
     if not hot_left and not hot_right:
         return left.alias("l").join(right.alias("r"), equal, how).select(*columns)
 
+    def with_partners(hot: HotKeys) -> HotKeys:
+        return {value: share for value, share in hot.items() if null_safe or value is not None}
+
     # A key is dealt on one side only, except for a null that matches nothing and needs no copies.
-    no_partner = set() if null_safe else {None}
-    hot_right = hot_right - (hot_left - no_partner)
-    left = _with_salt(left, _as_one(keys), hot_left, hot_right - no_partner).alias("l")
-    right = _with_salt(right, _as_one(keys), hot_right, hot_left - no_partner).alias("r")
+    copied_right = with_partners(hot_left)
+    hot_right = {value: share for value, share in hot_right.items() if value not in copied_right}
+    left = _with_salt(left, _as_one(keys), hot_left, with_partners(hot_right)).alias("l")
+    right = _with_salt(right, _as_one(keys), hot_right, copied_right).alias("r")
     joined = left.join(right, [*equal, F.col("l._salt") == F.col("r._salt")], how)
     if how != "inner":
         # A copied key does occur on the other side, so a copy that met no row is not unmatched.
@@ -108,10 +116,19 @@ def _join(
     return joined.select(*columns)
 
 
-def _with_salt(rows: DataFrame, key: Column, dealt: Set, copied: Set) -> DataFrame:
-    """Give the rows of ``dealt`` keys any one salt, those of ``copied`` keys all, and others 0."""
-    salts = min(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-    salt = F.when(is_among(key, dealt), deal(rows, salts)).otherwise(0)
-    last_salt = F.when(F.col("_copied"), salts - 1).otherwise(F.col("_salt"))
+def _with_salt(rows: DataFrame, key: Column, dealt: HotKeys, copied: HotKeys) -> DataFrame:
+    """Give the rows of ``dealt`` keys one of their salts, ``copied`` keys all, and others 0."""
+    all_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+    def salt_count(hot: HotKeys) -> Column:
+        counts = {value: math.ceil(share * all_salts) for value, share in hot.items()}
+        of_null = F.when(key.isNull(), counts.pop(None, 1))
+        if not counts:
+            return of_null.otherwise(1)
+        of_value = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
+        return of_null.when(key.isin(*counts), F.element_at(of_value, key)).otherwise(1)
+
+    salt = F.when(is_among(key, dealt), deal(rows, salt_count(dealt))).otherwise(0)
     marked = rows.withColumns({"_salt": salt, "_copied": is_among(key, copied)})
+    last_salt = F.col("_salt") + salt_count(copied) - 1
     return marked.withColumn("_salt", F.explode(F.sequence("_salt", last_salt)))

@@ -1,6 +1,7 @@
 """Finding the keys that would overload a task, and dealing their rows out."""
 
-from collections.abc import Set
+from collections.abc import Collection
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,34 +9,39 @@ from pyspark.sql.types import AtomicType
 
 from lectern.plans.sizes import looks_small, shuffle_partitions
 
+HotKeys = dict[Any, float]
+
 _MAX_HOT_KEYS = 1000
 _PROBE_FRACTION = 0.01
 
 
-def hot_keys(rows: DataFrame, key: Column) -> set:
-    """The values of ``key``, None included, that alone fill over half an even shuffle partition.
+def hot_keys(rows: DataFrame, key: Column) -> HotKeys:
+    """The values of ``key`` that alone fill over half an even shuffle partition, hottest first.
 
-    They are found in a sample, which may only steer where rows go and never which rows count.
-    A small table has none, since even all of it is no burden for one task.
+    Each comes with its share of the rows, and None is a value too. They are found in a sample,
+    which may only steer where rows go and never which rows count. A small table has none, since
+    even all of it is no burden for one task.
     """
     if looks_small(rows):
-        return set()
-    probe = rows.select(key.alias("key")).sample(_PROBE_FRACTION, seed=0)
+        return {}
+    probe = rows.sample(_PROBE_FRACTION, seed=0).select(key.alias("key"))
     counts = probe.rollup("key").agg(F.count("*").alias("rows"), F.grouping("key").alias("all"))
     largest = counts.sort(F.desc("all"), F.desc("rows")).take(1 + _MAX_HOT_KEYS)
-    partitions = shuffle_partitions(rows.sparkSession)
-    return {row.key for row in largest[1:] if 2 * partitions * row.rows > largest[0].rows}
+    shares = {row.key: row.rows / largest[0].rows for row in largest[1:]}
+    even_share = 1 / shuffle_partitions(rows.sparkSession)
+    return {value: share for value, share in shares.items() if share > even_share / 2}
 
 
-def is_among(key: Column, values: Set) -> Column:
+def is_among(key: Column, values: Collection) -> Column:
     """Whether the key is one of the values. Unlike ``isin`` it finds null and is never null."""
-    return F.when(key.isNull(), None in values).otherwise(key.isin(*values - {None}))
+    present = [value for value in values if value is not None]
+    return F.when(key.isNull(), None in values).otherwise(key.isin(present))
 
 
-def deal(rows: DataFrame, piles: int) -> Column:
+def deal(rows: DataFrame, piles: Column | int) -> Column:
     """A pile number for each row. Unlike a random number, it is the same when a task is retried.
 
     The partition id is part of it so that even identical rows end up on different piles.
     """
     plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *plain), F.lit(piles)).cast("int")
+    return F.pmod(F.hash(*plain).cast("long") + F.spark_partition_id(), F.lit(piles)).cast("int")

@@ -1,11 +1,9 @@
 """Keeping intermediate results in shared storage, where they survive the loss of an executor."""
 
-import re
 import tempfile
 import uuid
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.sources.filesystem import OwnFolder
@@ -19,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="lectern-")
     if context.getCheckpointDir() is None:
@@ -40,21 +38,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_with_totals(
-    rows: DataFrame, **aggregates: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """A :func:`checkpoint`, and aggregates over all its rows that the same pass computes."""
-    totals = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return checkpoint(rows.observe(totals, *named)), totals.get
-
-
-def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """A :func:`checkpoint`, and its number of rows."""
-    rows, totals = checkpoint_with_totals(rows, count=F.count("*"))
-    return rows, totals["count"]
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them as a Parquet table.
 

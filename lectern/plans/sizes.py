@@ -1,34 +1,55 @@
 """Sizes that decide between plans: how wide a shuffle is, and what may be broadcast."""
 
+import math
 import re
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructField
 
-from lectern.plans.lineage import checkpoint_with_totals
+from lectern.plans.lineage import checkpoint
 
 _FIELD_BYTES = 8
 _UNIT_BYTES = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle spreads its rows over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+@dataclass(frozen=True)
+class Measured:
+    """Checkpointed ``rows`` with their true ``count``, their ``size`` in bytes and any ``totals``."""
 
+    rows: DataFrame
+    count: int
+    size: int
+    totals: Mapping[str, Any]
 
-def task_count(stored: DataFrame) -> int:
-    """The number of tasks that read a file scan or a checkpoint."""
-    return stored.rdd.getNumPartitions()
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows are within the session's broadcast threshold."""
+        return self.size <= broadcast_limit(self.rows.sparkSession)
 
+    def renamed(self, *names: str) -> "Measured":
+        """The same rows under other column names."""
+        return replace(self, rows=self.rows.toDF(*names))
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan of long rows that has too few splits to keep every core busy.
 
-    A large input has many splits per core and is returned as it is, without a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if task_count(scan) > cores else scan.repartition(cores)
+def measure(rows: DataFrame, **aggregates: Column) -> Measured:
+    """Checkpoint the rows. The same pass finds their size and computes the named aggregates."""
+    row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(_FIELD_BYTES))
+    aggregates |= {"_count": F.count("*"), "_size": F.sum(row_bytes)}
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    kept = checkpoint(rows.observe(observation, *named))
+    totals = observation.get
+    return Measured(kept, totals.pop("_count"), totals.pop("_size") or 0, totals)
+
+
+def _field_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, (NumericType, BooleanType, DateType)):
+        return F.lit(_FIELD_BYTES)
+    return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)) + _FIELD_BYTES
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -39,19 +60,33 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def looks_small(rows: DataFrame) -> bool:
-    """Whether Spark, going by the size of the files behind the rows, would broadcast them."""
+    """Whether Spark, going by the size of the files behind the rows, would broadcast them.
+
+    This costs no job, so it serves to skip precautions that only pay off on large inputs.
+    """
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= broadcast_limit(rows.sparkSession)
 
 
-def checkpoint_measured(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """The rows as a checkpoint, and whether their true size is within the broadcast threshold."""
-    row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(_FIELD_BYTES))
-    rows, totals = checkpoint_with_totals(rows, size=F.sum(row_bytes))
-    return rows, (totals["size"] or 0) <= broadcast_limit(rows.sparkSession)
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle spreads its rows over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, NumericType):
-        return F.lit(_FIELD_BYTES)
-    return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)) + _FIELD_BYTES
+def tasks_for(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
+    """The width of a shuffle, but less where a task would cost more to start than to run."""
+    return max(1, min(math.ceil(rows / min_rows_per_task), shuffle_partitions(spark)))
+
+
+def task_count(stored: DataFrame) -> int:
+    """The number of tasks that read a file scan or a checkpoint."""
+    return stored.rdd.getNumPartitions()
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan of long rows that has too few splits to keep every core busy.
+
+    A large input has many splits per core and is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if task_count(scan) > cores else scan.repartition(cores)

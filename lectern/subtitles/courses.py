@@ -8,7 +8,7 @@ from lectern.operators.joins import lookup_join
 from lectern.operators.ranking import highest_first, top_per_group
 from lectern.plans.lineage import checkpoint
 from lectern.plans.sizes import on_all_cores
-from lectern.subtitles.boring import group_count, keywords, word_spread
+from lectern.subtitles.boring import group_count, keywords
 from lectern.subtitles.words import most_frequent_first, text_lines, word_counts, words
 
 
@@ -17,10 +17,14 @@ def filed(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("course_id").isNotNull())
 
 
-def counts_with_spread(lines: DataFrame, group: str) -> DataFrame:
-    """Each word's ``total`` per group, beside the number of ``groups`` that use the word."""
-    counts = checkpoint(word_counts(lines, group))
-    return lookup_join(counts, word_spread(counts).drop("total"), ["word"])
+def counts_with_spread(lines: DataFrame) -> DataFrame:
+    """Each word's ``total`` per course, beside the number of ``courses`` that use the word.
+
+    Most of a vocabulary is used by a single course, and is left out of the table looked up.
+    """
+    counts = checkpoint(word_counts(filed(lines), "course_id"))
+    shared = counts.groupBy("word").agg(F.count("*").alias("courses")).where(F.col("courses") > 1)
+    return lookup_join(counts, shared, ["word"], "left").fillna(1, "courses")
 
 
 def top_keywords(lines: DataFrame, boring: DataFrame, limit: int) -> DataFrame:
@@ -36,8 +40,7 @@ def distinctive_words(lines: DataFrame, limit: int) -> DataFrame:
     """
     all_courses = group_count(lines, "course_id")
     scored = (
-        counts_with_spread(filed(lines), "course_id")
-        .withColumnRenamed("groups", "courses")
+        counts_with_spread(lines)
         .withColumn("score", F.col("total") * F.log(all_courses / F.col("courses")))
         .where(F.col("score") > 0)
     )
@@ -47,9 +50,11 @@ def distinctive_words(lines: DataFrame, limit: int) -> DataFrame:
 def source_keywords(documents: DataFrame, limit: int) -> DataFrame:
     """Each document source's ``limit`` most frequent words among those some source lacks."""
     usable = documents.where(F.col("source").isNotNull() & F.col("text").isNotNull())
-    counts = counts_with_spread(text_lines(on_all_cores(usable)), "source")
-    specific = counts.where(F.col("groups") < group_count(usable, "source")).drop("groups")
-    return top_per_group(specific, ["source"], most_frequent_first(), limit)
+    counts = checkpoint(word_counts(text_lines(on_all_cores(usable)), "source"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("sources"))
+    universal = spread.where(F.col("sources") == group_count(usable, "source"))
+    specific = lookup_join(counts, universal, ["word"], "left").where(F.col("sources").isNull())
+    return top_per_group(specific.drop("sources"), ["source"], most_frequent_first(), limit)
 
 
 def text_profile(lines: DataFrame, boring: DataFrame) -> DataFrame:

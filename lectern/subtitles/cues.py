@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.text import empty_to_null
+from lectern.operators.joins import lookup_join
 from lectern.operators.sequences import with_earlier_max
 from lectern.plans.lineage import materialize
+from lectern.plans.sizes import measure
 
 BLOCK_LINES = 4096
 
@@ -23,12 +25,20 @@ def cues(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per timing line: where it stands, ``start_ms``, ``end_ms`` and its ``speech``.
 
     Lines loaded twice count once, and a malformed timing is ordinary speech. The text is shuffled
-    once, into blocks of ``block_lines``, so a huge file is spread over many tasks. Only the
-    sections at the edges of the blocks move again, to be joined with their other parts.
+    once, into blocks of ``block_lines``. A usual file is a single block and is finished there and
+    then. A long one is spread over many tasks, and the sections at the edges of its blocks move
+    once more, to be joined with their other parts.
     """
-    sections = materialize(_block_sections(lines, block_lines))
-    whole = sections.where(~F.col("at_edge")).select("file_id", "opener", "speech")
-    return whole.union(_joined_across_blocks(sections.where("at_edge"), block_lines)).select(
+    beyond_first_block = ~F.col("line_no").between(0, block_lines - 1)
+    long_files = measure(lines.where(beyond_first_block).groupBy("file_id").count())
+    if long_files.count == 0:
+        found = _cues_of_short_files(lines, block_lines)
+    else:
+        marked = lookup_join(lines, long_files, ["file_id"], "left")
+        found = _cues_of_short_files(marked.where(F.col("count").isNull()), block_lines).union(
+            _cues_of_long_files(marked.where(F.col("count").isNotNull()), block_lines)
+        )
+    return found.select(
         "file_id",
         "opener.line_no",
         "opener.course_id",
@@ -38,8 +48,19 @@ def cues(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     )
 
 
+def _cues_of_short_files(lines: DataFrame, block_lines: int) -> DataFrame:
+    sections = _block_sections(lines, block_lines)
+    return sections.where(_opens_cue()).select("file_id", "opener", "speech")
+
+
+def _cues_of_long_files(lines: DataFrame, block_lines: int) -> DataFrame:
+    sections = materialize(_block_sections(lines, block_lines).where(_opens_cue() | F.col("at_edge")))
+    whole = sections.where(~F.col("at_edge")).select("file_id", "opener", "speech")
+    return whole.union(_joined_across_blocks(sections.where("at_edge"), block_lines))
+
+
 def _block_sections(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Each block's cues, and its sections ``at_edge``; lines before any break have no opener."""
+    """Each block's sections. The lines before a block's first break have no ``opener``."""
     different_lines = F.sort_array(F.collect_set(F.struct("line_no", "course_id", "line")))
     blocks = lines.groupBy("file_id", F.floor(F.col("line_no") / block_lines))
     block, start, stop = F.col("block"), F.col("start"), F.col("stop")
@@ -59,7 +80,6 @@ def _block_sections(lines: DataFrame, block_lines: int) -> DataFrame:
             F.array_join(F.slice(block, start + 2, stop - start - 1)["line"], " ").alias("speech"),
             ((start < 0) | (stop == F.size(block))).alias("at_edge"),
         )
-        .where(F.col("at_edge") | _opens_cue())
     )
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from lectern.functions.text import has_letter
 from lectern.operators.joins import lookup_join
 from lectern.operators.ranking import highest_first, top_per_group
-from lectern.plans.lineage import checkpoint, checkpoint_counted
+from lectern.plans.lineage import checkpoint
+from lectern.plans.sizes import measure
 from lectern.subtitles.words import word_counts
 
 MIN_EVIDENCE_SHARE = 0.05
@@ -26,14 +27,12 @@ def lessons(lines: DataFrame, held_out: Column) -> DataFrame:
 
 def train(per_course: DataFrame) -> DataFrame:
     """The ``weight`` of each telling word, from a stored ``total`` per ``course_id`` and word."""
-    lengths, courses = checkpoint_counted(
-        per_course.groupBy("course_id").agg(F.sum("total").alias("length"))
-    )
+    lengths = measure(per_course.groupBy("course_id").agg(F.sum("total").alias("length")))
     rates = lookup_join(per_course, lengths, ["course_id"]).select(
         "word", "course_id", (F.col("total") / F.col("length")).alias("rate")
     )
     usage = rates.groupBy("word").agg(F.sum("rate").alias("all_rates"), F.count("*").alias("users"))
-    rarity = F.log((courses + 1) / F.col("users"))
+    rarity = F.log((lengths.count + 1) / F.col("users"))
     return (
         lookup_join(rates, usage, ["word"])
         .where(F.col("rate") >= MIN_EVIDENCE_SHARE * F.col("all_rates"))

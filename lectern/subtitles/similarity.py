@@ -22,11 +22,15 @@ MIN_SHARED = 3
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """Each course's ``signature``: its best words by occurrences per course using them, sorted."""
-    counts = counts_with_spread(filed(lines), "course_id")
-    order = [(F.col("total") / F.col("groups")).desc(), "word"]
-    best = top_per_group(counts, ["course_id"], order, SIGNATURE_SIZE)
-    return best.groupBy("course_id").agg(F.sort_array(F.collect_list("word")).alias("signature"))
+    """Each course's ``signature``: its best words by occurrences per course using them, sorted.
+
+    A word that no other course uses takes its place in the ranking, but is then left out, since
+    it cannot be shared.
+    """
+    order = [(F.col("total") / F.col("courses")).desc(), "word"]
+    best = top_per_group(counts_with_spread(lines), ["course_id"], order, SIGNATURE_SIZE)
+    signature = F.sort_array(F.collect_list("word")).alias("signature")
+    return best.where(F.col("courses") > 1).groupBy("course_id").agg(signature)
 
 
 def related_pairs(course_signatures: DataFrame, min_shared: int = MIN_SHARED) -> DataFrame:
@@ -50,7 +54,7 @@ def related_pairs(course_signatures: DataFrame, min_shared: int = MIN_SHARED) ->
     halves = lookup_join(firsts, related, ["text"]).drop("text")
     halves = checkpoint(halves.repartition(shuffle_partitions(courses.sparkSession), "course_a"))
     return (
-        lookup_join(halves, seconds, ["other"])
+        salted_join(halves, seconds, "other")
         .where(F.col("course_a") < F.col("course_b"))
         .withColumn("shared_count", F.size("shared_words"))
         .select("course_a", "course_b", "shared_count", "shared_words")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from lectern.operators.joins import lookup_join
 from lectern.operators.ranking import with_position
-from lectern.plans.lineage import checkpoint, checkpoint_counted
-from lectern.plans.sizes import shuffle_partitions
+from lectern.plans.lineage import checkpoint
+from lectern.plans.sizes import Measured, measure, tasks_for
 from lectern.sources.schemas import schema_of
 from lectern.subtitles.boring import keywords
 from lectern.subtitles.words import word_counts
@@ -23,6 +23,7 @@ LABEL_WORDS = 8
 _ITERATIONS = 20
 _MIN_PASSES = 3
 _MIN_LESSONS_PER_ITERATION = 1_000
+_MIN_LESSONS_PER_TASK = 750
 _RESULT_SCHEMA = "file_id long, topic int, share double, topic_words array<string>"
 
 
@@ -33,16 +34,15 @@ def topic_mixes(lines: DataFrame, boring: DataFrame, topics: int, seed: int = 0)
     catalogue has no terms at all. The online learner's batches grow with the catalogue, so that
     they add up to several passes over all of it.
     """
-    lessons, lesson_count = checkpoint_counted(lines.select("file_id").distinct())
-    counts, pair_count = checkpoint_counted(keywords(word_counts(lines, "file_id"), boring))
-    vocabulary, term_count = checkpoint_counted(
-        topic_terms(counts, MIN_TERM_SHARE * pair_count, max(MAX_LESSON_SHARE * lesson_count, 1))
-    )
-    if term_count == 0:
+    lessons = measure(lines.select("file_id").distinct())
+    counts = measure(keywords(word_counts(lines, "file_id"), boring))
+    most_lessons = max(MAX_LESSON_SHARE * lessons.count, 1)
+    vocabulary = measure(topic_terms(counts.rows, MIN_TERM_SHARE * counts.count, most_lessons))
+    if vocabulary.count == 0:
         return lines.sparkSession.createDataFrame([], _RESULT_SCHEMA)
 
-    bags = checkpoint(_bags_of_terms(lessons, counts, vocabulary, term_count))
-    batch_share = max(_MIN_PASSES / _ITERATIONS, _MIN_LESSONS_PER_ITERATION / lesson_count)
+    bags = checkpoint(_bags_of_terms(lessons, counts.rows, vocabulary))
+    batch_share = max(_MIN_PASSES / _ITERATIONS, _MIN_LESSONS_PER_ITERATION / lessons.count)
     model = LDA(
         k=topics,
         seed=seed,
@@ -54,7 +54,7 @@ def topic_mixes(lines: DataFrame, boring: DataFrame, topics: int, seed: int = 0)
     labels = (
         model.describeTopics(LABEL_WORDS)
         .select("topic", F.posexplode("termIndices").alias("rank", "term"))
-        .join(vocabulary, "term")
+        .join(vocabulary.rows, "term")
         .groupBy("topic")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("topic_words"))
     )
@@ -74,22 +74,20 @@ def topic_terms(counts: DataFrame, fewest_lessons: float, most_lessons: float) -
     return with_position(marking, ["word"]).select("word", (F.col("position") - 1).alias("term"))
 
 
-def _bags_of_terms(
-    lessons: DataFrame, counts: DataFrame, vocabulary: DataFrame, size: int
-) -> DataFrame:
-    """One vector of term counts per lesson; however long the lesson, it is bounded by ``size``."""
+def _bags_of_terms(lessons: Measured, counts: DataFrame, vocabulary: Measured) -> DataFrame:
+    """One vector of term counts per lesson; however long the lesson, the vocabulary bounds it."""
     entry = F.when(F.col("term").isNotNull(), F.struct("term", "total"))
     bag = F.col("bag")
     return (
         lookup_join(counts, vocabulary, ["word"])
-        .unionByName(lessons, allowMissingColumns=True)
-        .repartition(shuffle_partitions(lessons.sparkSession), "file_id")
+        .unionByName(lessons.rows, allowMissingColumns=True)
+        .repartition(tasks_for(counts.sparkSession, lessons.count, _MIN_LESSONS_PER_TASK), "file_id")
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("bag"))
         .select(
             "file_id",
             (F.size(bag) > 0).alias("has_terms"),
-            _sparse_vector(size, bag["term"], bag["total"]).alias("features"),
+            _sparse_vector(vocabulary.count, bag["term"], bag["total"]).alias("features"),
         )
     )
 

@@ -7,7 +7,7 @@ keeps only ASCII letters and white space, so ``Well-made`` is ``wellmade`` and a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.functions.text import has_letter, letters_only, split_at_spaces, split_lines
+from lectern.functions.text import has_letter, letters_only, split_lines
 from lectern.operators.ranking import top_rows, with_position
 
 MIN_WORD_LENGTH = 4
@@ -23,6 +23,11 @@ def is_word(piece: Column) -> Column:
     return F.octet_length(piece) >= MIN_WORD_LENGTH
 
 
+def words_in(cleaned: Column) -> Column:
+    """The words of a cleaned line, as an array in spoken order."""
+    return F.regexp_extract_all(cleaned, F.lit(f"[^ ]{{{MIN_WORD_LENGTH},}}"), 0)
+
+
 def text_lines(documents: DataFrame) -> DataFrame:
     """Replace each document's ``text`` by one row per ``line``."""
     return documents.withColumn("line", F.explode(split_lines(F.col("text")))).drop("text")
@@ -36,8 +41,7 @@ def spoken_lines(lines: DataFrame) -> DataFrame:
 
 def words(lines: DataFrame, *keep: str) -> DataFrame:
     """One row per occurrence of a ``word``, with the ``keep`` columns of its line."""
-    pieces = F.explode(split_at_spaces(F.col("cleaned"))).alias("word")
-    return spoken_lines(lines).select(*keep, pieces).where(is_word(F.col("word")))
+    return spoken_lines(lines).select(*keep, F.explode(words_in(F.col("cleaned"))).alias("word"))
 
 
 def word_counts(lines: DataFrame, *by: str) -> DataFrame:

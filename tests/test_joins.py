@@ -1,5 +1,6 @@
 """The skew-safe joins give the rows of a plain join, and really spread a hot key."""
 
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from lectern.operators.joins import JOIN_KINDS, lookup_join, pair_with_each, salted_join
 from lectern.plans.inspection import plan_text
 from lectern.plans.settings import settings
-from tests.support import LIKE_A_CLUSTER, assert_rows, frame, largest_task_share
+from tests.support import LIKE_A_CLUSTER, assert_rows, frame, largest_task_share, tuples
 
 LEFT = [*[(1, 0)] * 900, *[(None, 1)] * 900, *[(8, 2)] * 900, (2, 3), (2, 4), (3, None)]
 RIGHT = [(1, "a"), (1, "a"), (1, None), (2, "b"), (4, "c"), (None, "d")]
@@ -31,7 +32,7 @@ def nested_loop_join(left, right, how, null_safe):
 def test_salted_join_equals_a_nested_loop(spark, how, null_safe):
     left, right = frame(spark, "key long, n int", LEFT), frame(spark, "key long, s string", RIGHT)
     with settings(spark, LIKE_A_CLUSTER):
-        joined = salted_join(left, right, ["key"], how, null_safe)
+        joined = salted_join(left, right, "key", how, null_safe)
         assert_rows(joined, nested_loop_join(LEFT, RIGHT, how, null_safe))
 
 
@@ -42,15 +43,26 @@ def test_half_the_rows_as_copies_do_not_meet_in_one_task(spark, how, hot_key):
     left = spark.range(40_000, numPartitions=32).select(key)
     right = spark.range(40_000).select(F.col("id").alias("key"), "id")
     with settings(spark, LIKE_A_CLUSTER):
-        assert largest_task_share(salted_join(left, right, ["key"], how)) < 0.25
+        assert largest_task_share(salted_join(left, right, "key", how)) < 0.25
 
 
-def test_salted_join_refuses_what_it_cannot_do(spark):
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", JOIN_KINDS)
+def test_hot_keys_on_both_sides(spark, how, null_safe):
+    left = [*[(1, 0)] * 400, *[(None, 1)] * 400, *[(7, 2)] * 400, (2, 3), (3, 4)]
+    right = [*[(2, "a")] * 400, *[(None, "b")] * 300, *[(8, "c")] * 400, (1, "d"), (4, "e")]
+    sides = frame(spark, "key long, n int", left), frame(spark, "key long, s string", right)
+    with settings(spark, LIKE_A_CLUSTER):
+        found = Counter(tuples(salted_join(*sides, "key", how, null_safe)))
+    assert found == Counter(nested_loop_join(left, right, how, null_safe))
+
+
+def test_joins_refuse_what_they_cannot_do(spark):
     rows = frame(spark, "a int, b int", [])
     with pytest.raises(ValueError, match="how must be"):
-        salted_join(rows, rows, ["a"], "cross")
-    with pytest.raises(ValueError, match="single key"):
-        salted_join(rows, rows, ["a", "b"], "full")
+        salted_join(rows, rows, "a", "cross")
+    with pytest.raises(ValueError, match="inner or a left join"):
+        lookup_join(rows, rows, ["a", "b"], "full")
 
 
 @pytest.mark.parametrize(("text_length", "broadcast"), [(10, True), (5000, False)])

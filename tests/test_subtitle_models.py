@@ -94,24 +94,33 @@ def test_neighbours_equal_a_comparison_of_all_words(spark):
         if a != b and abs(i - j) <= 2
     )
     totals = Counter(word for word, _ in together.elements())
-    strength, weight = defaultdict(dict), {}
+    trust = {word: n / (n + neighbours.HALF_TRUST_MEETINGS) for word, n in totals.items()}
+    strength, expected_profiles = defaultdict(dict), {}
     for (a, b), n in together.items():
-        if (lift := n * totals.total() / totals[a] / totals[b]) > 1:
-            strength[a][b] = math.log1p(n) * math.log(lift)
+        if (lift := n * totals.total() / totals[a] / totals[b] / neighbours.MIN_LIFT) > 1:
+            strength[a][b] = n * math.log(lift) * trust[b]
     for word, scores in strength.items():
-        length = math.hypot(*[scores[context] for context in best(scores, 6)])
-        weight[word] = {context: scores[context] / length for context in best(scores, 6)}
-    typical = {c: best({w: strength[w][c] for w in weight if c in weight[w]}, 5) for c in totals}
+        contexts = best(scores, neighbours.PROFILE_SIZE)
+        whole = sum(map(scores.get, contexts))
+        trusted = trust[word] * whole / (whole + neighbours.HALF_TRUST_FOCUS * totals[word])
+        for context in contexts:
+            share = scores[context] / whole * neighbours.WHOLE_PROFILE
+            expected_profiles[word, context] = pytest.approx((share, share * trusted), abs=1)
+
+    sequences = frame(spark, "keywords array<string>", [(line,) for line in lines])
+    profiles = neighbours.context_profiles(neighbours.meetings(sequences, reach=2))
+    shares = {row[:2]: row[2:] for row in tuples(profiles)}
+    assert shares == expected_profiles
+
+    def similarity(a, b):
+        common = [c for c in vocabulary if (a, c) in shares and (b, c) in shares]
+        product = sum(shares[a, c][0] for c in common) * sum(shares[b, c][1] for c in common)
+        return math.sqrt(product) / neighbours.WHOLE_PROFILE
+
     expected = {}
-    for a in weight:
-        scores = {
-            b: sum(x * weight[b][c] for c, x in weight[a].items() if b in typical[c])
-            for b in weight.keys() - {a}
-        }
+    for a in strength:
+        scores = {b: similarity(a, b) for b in strength.keys() - {a}}
         ranked = enumerate(best(scores, 3), start=1)
         expected |= {(a, position, b): scores[b] for position, b in ranked if scores[b]}
-
-    sequences = frame(spark, "keywords array<string>", [(line,) for line in lines])
-    profiles = neighbours.context_profiles(neighbours.context_counts(sequences, reach=2), size=6)
-    found = tuples(neighbours.nearest_words(profiles, limit=3, words_per_context=5))
+    found = tuples(neighbours.nearest_words(profiles, limit=3))
     assert {row[:3]: row[3] for row in found} == pytest.approx(expected)

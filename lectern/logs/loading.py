@@ -9,7 +9,6 @@ from lectern.functions.text import empty_to_null
 from lectern.functions.times import month_start
 from lectern.logs.records import dated, with_logged_at
 from lectern.operators.counting import id_runs
-from lectern.operators.pivots import discover_values
 from lectern.sources.schemas import INT, LONG, TEXT, TIME, schema_of
 from lectern.sources.stored import SnapshotTable
 
@@ -93,9 +92,11 @@ class MonthCounts:
 def yearly_batches(records: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """The log as named batches, one per calendar year of ``received_at``, oldest first.
 
-    Each is a plain range of times, so its scan skips the Parquet row groups of other years.
+    Parquet scans cannot skip by zoneless times, so a batch also names the range of its record
+    ids. These rise with arrival, which lets its scan skip the row groups of other years.
     """
-    for year in discover_values(records.select(F.year("received_at").alias("year")), "year"):
-        first = F.lit(f"{year:04d}-01-01 00:00:00").cast(TIME)
-        last = F.lit(f"{year:04d}-12-31 23:59:59.999999").cast(TIME)
-        yield f"received-{year}", records.where(F.col("received_at").between(first, last))
+    year = F.year("received_at")
+    spans = records.groupBy(year).agg(F.min("record_id"), F.max("record_id"))
+    for number, lowest, highest in sorted(spans.collect()):
+        in_batch = (year == number) & F.col("record_id").between(lowest, highest)
+        yield f"received-{number}", records.where(in_batch)

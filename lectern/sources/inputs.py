@@ -65,6 +65,7 @@ def read_table(spark: SparkSession, data: Data, name: str, *columns: str) -> Dat
     """The given columns of an input table, or all of them, with their declared types.
 
     Only the columns asked for have to exist; :class:`MissingColumnError` names those that don't.
+    A raw field that cannot be read as its declared type is null.
     """
     inputs, table = Inputs.of(data), TABLES[name]
     wanted = list(columns) or table.schema.names
@@ -75,17 +76,18 @@ def read_table(spark: SparkSession, data: Data, name: str, *columns: str) -> Dat
         rows = _with_places(read_lines(spark, path, table.line_column), table, wanted)
         rows = rows.withColumns({c: F.lit(None) for c in wanted if c not in rows.columns})
     else:
-        rows = read_csv(spark, path, table.schema, inputs.multiline_csv)
-        rows = _with_places(rows, table, wanted)
+        rows = _with_places(read_csv(spark, path, inputs.multiline_csv), table, wanted)
     missing = [column for column in wanted if column not in rows.columns]
     if missing:
         raise MissingColumnError(f"The input {name} at {path} lacks: {', '.join(missing)}.")
-    return rows.select(*[F.col(column).cast(table.schema[column].dataType) for column in wanted])
+    return rows.select(*[F.col(name).try_cast(table.schema[name].dataType) for name in wanted])
 
 
 def read_like_csv(spark: SparkSession, data: Data, name: str, *columns: str) -> DataFrame:
     """:func:`read_table` with empty text as null, so that Parquet and CSV give equal rows."""
     rows = read_table(spark, data, name, *columns)
+    if not is_parquet(Inputs.of(data).locate(spark, name)):
+        return rows
     texts = [column.name for column in rows.schema if column.dataType == TEXT]
     return rows.withColumns({column: empty_to_null(F.col(column)) for column in texts})
 

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from lectern.operators.joins import lookup_join
 from lectern.operators.ranking import with_running_totals
 from lectern.plans.lineage import materialize
-from lectern.sources.schemas import TEXT
 
 # RFC 4180 quoting: a quote inside a quoted field is doubled, and a backslash is ordinary text.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
@@ -18,20 +16,15 @@ def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFram
     return spark.read.text(path).withColumnRenamed("value", column)
 
 
-def read_csv(
-    spark: SparkSession, path: str, declared: StructType | None = None, multiline: bool = False
-) -> DataFrame:
-    """CSV files with a header. Columns have their ``declared`` type, and are text otherwise.
+def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """CSV files with a header, all fields as text.
 
-    Types are never inferred. Empty, missing and unreadable fields are null, surplus fields and
-    blank lines are dropped, and files that disagree about the header fail the job.
-    ``multiline`` allows line breaks inside quoted fields, but then each file is one task.
+    Empty and missing fields are null, surplus fields and blank lines are dropped, and files that
+    disagree about the header fail the job. ``multiline`` allows line breaks inside quoted fields,
+    but then each file is one task.
     """
     reader = spark.read.options(header=True, multiLine=multiline, **CSV_DIALECT)
-    fields = {field.name: field for field in declared or ()}
-    header = reader.csv(path).columns
-    schema = StructType([fields.get(name, StructField(name, TEXT)) for name in header])
-    return reader.csv(path, schema=schema, enforceSchema=False)
+    return reader.csv(path, enforceSchema=False)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -24,12 +24,14 @@ def live_first_deliveries(records: DataFrame, folder: str) -> LiveTable:
     month = F.coalesce(F.year("received_at") * 100 + F.month("received_at"), F.lit(0))
 
     def append_new(batch: DataFrame, label: str) -> None:
-        months, lowest, highest = batch.agg(
-            F.collect_set(_PARTITION), F.min("record_id"), F.max("record_id")
-        ).first()
-        stored = table.read(months).where(F.col("record_id").between(lowest, highest))
-        typed = with_logged_at(batch).select(*RECORD_SCHEMA.names, _PARTITION)
-        table.append(typed.distinct().join(stored, "record_id", "left_anti"), label)
+        new = with_logged_at(batch).select(*RECORD_SCHEMA.names, _PARTITION).distinct()
+        if table.versions.committed():
+            months, lowest, highest = batch.agg(
+                F.collect_set(_PARTITION), F.min("record_id"), F.max("record_id")
+            ).first()
+            stored = table.read(months).where(F.col("record_id").between(lowest, highest))
+            new = new.join(stored, "record_id", "left_anti")
+        table.append(new, label)
 
     updates = records.withColumn(_PARTITION, month)
     return LiveTable(updates, "append", folder, table.versions, append_new, table.read)

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from lectern.session import open_session
 from lectern.sources.inputs import Inputs, MissingColumnError, MissingInputError
 from lectern.sources.raw_files import write_csv
 from lectern.sources.schemas import TABLES
+from lectern.sql import run_sql
 from lectern.streaming import jobs as streaming_jobs
 from lectern.subtitles import jobs as subtitle_jobs
 from lectern.visits import jobs as visit_jobs
@@ -48,21 +50,16 @@ def all_jobs() -> dict[str, Job]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and show or save its result."""
+    """Run one job or SQL query, and show or save its result."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    jobs = all_jobs()
     if arguments.list:
-        print("\n".join(_describe(job) for job in jobs.values()))
+        print("\n".join(_describe(job) for job in all_jobs().values()))
         return
-    if arguments.job not in jobs:
-        parser.error("name one of the jobs that --list shows")
     if unknown := sorted(dict(arguments.input).keys() - TABLES.keys()):
         parser.error(f"unknown input {', '.join(unknown)}; the tables are {', '.join(TABLES)}")
-    job = jobs[arguments.job]
-    output = [("output", arguments.output)] if arguments.output else []
     try:
-        options = {name: _option_value(job, name, text) for name, text in arguments.set + output}
+        job = _chosen_job(arguments)
     except ValueError as error:
         parser.error(str(error))
 
@@ -70,10 +67,26 @@ def main(argv: Sequence[str] | None = None) -> None:
     metrics.logger.setLevel(logging.INFO)
     inputs = Inputs(arguments.data, dict(arguments.input), arguments.multiline_csv)
     try:
-        result = job(open_session(dict(arguments.conf)), inputs, **options)
+        result = job(open_session(dict(arguments.conf)), inputs)
     except (MissingInputError, MissingColumnError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
+    _deliver(result, arguments)
 
+
+def _chosen_job(arguments: argparse.Namespace) -> Job:
+    """The job with its options filled in. Raises ``ValueError`` for arguments that make none."""
+    given = arguments.set + ([("output", arguments.output)] if arguments.output else [])
+    if arguments.sql:
+        if arguments.job or given:
+            raise ValueError("--sql takes the place of a job and its options")
+        return partial(run_sql, query=arguments.sql)
+    job = all_jobs().get(arguments.job)
+    if job is None:
+        raise ValueError("name one of the jobs that --list shows")
+    return partial(job, **{name: _option_value(job, name, text) for name, text in given})
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.explain:
         print(plan_text(result))
     elif arguments.save is None:
@@ -90,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     pairs = {"type": _pair, "action": "append", "default": []}
     add("job", nargs="?", help="the job's name")
     add("--list", action="store_true", help="list the jobs with their options")
+    add("--sql", metavar="QUERY", help="run SQL over the input tables instead of a job")
     add("--data", metavar="FOLDER", help="the folder of the input tables")
     add("--input", metavar="TABLE=PATH", help="another location for one table", **pairs)
     add("--multiline-csv", action="store_true", help="allow line breaks in quoted CSV fields")

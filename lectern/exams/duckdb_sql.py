@@ -190,3 +190,28 @@ MERGED_RESULTS = f"""
                 WHEN bool_or(uploaded) THEN 'updated' ELSE 'kept' END AS status
     FROM offers WHERE student_id IS NOT NULL AND subject IS NOT NULL AND year IS NOT NULL
     GROUP BY 1, 2, 3"""
+
+RESIT_GAINS = f"""
+    WITH {_RESULTS},
+    yearly AS (
+        SELECT subject, student_id, year, max(score) AS best FROM scored
+        WHERE student_id IS NOT NULL AND score BETWEEN 0 AND 100 GROUP BY 1, 2, 3
+    ),
+    gains AS (
+        SELECT subject,
+               CASE WHEN count(*) > 1 THEN arg_max(best, year) - arg_min(best, year) END AS gain
+        FROM yearly GROUP BY subject, student_id
+    )
+    SELECT subject, count(*) AS students, count(gain) AS resitters,
+           count(*) FILTER (gain > 0) AS improved, avg(gain) AS average_gain
+    FROM gains GROUP BY subject"""
+
+GRADE_MISMATCHES = f"""
+    WITH {_RESULTS},
+    graded AS (
+        SELECT *, mode(grade) OVER (PARTITION BY subject, score) AS usual_grade
+        FROM typed WHERE subject IS NOT NULL AND grade <> '' AND score BETWEEN 0 AND 100
+    )
+    SELECT result_id, subject, score, grade, usual_grade,
+           avg((grade = usual_grade)::INT) OVER (PARTITION BY subject, score) AS usual_share
+    FROM graded QUALIFY usual_share > 0.5 AND grade <> usual_grade"""

@@ -7,6 +7,7 @@ from lectern import metrics
 from lectern.exams import (
     correlations,
     difficulty,
+    grading,
     prediction,
     results,
     standing,
@@ -18,7 +19,7 @@ from lectern.exams import (
 from lectern.operators.profiling import profile_text_columns
 from lectern.operators.ranking import top_rows
 from lectern.plans.lineage import checkpoint, scratch_folder
-from lectern.sources.inputs import Data, read_like_csv, read_table
+from lectern.sources.inputs import Data, read_like_csv, read_table, without_empty_text
 
 DEFAULT_SUBJECT = "Modern Art"
 DEFAULT_FIRST_YEAR = 2007
@@ -47,7 +48,7 @@ def exam_filter_numeric_year(
     first_year: int = DEFAULT_FIRST_YEAR,
 ) -> DataFrame:
     """Select one subject's results from a year on, comparing years as numbers."""
-    return results.from_year(_exam_file(spark, data), subject, first_year)
+    return without_empty_text(results.from_year(_as_stored(spark, data), subject, first_year))
 
 
 def exam_preview(
@@ -131,6 +132,16 @@ def student_transcripts(spark: SparkSession, data: Data) -> DataFrame:
     return transcripts.transcripts(_as_stored(spark, data))
 
 
+def exam_resit_gains(spark: SparkSession, data: Data) -> DataFrame:
+    """Tell for each subject how much students gain by sitting it again in a later year."""
+    return transcripts.resit_gains(_as_stored(spark, data, "student_id", "subject", "year", "score"))
+
+
+def exam_grade_mismatches(spark: SparkSession, data: Data) -> DataFrame:
+    """List the results whose grade does not fit their score, for the exam office to check."""
+    return grading.grade_mismatches(_as_stored(spark, data, "result_id", "subject", "score", "grade"))
+
+
 def subject_correlations(spark: SparkSession, data: Data, min_students: int = 10) -> DataFrame:
     """Measure how students' marks in one subject go with their marks in another."""
     rows = _as_stored(spark, data, "student_id", "subject", "score")

@@ -1,6 +1,8 @@
 """Reading numbers out of raw exam results, and selecting and flagging results."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.named import register_sql_function
@@ -38,15 +40,17 @@ def from_year(results: DataFrame, subject: str, first_year: int) -> DataFrame:
     return in_subject.where(whole_number(F.col("year")) >= first_year)
 
 
-def with_pass_flag(results: DataFrame) -> DataFrame:
-    """Add ``pass``, which is true where the *score* is written as ``A+`` and is never null.
+def register_passed(spark: SparkSession) -> Callable[[Column], Column]:
+    """Give SQL ``passed(score)``: whether the *score* is written as ``A+``. It is never null."""
+    body = f"score <=> '{TOP_GRADE}'"
+    return register_sql_function(spark, "passed", "score STRING", "BOOLEAN", body)
 
-    Afterwards SQL can query the results as ``students`` and call the test as ``passed(score)``.
-    """
+
+def with_pass_flag(results: DataFrame) -> DataFrame:
+    """Add ``pass`` by calling ``passed``, and offer the results to SQL as ``students``."""
     spark = results.sparkSession
     results.createOrReplaceTempView(RESULTS_VIEW)
-    body = f"score <=> '{TOP_GRADE}'"
-    passed = register_sql_function(spark, "passed", "score STRING", "BOOLEAN", body)
+    passed = register_passed(spark)
     return spark.table(RESULTS_VIEW).withColumn("pass", passed(F.col("score")))
 
 

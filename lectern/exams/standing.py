@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from lectern.exams.results import with_numbers
 from lectern.operators.joins import lookup_join
+from lectern.operators.ranking import top_per_group
 from lectern.plans.lineage import checkpoint
+from lectern.plans.sizes import looks_small
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -63,6 +65,8 @@ def score_standing(results: DataFrame) -> DataFrame:
 def top_students(results: DataFrame, places: int) -> DataFrame:
     """The students whose best score takes one of the first ``places``; all who tie stay."""
     scored = with_numbers(results.where(F.col("student_id").isNotNull()), "year", "score")
+    if not looks_small(results):
+        scored = _contenders(scored, places)
     best = checkpoint(scored.groupBy(*_GROUP, "student_id").agg(F.max("score").alias("score")))
     winning_scores = (
         _histogram(best)
@@ -72,3 +76,16 @@ def top_students(results: DataFrame, places: int) -> DataFrame:
     return lookup_join(best, winning_scores, [*_GROUP, "score"]).select(
         *_GROUP, "student_id", F.col("score").alias("best_score"), "place"
     )
+
+
+def _contenders(scored: DataFrame, places: int) -> DataFrame:
+    """Drop the results below a score that ``places`` different students are known to reach.
+
+    One student per score is enough to find such a bar, so the bulk is never shuffled.
+    """
+    witnesses = scored.groupBy(*_GROUP, "score").agg(F.max("student_id").alias("student_id"))
+    reached = witnesses.groupBy(*_GROUP, "student_id").agg(F.max("score").alias("bar"))
+    leading = top_per_group(reached, _GROUP, [F.desc("bar"), "student_id"], places)
+    bars = leading.where(F.col("position") == places).select(*_GROUP, "bar")
+    compared = lookup_join(scored, bars, _GROUP, "left")
+    return compared.where(F.col("score") >= F.coalesce("bar", "score")).drop("bar")

@@ -1,9 +1,9 @@
-"""One summary row per student."""
+"""Each student's attempts in each subject: a summary per student, and what resits bring."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.exams.results import with_numbers
+from lectern.exams.results import MAX_SCORE, MIN_SCORE, with_numbers
 
 
 def transcripts(results: DataFrame) -> DataFrame:
@@ -27,3 +27,28 @@ def transcripts(results: DataFrame) -> DataFrame:
         F.min("first_year").alias("first_year"),
         F.max("final.year").alias("last_year"),
     )
+
+
+def resit_gains(results: DataFrame) -> DataFrame:
+    """Per subject: its ``students``, the ``resitters`` among them, and how those fared.
+
+    A resitter has scores from 0 to 100 in several years. Their gain is the best score of their
+    last year less the best of their first.
+    """
+    scored = with_numbers(results.where(F.col("student_id").isNotNull()), "year", "score")
+    # Year and score are ordered as one number, which aggregates without the sort a struct needs.
+    scores = MAX_SCORE + 1
+    year, score = F.col("year").cast("long") * scores, F.col("score")
+    first, last = (F.pmod(F.max(score + sign * year), F.lit(scores)) for sign in (-1, 1))
+    return (
+        scored.where(score.between(MIN_SCORE, MAX_SCORE))
+        .groupBy("subject", "student_id")
+        .agg(F.when(F.min("year") < F.max("year"), last - first).alias("gain"))
+        .groupBy("subject")
+        .agg(
+            F.count("*").alias("students"),
+            F.count("gain").alias("resitters"),
+            F.count_if(F.col("gain") > 0).alias("improved"),
+            F.avg("gain").alias("average_gain"),
+        )
+    )

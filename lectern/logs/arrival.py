@@ -1,10 +1,11 @@
-"""How late and how far out of order log records reach the collector."""
+"""How log records reach the collector: how late, how far out of order, and when not at all."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.functions.times import seconds_between
+from lectern.functions.times import seconds_between, to_seconds
 from lectern.logs.records import dated, each_record_once
+from lectern.operators.counting import id_runs
 from lectern.operators.sequences import even_cuts, with_block, with_earlier_max
 from lectern.operators.skew import hot_keys, is_among
 
@@ -35,3 +36,33 @@ def arrival_delay(records: DataFrame, late_after_seconds: float) -> DataFrame:
         F.max("delay").cast("double").alias("max_delay"),
         F.count_if(F.col("logged_at") < F.col("latest_before")).alias("out_of_order"),
     )
+
+
+def silences(records: DataFrame, min_seconds: int, factor: float) -> DataFrame:
+    """The gaps between a source's arrivals that exceed ``min_seconds`` and ``factor`` mean gaps.
+
+    Such a gap cannot lie within a slot of half ``min_seconds``, so only each slot's first and last
+    arrival are kept. A source's work is then bounded by the time it covers, however busy it is.
+    """
+    slot = F.floor(to_seconds(F.col("received_at")) * 2 / min_seconds).alias("slot")
+    ends = [F.min("first").alias("first"), F.max("last").alias("last")]
+    arrivals = records.where(F.col("source").isNotNull()).withColumns(
+        {"first": F.col("received_at"), "last": F.col("received_at")}
+    )
+    slots = (
+        id_runs(arrivals, ["source", slot], "record_id", *ends)
+        .groupBy("source", "slot")
+        .agg(*ends, F.sum("ids").alias("records"))
+    )
+    in_time = Window.partitionBy("source").orderBy("slot")
+    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    span = seconds_between(F.min("first").over(whole), F.max("last").over(whole)).cast("double")
+    previous = F.lag("last").over(in_time)
+    gaps = slots.select(
+        "source",
+        previous.alias("silent_from"),
+        F.col("first").alias("silent_until"),
+        seconds_between(previous, F.col("first")).cast("double").alias("seconds"),
+        F.try_divide(span, F.sum("records").over(whole) - 1).alias("mean_gap"),
+    )
+    return gaps.where(F.col("seconds") > F.greatest(F.lit(min_seconds), F.col("mean_gap") * factor))

@@ -151,6 +151,15 @@ ARRIVAL_DELAY = f"""
            count(*) FILTER (overtaken) AS out_of_order
     FROM compared GROUP BY source"""
 
+SOURCE_SILENCES = """
+    SELECT source, lag(received_at) OVER (whole ORDER BY received_at) AS silent_from,
+           received_at AS silent_until,
+           date_diff('microsecond', silent_from, received_at) / 1e6 AS seconds,
+           date_diff('microsecond', min(received_at) OVER whole, max(received_at) OVER whole)
+               / 1e6 / (count(*) OVER whole - 1) AS mean_gap
+    FROM (SELECT DISTINCT * FROM log_records WHERE source IS NOT NULL)
+    WINDOW whole AS (PARTITION BY source) QUALIFY seconds > 3600 AND seconds > 8 * mean_gap"""
+
 MESSAGE_LEVEL_COUNTS = """
     SELECT split_part(message, ':', 1) AS level, count(*) AS total
     FROM log_messages WHERE message IS NOT NULL GROUP BY 1"""

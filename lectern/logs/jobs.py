@@ -103,6 +103,14 @@ def log_arrival_delay(spark: SparkSession, data: Data, late_after_seconds: int =
     return arrival.arrival_delay(records, late_after_seconds)
 
 
+def log_source_silences(
+    spark: SparkSession, data: Data, min_seconds: int = 3600, factor: float = 8.0
+) -> DataFrame:
+    """Find the stretches in which a source sent nothing for far longer than is usual for it."""
+    records = read_table(spark, data, "log_records", "record_id", "source", "received_at")
+    return arrival.silences(records, min_seconds, factor)
+
+
 def log_volume_forecast(
     spark: SparkSession, data: Data, start: str = "2023-12-04", days: int = 28
 ) -> DataFrame:

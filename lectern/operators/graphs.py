@@ -17,6 +17,7 @@ from lectern.plans.sizes import Measured, measure, tasks_for
 
 MAX_PIECE_LINKS = 100_000
 
+_HOPS_PER_BROADCAST = 4
 _STEPS_PER_CHECKPOINT = 6
 _MAX_STEPS = 600
 _MIN_LINKS_PER_TASK = 50_000
@@ -61,10 +62,13 @@ def _to_parent(rows: DataFrame, column: str, forest: Measured) -> DataFrame:
 
 
 def _follow_to_roots(parents: DataFrame) -> Measured:
-    """Make each ``node``'s ``parent`` its root, halving the remaining distance in each step."""
+    """Make each ``node``'s ``parent`` its root; each step at least halves the distance left."""
     forest = measure(parents.withColumn("moved", F.lit(True)), moves=F.count("*"))
     while forest.totals["moves"]:
-        forest = measure(_to_parent(forest.rows, "parent", forest), moves=F.count_if("moved"))
+        jumped = forest.rows
+        for _ in range(_HOPS_PER_BROADCAST if forest.is_small else 1):
+            jumped = _to_parent(jumped, "parent", forest)
+        forest = measure(jumped, moves=F.count_if("moved"))
     return forest
 
 

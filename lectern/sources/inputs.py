@@ -70,24 +70,30 @@ def read_table(spark: SparkSession, data: Data, name: str, *columns: str) -> Dat
     inputs, table = Inputs.of(data), TABLES[name]
     wanted = list(columns) or table.schema.names
     path = inputs.locate(spark, name)
-    if is_parquet(path):
-        rows = spark.read.parquet(path)
-    elif table.line_column:
-        rows = _with_places(read_lines(spark, path, table.line_column), table, wanted)
-        rows = rows.withColumns({c: F.lit(None) for c in wanted if c not in rows.columns})
-    else:
-        rows = _with_places(read_csv(spark, path, inputs.multiline_csv), table, wanted)
+    rows = _read_files(spark, inputs, table, path)
+    if not is_parquet(path):
+        rows = _with_derived_columns(rows, table, wanted)
     missing = [column for column in wanted if column not in rows.columns]
     if missing:
         raise MissingColumnError(f"The input {name} at {path} lacks: {', '.join(missing)}.")
     return rows.select(*[F.col(name).try_cast(table.schema[name].dataType) for name in wanted])
 
 
+def read_as_stored(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    """An input table with whatever columns its files hold; those of raw files are all text."""
+    inputs = Inputs.of(data)
+    return _read_files(spark, inputs, TABLES[name], inputs.locate(spark, name))
+
+
 def read_like_csv(spark: SparkSession, data: Data, name: str, *columns: str) -> DataFrame:
     """:func:`read_table` with empty text as null, so that Parquet and CSV give equal rows."""
     rows = read_table(spark, data, name, *columns)
-    if not is_parquet(Inputs.of(data).locate(spark, name)):
-        return rows
+    # CSV needs no such step, which would keep filters from reaching its parser.
+    return without_empty_text(rows) if is_parquet(Inputs.of(data).locate(spark, name)) else rows
+
+
+def without_empty_text(rows: DataFrame) -> DataFrame:
+    """The rows with null in place of empty text."""
     texts = [column.name for column in rows.schema if column.dataType == TEXT]
     return rows.withColumns({column: empty_to_null(F.col(column)) for column in texts})
 
@@ -100,9 +106,17 @@ def fingerprint(spark: SparkSession, data: Data, *names: str) -> str:
     return f"{(digest or 0) % 2**64:016x}"
 
 
-def _with_places(raw: DataFrame, table: Table, wanted: Sequence[str]) -> DataFrame:
-    """Number the rows of raw files, but only if a wanted column depends on it."""
+def _read_files(spark: SparkSession, inputs: Inputs, table: Table, path: str) -> DataFrame:
+    if is_parquet(path):
+        return spark.read.parquet(path)
+    if table.line_column:
+        return read_lines(spark, path, table.line_column)
+    return read_csv(spark, path, inputs.multiline_csv)
+
+
+def _with_derived_columns(raw: DataFrame, table: Table, wanted: Sequence[str]) -> DataFrame:
+    """Add the wanted columns that raw files need not bring: row numbers and optional ones."""
     absent = set(wanted) - set(raw.columns)
-    if not absent & {"file_id", "line_no", table.place_column}:
-        return raw
-    return with_file_places(raw).withColumnRenamed("place", table.place_column or "place")
+    if absent & {"file_id", "line_no", table.place_column}:
+        raw = with_file_places(raw).withColumnRenamed("place", table.place_column or "place")
+    return raw.withColumns({column: F.lit(None) for column in absent & set(table.optional)})

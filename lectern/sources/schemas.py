@@ -32,17 +32,21 @@ class Table:
 
     Raw files are plain text if ``line_column`` names the column that takes each line, and CSV
     with a header otherwise. ``place_column`` numbers the rows in file order; like ``file_id``
-    and ``line_no`` it is derived when raw files do not bring it.
+    and ``line_no`` it is derived when raw files do not bring it. ``optional`` columns that they
+    do not bring are null.
     """
 
     schema: StructType
     line_column: str | None = None
     place_column: str | None = None
+    optional: tuple[str, ...] = ()
 
 
 TABLES = {
     "subtitle_lines": Table(
-        schema_of(file_id=LONG, line_no=INT, course_id=LONG, line=TEXT), line_column="line"
+        schema_of(file_id=LONG, line_no=INT, course_id=LONG, line=TEXT),
+        line_column="line",
+        optional=("course_id",),
     ),
     "boring_words": Table(schema_of(word=TEXT), line_column="word"),
     "documents": Table(schema_of(doc_id=LONG, source=TEXT, text=TEXT), place_column="doc_id"),

@@ -167,6 +167,22 @@ CUES = r"""
            coalesce(speech, '') AS speech
     FROM timings LEFT JOIN spoken USING (file_id, section)"""
 
+KEYWORD_MOMENTS = f"""
+    WITH pieces AS (
+        SELECT file_id, start_ms, unnest(string_split({_CLEANED}, ' ')) AS word
+        FROM (SELECT *, speech AS line FROM ({CUES})) WHERE {_SPOKEN}
+    )
+    SELECT word, file_id, count(*) AS total, min(start_ms) AS first_ms, max(start_ms) AS last_ms
+    FROM pieces WHERE length(word) > 3 AND word NOT IN {LISTED} GROUP BY word, file_id"""
+
+LESSON_PACING = f"""
+    WITH shown AS (SELECT file_id, end_ms - start_ms AS ms, length(speech) AS chars FROM ({CUES}))
+    SELECT file_id, count(*) AS cues, count(*) FILTER (ms <= 0) AS mistimed,
+           count(*) FILTER (ms > 0 AND chars * 1000 > ms * 20) AS rushed,
+           sum(greatest(ms, 0))::BIGINT AS shown_ms,
+           1000 * sum(chars) FILTER (ms > 0) / sum(ms) FILTER (ms > 0) AS chars_per_second
+    FROM shown GROUP BY file_id"""
+
 RELATED_COURSES = f"WITH {WORD_STEPS}, {_RELATED} SELECT * FROM related"
 
 COURSE_FAMILIES = f"""

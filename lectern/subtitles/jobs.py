@@ -12,6 +12,7 @@ from lectern.subtitles import (
     courses,
     cues,
     filing,
+    lessons,
     neighbours,
     phrases,
     similarity,
@@ -133,6 +134,16 @@ def subtitle_cues(spark: SparkSession, data: Data) -> DataFrame:
     return cues.cues(read_table(spark, data, "subtitle_lines"))
 
 
+def keyword_moments(spark: SparkSession, data: Data) -> DataFrame:
+    """Find when each keyword is first and last spoken in each lesson, so search can jump there."""
+    return lessons.keyword_moments(subtitle_cues(spark, data), _boring_list(spark, data))
+
+
+def lesson_pacing(spark: SparkSession, data: Data, max_chars_per_second: int = 20) -> DataFrame:
+    """Measure each lesson's reading speed, and count its mistimed and rushed cues."""
+    return lessons.pacing(subtitle_cues(spark, data), max_chars_per_second)
+
+
 def related_courses(spark: SparkSession, data: Data) -> DataFrame:
     """Find the pairs of courses that share their most characteristic words."""
     return similarity.related_pairs(similarity.signatures(_lines(spark, data, "course_id")))

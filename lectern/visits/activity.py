@@ -48,6 +48,10 @@ def _with_month(visits: DataFrame) -> DataFrame:
     return timed.withColumn("month_start", month_start(F.col("counted_at")))
 
 
+def _real_visits(visits: DataFrame) -> DataFrame:
+    return _with_month(visits.where(F.col("user_id").isNotNull() & (F.col("visits") > 0)))
+
+
 def month_grid(users: DataFrame, visits: DataFrame) -> DataFrame:
     """Every user with every month that has reports, and their ``visits`` in it, 0 if none.
 
@@ -72,9 +76,8 @@ def monthly_visitors(visits: DataFrame) -> DataFrame:
 
     The running estimate merges one sketch per month, so its window sees a handful of rows.
     """
-    real = visits.where(F.col("user_id").isNotNull() & (F.col("visits") > 0))
     months = (
-        _with_month(real)
+        _real_visits(visits)
         .groupBy("month_start")
         .agg(F.count("*").alias("reports"), F.hll_sketch_agg("user_id", _HLL_BITS).alias("sketch"))
     )
@@ -85,3 +88,22 @@ def monthly_visitors(visits: DataFrame) -> DataFrame:
         F.hll_sketch_estimate("sketch").alias("visitors"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(to_date)).alias("visitors_to_date"),
     )
+
+
+def retention(visits: DataFrame) -> DataFrame:
+    """Per month of first visit and ``months_later``: the ``visitors`` seen, and their ``share``.
+
+    Only reports of real visits by identified users count. A month in which nobody of a cohort
+    came gives no row.
+    """
+    months_later = F.months_between("month_start", "cohort").cast("int").alias("months_later")
+    cohort_size = F.max("visitors").over(Window.partitionBy("cohort"))
+    return (
+        _real_visits(visits)
+        .groupBy("user_id")
+        .agg(F.collect_set("month_start").alias("months"))
+        .select(F.array_min("months").alias("cohort"), F.explode("months").alias("month_start"))
+        .groupBy("cohort", months_later)
+        .agg(F.count("*").alias("visitors"))
+        .withColumn("share", F.col("visitors") / cohort_size)
+    )

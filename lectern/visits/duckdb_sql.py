@@ -51,3 +51,14 @@ VISIT_RANKING = """
     SELECT row_number() OVER ranked AS position, *,
            (sum(total_visits) OVER ranked)::BIGINT AS running_visits
     FROM totals WINDOW ranked AS (ORDER BY total_visits DESC, user_id)"""
+
+RETENTION = """
+    WITH seen AS (
+        SELECT DISTINCT user_id, date_trunc('month', counted_at)::DATE AS month_start,
+               date_trunc('month', min(counted_at) OVER (PARTITION BY user_id))::DATE AS cohort
+        FROM site_visits WHERE user_id IS NOT NULL AND visits > 0 AND counted_at IS NOT NULL
+    ),
+    sizes AS (SELECT cohort, count(DISTINCT user_id) AS members FROM seen GROUP BY cohort)
+    SELECT cohort, date_diff('month', cohort, month_start)::INT AS months_later,
+           count(*) AS visitors, count(*) / members AS share
+    FROM seen JOIN sizes USING (cohort) GROUP BY cohort, months_later, members"""

@@ -49,6 +49,11 @@ def user_visit_ranking(spark: SparkSession, data: Data) -> DataFrame:
     return activity.ranking(users, read_table(spark, data, "site_visits"))
 
 
+def visitor_retention(spark: SparkSession, data: Data) -> DataFrame:
+    """Follow how many of each month's new visitors come back in each later month."""
+    return activity.retention(read_table(spark, data, "site_visits"))
+
+
 def approx_monthly_visitors(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate the distinct visitors of each month and of all months so far."""
     return activity.monthly_visitors(read_table(spark, data, "site_visits"))

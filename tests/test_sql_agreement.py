@@ -33,6 +33,8 @@ SQL_OF_JOB = {
     subtitles.keyword_index: subtitle_sql.SEARCH_INDEX,
     subtitles.subtitle_key_phrases: subtitle_sql.KEY_PHRASES,
     subtitles.subtitle_cues: subtitle_sql.CUES,
+    subtitles.keyword_moments: subtitle_sql.KEYWORD_MOMENTS,
+    subtitles.lesson_pacing: subtitle_sql.LESSON_PACING,
     subtitles.related_courses: subtitle_sql.RELATED_COURSES,
     subtitles.course_families: subtitle_sql.COURSE_FAMILIES,
     logs.log_month_report: log_sql.MONTH_REPORT,
@@ -48,6 +50,7 @@ SQL_OF_JOB = {
     logs.log_error_spikes: log_sql.ERROR_SPIKES,
     logs.log_fatal_context: log_sql.FATAL_CONTEXT,
     logs.log_arrival_delay: log_sql.ARRIVAL_DELAY,
+    logs.log_source_silences: log_sql.SOURCE_SILENCES,
     logs.message_level_counts: log_sql.MESSAGE_LEVEL_COUNTS,
     logs.message_words: log_sql.MESSAGE_WORDS,
     logs.message_weekday_hours: log_sql.MESSAGE_WEEKDAY_HOURS,
@@ -67,6 +70,8 @@ SQL_OF_JOB = {
     exams.exam_score_standing: exam_sql.SCORE_STANDING,
     exams.exam_top_students: exam_sql.TOP_STUDENTS,
     exams.student_transcripts: exam_sql.TRANSCRIPTS,
+    exams.exam_resit_gains: exam_sql.RESIT_GAINS,
+    exams.exam_grade_mismatches: exam_sql.GRADE_MISMATCHES,
     exams.subject_correlations: exam_sql.SUBJECT_CORRELATIONS,
     exams.exam_validate: exam_sql.VALIDATION_OUTCOMES,
     exams.exam_csv_read: exam_sql.UPLOADED_ROWS,
@@ -78,6 +83,7 @@ SQL_OF_JOB = {
     visits.visits_users_audit: visit_sql.JOIN_AUDIT,
     visits.user_month_grid: visit_sql.MONTH_GRID,
     visits.user_visit_ranking: visit_sql.VISIT_RANKING,
+    visits.visitor_retention: visit_sql.RETENTION,
     measurements.measurement_totals: measurement_sql.TOTALS,
     measurements.measurement_roots: measurement_sql.ROOTS,
     streams.stream_message_level_counts: stream_sql.MESSAGE_LEVEL_COUNTS,

@@ -13,15 +13,23 @@ FIELDS = (*KEY, "score", "grade")
 UPLOAD_SCHEMA = schema_of(**dict.fromkeys(FIELDS, TEXT))
 
 _HEADER_LINE = 1
+# The CSV parser fails on more fields than this, so a line that long loses its surplus beforehand.
+_PARSER_MAX_FIELDS = 20_480
+_WANTED_FIELDS = rf'\A(?:(?:"[^"]*+")*+[^,]*+(?:,|\z)){{{len(FIELDS)}}}'
 
 
 def parse_uploads(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by its five text fields, skipping each file's header and blank lines.
 
-    Empty and missing fields are null, surplus ones are dropped, and nothing is trimmed.
+    Empty and missing fields are null, surplus ones are dropped, and nothing is trimmed. Where
+    lines have no number, as in a stream of raw files, the header is known by its text.
     """
-    records = lines.where((F.col("line_no") != _HEADER_LINE) & (F.trim("line") != ""))
-    fields = computed_once(F.from_csv("line", UPLOAD_SCHEMA.toDDL(), CSV_DIALECT))
+    is_header = F.coalesce(F.col("line_no") == _HEADER_LINE, F.col("line") == ",".join(FIELDS))
+    records = lines.where(~is_header & (F.trim("line") != ""))
+    without_surplus = F.regexp_extract("line", _WANTED_FIELDS, 0)
+    may_overflow = F.octet_length("line") >= _PARSER_MAX_FIELDS
+    line = F.when(may_overflow, without_surplus).otherwise(F.col("line"))
+    fields = computed_once(F.from_csv(line, UPLOAD_SCHEMA.toDDL(), CSV_DIALECT))
     return records.withColumn("fields", fields).select(*lines.drop("line").columns, "fields.*")
 
 

@@ -51,17 +51,21 @@ def error_spikes(records: DataFrame, min_errors: int, factor: float) -> DataFram
     )
 
 
-def single_error_runs(records: DataFrame) -> DataFrame:
-    """Each error of a known source as a run of its own, ready for ``merge_runs``."""
+def error_deliveries(records: DataFrame) -> DataFrame:
+    """Each delivery of a known source's error: its ``record_id``, ``second`` and if ``fatal``."""
     errors = dated(records.where(is_error() & F.col("source").isNotNull()))
-    start = to_seconds(F.col("logged_at")).alias("start")
-    fatals = (F.col("level") == "FATAL").cast("long").alias("fatals")
-    return each_record_once(errors, "source", start, fatals).select(
+    second = to_seconds(F.col("logged_at")).alias("second")
+    return errors.select("record_id", "source", second, (F.col("level") == "FATAL").alias("fatal"))
+
+
+def as_runs(errors: DataFrame) -> DataFrame:
+    """Each row of :func:`error_deliveries` as a run of its own, ready for ``merge_runs``."""
+    return errors.select(
         "source",
-        "start",
-        F.col("start").alias("end"),
+        F.col("second").alias("start"),
+        F.col("second").alias("end"),
         F.lit(1).cast("long").alias("errors"),
-        "fatals",
+        F.col("fatal").cast("long").alias("fatals"),
     )
 
 
@@ -78,7 +82,8 @@ def as_bursts(runs: DataFrame, min_errors: int) -> DataFrame:
 
 def error_bursts(records: DataFrame, gap_seconds: int, min_errors: int) -> DataFrame:
     """Each source's longest runs of errors that follow each other within ``gap_seconds``."""
-    return as_bursts(merge_runs(single_error_runs(records), ["source"], gap_seconds), min_errors)
+    runs = as_runs(error_deliveries(records).distinct())
+    return as_bursts(merge_runs(runs, ["source"], gap_seconds), min_errors)
 
 
 def fatal_context(records: DataFrame, lookback_seconds: int) -> DataFrame:

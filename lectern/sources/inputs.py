@@ -119,4 +119,4 @@ def _with_derived_columns(raw: DataFrame, table: Table, wanted: Sequence[str]) -
     absent = set(wanted) - set(raw.columns)
     if absent & {"file_id", "line_no", table.place_column}:
         raw = with_file_places(raw).withColumnRenamed("place", table.place_column or "place")
-    return raw.withColumns({column: F.lit(None) for column in absent & set(table.optional)})
+    return table.with_optional(raw)

@@ -32,8 +32,8 @@ class Table:
 
     Raw files are plain text if ``line_column`` names the column that takes each line, and CSV
     with a header otherwise. ``place_column`` numbers the rows in file order; like ``file_id``
-    and ``line_no`` it is derived when raw files do not bring it. ``optional`` columns that they
-    do not bring are null.
+    and ``line_no`` it is derived when raw files do not bring it. ``optional`` columns are null
+    where they can be neither read nor derived.
     """
 
     schema: StructType
@@ -41,6 +41,11 @@ class Table:
     place_column: str | None = None
     optional: tuple[str, ...] = ()
 
+    def with_optional(self, raw: DataFrame) -> DataFrame:
+        """Add the optional columns that the rows lack."""
+        absent = [self.schema[name] for name in self.optional if name not in raw.columns]
+        return raw.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+
 
 TABLES = {
     "subtitle_lines": Table(
@@ -61,7 +66,9 @@ TABLES = {
         schema_of(result_id=LONG, student_id=LONG, subject=TEXT, year=TEXT, score=TEXT, grade=TEXT),
         place_column="result_id",
     ),
-    "exam_uploads": Table(schema_of(file_id=LONG, line_no=INT, line=TEXT), line_column="line"),
+    "exam_uploads": Table(
+        schema_of(file_id=LONG, line_no=INT, line=TEXT), line_column="line", optional=("line_no",)
+    ),
     "site_users": Table(schema_of(user_id=LONG, name=TEXT)),
     "site_visits": Table(schema_of(user_id=LONG, visits=INT, counted_at=TIME)),
     "measurements": Table(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.times import HOUR_SECONDS
-from lectern.logs.errors import as_bursts, single_error_runs
+from lectern.logs.errors import as_bursts, as_runs, error_deliveries
 from lectern.operators.sequences import merge_runs
 from lectern.plans.lineage import checkpoint
 from lectern.sources.stored import UpsertTable
@@ -20,7 +20,7 @@ def live_error_bursts(
     replaces only the stored runs near its own errors, by their union with these errors. The
     stream's state holds the errors seen, so that a redelivered one is not counted twice.
     """
-    errors = single_error_runs(records)
+    errors = as_runs(_first_seen(error_deliveries(records)))
     table = UpsertTable(records.sparkSession, f"{folder}/table", errors.schema, ["source", "start"])
 
     def merge(batch: DataFrame, label: str) -> None:
@@ -32,7 +32,18 @@ def live_error_bursts(
     def bursts() -> DataFrame:
         return as_bursts(table.read(), min_errors)
 
-    return LiveTable(errors, "append", folder, table.versions, merge, bursts)
+    return LiveTable(errors, "update", folder, table.versions, merge, bursts)
+
+
+def _first_seen(stream: DataFrame) -> DataFrame:
+    """Each different row of a stream, as an update of only the batch that first brings it.
+
+    A stream's own ``distinct`` sends all copies of a row to one task. An aggregate combines them
+    before the shuffle, and the time of a batch, which is kept across restarts, tells what is new.
+    """
+    is_new = (F.min("batch") == F.max("batch")).alias("is_new")
+    seen = stream.withColumn("batch", F.current_timestamp()).groupBy(*stream.columns).agg(is_new)
+    return seen.where("is_new").drop("is_new")
 
 
 def _runs_near(stored: DataFrame, fresh: DataFrame, gap_seconds: int) -> DataFrame:

@@ -25,7 +25,8 @@ TOP_KEYWORDS = f"""
 UPLOAD_STATISTICS = f"""
     WITH {exam_sql.UPLOAD_STEPS},
     marks AS (
-        SELECT subject, CASE WHEN regexp_full_match(score, {exam_sql.WHOLE}) THEN score::INT END AS score
+        SELECT subject,
+               CASE WHEN regexp_full_match(score, {exam_sql.WHOLE}) THEN score::INT END AS score
         FROM uploads
     )
     SELECT subject, count(*) AS results, count(score) AS scored, min(score) AS min_score,

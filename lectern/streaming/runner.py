@@ -35,7 +35,7 @@ def read_stream(
     """An input table as a stream of its arriving files, under its declared schema.
 
     Raw CSV files must hold all of the table's columns in the declared order. Raw text files
-    bring only their lines.
+    bring only their lines, without numbers.
     """
     inputs, table = Inputs.of(data), TABLES[name]
     path = inputs.locate(spark, name)
@@ -46,7 +46,8 @@ def read_stream(
     if is_parquet(path):
         rows = reader.schema(table.schema).parquet(source)
     elif table.line_column:
-        rows = reader.text(source).withColumnRenamed("value", table.line_column)
+        lines = reader.text(source).withColumnRenamed("value", table.line_column)
+        rows = table.with_optional(lines)
     else:
         reader = reader.options(header=True, multiLine=inputs.multiline_csv, **CSV_DIALECT)
         rows = reader.csv(source, table.schema, enforceSchema=False)

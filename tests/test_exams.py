@@ -5,13 +5,13 @@ import logging
 import pytest
 
 from lectern.exams import correlations, duckdb_sql, jobs, summaries
-from lectern.exams.uploads import CurrentResults
+from lectern.exams.uploads import CurrentResults, parse_uploads
 from lectern.operators.pivots import TooManyValuesError
 from lectern.sources import filesystem
 from lectern.sources.inputs import read_like_csv, read_table
 from lectern.sources.stored import SnapshotTable
 from tests.odd_tables import EXAM_RESULTS
-from tests.support import assert_matches_sql, assert_rows, frame, tuples
+from tests.support import assert_matches_sql, assert_rows, frame, tuples, write_tables
 
 
 @pytest.fixture
@@ -88,6 +88,20 @@ def test_validating_twice_stores_each_result_once(spark, odd, tmp_path):
     assert {row[:-1] for row in tuples(quarantine)} <= as_read
 
 
+def test_an_upload_line_may_have_any_number_of_surplus_fields(spark):
+    long_subject = "x," * 20_000
+    lines = [(1, 2, '7,"a, b",2007,50,C' + ",surplus" * 30_000), (1, 3, f'8,"{long_subject}",2008')]
+    parsed = [(1, 2, "7", "a, b", "2007", "50", "C"), (1, 3, "8", long_subject, "2008", None, None)]
+    assert_rows(parse_uploads(frame(spark, "exam_uploads", lines)), parsed)
+
+
+def test_a_grade_is_flagged_only_against_a_clear_majority(spark, tmp_path):
+    grades = [("70", "B"), (" 70", "B"), ("70", "F"), ("70", ""), ("50", "C"), ("50", "D")]
+    rows = [(n, n, "Art", "2004", score, grade) for n, (score, grade) in enumerate(grades)]
+    found = jobs.exam_grade_mismatches(spark, write_tables(tmp_path, exam_results=rows))
+    assert_rows(found, [(2, "Art", 70, "F", "B", 2 / 3)])
+
+
 def test_uploads_may_be_merged_in_any_order_and_again(spark, odd, tmp_path):
     current = CurrentResults(spark, str(tmp_path))
     current.load(read_like_csv(spark, odd, "exam_results"))

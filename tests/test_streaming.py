@@ -105,3 +105,9 @@ def test_a_stream_names_the_columns_that_raw_text_cannot_bring(spark, tmp_path):
     (tmp_path / "log_messages.txt").write_text("WARN: text\n")
     with pytest.raises(MissingColumnError, match="message_id"):
         read_stream(spark, str(tmp_path), "log_messages")
+
+
+def test_raw_upload_files_lose_their_header(spark, tmp_path):
+    (tmp_path / "upload.csv").write_text("student_id,subject,year,score,grade\n1,Art,2004,60,C\n")
+    inputs = Inputs(files={"exam_uploads": str(tmp_path)})
+    assert_rows(jobs.stream_exam_upload_stats(spark, inputs), [("Art", 1, 1, 60, 60, 60.0)])

@@ -134,12 +134,14 @@ def student_transcripts(spark: SparkSession, data: Data) -> DataFrame:
 
 def exam_resit_gains(spark: SparkSession, data: Data) -> DataFrame:
     """Tell for each subject how much students gain by sitting it again in a later year."""
-    return transcripts.resit_gains(_as_stored(spark, data, "student_id", "subject", "year", "score"))
+    rows = _as_stored(spark, data, "student_id", "subject", "year", "score")
+    return transcripts.resit_gains(rows)
 
 
 def exam_grade_mismatches(spark: SparkSession, data: Data) -> DataFrame:
     """List the results whose grade does not fit their score, for the exam office to check."""
-    return grading.grade_mismatches(_as_stored(spark, data, "result_id", "subject", "score", "grade"))
+    rows = _as_stored(spark, data, "result_id", "subject", "score", "grade")
+    return grading.grade_mismatches(rows)
 
 
 def subject_correlations(spark: SparkSession, data: Data, min_students: int = 10) -> DataFrame:

@@ -67,7 +67,8 @@ def _paper_levels(sittings: DataFrame, known: Column) -> DataFrame:
     subject = F.lower(F.trim("subject"))
     level = baseline = F.lit(papers.totals["mean"])
     for keys in ([subject], [subject, whole_number(F.col("year"))]):
-        points, marks = (F.sum(name).over(Window.partitionBy(*keys)) for name in ("points", "marks"))
+        group = Window.partitionBy(*keys)
+        points, marks = F.sum("points").over(group), F.sum("marks").over(group)
         level = (points + _PAPER_PRIOR * level) / (marks + _PAPER_PRIOR)
     return papers.rows.select(*_PAPER, level.alias("level"), baseline.alias("baseline"))
 

@@ -20,6 +20,9 @@ _MIN_DAYS_FOR_WEEKDAYS = 14
 _MIN_DAYS_FOR_TREND = 112
 _MIN_DAYS_FOR_SEASONS = 546
 _PENALTY = 1e-3
+# A day counts for no more than twice a busy day, so that one log storm does not bend the rhythm.
+_BUSY_DAY_RANK = 0.9
+_STORM_FACTOR = 2
 
 
 def daily_volume(records: DataFrame, start: date, days: int) -> DataFrame:
@@ -47,8 +50,9 @@ def forecast_volume(volume: DataFrame) -> DataFrame:
     """
     day = F.col("day")
     past = volume.where(day < 0)
-    first_day, baseline = past.agg(
+    first_day, busy_day, baseline = past.agg(
         F.min(F.when(F.col("actual") > 0, day)),
+        F.percentile(F.nullifzero("actual"), _BUSY_DAY_RANK),
         F.avg(F.when(day >= -BASELINE_DAYS, F.col("actual"))),
     ).first()
     history_days = -(first_day or 0)
@@ -60,9 +64,10 @@ def forecast_volume(volume: DataFrame) -> DataFrame:
     else:
         terms = _terms(day, history_days)
         assembler = VectorAssembler(inputCols=list(terms), outputCol="features")
-        features = assembler.transform(days.withColumns(terms))
+        label = F.least("actual", F.lit(_STORM_FACTOR * busy_day))
+        features = assembler.transform(days.withColumns({**terms, "label": label}))
         regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="actual", predictionCol="forecast", regParam=_PENALTY
+            family="poisson", predictionCol="forecast", regParam=_PENALTY
         )
         predicted = regression.fit(features.where(day < 0)).transform(features)
     return predicted.where(day >= 0).select("log_date", "actual", "forecast", "baseline")

@@ -8,7 +8,7 @@ executor costs a few steps at most.
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.operators.joins import lookup_join
@@ -131,12 +131,13 @@ def _neighbour_lists(links: DataFrame, nodes: Measured) -> DataFrame:
     facts = nodes.rows.drop("node").columns
     for end in ("high", "low"):
         links = lookup_join(links, nodes.renamed(end, *[f"{end}_{fact}" for fact in facts]), [end])
-    both_ways = [
-        F.struct(*[F.col(f"{end}_{f}").alias(f) for f in facts], F.col(f"{other}_id").alias("target"))
-        for end, other in (("high", "low"), ("low", "high"))
-    ]
+
+    def seen_from(end: str, other: str) -> Column:
+        own_facts = [F.col(f"{end}_{fact}").alias(fact) for fact in facts]
+        return F.struct(*own_facts, F.col(f"{other}_id").alias("target"))
+
     return (
-        links.select(F.inline(F.array(*both_ways)))
+        links.select(F.inline(F.array(seen_from("high", "low"), seen_from("low", "high"))))
         .union(nodes.rows.select(*facts, "id"))
         .groupBy("id", "degree", F.pmod(F.xxhash64("target"), "pieces").alias("piece"))
         .agg(F.collect_list("target").alias("targets"))

@@ -72,7 +72,8 @@ def _ranges(rows: DataFrame, order: Order) -> DataFrame:
     ranges = checkpoint(rows.withColumn("_range", F.spark_partition_id()))
     if task_count(ranges) <= 1:
         return ranges
-    return checkpoint(ranges.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = ranges.repartitionByRange(*order)
+    return checkpoint(ranges.withColumn("_range", F.spark_partition_id()))
 
 
 def _totals_of_earlier_ranges(

@@ -18,7 +18,7 @@ _UNIT_BYTES = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
 @dataclass(frozen=True)
 class Measured:
-    """Checkpointed ``rows`` with their true ``count``, their ``size`` in bytes and any ``totals``."""
+    """Checkpointed ``rows`` with their true ``count``, ``size`` in bytes and any ``totals``."""
 
     rows: DataFrame
     count: int

@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one session there is nothing to isolate, and generated code compiles faster without.
+    "spark.sql.artifact.isolation.enabled": "false",
     # This is also the smallest split, and 4 MB of compressed text keep a core busy for a second.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.ui.enabled": "false",

@@ -54,7 +54,8 @@ def _cues_of_short_files(lines: DataFrame, block_lines: int) -> DataFrame:
 
 
 def _cues_of_long_files(lines: DataFrame, block_lines: int) -> DataFrame:
-    sections = materialize(_block_sections(lines, block_lines).where(_opens_cue() | F.col("at_edge")))
+    needed = _opens_cue() | F.col("at_edge")
+    sections = materialize(_block_sections(lines, block_lines).where(needed))
     whole = sections.where(~F.col("at_edge")).select("file_id", "opener", "speech")
     return whole.union(_joined_across_blocks(sections.where("at_edge"), block_lines))
 

@@ -19,9 +19,18 @@ from lectern.subtitles.words import word_counts
 MIN_EVIDENCE_SHARE = 0.05
 
 
-def lessons(lines: DataFrame, held_out: Column) -> DataFrame:
-    """Per file: its lowest ``course_id``, and whether it is ``held_out``, as unfiled ones are."""
-    files = lines.groupBy("file_id").agg(F.min("course_id").alias("course_id"))
+def lesson_courses(lines: DataFrame, held_out: Column) -> DataFrame:
+    """Per file: its lowest ``course_id``, and whether it is ``held_out``, as unfiled ones are.
+
+    ``held_out`` is a condition on ``file_id``. A file is ``mixed`` if its lines disagree about
+    the course.
+    """
+    files = (
+        lines.select("file_id", "course_id")
+        .distinct()
+        .groupBy("file_id")
+        .agg(F.min("course_id").alias("course_id"), (F.count("*") > 1).alias("mixed"))
+    )
     return checkpoint(files.withColumn("held_out", F.col("course_id").isNull() | held_out))
 
 
@@ -51,16 +60,18 @@ def classify(counts: DataFrame, model: DataFrame) -> DataFrame:
     return best.select("file_id", F.col("course_id").alias("predicted_course_id"))
 
 
-def predict_held_out(lines: DataFrame, files: DataFrame) -> DataFrame:
+def predict_held_out(lines: DataFrame, files: DataFrame, held_out: Column) -> DataFrame:
     """The actual and predicted course of each held-out file, learning from all the other ones.
 
     A file without any telling word is given the course with the most training files.
     """
-    speech = lines.where(has_letter(F.col("line"))).select("file_id", "line")
+    # Only the few mixed files need their course looked up, so the text can stay where it is.
+    corrections = files.where("mixed").select("file_id", F.col("course_id").alias("corrected"))
+    course = F.coalesce("corrected", "course_id")
     # Training files lose their id, so that one pass counts them by course and the rest by file.
-    labelled = lookup_join(speech, files, ["file_id"]).withColumn(
-        "file_id", F.when(F.col("held_out"), F.col("file_id"))
-    )
+    file = F.when(course.isNull() | held_out, F.col("file_id"))
+    speech = lookup_join(lines.where(has_letter(F.col("line"))), corrections, ["file_id"], "left")
+    labelled = speech.select(course.alias("course_id"), file.alias("file_id"), "line")
     counts = checkpoint(word_counts(labelled, "course_id", "file_id"))
     model = train(counts.where(F.col("file_id").isNull()))
     predictions = classify(counts.where(F.col("file_id").isNotNull()), model)

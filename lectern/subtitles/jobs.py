@@ -158,13 +158,14 @@ def course_families(spark: SparkSession, data: Data) -> DataFrame:
 def lesson_course_prediction(spark: SparkSession, data: Data, hold_out_every: int = 5) -> DataFrame:
     """Learn which course an unfiled lesson belongs to, and log the accuracy on held-out ones."""
     lines = _lines(spark, data, "file_id", "course_id")
-    files = filing.lessons(lines, held_out=F.col("file_id") % hold_out_every == 0)
-    predictions = checkpoint(filing.predict_held_out(lines, files))
+    held_out = F.col("file_id") % hold_out_every == 0
+    files = filing.lesson_courses(lines, held_out)
+    predictions = checkpoint(filing.predict_held_out(lines, files, held_out))
     metrics.report("Course prediction", filing.accuracy(predictions, files))
     return predictions
 
 
-def lesson_topics(spark: SparkSession, data: Data, topic_count: int = 12) -> DataFrame:
+def lesson_topics(spark: SparkSession, data: Data, topic_count: int = 20) -> DataFrame:
     """Discover the topics of the catalogue, and give each lesson its mix of them."""
     lines = _lines(spark, data, "file_id")
     return topics.topic_mixes(lines, _boring_list(spark, data), topic_count)

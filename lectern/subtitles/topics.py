@@ -20,10 +20,12 @@ MIN_TERM_SHARE = 1 / 40_000
 MAX_LESSON_SHARE = 0.5
 LABEL_WORDS = 8
 
-_ITERATIONS = 20
+_ITERATIONS = 10
 _MIN_PASSES = 3
-_MIN_LESSONS_PER_ITERATION = 1_000
-_MIN_LESSONS_PER_TASK = 750
+_MIN_LESSONS_PER_ITERATION = 2_000
+# Batches of that size are hardly noisy, so the steps need not shrink much.
+_STEP_DECAY = 0.1
+_MIN_LESSONS_PER_TASK = 400
 _RESULT_SCHEMA = "file_id long, topic int, share double, topic_words array<string>"
 
 
@@ -49,6 +51,8 @@ def topic_mixes(lines: DataFrame, boring: DataFrame, topics: int, seed: int = 0)
         maxIter=_ITERATIONS,
         subsamplingRate=min(batch_share, 1.0),
         learningOffset=1.0,
+        learningDecay=_STEP_DECAY,
+        optimizeDocConcentration=False,
     ).fit(bags)
 
     labels = (
@@ -78,10 +82,11 @@ def _bags_of_terms(lessons: Measured, counts: DataFrame, vocabulary: Measured) -
     """One vector of term counts per lesson; however long the lesson, the vocabulary bounds it."""
     entry = F.when(F.col("term").isNotNull(), F.struct("term", "total"))
     bag = F.col("bag")
+    tasks = tasks_for(counts.sparkSession, lessons.count, _MIN_LESSONS_PER_TASK)
     return (
         lookup_join(counts, vocabulary, ["word"])
         .unionByName(lessons.rows, allowMissingColumns=True)
-        .repartition(tasks_for(counts.sparkSession, lessons.count, _MIN_LESSONS_PER_TASK), "file_id")
+        .repartition(tasks, "file_id")
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("bag"))
         .select(

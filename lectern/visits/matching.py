@@ -32,6 +32,7 @@ def audit(visits: DataFrame, users: DataFrame) -> DataFrame:
     """One row with the unmatched rows of both tables and the size of each kind of join.
 
     It works on row counts per id, so it stays cheap even where the join itself would explode.
+    ``cartesian_rows`` is null if it passes 64 bits, as it does with billions of rows on each side.
     """
     sides = visits.select("user_id", F.lit(True).alias("is_visit")).union(
         users.select("user_id", F.lit(False))
@@ -58,5 +59,5 @@ def audit(visits: DataFrame, users: DataFrame) -> DataFrame:
         left.alias("left_rows"),
         (inner + idle).alias("right_rows"),
         (left + idle).alias("full_rows"),
-        (total(visit_rows) * total(user_rows)).alias("cartesian_rows"),
+        F.try_multiply(total(visit_rows), total(user_rows)).alias("cartesian_rows"),
     )

@@ -1,24 +1,28 @@
 """Fixtures: one Spark session, and the input tables in a sample, an odd and an empty form."""
 
 import pytest
-from pyspark.sql import SparkSession
 
+from lectern.session import open_session
 from lectern.sources.schemas import TABLES
 from tests.odd_tables import ODD_TABLES
 from tests.support import sample_data, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
-        # A zone with daylight saving exposes any step that leaves zoneless time.
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+def spark(tmp_path_factory):
+    session = open_session(
+        {
+            "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.driver.memory": "4g",
+            # The default page is many megabytes, which every task clears before its first row.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.shuffle.partitions": "8",
+            # A zone with daylight saving exposes any step that leaves zoneless time.
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

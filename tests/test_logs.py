@@ -87,3 +87,22 @@ def test_a_steady_history_of_any_length_is_continued_whatever_follows(
     records = [(n, None, None, time, datetime(2024, 1, 1)) for n, time in enumerate(times)]
     rows = tuples(jobs.log_volume_forecast(spark, write_tables(tmp_path, log_records=records * 2)))
     assert [row[2] for row in rows] == pytest.approx([2 if history_days else 0] * 28, abs=0.01)
+
+
+def test_one_log_storm_does_not_bend_the_forecast(spark, tmp_path):
+    offsets = [*range(-600, 0)] * 5 + [-400] * 2000
+    times = [f"{START + timedelta(offset)} 00:00:00" for offset in offsets]
+    records = [(n, None, None, time, datetime(2024, 1, 1)) for n, time in enumerate(times)]
+    rows = tuples(jobs.log_volume_forecast(spark, write_tables(tmp_path, log_records=records)))
+    assert [row[2] for row in rows] == pytest.approx([5] * 28, abs=0.25)
+
+
+def test_a_silence_is_long_both_by_the_clock_and_for_its_source(spark, tmp_path):
+    def at(minute):
+        return datetime(2021, 3, 14) + timedelta(minutes=minute)
+
+    minutes = {"steady": [*range(100), 200], "brief": [*range(100), 159], "rare": [0, 500, 1000]}
+    arrivals = [(source, minute) for source in minutes for minute in minutes[source]]
+    records = [(n, source, None, None, at(minute)) for n, (source, minute) in enumerate(arrivals)]
+    found = jobs.log_source_silences(spark, write_tables(tmp_path, log_records=records * 2))
+    assert_rows(found, [("steady", at(99), at(200), 6060.0, 120.0)])

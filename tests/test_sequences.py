@@ -62,7 +62,8 @@ def test_trailing_sums_do_not_look_ahead(spark):
 
 
 def test_runs_unite_at_the_gap_and_part_beyond_it(spark):
-    runs = [(-10, -10), (0, 0), (11, 11), (100, 500), (120, 130), (300, 300), (510, 510), (521, 521)]
+    runs = [(-10, -10), (0, 0), (11, 11), (100, 500)]
+    runs += [(120, 130), (300, 300), (510, 510), (521, 521)]
     rows = frame(spark, "key int, start long, end long, n long", [(1, *run, 1) for run in runs])
     united = [(1, -10, 0, 2), (1, 11, 11, 1), (1, 100, 510, 4), (1, 521, 521, 1)]
     assert_rows(sequences.merge_runs(rows, ["key"], gap=10), united)

@@ -21,6 +21,7 @@ from lectern.operators.ranking import top_rows
 from lectern.plans.lineage import checkpoint, scratch_folder
 from lectern.sources.inputs import Data, read_like_csv, read_table, without_empty_text
 
+# The selection of the standard exam reports.
 DEFAULT_SUBJECT = "Modern Art"
 DEFAULT_FIRST_YEAR = 2007
 DEFAULT_CONDITION = f"subject = '{DEFAULT_SUBJECT}' AND year >= '{DEFAULT_FIRST_YEAR}'"

@@ -51,7 +51,7 @@ def describe_sittings(results: DataFrame, held_out: Column) -> DataFrame:
     other_lead = F.col("total_lead") - F.coalesce("lead", F.lit(0.0))
     other_marks = F.col("marks") - F.col("lead").isNotNull().cast("int")
     ability = F.coalesce(other_lead / (other_marks + _STUDENT_PRIOR), F.lit(0.0))
-    return lookup_join(levelled, students, ["student_id"], "left").select(
+    return lookup_join(levelled, students, ["student_id"], "left", probe=results).select(
         "result_id", "held_out", "score", "top", "level", ability.alias("ability"), "baseline"
     )
 

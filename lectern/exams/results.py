@@ -9,6 +9,7 @@ from lectern.functions.named import register_sql_function
 from lectern.functions.numbers import whole_number
 from lectern.plans.lineage import computed_once
 
+# The name of the results in SQL, the best grade, and the range of a valid score.
 RESULTS_VIEW = "students"
 TOP_GRADE = "A+"
 MIN_SCORE, MAX_SCORE = 0, 100

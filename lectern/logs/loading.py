@@ -95,7 +95,7 @@ def yearly_batches(records: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     Parquet scans cannot skip by zoneless times, so a batch also names the range of its record
     ids. These rise with arrival, which lets its scan skip the row groups of other years.
     """
-    year = F.year("received_at")
+    year = F.zeroifnull(F.year("received_at"))
     spans = records.groupBy(year).agg(F.min("record_id"), F.max("record_id"))
     for number, lowest, highest in sorted(spans.collect()):
         in_batch = (year == number) & F.col("record_id").between(lowest, highest)

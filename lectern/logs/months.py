@@ -10,6 +10,7 @@ from lectern.operators.pivots import discover_values, widen
 from lectern.operators.ranking import numbered_report
 from lectern.plans.lineage import checkpoint
 
+# The name of the log in SQL, and the schema that its rows are held to there.
 LOG_VIEW = "log_data"
 LOG_SCHEMA = StructType(
     [

@@ -45,30 +45,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     while remaining.count or not merges:
         lowest = remaining.rows.groupBy("high").agg(F.min("low")).toDF("node", "parent")
         roots = _follow_to_roots(lowest)
-        merges.append(roots.rows.drop("moved"))
-        merged = _to_parent(_to_parent(remaining.rows, "high", roots), "low", roots)
-        remaining = measure(_distinct_links(merged.drop("moved")))
+        merges.append(roots.rows)
+        merged = remaining.rows
+        for end in ("high", "low"):
+            merged = _to_parent(merged, end, roots, probe=remaining.rows)
+        remaining = measure(_distinct_links(merged.select("high", "low")))
     if len(merges) > 1:
         roots = _follow_to_roots(reduce(DataFrame.union, merges))
     members = roots.rows.select("node", F.col("parent").alias("component"))
     return members.union(members.select("component", "component").distinct())
 
 
-def _to_parent(rows: DataFrame, column: str, forest: Measured) -> DataFrame:
+def _to_parent(rows: DataFrame, column: str, forest: Measured, probe: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its parent where it has one, and note if it ``moved``."""
-    joined = lookup_join(rows, forest.renamed(column, "_parent", "_moved"), [column], "left")
+    joined = lookup_join(rows, forest.renamed(column, "_parent", "_moved"), [column], "left", probe)
     moved = {column: F.coalesce("_parent", column), "moved": F.col("_parent").isNotNull()}
-    return joined.withColumns(moved).select(*rows.drop("moved").columns, "moved")
+    return joined.withColumns(moved).drop("_parent", "_moved")
 
 
 def _follow_to_roots(parents: DataFrame) -> Measured:
     """Make each ``node``'s ``parent`` its root; each step at least halves the distance left."""
-    forest = measure(parents.withColumn("moved", F.lit(True)), moves=F.count("*"))
+
+    def kept(rows: DataFrame) -> Measured:
+        return measure(rows.select("node", "parent", "moved"), moves=F.count_if("moved"))
+
+    forest = kept(parents.withColumn("moved", F.lit(True)))
     while forest.totals["moves"]:
         jumped = forest.rows
         for _ in range(_HOPS_PER_BROADCAST if forest.is_small else 1):
-            jumped = _to_parent(jumped, "parent", forest)
-        forest = measure(jumped, moves=F.count_if("moved"))
+            jumped = _to_parent(jumped, "parent", forest, probe=forest.rows)
+        forest = kept(jumped)
     return forest
 
 
@@ -129,15 +135,17 @@ def _settle(
 def _neighbour_lists(links: DataFrame, nodes: Measured) -> DataFrame:
     """Per node id and piece, the ``targets`` it sends to: its neighbours, and once itself."""
     facts = nodes.rows.drop("node").columns
+    described = links
     for end in ("high", "low"):
-        links = lookup_join(links, nodes.renamed(end, *[f"{end}_{fact}" for fact in facts]), [end])
+        about_end = nodes.renamed(end, *[f"{end}_{fact}" for fact in facts])
+        described = lookup_join(described, about_end, [end], probe=links)
 
     def seen_from(end: str, other: str) -> Column:
         own_facts = [F.col(f"{end}_{fact}").alias(fact) for fact in facts]
         return F.struct(*own_facts, F.col(f"{other}_id").alias("target"))
 
     return (
-        links.select(F.inline(F.array(seen_from("high", "low"), seen_from("low", "high"))))
+        described.select(F.inline(F.array(seen_from("high", "low"), seen_from("low", "high"))))
         .union(nodes.rows.select(*facts, "id"))
         .groupBy("id", "degree", F.pmod(F.xxhash64("target"), "pieces").alias("piece"))
         .agg(F.collect_list("target").alias("targets"))

@@ -36,13 +36,20 @@ def salted_join(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join with a computed table of unknown size that has few rows per key.
 
     ``lookup`` is computed once and measured. If it is small it is broadcast and ``rows`` is not
     shuffled at all. Otherwise both are shuffled, with the hot keys of ``rows`` spread out, and
     they are sorted only if a task's part of the lookup is too large for a hash table.
+
+    Finding the hot keys reads ``rows`` once more. Where that would repeat an earlier join, give
+    the stored table that the keys come from as ``probe``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, not {how!r}.")
@@ -52,7 +59,15 @@ def lookup_join(
         return rows.join(F.broadcast(lookup.rows), list(keys), how)
     task_bytes = lookup.size / shuffle_partitions(rows.sparkSession)
     strategy = "shuffle_hash" if task_bytes <= _MAX_HASH_TABLE_BYTES else "merge"
-    return _join(rows, lookup.rows.hint(strategy), keys, how, hot_keys(rows, _as_one(keys)), {})
+    hot = hot_keys(rows if probe is None else probe, _as_one(keys))
+    return _join(rows, lookup.rows.hint(strategy), keys, how, hot, {})
+
+
+def narrowed_to(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFrame:
+    """At least the rows whose keys are ``wanted``: only those if that takes no shuffle, or all."""
+    if not wanted.is_small:
+        return rows
+    return rows.join(F.broadcast(wanted.rows.select(*keys)), list(keys), "left_semi")
 
 
 def pair_with_each(rows: DataFrame, others: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from lectern.plans.sizes import shuffle_partitions
 
 _BLOCKS_PER_PARTITION = 4
+# The summary that each task makes to find the cuts grows with their number.
+_MAX_BLOCKS = 20_000
 _REACHES_PER_BLOCK = 32
 
 
@@ -53,7 +55,7 @@ def with_earlier_max(
 
 def even_cuts(rows: DataFrame, column: str) -> list[float]:
     """Values that cut a numeric column into ranges of about equal size, a few for each task."""
-    blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_BLOCKS)
     shares = [block / blocks for block in range(1, blocks)]
     return sorted(set(rows.approxQuantile(column, shares, relativeError=0.25 / blocks)))
 

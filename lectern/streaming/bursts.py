@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.times import HOUR_SECONDS
 from lectern.logs.errors import as_bursts, as_runs, error_deliveries
+from lectern.operators.joins import lookup_join
 from lectern.operators.sequences import merge_runs
 from lectern.plans.lineage import checkpoint
 from lectern.sources.stored import UpsertTable
@@ -24,7 +25,11 @@ def live_error_bursts(
     table = UpsertTable(records.sparkSession, f"{folder}/table", errors.schema, ["source", "start"])
 
     def merge(batch: DataFrame, label: str) -> None:
-        fresh = checkpoint(merge_runs(batch, ["source"], gap_seconds))
+        fresh = merge_runs(batch, ["source"], gap_seconds)
+        if not table.versions.committed():
+            table.upsert(fresh, label)
+            return
+        fresh = checkpoint(fresh)
         nearby = checkpoint(_runs_near(table.read(), fresh, gap_seconds))
         united = merge_runs(fresh.unionByName(nearby), ["source"], gap_seconds)
         table.upsert(united, label, removed=nearby)
@@ -54,6 +59,6 @@ def _runs_near(stored: DataFrame, fresh: DataFrame, gap_seconds: int) -> DataFra
         last = F.floor((F.col("end") + margin) / HOUR_SECONDS)
         return F.explode(F.sequence(first, last)).alias("hour")
 
-    reached = fresh.select("source", hours(gap_seconds))
-    candidates = stored.select("*", hours(0))
-    return candidates.join(reached, ["source", "hour"], "left_semi").drop("hour").distinct()
+    reached = fresh.select("source", hours(gap_seconds)).distinct()
+    near = lookup_join(stored.select("*", hours(0)), reached, ["source", "hour"])
+    return near.drop("hour").distinct()

@@ -8,7 +8,8 @@ from lectern.functions.numbers import whole_number
 from lectern.functions.times import from_hours, to_hours
 from lectern.logs.messages import level_counts
 from lectern.logs.records import dated
-from lectern.plans.lineage import materialize
+from lectern.operators.joins import narrowed_to
+from lectern.plans.sizes import measure
 from lectern.sources.schemas import INT, LONG, TEXT, TIME, schema_of
 from lectern.sources.stored import SnapshotTable, UpsertTable
 from lectern.streaming.runner import LiveTable
@@ -64,10 +65,11 @@ def live_visit_totals(visits: DataFrame, users: DataFrame, folder: str) -> LiveT
         user_id=LONG, name=TEXT, reports=LONG, total_visits=LONG, last_counted_at=TIME
     )
     table = UpsertTable(visits.sparkSession, f"{folder}/table", schema, ["user_id"])
-    names = materialize(display_names(users))
 
-    def upsert(changed: DataFrame, label: str) -> None:
-        table.upsert(changed.join(names, "user_id", "left").fillna(NO_NAME, "name"), label)
+    def upsert(batch: DataFrame, label: str) -> None:
+        changed = measure(batch)
+        names = display_names(narrowed_to(users, changed, ["user_id"]))
+        table.upsert(changed.rows.join(names, "user_id", "left").fillna(NO_NAME, "name"), label)
 
     return LiveTable(visit_totals(visits), "update", folder, table.versions, upsert, table.read)
 

@@ -43,7 +43,7 @@ def train(per_course: DataFrame) -> DataFrame:
     usage = rates.groupBy("word").agg(F.sum("rate").alias("all_rates"), F.count("*").alias("users"))
     rarity = F.log((lengths.count + 1) / F.col("users"))
     return (
-        lookup_join(rates, usage, ["word"])
+        lookup_join(rates, usage, ["word"], probe=per_course)
         .where(F.col("rate") >= MIN_EVIDENCE_SHARE * F.col("all_rates"))
         .select("word", "course_id", (F.sqrt("rate") * rarity**2).alias("weight"))
     )

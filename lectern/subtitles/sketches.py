@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.plans.lineage import checkpoint
-from lectern.plans.sizes import shuffle_partitions
 from lectern.subtitles.courses import filed
 from lectern.subtitles.words import words
 
@@ -13,6 +12,7 @@ _HLL_BITS = 14
 # A frequent-items sketch overcounts by at most 3.5 N / slots and fills 3/4 of its slots, so
 # tracking 14 items per 1/share keeps the error below a fifth of the share.
 _ITEMS_PER_INVERSE_SHARE = 14
+_MERGERS = 512
 
 
 def vocabulary_sizes(lines: DataFrame) -> DataFrame:
@@ -41,10 +41,9 @@ def frequent_words(lines: DataFrame, share: float) -> DataFrame:
     The tasks' sketches are merged in two steps, so that no single task receives them all.
     """
     tracked = int(_ITEMS_PER_INVERSE_SHARE / share)
-    mergers = shuffle_partitions(lines.sparkSession)
     merged = (
         words(lines)
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(mergers)))
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGERS)))
         .agg(
             F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"),
             F.count("*").alias("words"),

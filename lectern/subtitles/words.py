@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lectern.functions.text import has_letter, letters_only, split_lines
 from lectern.operators.ranking import top_rows, with_position
 
+# Shorter pieces of a line are not counted as words.
 MIN_WORD_LENGTH = 4
 
 

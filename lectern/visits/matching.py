@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lectern.operators.joins import salted_join
 
+# Shown in place of a missing user name.
 NO_NAME = "blank"
 
 

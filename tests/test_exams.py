@@ -89,6 +89,7 @@ def test_validating_twice_stores_each_result_once(spark, odd, tmp_path):
 
 
 def test_an_upload_line_may_have_any_number_of_surplus_fields(spark):
+    # Both lines are made up, and oversized on purpose.
     long_subject = "x," * 20_000
     lines = [(1, 2, '7,"a, b",2007,50,C' + ",surplus" * 30_000), (1, 3, f'8,"{long_subject}",2008')]
     parsed = [(1, 2, "7", "a, b", "2007", "50", "C"), (1, 3, "8", long_subject, "2008", None, None)]

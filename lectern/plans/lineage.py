@@ -35,7 +35,8 @@ def scratch_folder(spark: SparkSession) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them, with their partitions and order, for repeated use."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # The columns get new identities, or a join with the rows they came from could mix them up.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -42,12 +42,11 @@ class Versions:
 
     def committed(self) -> list[Version]:
         """The finished writes, oldest first."""
-        markers = filesystem.glob(self._spark, f"{self._path}/v*/{_MARKER}")
-        return _parse_versions([marker.removesuffix(f"/{_MARKER}") for marker in markers])
+        return self._committed_like("v*")
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(version.label == label for version in self.committed())
+        return any(version.label == label for version in self._committed_like(f"v*-{label}"))
 
     def write(
         self,
@@ -75,6 +74,10 @@ class Versions:
         for number in [number for number in self._own if number < version.number]:
             self._own.pop(number).remove()
 
+    def _committed_like(self, pattern: str) -> list[Version]:
+        markers = filesystem.glob(self._spark, f"{self._path}/{pattern}/{_MARKER}")
+        return _parse_versions([marker.removesuffix(f"/{_MARKER}") for marker in markers])
+
 
 def _parse_versions(paths: Sequence[str]) -> list[Version]:
     matches = filter(None, map(_VERSION_FOLDER.fullmatch, paths))

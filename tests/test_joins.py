@@ -6,9 +6,16 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import JOIN_KINDS, lookup_join, pair_with_each, salted_join
+from lectern.operators.joins import (
+    JOIN_KINDS,
+    lookup_join,
+    narrowed_to,
+    pair_with_each,
+    salted_join,
+)
 from lectern.plans.inspection import plan_text
 from lectern.plans.settings import settings
+from lectern.plans.sizes import measure
 from tests.support import LIKE_A_CLUSTER, assert_rows, frame, largest_task_share, tuples
 
 LEFT = [*[(1, 0)] * 900, *[(None, 1)] * 900, *[(8, 2)] * 900, (2, 3), (2, 4), (3, None)]
@@ -76,6 +83,23 @@ def test_lookup_is_broadcast_only_if_it_measures_small(spark, text_length, broad
         assert_rows(joined, [(1, 0, None), (1, 1, text)] * 1500)
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_rows_can_look_up_their_own_aggregate(spark, adaptive):
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        rows = spark.range(3).select(F.explode(F.array(F.col("id") % 2)).alias("key"))
+        joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
+        assert_rows(joined, [(0, 2), (0, 2), (1, 1)])
+
+
+@pytest.mark.parametrize(("chosen", "kept"), [({}, [1]), (LIKE_A_CLUSTER, [0, 1, 2])])
+def test_narrowing_keeps_the_wanted_rows_and_never_shuffles(spark, chosen, kept):
+    with settings(spark, chosen):
+        wanted = measure(frame(spark, "id long", [(1,), (1,), (9,)]))
+        narrowed = narrowed_to(spark.range(3), wanted, ["id"])
+        assert_rows(narrowed, [(n,) for n in kept])
+        assert "hashpartitioning" not in plan_text(narrowed)
+
+
 @pytest.mark.parametrize("chosen", [{}, LIKE_A_CLUSTER], ids=["small", "large"])
 @pytest.mark.parametrize("others", [[], [("x", 1), ("x", 1), (None, None)]], ids=len)
 def test_pairing_gives_the_full_grid(spark, chosen, others):

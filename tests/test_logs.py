@@ -66,7 +66,7 @@ def test_merging_resumes_and_applies_each_batch_once(spark, odd, tmp_path):
     assert len(list(tmp_path.glob("v*-received-2021"))) == 1
 
 
-@pytest.mark.parametrize(("scale", "ratio"), [("sf0.001", 1.5), ("sf0.1", 0.4)])
+@pytest.mark.parametrize(("scale", "ratio"), [("sf0.001", 1.5), ("sf0.01", 1.5), ("sf0.1", 0.4)])
 def test_forecast_error_beside_the_yearly_mean(spark, scale, ratio):
     folder = sample_data(scale)
     daily = {row[0]: row[1] for row in tuples(ask_duckdb(duckdb_sql.DAILY_ERROR_RATE, folder))}

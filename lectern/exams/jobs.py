@@ -175,7 +175,7 @@ def exam_upload_merge(spark: SparkSession, data: Data, output: str | None = None
     return current.read()
 
 
-def _sittings(spark: SparkSession, data: Data, hold_out_every: int) -> DataFrame:
+def _sittings(spark: SparkSession, data: Data, hold_out_every: int) -> prediction.Sittings:
     held_out = F.col("result_id") % hold_out_every == 0
     return prediction.describe_sittings(_as_stored(spark, data), held_out)
 

@@ -4,6 +4,8 @@ A model with a weight per student would not fit on one machine. So students and
 described by aggregates that stay distributed, and a small regression learns how to weigh those.
 """
 
+from typing import NamedTuple
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -25,8 +27,15 @@ _PENALTY = 1e-4
 _ROC_STEPS = 100_000
 
 
-def describe_sittings(results: DataFrame, held_out: Column) -> DataFrame:
-    """Per result: ``held_out``, its ``score`` and ``top`` grade, two features and a ``baseline``.
+class Sittings(NamedTuple):
+    """The described results to learn from, and those to predict."""
+
+    training: DataFrame
+    held_out: DataFrame
+
+
+def describe_sittings(results: DataFrame, held_out: Column) -> Sittings:
+    """Per result: its ``score``, whether it has the ``top`` grade, two features and a ``baseline``.
 
     ``level`` is the usual score of its paper, that is its subject and year. ``ability`` is how
     far its student lies above such levels in their *other* results. ``baseline`` is the mean of
@@ -42,18 +51,20 @@ def describe_sittings(results: DataFrame, held_out: Column) -> DataFrame:
         computed_once(usable_score(F.col("score"))).alias("score"),
     )
     known = F.when(~F.col("held_out"), F.col("score"))
-    levelled = lookup_join(sittings, _paper_levels(sittings, known), _PAPER).withColumn(
-        "lead", known - F.col("level")
-    )
-    students = levelled.groupBy("student_id").agg(
-        F.sum("lead").alias("total_lead"), F.count("lead").alias("marks")
-    )
-    other_lead = F.col("total_lead") - F.coalesce("lead", F.lit(0.0))
-    other_marks = F.col("marks") - F.col("lead").isNotNull().cast("int")
-    ability = F.coalesce(other_lead / (other_marks + _STUDENT_PRIOR), F.lit(0.0))
-    return lookup_join(levelled, students, ["student_id"], "left", probe=results).select(
-        "result_id", "held_out", "score", "top", "level", ability.alias("ability"), "baseline"
+    levelled = lookup_join(sittings, _paper_levels(sittings, known), _PAPER).drop(*_PAPER)
+    training, lead = levelled.where(~F.col("held_out")), known - F.col("level")
+    students = measure(
+        training.groupBy("student_id").agg(F.sum(lead).alias("lead"), F.count(lead).alias("marks"))
     )
+    other_lead = F.col("lead") - F.zeroifnull(lead)
+    other_marks = F.col("marks") - lead.isNotNull().cast("int")
+    ability = F.zeroifnull(other_lead / (other_marks + _STUDENT_PRIOR)).alias("ability")
+
+    def described(part: DataFrame) -> DataFrame:
+        joined = lookup_join(part, students, ["student_id"], "left", probe=results)
+        return joined.select("result_id", "score", "top", "level", ability, "baseline")
+
+    return Sittings(described(training), described(levelled.where("held_out")))
 
 
 def _paper_levels(sittings: DataFrame, known: Column) -> DataFrame:
@@ -73,14 +84,14 @@ def _paper_levels(sittings: DataFrame, known: Column) -> DataFrame:
     return papers.rows.select(*_PAPER, level.alias("level"), baseline.alias("baseline"))
 
 
-def _examples(sittings: DataFrame, target: str) -> Measured:
+def _examples(sittings: Sittings, target: str) -> Measured:
     """The rows to learn from, with the ``lowest`` and ``highest`` of their labels as totals.
 
     Examples that agree to the nearest mark become one with a ``weight``, so the regression
     iterates over a table of bounded size however many results there are.
     """
     examples = (
-        sittings.where(~F.col("held_out") & F.col(target).isNotNull())
+        sittings.training.where(F.col(target).isNotNull())
         .groupBy(
             F.rint("level").alias("level"),
             F.rint("ability").alias("ability"),
@@ -105,26 +116,26 @@ def _fitted(regression: LinearRegression | LogisticRegression, examples: Measure
     return model.intercept + per_level * F.col("level") + per_ability * F.col("ability")
 
 
-def predict_scores(sittings: DataFrame) -> DataFrame:
+def predict_scores(sittings: Sittings) -> DataFrame:
     """The ``actual`` and the ``predicted`` score of each held-out sitting, and the ``baseline``."""
     examples = _examples(sittings, "score")
     predicted = _only_label(examples, default=_MIDDLE_SCORE)
     if predicted is None:
         estimate = _fitted(LinearRegression(weightCol="weight", regParam=_PENALTY), examples)
         predicted = F.least(F.greatest(estimate, F.lit(MIN_SCORE)), F.lit(MAX_SCORE))
-    return sittings.where("held_out").select(
+    return sittings.held_out.select(
         "result_id", F.col("score").alias("actual"), predicted.alias("predicted"), "baseline"
     )
 
 
-def predict_top_grades(sittings: DataFrame) -> DataFrame:
+def predict_top_grades(sittings: Sittings) -> DataFrame:
     """Whether each held-out sitting earned the top grade, and the ``probability`` that it would."""
     examples = _examples(sittings, "top")
     chance = _only_label(examples, default=0.5)
     if chance is None:
         log_odds = _fitted(LogisticRegression(weightCol="weight", regParam=_PENALTY), examples)
         chance = 1 / (1 + F.exp(-log_odds))
-    return sittings.where("held_out").select(
+    return sittings.held_out.select(
         "result_id", F.col("top").alias("actual"), chance.alias("probability")
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lectern.exams.results import usable_score
 from lectern.functions.numbers import whole_number
+from lectern.operators.counting import without_ids
 from lectern.plans.lineage import computed_once
 from lectern.sources.stored import SnapshotTable
 
@@ -36,7 +37,7 @@ def validate(results: DataFrame, output: str) -> DataFrame:
         .withColumns({name: F.col(name).cast("int") for name in ("year", "score")})
     )
     valid = SnapshotTable(spark, f"{output}/valid").publish(firsts.select("result_id", *_CONTENT))
-    others = checked.join(valid, "result_id", "left_anti").fillna("repeat", "outcome")
+    others = without_ids(checked, valid, "result_id").fillna("repeat", "outcome")
     quarantine = SnapshotTable(spark, f"{output}/quarantine").publish(others)
 
     accepted = valid.select("result_id", F.lit("ok").alias("outcome"))

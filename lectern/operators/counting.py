@@ -1,22 +1,44 @@
-"""Exact counts of distinct ids that shuffle far fewer rows than there are ids."""
+"""Exact counts and membership tests of ids that shuffle far fewer rows than there are ids.
+
+A run of 64 consecutive ids travels as one 64-bit mask. Ids that are handed out in sequence thus
+shrink up to 64-fold before the shuffle, and scattered ids cost no more than a plain ``distinct``.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lectern.plans.sizes import measure
+
 _RUN_BITS = 6
 
 
 def id_runs(
     rows: DataFrame, keys: Sequence[Column | str], id_column: str, *aggregates: Column
 ) -> DataFrame:
-    """Per key and run of 64 consecutive ids: its number of distinct ``ids``, and ``aggregates``.
+    """Per key and run: its number of distinct ``ids``, and ``aggregates``.
 
-    Summing ``ids`` over a key gives its exact distinct count. A run travels as one 64-bit mask,
-    so ids that are handed out in sequence shrink up to 64-fold before the shuffle, and scattered
-    ids cost no more than a plain ``distinct``.
+    Summing ``ids`` over a key gives its exact distinct count.
     """
-    bit = F.expr(f"shiftleft(1L, int(`{id_column}` & {2**_RUN_BITS - 1}))")
-    runs = rows.groupBy(*keys, F.shiftright(id_column, _RUN_BITS).alias("_run"))
-    return runs.agg(F.bit_count(F.bit_or(bit)).alias("ids"), *aggregates).drop("_run")
+    ids = F.bit_count(F.bit_or(_bit(id_column))).alias("ids")
+    return rows.groupBy(*keys, _run(id_column)).agg(ids, *aggregates).drop("_run")
+
+
+def without_ids(rows: DataFrame, others: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose unique id is not among those of ``others``, as in an anti join."""
+    masks = others.groupBy(_run(id_column)).agg(F.bit_or(_bit(id_column)).alias("_mask"))
+    return (
+        rows.select("*", _run(id_column))
+        .join(measure(masks).hinted(), "_run", "left")
+        .where(F.zeroifnull(_bit(id_column).bitwiseAND(F.col("_mask"))) == 0)
+        .select(*rows.columns)
+    )
+
+
+def _run(id_column: str) -> Column:
+    return F.shiftright(id_column, _RUN_BITS).alias("_run")
+
+
+def _bit(id_column: str) -> Column:
+    return F.expr(f"shiftleft(1L, int(`{id_column}` & {2**_RUN_BITS - 1}))")

@@ -13,7 +13,6 @@ JOIN_KINDS = ("inner", "left", "right", "full")
 
 # A hot key gets this many salts for each partition's worth of rows, to even out hash collisions.
 _SALTS_PER_PARTITION = 16
-_MAX_HASH_TABLE_BYTES = 32 << 20
 
 
 def salted_join(
@@ -45,8 +44,7 @@ def lookup_join(
     """Inner or left join with a computed table of unknown size that has few rows per key.
 
     ``lookup`` is computed once and measured. If it is small it is broadcast and ``rows`` is not
-    shuffled at all. Otherwise both are shuffled, with the hot keys of ``rows`` spread out, and
-    they are sorted only if a task's part of the lookup is too large for a hash table.
+    shuffled at all. Otherwise both are shuffled, with the hot keys of ``rows`` spread out.
 
     Finding the hot keys reads ``rows`` once more. Where that would repeat an earlier join, give
     the stored table that the keys come from as ``probe``.
@@ -56,11 +54,9 @@ def lookup_join(
     if not isinstance(lookup, Measured):
         lookup = measure(lookup)
     if lookup.is_small:
-        return rows.join(F.broadcast(lookup.rows), list(keys), how)
-    task_bytes = lookup.size / shuffle_partitions(rows.sparkSession)
-    strategy = "shuffle_hash" if task_bytes <= _MAX_HASH_TABLE_BYTES else "merge"
+        return rows.join(lookup.hinted(), list(keys), how)
     hot = hot_keys(rows if probe is None else probe, _as_one(keys))
-    return _join(rows, lookup.rows.hint(strategy), keys, how, hot, {})
+    return _join(rows, lookup.hinted(), keys, how, hot, {})
 
 
 def narrowed_to(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, StructField
 from lectern.plans.lineage import checkpoint
 
 _FIELD_BYTES = 8
+_MAX_HASH_TABLE_BYTES = 32 << 20
 _UNIT_BYTES = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
 
@@ -30,6 +31,13 @@ class Measured:
         """Whether the rows are within the session's broadcast threshold."""
         return self.size <= broadcast_limit(self.rows.sparkSession)
 
+    def hinted(self) -> DataFrame:
+        """The rows, marked with the cheapest way of joining them that their size makes safe."""
+        if self.is_small:
+            return F.broadcast(self.rows)
+        task_bytes = self.size / shuffle_partitions(self.rows.sparkSession)
+        return self.rows.hint("shuffle_hash" if task_bytes <= _MAX_HASH_TABLE_BYTES else "merge")
+
     def renamed(self, *names: str) -> "Measured":
         """The same rows under other column names."""
         return replace(self, rows=self.rows.toDF(*names))

@@ -27,7 +27,7 @@ def hot_keys(rows: DataFrame, key: Column) -> HotKeys:
     probe = rows.sample(_PROBE_FRACTION, seed=0).select(key.alias("key"))
     counts = probe.rollup("key").agg(F.count("*").alias("rows"), F.grouping("key").alias("all"))
     largest = counts.sort(F.desc("all"), F.desc("rows")).take(1 + _MAX_HOT_KEYS)
-    shares = {row.key: row.rows / largest[0].rows for row in largest[1:]}
+    shares = {row.key: row.rows / largest[0].rows for row in largest[1:] if row.rows > 1}
     even_share = 1 / shuffle_partitions(rows.sparkSession)
     return {value: share for value, share in shares.items() if share > even_share / 2}
 

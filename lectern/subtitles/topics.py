@@ -1,6 +1,6 @@
 """The topics of the catalogue, found by latent Dirichlet allocation on the lessons' keywords."""
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -44,8 +44,17 @@ def topic_mixes(lines: DataFrame, boring: DataFrame, topics: int, seed: int = 0)
         return lines.sparkSession.createDataFrame([], _RESULT_SCHEMA)
 
     bags = checkpoint(_bags_of_terms(lessons, counts.rows, vocabulary))
-    batch_share = max(_MIN_PASSES / _ITERATIONS, _MIN_LESSONS_PER_ITERATION / lessons.count)
-    model = LDA(
+    model = _learn(bags, lessons.count, topics, seed)
+    mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
+    shares = model.transform(bags).select("file_id", "has_terms", mix)
+    share = F.when(F.col("has_terms"), F.col("share")).otherwise(1 / topics).alias("share")
+    labelled = lookup_join(shares, _labels(model, vocabulary.rows), ["topic"])
+    return labelled.select("file_id", "topic", share, "topic_words")
+
+
+def _learn(bags: DataFrame, lessons: int, topics: int, seed: int) -> LDAModel:
+    batch_share = max(_MIN_PASSES / _ITERATIONS, _MIN_LESSONS_PER_ITERATION / lessons)
+    return LDA(
         k=topics,
         seed=seed,
         maxIter=_ITERATIONS,
@@ -55,17 +64,16 @@ def topic_mixes(lines: DataFrame, boring: DataFrame, topics: int, seed: int = 0)
         optimizeDocConcentration=False,
     ).fit(bags)
 
-    labels = (
+
+def _labels(model: LDAModel, vocabulary: DataFrame) -> DataFrame:
+    """Each ``topic`` with its likeliest words as ``topic_words``, the likeliest first."""
+    return (
         model.describeTopics(LABEL_WORDS)
         .select("topic", F.posexplode("termIndices").alias("rank", "term"))
-        .join(vocabulary.rows, "term")
+        .join(vocabulary, "term")
         .groupBy("topic")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("topic_words"))
     )
-    mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
-    shares = model.transform(bags).select("file_id", "has_terms", mix)
-    share = F.when(F.col("has_terms"), F.col("share")).otherwise(1 / topics).alias("share")
-    return lookup_join(shares, labels, ["topic"]).select("file_id", "topic", share, "topic_words")
 
 
 def topic_terms(counts: DataFrame, fewest_lessons: float, most_lessons: float) -> DataFrame:

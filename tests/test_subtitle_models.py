@@ -4,6 +4,8 @@ import logging
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
+from statistics import fmean
 
 import pytest
 
@@ -64,6 +66,18 @@ def test_topics_recover_planted_themes(spark, themed):
         assert share > 0.8 and all(word.startswith(THEMES[lesson % 3]) for word in words)
 
 
+def test_lessons_of_one_course_get_alike_topics_without_being_told_the_course(spark, sample):
+    courses = dict(table_rows(sample, "subtitle_lines", "file_id", "course_id"))
+    mixes = defaultdict(list)
+    for lesson, _, share, _ in sorted(tuples(jobs.lesson_topics(spark, sample))):
+        mixes[lesson].append(share)
+    assert mixes.keys() == courses.keys()
+    overlaps = defaultdict(list)
+    for a, b in combinations([lesson for lesson in mixes if courses[lesson]], 2):
+        overlaps[courses[a] == courses[b]].append(sum(map(min, mixes[a], mixes[b])))
+    assert fmean(overlaps[True]) > 3 * fmean(overlaps[False])
+
+
 def test_models_accept_empty_and_odd_subtitles(spark, odd, empty):
     for job in (jobs.lesson_topics, jobs.keyword_neighbours):
         nothing, something = job(spark, empty), job(spark, odd)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.operators.joins import lookup_join
+from lectern.plans.lineage import materialize
 from lectern.plans.settings import settings
 from lectern.plans.sizes import Measured, measure, tasks_for
 
@@ -39,6 +40,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every node is merged into its lowest neighbour, and the links between the merged groups form
     the next, smaller graph. That at least halves the nodes every two passes, whatever the length
     of the chains.
+
+    The steps are kept as written tables. A checkpoint would hand on the optimizer's size estimate,
+    which every self-join multiplies until planning no longer ends.
     """
     remaining = measure(_distinct_links(links))
     merges = []
@@ -49,7 +53,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         merged = remaining.rows
         for end in ("high", "low"):
             merged = _to_parent(merged, end, roots, probe=remaining.rows)
-        remaining = measure(_distinct_links(merged.select("high", "low")))
+        remaining = measure(_distinct_links(merged.select("high", "low")), materialize)
     if len(merges) > 1:
         roots = _follow_to_roots(reduce(DataFrame.union, merges))
     members = roots.rows.select("node", F.col("parent").alias("component"))
@@ -67,7 +71,8 @@ def _follow_to_roots(parents: DataFrame) -> Measured:
     """Make each ``node``'s ``parent`` its root; each step at least halves the distance left."""
 
     def kept(rows: DataFrame) -> Measured:
-        return measure(rows.select("node", "parent", "moved"), moves=F.count_if("moved"))
+        forest = rows.select("node", "parent", "moved")
+        return measure(forest, materialize, moves=F.count_if("moved"))
 
     forest = kept(parents.withColumn("moved", F.lit(True)))
     while forest.totals["moves"]:

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -19,7 +19,7 @@ _UNIT_BYTES = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
 @dataclass(frozen=True)
 class Measured:
-    """Checkpointed ``rows`` with their true ``count``, ``size`` in bytes and any ``totals``."""
+    """Stored ``rows`` with their true ``count``, ``size`` in bytes and any ``totals``."""
 
     rows: DataFrame
     count: int
@@ -43,13 +43,15 @@ class Measured:
         return replace(self, rows=self.rows.toDF(*names))
 
 
-def measure(rows: DataFrame, **aggregates: Column) -> Measured:
-    """Checkpoint the rows. The same pass finds their size and computes the named aggregates."""
+def measure(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint, **aggregates: Column
+) -> Measured:
+    """``keep`` the rows. The same pass finds their size and computes the named aggregates."""
     row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(_FIELD_BYTES))
     aggregates |= {"_count": F.count("*"), "_size": F.sum(row_bytes)}
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    kept = checkpoint(rows.observe(observation, *named))
+    kept = keep(rows.observe(observation, *named))
     totals = observation.get
     return Measured(kept, totals.pop("_count"), totals.pop("_size") or 0, totals)
 

@@ -76,7 +76,8 @@ def read_table(spark: SparkSession, data: Data, name: str, *columns: str) -> Dat
     missing = [column for column in wanted if column not in rows.columns]
     if missing:
         raise MissingColumnError(f"The input {name} at {path} lacks: {', '.join(missing)}.")
-    return rows.select(*[F.col(name).try_cast(table.schema[name].dataType) for name in wanted])
+    typed = [F.col(column).try_cast(table.schema[column].dataType) for column in wanted]
+    return rows.select(*typed)
 
 
 def read_as_stored(spark: SparkSession, data: Data, name: str) -> DataFrame:

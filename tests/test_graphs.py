@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from lectern.operators.graphs import connected_components, page_rank
+from lectern.plans.sizes import looks_small
 from lectern.subtitles.jobs import keyword_centrality
 from tests.support import assert_rows, frame, table_rows, tuples, words_of
 
@@ -33,6 +34,13 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     assert_rows(connected_components(frame(spark, "a long, b long", links)), expected)
 
 
+def test_planning_stays_cheap_over_the_many_passes_of_a_very_long_chain(spark):
+    chain = random.Random(3).sample(range(5000), 5000)
+    found = connected_components(frame(spark, "a long, b long", pairwise(chain)))
+    assert_rows(found, [(node, 0) for node in chain])
+    assert looks_small(found)
+
+
 def test_page_rank_with_a_hub_cut_into_pieces(spark):
     links = [*[(0, leaf) for leaf in range(1, 60)], *pairwise(range(50, 90)), (1, 0), (7, 7)]
     assert_page_rank(page_rank(frame(spark, "a long, b long", links), max_piece_links=8), links)

@@ -6,7 +6,6 @@ executor costs a few steps at most.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,50 +36,41 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, named by the lowest node in it.
 
-    Every node is merged into its lowest neighbour, and the links between the merged groups form
-    the next, smaller graph. That at least halves the nodes every two passes, whatever the length
-    of the chains.
+    A node's parent is its lowest neighbour, if that is lower. Each step moves the link to a
+    parent up to the grandparent, and every other link up to the parents of both its ends, until
+    only stars are left (after Liu and Tarjan, 2019). Chains halve in every step and the links
+    never grow in number. Nodes may be of any ordered type, structs included.
 
     The steps are kept as written tables. A checkpoint would hand on the optimizer's size estimate,
     which every self-join multiplies until planning no longer ends.
     """
-    remaining = measure(_distinct_links(links))
-    merges = []
-    while remaining.count or not merges:
-        lowest = remaining.rows.groupBy("high").agg(F.min("low")).toDF("node", "parent")
-        roots = _follow_to_roots(lowest)
-        merges.append(roots.rows)
-        merged = remaining.rows
-        for end in ("high", "low"):
-            merged = _to_parent(merged, end, roots, probe=remaining.rows)
-        remaining = measure(_distinct_links(merged.select("high", "low")), materialize)
-    if len(merges) > 1:
-        roots = _follow_to_roots(reduce(DataFrame.union, merges))
-    members = roots.rows.select("node", F.col("parent").alias("component"))
-    return members.union(members.select("component", "component").distinct())
-
-
-def _to_parent(rows: DataFrame, column: str, forest: Measured, probe: DataFrame) -> DataFrame:
-    """Replace the node in ``column`` by its parent where it has one, and note if it ``moved``."""
-    joined = lookup_join(rows, forest.renamed(column, "_parent", "_moved"), [column], "left", probe)
-    moved = {column: F.coalesce("_parent", column), "moved": F.col("_parent").isNotNull()}
-    return joined.withColumns(moved).drop("_parent", "_moved")
-
-
-def _follow_to_roots(parents: DataFrame) -> Measured:
-    """Make each ``node``'s ``parent`` its root; each step at least halves the distance left."""
-
-    def kept(rows: DataFrame) -> Measured:
-        forest = rows.select("node", "parent", "moved")
-        return measure(forest, materialize, moves=F.count_if("moved"))
-
-    forest = kept(parents.withColumn("moved", F.lit(True)))
-    while forest.totals["moves"]:
-        jumped = forest.rows
-        for _ in range(_HOPS_PER_BROADCAST if forest.is_small else 1):
-            jumped = _to_parent(jumped, "parent", forest, probe=forest.rows)
-        forest = kept(jumped)
-    return forest
+    remaining = materialize(_distinct_links(links))
+    while (parents := _parents(remaining)).totals["unsettled"]:
+        remaining = materialize(_distinct_links(_moved_up(remaining, parents)))
+    return parents.rows.select("node", F.col("parent").alias("component"))
+
+
+def _parents(links: DataFrame) -> Measured:
+    """Each ``node`` with its ``parent``, or itself, and whether it is not yet part of a star."""
+    node, low = F.col("node"), F.col("low")
+    ends = links.select(F.explode(F.array("high", "low")).alias("node"), low)
+    unsettled = (F.min(low) < node) & (F.count("*") > 1)
+    parents = ends.groupBy(node).agg(F.min(low).alias("parent"), unsettled.alias("unsettled"))
+    return measure(parents, unsettled=F.count_if("unsettled"))
+
+
+def _moved_up(links: DataFrame, parents: Measured) -> DataFrame:
+    def with_parent(rows: DataFrame, node: str, parent: str) -> DataFrame:
+        named = parents.renamed(node, parent, "unsettled")
+        return lookup_join(rows, named, [node], probe=links).drop("unsettled")
+
+    to_parent = F.col("low") == F.col("above")
+    moved = with_parent(links, "high", "above").select(
+        F.when(to_parent, F.col("high")).otherwise(F.col("above")).alias("high"), "low"
+    )
+    for _ in range(_HOPS_PER_BROADCAST if parents.is_small else 1):
+        moved = with_parent(moved, "low", "above").select("high", F.col("above").alias("low"))
+    return moved
 
 
 def page_rank(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from lectern.operators.skew import HotKeys, deal, hot_keys, is_among
 from lectern.plans.sizes import Measured, looks_small, measure, shuffle_partitions
@@ -55,7 +56,7 @@ def lookup_join(
         lookup = measure(lookup)
     if lookup.is_small:
         return rows.join(lookup.hinted(), list(keys), how)
-    hot = hot_keys(rows if probe is None else probe, _as_one(keys))
+    hot = hot_keys(rows if probe is None else probe, _as_one(rows, keys))
     return _join(rows, lookup.hinted(), keys, how, hot, {})
 
 
@@ -88,8 +89,10 @@ def pair_with_each(rows: DataFrame, others: DataFrame) -> DataFrame:
     return grid.drop("_x", "_y")
 
 
-def _as_one(keys: Sequence[str]) -> Column:
-    return F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
+def _as_one(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The keys as a single value that can be written as a literal."""
+    compound = isinstance(rows.schema[keys[0]].dataType, (ArrayType, BinaryType, StructType))
+    return F.xxhash64(*keys) if compound or len(keys) > 1 else F.col(keys[0])
 
 
 def _join(
@@ -118,8 +121,9 @@ def _join(
     # A key is dealt on one side only, except for a null that matches nothing and needs no copies.
     copied_right = with_partners(hot_left)
     hot_right = {value: share for value, share in hot_right.items() if value not in copied_right}
-    left = _with_salt(left, _as_one(keys), hot_left, with_partners(hot_right)).alias("l")
-    right = _with_salt(right, _as_one(keys), hot_right, copied_right).alias("r")
+    key = _as_one(left, keys)
+    left = _with_salt(left, key, hot_left, with_partners(hot_right)).alias("l")
+    right = _with_salt(right, key, hot_right, copied_right).alias("r")
     joined = left.join(right, [*equal, F.col("l._salt") == F.col("r._salt")], how)
     if how != "inner":
         # A copied key does occur on the other side, so a copy that met no row is not unmatched.

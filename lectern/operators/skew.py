@@ -11,7 +11,6 @@ from lectern.plans.sizes import looks_small, shuffle_partitions
 
 HotKeys = dict[Any, float]
 
-_MAX_HOT_KEYS = 1000
 _PROBE_FRACTION = 0.01
 
 
@@ -26,10 +25,11 @@ def hot_keys(rows: DataFrame, key: Column) -> HotKeys:
         return {}
     probe = rows.sample(_PROBE_FRACTION, seed=0).select(key.alias("key"))
     counts = probe.rollup("key").agg(F.count("*").alias("rows"), F.grouping("key").alias("all"))
-    largest = counts.sort(F.desc("all"), F.desc("rows")).take(1 + _MAX_HOT_KEYS)
+    # No more keys than this can each fill half a partition.
+    most = 2 * shuffle_partitions(rows.sparkSession)
+    largest = counts.sort(F.desc("all"), F.desc("rows")).take(1 + most)
     shares = {row.key: row.rows / largest[0].rows for row in largest[1:] if row.rows > 1}
-    even_share = 1 / shuffle_partitions(rows.sparkSession)
-    return {value: share for value, share in shares.items() if share > even_share / 2}
+    return {value: share for value, share in shares.items() if share > 1 / most}
 
 
 def is_among(key: Column, values: Collection) -> Column:

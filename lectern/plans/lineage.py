@@ -2,6 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +16,15 @@ from lectern.sources.filesystem import OwnFolder
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset. It then gets a temporary folder that
+    goes when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="lectern-")
+        folder = _new_folder(spark, Path(tempfile.gettempdir()).as_uri()).path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -27,9 +32,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in shared storage that lasts until the application ends."""
-    folder = OwnFolder(spark, f"{shared_folder(spark)}/lectern-{uuid.uuid4().hex}")
+    return _new_folder(spark, shared_folder(spark)).path
+
+
+def _new_folder(spark: SparkSession, parent: str) -> OwnFolder:
+    folder = OwnFolder(spark, f"{parent}/lectern-{uuid.uuid4().hex}")
     folder.remove_at_exit()
-    return folder.path
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -39,16 +48,45 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """:func:`checkpoint` the rows, and release at once the shuffle files that led up to them.
+
+    Spark would keep those until it next collects garbage. A job of several large shuffles would
+    then need disk for all of them rather than for the largest.
+    """
+    shared_folder(rows.sparkSession)
+    computed = rows.toDF(*rows.columns)
+    kept = computed.checkpoint()
+    lineage = computed._jdf.queryExecution().toRdd()
+    # Spark releases only the dependencies that were looked at, and describing them looks at all.
+    lineage.toDebugString()
+    lineage.cleanShuffleDependencies(True)
+    return kept
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them as a Parquet table.
 
     Unlike after :func:`checkpoint`, later steps read only the columns they need and the
     optimizer sees the true size, at the price of forgetting how the rows were partitioned.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _write_table(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` whose tables are removed again at the end of the ``with`` block."""
+    folder = _new_folder(spark, shared_folder(spark))
+    try:
+        yield partial(_write_table, folder.path)
+    finally:
+        folder.remove()
+
+
+def _write_table(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def computed_once(expression: Column) -> Column:

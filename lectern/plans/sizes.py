@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructField
 
@@ -46,13 +46,13 @@ class Measured:
 def measure(
     rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint, **aggregates: Column
 ) -> Measured:
-    """``keep`` the rows. The same pass finds their size and computes the named aggregates."""
+    """``keep`` the rows, then find their size and the named aggregates from what was kept."""
     row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(_FIELD_BYTES))
     aggregates |= {"_count": F.count("*"), "_size": F.sum(row_bytes)}
-    observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    kept = keep(rows.observe(observation, *named))
-    totals = observation.get
+    kept = keep(rows)
+    # An Observation would save this pass, but leaves the session unable to serialise MLlib models.
+    (totals,) = kept.agg(*[value.alias(name) for name, value in aggregates.items()]).collect()
+    totals = totals.asDict()
     return Measured(kept, totals.pop("_count"), totals.pop("_size") or 0, totals)
 
 
@@ -69,13 +69,17 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * _UNIT_BYTES[unit]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the size of the rows, from the files behind them."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def looks_small(rows: DataFrame) -> bool:
     """Whether Spark, going by the size of the files behind the rows, would broadcast them.
 
     This costs no job, so it serves to skip precautions that only pay off on large inputs.
     """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= broadcast_limit(rows.sparkSession)
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

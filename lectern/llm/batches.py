@@ -38,11 +38,11 @@ class Texts:
         return np.repeat(self.bounds[1:], np.diff(self.bounds)) - np.arange(len(self.data))
 
 
-def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The rows in slices with little ``text``: a fixed amount plus one document at most."""
+def text_slices(batches: Batches, size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in slices with little ``text``: ``size`` bytes plus one document at most."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        numbers = (np.cumsum(sizes, dtype=np.int64) - sizes) // _SLICE_BYTES
+        numbers = (np.cumsum(sizes, dtype=np.int64) - sizes) // size
         for start, end in pairwise(run_bounds(numbers)):
             yield batch.slice(start, end - start)
 

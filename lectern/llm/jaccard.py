@@ -11,7 +11,7 @@ from xxhash import xxh3_128_digest
 from lectern.llm.batches import Batches, extended, text_slices
 from lectern.llm.documents import KEY, KEY_SCHEMA, id_of, keyed, restored, with_findings
 from lectern.llm.links import as_nodes, verified_links, with_classes
-from lectern.llm.minhash import Banding, band_hashes, gram_set, jaccard_matrix, plan_banding
+from lectern.llm.minhash import Banding, band_hashes, gram_sets, jaccard_matrix, plan_banding
 from lectern.llm.tiles import tiled
 from lectern.operators.joins import lookup_join
 from lectern.plans.lineage import scratch_tables, settle
@@ -111,7 +111,7 @@ def _meeting_places(nodes: DataFrame) -> DataFrame:
 
 def _sign(batches: Batches, gram_size: int, banding: Banding) -> Batches:
     for batch in text_slices(batches):
-        sets = [gram_set(text, gram_size) for text in batch["text"].to_pylist()]
+        sets = gram_sets(batch["text"], gram_size)
         digests = [xxh3_128_digest(grams) if len(grams) else None for grams in sets]
         yield extended(
             batch.drop_columns("text"),
@@ -123,5 +123,4 @@ def _sign(batches: Batches, gram_size: int, banding: Banding) -> Batches:
 def _similar_enough(
     tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, gram_size: int, threshold: float
 ) -> np.ndarray:
-    sets = [gram_set(text, gram_size) for text in tile["text"].to_pylist()]
-    return jaccard_matrix(sets, left, right) >= threshold
+    return jaccard_matrix(gram_sets(tile["text"], gram_size), left, right) >= threshold

@@ -19,6 +19,8 @@ from lectern.operators.joins import lookup_join
 UNDETERMINED = "und"
 
 _LOTTERY_SIZE = 1 << 53
+# Each different gram in so much text is coded only once.
+_CODED_AT_ONCE = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -143,7 +145,7 @@ def _text_bits(column: pa.Array, shared_trees: Broadcast, order: int) -> pa.Arra
     """For each text, its code length under each tree."""
     trees = [[Level(*level) for level in tree] for tree in shared_trees.value]
     found = []
-    for batch in text_slices([pa.record_batch({"text": column})]):
+    for batch in text_slices([pa.record_batch({"text": column})], _CODED_AT_ONCE):
         texts = Texts.of(batch["text"])
         grams = pa.array(byte_grams(texts, order)).dictionary_encode()
         distinct, places = grams.dictionary.to_numpy(), grams.indices.to_numpy().astype(np.intp)

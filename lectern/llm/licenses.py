@@ -5,7 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,12 +17,14 @@ from lectern.llm.alignment import Pair, patience_alignment
 from lectern.llm.batches import Batches, text_slices
 from lectern.llm.documents import keyed
 from lectern.llm.license_notices import STANDARD_NOTICES
+from lectern.llm.words import WORD_BYTES
 
 MAX_TEMPLATE_CHARS = 16 << 20
 
 # A notice may be spread over this many times as many words as its template has.
 _STRETCH = 2
 _WORD = re.compile(r"[^\W_]+")
+_ASCII_WORD_BYTES = WORD_BYTES[:128] + b" " * 128
 _NOTICE = pa.struct(
     {
         "license": pa.string(),
@@ -52,9 +54,18 @@ class _Notice(NamedTuple):
 class _Template:
     license: str
     words: list[str]
-    counts: Counter
     needed: int
 
+    @cached_property
+    def ascii_counts(self) -> Counter:
+        return Counter(word.encode() for word in self.words if word.isascii())
+
+    def could_match(self, present: set[bytes]) -> bool:
+        """Whether a text with just these ASCII words lacks few enough of the template's."""
+        counts = self.ascii_counts
+        missing = counts.total() - sum(counts[word] for word in present & counts.keys())
+        return len(self.words) - missing >= self.needed
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -79,7 +90,7 @@ def scan_licenses(
     if sum(len(text) for _, text in wordings) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates are longer than {MAX_TEMPLATE_CHARS} characters in all.")
     prepared = [
-        _Template(name, words, Counter(words), math.ceil(round(min_coverage * len(words), 9)))
+        _Template(name, words, math.ceil(round(min_coverage * len(words), 9)))
         for name, text in wordings
         if (words := _words(text))
     ]
@@ -101,25 +112,21 @@ def _words(text: str) -> list[str]:
 
 
 def _scan(batches: Batches, templates: Sequence[_Template]) -> Batches:
-    vocabulary = {word for template in templates for word in template.counts}
+    vocabulary = {word for template in templates for word in template.ascii_counts}
+
+    def notices_in(text: str) -> list[_Notice]:
+        pieces = text.lower().encode().translate(_ASCII_WORD_BYTES).split()
+        present = vocabulary.intersection(pieces)
+        possible = [template for template in templates if template.could_match(present)]
+        return _notices(text, possible) if possible else []
+
     for batch in text_slices(batches):
-        found = [_notices(text or "", templates, vocabulary) for text in batch["text"].to_pylist()]
+        found = [notices_in(text or "") for text in batch["text"].to_pylist()]
         yield pa.record_batch([batch["doc_id"], found], schema=_SCANNED)
 
 
-def _notices(text: str, templates: Sequence[_Template], vocabulary: set[str]) -> list[_Notice]:
+def _notices(text: str, templates: Sequence[_Template]) -> list[_Notice]:
     words = _words(text)
-    present = vocabulary.intersection(words)
-    # No alignment can cover a word of the template that the text lacks.
-    alignments = [
-        (template, pairs)
-        for template in templates
-        if sum(template.counts[word] for word in template.counts.keys() & present)
-        >= template.needed
-        for pairs in _alignments(words, template)
-    ]
-    if not alignments:
-        return []
     spans = [match.span() for match in _WORD.finditer(text)]
     found = {
         _Notice(
@@ -129,7 +136,8 @@ def _notices(text: str, templates: Sequence[_Template], vocabulary: set[str]) ->
             start=spans[pairs[0][0]][0],
             end=spans[pairs[-1][0]][1],
         )
-        for template, pairs in alignments
+        for template in templates
+        for pairs in _alignments(words, template)
     }
     kept, taken = [], bytearray(len(text))
     for notice in sorted(found, key=_Notice.precedence):
@@ -145,7 +153,8 @@ def _alignments(words: Sequence[str], template: _Template) -> Iterator[list[Pair
     Such a stretch begins with one of the template's first words, since only so many may be missed.
     """
     openers = set(template.words[: len(template.words) - template.needed + 1])
-    places = [place for place, word in enumerate(words) if word in template.counts]
+    known = set(template.words)
+    places = [place for place, word in enumerate(words) if word in known]
     for start, nearest_end in zip(places, places[template.needed - 1 :]):
         if words[start] not in openers:
             continue

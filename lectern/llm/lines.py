@@ -1,20 +1,23 @@
 """Removing lines that repeat across a corpus, exactly or nearly."""
 
 import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from lectern.llm.batches import Batches, Texts, extended, text_slices, whole_groups
+from lectern.llm.batches import Batches, Texts, extended, run_bounds, text_slices, whole_groups
 from lectern.llm.documents import KEY, KEY_SCHEMA, id_of, keyed, restored, with_findings
 from lectern.llm.edit_distance import within_edits
-from lectern.llm.minhash import WORD_BYTES
 from lectern.llm.simhash import BLOCK_BYTES, close_pairs, fingerprints
 from lectern.llm.tiles import TILE, tiled, united
+from lectern.llm.words import WORD_BYTES, Words
 from lectern.operators.graphs import connected_components
 from lectern.operators.joins import lookup_join
 from lectern.plans.lineage import computed_once, scratch_tables, settle
@@ -29,9 +32,10 @@ _TILE_BYTES = 8 << 20
 _MAX_BITS_PER_BLOCK = 4
 
 
-def normalised(line: str) -> bytes:
-    """The line in lower case, with 0 for each digit and one space for ASCII punctuation."""
-    return b" ".join(line.lower().encode().translate(_FOLDED_BYTES).split())
+def normalised(lines: pa.Array) -> list[str]:
+    """The lines in lower case, with 0 for each digit and one space for ASCII punctuation."""
+    lowered = pc.utf8_lower(lines).cast(pa.large_binary()).to_pylist()
+    return [b" ".join(line.translate(_FOLDED_BYTES).split()).decode() for line in lowered]
 
 
 def duplicate_lines(
@@ -170,23 +174,25 @@ def _verified(candidates: DataFrame, blocks: int, min_similarity: float) -> Data
 
 def _fingerprint(batches: Batches, blocks: int) -> Batches:
     for batch in text_slices(batches):
-        found = [
-            (owner, number, line)
-            for owner, text in enumerate(batch["text"].to_pylist())
-            for number, line in enumerate(map(normalised, (text or "").split("\n")))
-            if line
-        ]
-        if found:
-            owners, numbers, lines = zip(*found)
-            yield extended(
-                batch.select(KEY).take(list(owners)),
-                line_no=pa.array(numbers, pa.int32()),
-                digest=pa.array(map(xxh3_128_digest, lines), pa.binary()),
-                print=pa.array([row.tobytes() for row in fingerprints(lines, blocks)], pa.binary()),
-            )
+        words = Words.of(batch["text"], _FOLDED_BYTES)
+        breaks = np.flatnonzero(words.texts.data == ord("\n"))
+        lines = np.searchsorted(breaks, words.starts)
+        bounds = run_bounds(lines)
+        owners = words.texts.owners(words.starts[bounds[:-1]])
+        numbers = lines[bounds[:-1]] - np.searchsorted(breaks, words.texts.bounds[owners])
+        digests = [xxh3_128_digest(words.hashes[a:b]) for a, b in pairwise(bounds.tolist())]
+        prints = [row.tobytes() for row in fingerprints(words, lines, blocks)]
+        yield extended(
+            batch.select(KEY).take(owners),
+            line_no=numbers.astype(np.int32),
+            digest=pa.array(digests, pa.binary()),
+            print=pa.array(prints, pa.binary()),
+        )
 
 
-def _pairs_in(tiles: pa.RecordBatch, bounds: np.ndarray, blocks: int):
+def _pairs_in(
+    tiles: pa.RecordBatch, bounds: np.ndarray, blocks: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     groups = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     prints = Texts.of(tiles["print"]).data.view(np.uint16).reshape(len(tiles), blocks)
     first_blocks = tiles["bucket"].to_numpy() % blocks
@@ -209,7 +215,7 @@ def _connect(batches: Batches, blocks: int, min_similarity: float) -> Batches:
         return within_edits(first, second, math.floor(round(edits, 9)))
 
     for tiles, bounds in whole_groups(batches, *TILE):
-        lines = [normalised(line).decode() for line in tiles["line"].to_pylist()]
+        lines = normalised(tiles["line"])
         roots = np.arange(len(tiles))
         for left, right in _pairs_in(tiles, bounds, blocks):
             apart = np.flatnonzero(roots[left] != roots[right])

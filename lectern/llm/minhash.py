@@ -2,17 +2,16 @@
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
+import pyarrow as pa
 
+from lectern.llm.batches import text_slices
 from lectern.llm.hashing import mixed, random_words, rolling_hashes
+from lectern.llm.words import Words
 
-# Turns every ASCII character but the letters and digits into a space.
-WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
-
-_GRAMS_AT_ONCE = 1024
 _CELLS_AT_ONCE = 1 << 22
 
 
@@ -42,28 +41,30 @@ def plan_banding(threshold: float, recall: float, max_hashes: int) -> Banding:
     raise ValueError(f"This recall at this threshold takes at least {needed} hashes.")
 
 
-def word_hashes(words: Sequence[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
-
-def gram_set(text: str | None, size: int) -> np.ndarray:
-    """The sorted 64-bit hashes of a text's runs of ``size`` words; of all its words, if fewer."""
-    words = word_hashes((text or "").lower().encode().translate(WORD_BYTES).split())
-    grams = np.sort(mixed(rolling_hashes(words, max(1, min(size, len(words))))))
-    return np.concatenate([grams[:1], grams[1:][grams[1:] != grams[:-1]]])
+def gram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
+    """For each text, the sorted 64-bit hashes of its runs of ``size`` words; of all, if fewer."""
+    sets = []
+    for batch in text_slices([pa.record_batch({"text": texts})]):
+        words = Words.of(batch["text"])
+        runs = mixed(rolling_hashes(words.hashes, size))
+        for first, end in pairwise(np.searchsorted(words.starts, words.texts.bounds).tolist()):
+            if end - first < size:
+                sets.append(mixed(rolling_hashes(words.hashes[first:end], max(1, end - first))))
+            else:
+                grams = np.sort(runs[first : end - size + 1])
+                sets.append(np.concatenate([grams[:1], grams[1:][grams[1:] != grams[:-1]]]))
+    return sets
 
 
 def band_hashes(sets: Sequence[np.ndarray], banding: Banding) -> np.ndarray:
     """For each set, a non-negative hash of each band of its signature."""
-    count = banding.bands * banding.rows
-    multipliers = random_words(count, seed=2).astype(np.uint32)[:, None] | np.uint32(1)
-    signatures = np.full((len(sets), count), np.iinfo(np.uint32).max, np.uint32)
-    for signature, grams in zip(signatures, sets):
-        for start in range(0, len(grams), _GRAMS_AT_ONCE):
-            # Multiplying by an odd number permutes the 32-bit values.
-            permuted = multipliers * grams[start : start + _GRAMS_AT_ONCE].astype(np.uint32)
-            np.minimum(signature, permuted.min(axis=1), out=signature)
+    count, sizes = banding.bands * banding.rows, np.array([len(grams) for grams in sets])
+    grams, firsts = np.concatenate(sets).astype(np.uint32), (np.cumsum(sizes) - sizes)[sizes > 0]
+    # Multiplying by an odd number permutes the 32-bit values.
+    multipliers = random_words(count, seed=2).astype(np.uint32) | np.uint32(1)
+    minima = [np.minimum.reduceat(grams * multiplier, firsts) for multiplier in multipliers]
+    signatures = np.zeros((len(sets), count), np.uint64)
+    signatures[sizes > 0] = np.array(minima).T
     salted = mixed(signatures ^ random_words(count, seed=3)).reshape(len(sets), *banding)
     return (salted.sum(axis=2) >> np.uint64(1)).view(np.int64)
 

@@ -22,7 +22,7 @@ from lectern.llm.batches import Batches, extended, whole_groups
 from lectern.llm.documents import KEY, KEY_SCHEMA, id_of, keyed
 from lectern.llm.interval_tree import Group, maximal_groups
 from lectern.llm.spans import SPAN, cut_spans, later_copies, place
-from lectern.llm.suffix_sampling import sample_suffixes
+from lectern.llm.suffix_sampling import horizon, sample_suffixes
 from lectern.operators.joins import lookup_join
 from lectern.plans.lineage import scratch_tables, settle
 from lectern.plans.sizes import measure
@@ -173,6 +173,9 @@ def _group_members(batches: Batches, min_length: int) -> Batches:
     """For each group and leaf in it, the repeat's ``content`` and ``offset`` in the context."""
     for leaves, bounds in whole_groups(batches, "anchor"):
         for left, right, members in _groups(leaves, bounds.tolist(), min_length):
+            # A repeat that began further back than the contexts show belongs to an earlier anchor.
+            if left == horizon(min_length):
+                continue
             offsets = leaves["lead"].to_numpy()[members] - left
             content = leaves["context"][members[0]].as_py()[offsets[0] :][: left + right]
             digests = leaves.select(["digest"]).take(members)

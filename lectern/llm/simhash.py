@@ -5,37 +5,46 @@ one must agree in two whole blocks, by the pigeonhole principle (Manku, Jain and
 Many that differ in more bits do so too.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 
-from lectern.llm.batches import counted_up
+from lectern.llm.batches import counted_up, run_bounds
 from lectern.llm.hashing import mixed, random_words
-from lectern.llm.minhash import word_hashes
+from lectern.llm.words import Words
 
 BLOCK_BYTES = 2
 
-# So many votes of the greatest weight fit a byte, so one 64-bit addition counts for eight bits.
+# A feature is a word's hash with its weight in the lowest bits; the bits above name its line.
+_FEATURE_BITS = 34
 _MAX_WEIGHT = 15
+# So many votes of the greatest weight fit a byte, so one 64-bit addition counts for eight bits.
 _VOTES_PER_BYTE = 17
+_LOWEST_BITS = 0x0101010101010101
+
 
+def fingerprints(words: Words, lines: np.ndarray, blocks: int) -> np.ndarray:
+    """A row of blocks for each of the ``lines`` that the words lie in.
+
+    Each distinct word of a line votes for the bits of its hash, with the weight of its length.
+    """
+    hashes = (words.hashes >> (64 - _FEATURE_BITS)) & ~np.uint64(_MAX_WEIGHT)
+    weights = np.minimum(words.lengths, _MAX_WEIGHT).astype(np.uint64)
+    features = np.sort((lines.astype(np.uint64) << _FEATURE_BITS) | hashes | weights)
+    features = features[run_bounds(features)[:-1]]
+    bounds = run_bounds(features >> _FEATURE_BITS)
+    features, weights = features & ((1 << _FEATURE_BITS) - 1), features & _MAX_WEIGHT
 
-def fingerprints(lines: Sequence[bytes], blocks: int) -> np.ndarray:
-    """A row of blocks for each line, none blank. Its distinct words vote, each by its length."""
-    vocabularies = [set(line.split()) for line in lines]
-    words = [word for vocabulary in vocabularies for word in vocabulary]
-    counts = np.fromiter(map(len, vocabularies), np.int64, len(lines))
-    weights = np.fromiter(map(len, words), np.uint64, len(words)).clip(max=_MAX_WEIGHT)
-    hashes = mixed(word_hashes(words)[:, None] ^ random_words(-(-blocks // 4), seed=4))
-    bits = np.unpackbits(hashes.view(np.uint8), axis=1, count=8 * BLOCK_BYTES * blocks)
-    votes = bits.view(np.uint64)
-    votes *= weights[:, None]
-
-    firsts, parts = np.cumsum(counts) - counts, -(-counts // _VOTES_PER_BYTE)
-    part_starts = np.repeat(firsts, parts) + _VOTES_PER_BYTE * counted_up(parts)
-    subtotals = np.add.reduceat(votes, part_starts).view(np.uint8)
-    totals = np.add.reduceat(subtotals, np.cumsum(parts) - parts, dtype=np.uint32)
-    majority = totals > np.add.reduceat(weights, firsts)[:, None] // 2
+    parts = -(-np.diff(bounds) // _VOTES_PER_BYTE)
+    part_starts = np.repeat(bounds[:-1], parts) + _VOTES_PER_BYTE * counted_up(parts)
+    subtotals = [
+        np.add.reduceat(((bits >> shift) & _LOWEST_BITS) * weights, part_starts)
+        for bits in (mixed(features ^ salt) for salt in random_words(-(-blocks // 4), seed=4))
+        for shift in range(8)
+    ]
+    votes = np.column_stack(subtotals[: BLOCK_BYTES * blocks]).view(np.uint8)
+    totals = np.add.reduceat(votes, np.cumsum(parts) - parts, dtype=np.uint32)
+    majority = totals > np.add.reduceat(weights, bounds[:-1])[:, None] // 2
     return np.packbits(majority, axis=1).view(np.uint16)
 
 

@@ -60,14 +60,18 @@ def sample_suffixes(rows: DataFrame, min_length: int, reach: int = 0) -> DataFra
     return suffixes.withColumn("anchor", F.xxhash64(anchor))
 
 
+def horizon(min_length: int) -> int:
+    """The number of places at which the anchor of a string can lie."""
+    return min_length - _anchor_size(min_length) + 1
+
+
 def _anchor_size(min_length: int) -> int:
     return min_length // 3
 
 
 def _anchors(batches: Batches, min_length: int) -> Batches:
     """Each anchor's ``position`` and hash, and a hash of the ``approach`` from the one before."""
-    size = _anchor_size(min_length)
-    choices = min_length - size + 1
+    size, choices = _anchor_size(min_length), horizon(min_length)
     for batch in text_slices(batches):
         texts = Texts.of(batch["text"])
         hashes = rolling_hashes(_BYTE_CODES[texts.data], size)
@@ -97,7 +101,6 @@ def _anchors(batches: Batches, min_length: int) -> Batches:
 
 def _contexts(batches: Batches, min_length: int, reach: int) -> Batches:
     """Cut out a context for each diverse anchor, reaching over the uniform ones that follow it."""
-    horizon = min_length - _anchor_size(min_length) + 1
     for batch in text_slices(batches):
         texts, marks = Texts.of(batch["text"]), batch["marks"].flatten()
         origins = np.repeat(texts.bounds[:-1], pc.list_value_length(batch["marks"]).to_numpy())
@@ -106,7 +109,7 @@ def _contexts(batches: Batches, min_length: int, reach: int) -> Batches:
         opens[run_bounds(texts.owners(places))[:-1]] = True
         heads, tails = places[opens], places[np.roll(opens, -1)]
         owners = texts.owners(heads)
-        starts = np.maximum(heads - horizon, texts.bounds[owners])
+        starts = np.maximum(heads - horizon(min_length), texts.bounds[owners])
         ends = np.minimum(np.maximum(tails + min_length, heads + reach), texts.bounds[owners + 1])
         data = texts.data.tobytes()
         contexts = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]

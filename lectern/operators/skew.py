@@ -5,7 +5,6 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from lectern.plans.sizes import looks_small, shuffle_partitions
 
@@ -43,5 +42,5 @@ def deal(rows: DataFrame, piles: Column | int) -> Column:
 
     The partition id is part of it so that even identical rows end up on different piles.
     """
-    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return F.pmod(F.hash(*plain).cast("long") + F.spark_partition_id(), F.lit(piles)).cast("int")
+    content = F.hash(F.lit(0), *[name for name, kind in rows.dtypes if "map<" not in kind])
+    return F.pmod(content.cast("long") + F.spark_partition_id(), F.lit(piles)).cast("int")

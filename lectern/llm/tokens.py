@@ -2,7 +2,7 @@
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -15,6 +15,7 @@ MAX_VOCABULARY_BYTES = 32 << 20
 
 # The pattern by which byte-level BPE vocabularies cut text into pieces before merging.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SECTION_CHARS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,25 @@ class Tokenizer:
         end_token = max(ranks.values()) + 1
 
         def encode(text: str | None) -> list[int]:
-            tokens = bpe.encode_ordinary(text or "")
+            tokens = []
+            for section in _sections(text or ""):
+                tokens += bpe.encode_ordinary(section)
             tokens.append(end_token)
             return tokens
 
         return encode
+
+
+def _sections(text: str) -> Iterator[str]:
+    """The whole text in parts short enough for the encoder, which fails on a very long piece.
+
+    A part ends before the space that begins a word, which leaves the tokens as they would be.
+    Only a run without any such space is cut where it stands.
+    """
+    start = 0
+    while len(text) - start > _SECTION_CHARS:
+        section = text[start : start + _SECTION_CHARS]
+        section = section.rstrip().rpartition(" ")[0] or section
+        yield section
+        start += len(section)
+    yield text[start:]

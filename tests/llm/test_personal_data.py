@@ -56,8 +56,8 @@ def test_the_patterns_find_what_their_plain_forms_do(spark):
 
 
 CLINIC = [
-    (1, "Write to Zorblat at ann@example.org in Marktown"),
-    (2, "ZORBLAT, Marktown: ANN@example.org"),
+    (1, "Write to Zörblat at ann@example.org in Marktown"),
+    (2, "ZÖRBLAT, Marktown: ANN@example.org"),
     (3, "Write to the market at 10.0.0.1 in Quuxville"),
     (4, "Write to the market at 10.0.0.1 in Quuxville"),
     *[(n, "Write to the market at noon in March, for example, ann org") for n in range(5, 41)],
@@ -67,7 +67,7 @@ CLINIC = [
 def test_disclosure_is_the_share_of_the_entitys_information(spark):
     found = disclosures(documents(spark, [*CLINIC[:-1], (41, "Marktown")]), max_disclosure=0.5)
     marktown = math.log((2 / 3) / (2 / 40)) / -math.log(2 / 40)
-    terms = [("zorblat", 1.0), ("zor*", 1.0), ("marktown", marktown)]
+    terms = [("zörblat", 1.0), ("zör*", 1.0), ("marktown", marktown)]
     assert_rows(found, [("email:ann@example.org", *term) for term in terms])
 
 

@@ -1,6 +1,9 @@
 """Deciding exactly whether two strings are within a Levenshtein distance."""
 
-from collections import defaultdict
+from collections import defaultdict, deque
+from itertools import chain
+
+from lectern.llm.interval_tree import common_prefix
 
 _SEED_LENGTH = 12
 
@@ -12,11 +15,13 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     """
     if abs(len(first) - len(second)) > limit:
         return False
-    return _upper_bound(first, second) <= limit or edit_distance(first, second) <= limit
+    first, second = _trimmed(first, second)
+    return _surely_within(first, second, limit) or edit_distance(first, second) <= limit
 
 
 def edit_distance(first: str, second: str) -> int:
     """The Levenshtein distance, with a column of the table in the bits of an integer (Myers)."""
+    second, first = sorted((first, second), key=len)
     places: dict[str, int] = defaultdict(int)
     for place, letter in enumerate(first):
         places[letter] |= 1 << place
@@ -25,25 +30,32 @@ def edit_distance(first: str, second: str) -> int:
     for letter in second:
         matches = places[letter]
         level = (((matches & rises) + rises) ^ rises) | matches | falls
-        gains = ((falls | ~(level | rises)) << 1) | 1
+        gains = ((falls | column ^ (level | rises)) << 1) | 1
         losses = (rises & level) << 1
-        rises, falls = (losses | ~(level | gains)) & column, gains & level & column
+        rises, falls = (losses | column ^ (level | gains)) & column, gains & level & column
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
-def _upper_bound(first: str, second: str) -> int:
-    """The cost of one alignment: split both at a shared piece, and rewrite what shares none."""
-    cost, pending = 0, [(first, second)]
-    while pending:
-        one, other = pending.pop()
-        if one == other:
-            continue
-        slack = len(one) - _SEED_LENGTH
-        for start in (slack // 2, slack // 4, slack) if slack >= 0 else ():
+def _trimmed(first: str, second: str) -> tuple[str, str]:
+    """The strings without their equal ends, which cost nothing. Each turn drops one end."""
+    for _ in range(2):
+        # In UTF-32 every character takes four bytes, and so does the mark at the start.
+        same = common_prefix(first.encode("utf-32"), second.encode("utf-32")) // 4 - 1
+        first, second = first[same:][::-1], second[same:][::-1]
+    return first, second
+
+
+def _surely_within(first: str, second: str, limit: int) -> bool:
+    """Whether keeping some shared pieces, and rewriting all between them, is cheap enough."""
+    cost, gaps = max(len(first), len(second)), deque([(first, second)])
+    while gaps and cost > limit:
+        one, other = gaps.popleft()
+        starts = range(0, len(one) - _SEED_LENGTH + 1, _SEED_LENGTH // 2)
+        for start in chain(starts[len(starts) // 2 :], starts[: len(starts) // 2]):
             before, seed, after = other.partition(one[start : start + _SEED_LENGTH])
             if seed:
-                pending += [(one[:start], before), (one[start + _SEED_LENGTH :], after)]
+                parts = _trimmed(one[:start], before), _trimmed(one[start + len(seed) :], after)
+                gaps += parts
+                cost += sum(max(map(len, part)) for part in parts) - max(len(one), len(other))
                 break
-        else:
-            cost += max(len(one), len(other))
-    return cost
+    return cost <= limit

@@ -15,21 +15,20 @@ from xxhash import xxh3_128_digest
 from lectern.llm.batches import Batches, Texts, extended, run_bounds, text_slices, whole_groups
 from lectern.llm.documents import KEY, KEY_SCHEMA, id_of, keyed, restored, with_findings
 from lectern.llm.edit_distance import within_edits
-from lectern.llm.simhash import BLOCK_BYTES, close_pairs, fingerprints
+from lectern.llm.simhash import BLOCK_BYTES, buckets, close_pairs, fingerprints
 from lectern.llm.tiles import TILE, tiled, united
 from lectern.llm.words import WORD_BYTES, Words
 from lectern.operators.graphs import connected_components
 from lectern.operators.joins import lookup_join
 from lectern.plans.lineage import computed_once, scratch_tables, settle
-from lectern.plans.sizes import measure
+from lectern.plans.sizes import Measured, measure
 
 _PLACE = "struct<rank: long, variant: long, line_no: int>"
 _FOLDED_BYTES = WORD_BYTES.translate(bytes.maketrans(b"123456789", b"000000000"))
-_BLOCK_VALUES = 1 << (8 * BLOCK_BYTES)
+# A usual bucket fills this part of a tile, so that only a crowd of near copies needs several.
+_SLOTS_PER_TILE = 32
 _TILE_LINES = 2048
 _TILE_BYTES = 8 << 20
-# Unrelated lines differ in half their bits. Those that differ in over a quarter are not verified.
-_MAX_BITS_PER_BLOCK = 4
 
 
 def normalised(lines: pa.Array) -> list[str]:
@@ -62,7 +61,7 @@ def duplicate_lines(
         lines = store(texts.mapInArrow(partial(_fingerprint, blocks=blocks), schema))
         facts = [F.min(place).alias("first"), F.count("*").alias("copies")]
         distinct = measure(lines.groupBy("digest", "print").agg(*facts), settle)
-        candidates = _candidates(distinct.rows, distinct.count, blocks, tile_prints)
+        candidates = _candidates(distinct, blocks, tile_prints)
         links = _verified(_with_text(candidates, texts), blocks, min_similarity)
         groups = connected_components(links).toDF("first", "earliest")
         originals = (
@@ -113,39 +112,19 @@ def _without(rows: DataFrame, duplicates: DataFrame) -> DataFrame:
     )
 
 
-def _buckets(blocks: int, by_pairs: bool) -> Column:
-    """A fingerprint's buckets: one for each first block of a pair, or one for each pair.
-
-    The remainder of a bucket's number by ``blocks`` names its first block.
-    """
-
-    def bucket(first: Column, second: Column) -> Column:
-        starts = [block * BLOCK_BYTES + 1 for block in (first, second)]
-        values = [F.substring("print", start, F.lit(BLOCK_BYTES)) for start in starts]
-        return F.shiftrightunsigned(F.xxhash64(second, *values), 8) * blocks + first
-
-    def with_later(first: Column) -> Column:
-        later = F.sequence(first + 1, F.lit(blocks - 1))
-        return F.transform(later, lambda second: bucket(first, second))
-
-    firsts = [F.lit(first) for first in range(blocks - 1)]
-    if by_pairs:
-        return F.flatten(F.transform(F.array(*firsts), with_later))
-    return F.array(*[bucket(first, first) for first in firsts])
-
-
-def _candidates(distinct: DataFrame, count: int, blocks: int, tile_prints: int) -> DataFrame:
+def _candidates(distinct: Measured, blocks: int, tile_prints: int) -> DataFrame:
     """The ``first`` place of each line with a close fingerprint, and each ``bucket`` they share.
 
-    Only fingerprints are shuffled. They go to a task by one block and find the second there,
-    until there are so many that one block's values would crowd; then they go by both.
+    Only fingerprints are shuffled, packed together for each bucket.
     """
-    buckets = _buckets(blocks, by_pairs=count > _BLOCK_VALUES * tile_prints // 2)
-    members = distinct.select("print", F.explode(buckets).alias("bucket"))
-    tiles = tiled(members, F.col("print"), F.lit(1 / tile_prints)).drop("side")
+    slots = math.ceil(_SLOTS_PER_TILE * distinct.count / tile_prints)
+    deal = partial(_deal, blocks=blocks, slots=slots)
+    packs = distinct.rows.select("print").mapInArrow(deal, "bucket long, prints binary")
+    load = F.octet_length("prints") / (BLOCK_BYTES * blocks * tile_prints)
+    tiles = tiled(packs, F.col("prints"), load)
     paired = tiles.mapInArrow(partial(_paired, blocks=blocks), "print binary, bucket long")
     paired = measure(paired.distinct(), settle)
-    return lookup_join(distinct.select("print", "first"), paired, ["print"])
+    return lookup_join(distinct.rows.select("print", "first"), paired, ["print"])
 
 
 def _with_text(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -181,30 +160,46 @@ def _fingerprint(batches: Batches, blocks: int) -> Batches:
         owners = words.texts.owners(words.starts[bounds[:-1]])
         numbers = lines[bounds[:-1]] - np.searchsorted(breaks, words.texts.bounds[owners])
         digests = [xxh3_128_digest(words.hashes[a:b]) for a, b in pairwise(bounds.tolist())]
-        prints = [row.tobytes() for row in fingerprints(words, lines, blocks)]
         yield extended(
             batch.select(KEY).take(owners),
             line_no=numbers.astype(np.int32),
             digest=pa.array(digests, pa.binary()),
-            print=pa.array(prints, pa.binary()),
+            print=_as_binary(fingerprints(words, lines, blocks)),
         )
 
 
-def _pairs_in(
-    tiles: pa.RecordBatch, bounds: np.ndarray, blocks: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    groups = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    prints = Texts.of(tiles["print"]).data.view(np.uint16).reshape(len(tiles), blocks)
-    first_blocks = tiles["bucket"].to_numpy() % blocks
-    return close_pairs(groups, first_blocks, prints, _MAX_BITS_PER_BLOCK * blocks)
+def _as_binary(prints: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
+    """One value for each fingerprint, or for those between each two bounds."""
+    bounds = np.arange(len(prints) + 1) if bounds is None else bounds
+    offsets = (bounds * BLOCK_BYTES * prints.shape[1]).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(prints.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _as_prints(column: pa.Array, blocks: int) -> np.ndarray:
+    return Texts.of(column).data.view(np.uint16).reshape(-1, blocks)
+
+
+def _deal(batches: Batches, blocks: int, slots: int) -> Batches:
+    for batch in batches:
+        prints = _as_prints(batch["print"], blocks)
+        for numbers in buckets(prints, slots):
+            order = np.argsort(numbers)
+            bounds = run_bounds(numbers[order])
+            packed = _as_binary(prints[order], bounds)
+            yield pa.record_batch({"bucket": numbers[order[bounds[:-1]]], "prints": packed})
 
 
 def _paired(batches: Batches, blocks: int) -> Batches:
     for tiles, bounds in whole_groups(batches, *TILE):
-        paired = np.zeros(len(tiles), bool)
-        for left, right in _pairs_in(tiles, bounds, blocks):
-            paired[left] = paired[right] = True
-        yield tiles.select(["print", "bucket"]).filter(paired)
+        for start, end in pairwise(bounds):
+            prints, bucket = _as_prints(tiles["prints"][start:end], blocks), tiles["bucket"][start]
+            first_blocks = np.full(len(prints), bucket.as_py() % blocks)
+            paired = np.zeros(len(prints), bool)
+            for left, right in close_pairs(prints, first_blocks, np.zeros_like(first_blocks)):
+                paired[left] = paired[right] = True
+            found = _as_binary(prints[paired])
+            yield pa.record_batch({"print": found, "bucket": pa.repeat(bucket, len(found))})
 
 
 def _connect(batches: Batches, blocks: int, min_similarity: float) -> Batches:
@@ -215,9 +210,10 @@ def _connect(batches: Batches, blocks: int, min_similarity: float) -> Batches:
         return within_edits(first, second, math.floor(round(edits, 9)))
 
     for tiles, bounds in whole_groups(batches, *TILE):
-        lines = normalised(tiles["line"])
+        lines, prints = normalised(tiles["line"]), _as_prints(tiles["print"], blocks)
+        groups = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         roots = np.arange(len(tiles))
-        for left, right in _pairs_in(tiles, bounds, blocks):
+        for left, right in close_pairs(prints, tiles["bucket"].to_numpy() % blocks, groups):
             apart = np.flatnonzero(roots[left] != roots[right])
             similar = [pair for pair in apart if is_similar(lines[left[pair]], lines[right[pair]])]
             if similar:

@@ -6,6 +6,7 @@ Many that differ in more bits do so too.
 """
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 
@@ -14,7 +15,10 @@ from lectern.llm.hashing import mixed, random_words
 from lectern.llm.words import Words
 
 BLOCK_BYTES = 2
+# Unrelated lines differ in half their bits. Those that differ in over a quarter are not close.
+MAX_BITS_PER_BLOCK = 4
 
+_BLOCK_VALUES = 1 << (8 * BLOCK_BYTES)
 # A feature is a word's hash with its weight in the lowest bits; the bits above name its line.
 _FEATURE_BITS = 34
 _MAX_WEIGHT = 15
@@ -48,25 +52,47 @@ def fingerprints(words: Words, lines: np.ndarray, blocks: int) -> np.ndarray:
     return np.packbits(majority, axis=1).view(np.uint16)
 
 
+def buckets(prints: np.ndarray, slots: int) -> Iterator[np.ndarray]:
+    """Ways of dealing fingerprints into ``slots`` buckets, so that all close pairs share one.
+
+    There is one way for each first block of a pair. If a block has too few values for the slots,
+    there is one for each pair. The remainder of a bucket's number by the number of blocks names
+    its first block.
+    """
+    values, blocks = prints.astype(np.int64).T, prints.shape[1]
+    for first, second in combinations(range(blocks), 2):
+        key = values[first]
+        if slots > _BLOCK_VALUES:
+            key = key * _BLOCK_VALUES + values[second]
+        elif second > first + 1:
+            continue
+        yield ((key % slots) * blocks + second) * blocks + first
+
+
 def close_pairs(
-    groups: np.ndarray, first_blocks: np.ndarray, prints: np.ndarray, max_bits: int
+    prints: np.ndarray, first_blocks: np.ndarray, groups: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the pairs that agree in two blocks and differ in ``max_bits`` at most.
+    """Row numbers of the pairs within a group that agree in two blocks and in most bits.
 
-    The rows of a group agree in the block that ``first_blocks`` names. Only the pairs for which
-    no earlier block agrees are the group's to report. They come in instalments no longer than
-    the rows, so that memory does not grow with the number of pairs.
+    A group reports only the pairs whose first equal block is the one that ``first_blocks`` names
+    for its rows. They come in instalments no longer than the rows, so that memory does not grow
+    with the number of pairs.
     """
-    for second in range(1, prints.shape[1]):
+    count, blocks = prints.shape
+    prefixes = groups * _BLOCK_VALUES + prints[np.arange(count), first_blocks]
+    prefixes = np.unique(prefixes, return_inverse=True)[1] * _BLOCK_VALUES
+    row_bits = count.bit_length()
+    for second in range(1, blocks):
         rows = np.flatnonzero(first_blocks < second)
-        keys = (groups[rows] << 16) | prints[rows, second]
-        order = np.argsort(keys)
-        rows, keys = rows[order], np.append(keys[order], -1)
-        starts, distance = np.arange(len(rows)), 1
-        while len(starts := starts[keys[starts] == keys[starts + distance]]):
+        ordered = np.sort((prefixes[rows] + prints[rows, second]) << row_bits | rows)
+        rows, keys = ordered & ((1 << row_bits) - 1), np.append(ordered >> row_bits, -1)
+        starts, distance = np.flatnonzero(keys[:-1] == keys[1:]), 1
+        while len(starts):
             left, right = rows[starts], rows[starts + distance]
             difference = prints[left] ^ prints[right]
             is_first = (difference[:, :second] == 0).sum(axis=1) == 1
-            chosen = is_first & (np.bitwise_count(difference).sum(axis=1) <= max_bits)
-            yield left[chosen], right[chosen]
+            is_close = np.bitwise_count(difference).sum(axis=1) <= MAX_BITS_PER_BLOCK * blocks
+            if (chosen := is_first & is_close).any():
+                yield left[chosen], right[chosen]
             distance += 1
+            starts = starts[keys[starts] == keys[starts + distance]]

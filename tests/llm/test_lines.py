@@ -87,6 +87,17 @@ def test_the_share_of_lines_with_one_other_word_that_become_candidates(words, re
     assert not are_candidates(one[1:], other[:-1]).any()
 
 
+@pytest.mark.parametrize("slots", [1, 7, 100_003])
+def test_the_buckets_yield_just_the_close_pairs_however_many_there_are(slots):
+    prints = fingerprints([edited(prose(n % 4, 20), n) for n in range(40)], 12)
+    found = set()
+    for numbers in simhash.buckets(prints, slots):
+        for pairs in simhash.close_pairs(prints, numbers % 12, numbers):
+            found |= set(map(frozenset, zip(*pairs)))
+    close = np.argwhere(np.triu(are_candidates(prints[:, None], prints), 1))
+    assert len(close) > 30 and found == set(map(frozenset, close))
+
+
 @pytest.mark.parametrize("crowded", [False, True])
 def test_one_line_of_each_connected_group_stays(spark, monkeypatch, crowded):
     footer, drifting = prose("footer", 50), [prose("drift", 60)]
@@ -106,7 +117,6 @@ def test_one_line_of_each_connected_group_stays(spark, monkeypatch, crowded):
         return doc_id, len(own), gone, kept
 
     if crowded:
-        monkeypatch.setattr(lines, "_BLOCK_VALUES", 1)
         monkeypatch.setattr(lines, "_TILE_LINES", 8)
     duplicates = lines.duplicate_lines(docs, tile_prints=10 if crowded else 1000)
     expected = [result(*row) for row in rows]

@@ -13,7 +13,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators.joins import lookup_join
 from lectern.plans.lineage import settle
 from lectern.plans.sizes import measure
 
@@ -53,6 +52,11 @@ def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select(*sources).toDF(*names)
 
 
-def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
-    """Every keyed row with the columns of its document's one row of findings, or with nulls."""
-    return lookup_join(rows, measure(findings, settle), KEY, "left")
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join keyed rows with their document's one row of findings, which are computed now.
+
+    Findings that measure small are broadcast, so that the texts stay where they are. Only a row
+    that is repeated endlessly makes a hot key here. Splitting it is left to adaptive execution,
+    because looking for it beforehand would read all texts once more.
+    """
+    return rows.join(measure(findings, settle).hinted(), KEY, how)

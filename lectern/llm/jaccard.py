@@ -54,7 +54,7 @@ def similar_documents(
 
         routes = _meeting_places(nodes).join(nodes.select("node", "copies", "bytes"), "node")
         routes = measure(routes.select("node.*", "*"), settle)
-        candidates = lookup_join(texts.drop("doc_id"), routes, KEY).distinct().drop(*KEY)
+        candidates = texts.drop("doc_id").join(routes.hinted(), KEY).drop(*KEY).distinct()
         bucket = F.explode("buckets").alias("bucket")
         load = F.greatest(F.lit(1 / block_texts), F.least(F.col("bytes") / _BLOCK_BYTES, F.lit(1)))
         sizes = routes.rows.select("bytes", bucket)

@@ -65,7 +65,7 @@ def duplicate_lines(
         links = _verified(_with_text(candidates, texts), blocks, min_similarity)
         groups = connected_components(links).toDF("first", "earliest")
         originals = (
-            lookup_join(distinct.rows.drop("print"), groups, ["first"], "left")
+            distinct.rows.join(groups, "first", "left")
             .where((F.col("copies") > 1) | (F.col("earliest") != F.col("first")))
             .select("digest", F.coalesce("earliest", "first").alias("kept"))
         )
@@ -136,7 +136,7 @@ def _with_text(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         return candidate.withField("line", F.col("lines")[candidate["first"]["line_no"]])
 
     return settle(
-        lookup_join(texts, measure(wanted, settle), KEY)
+        with_findings(texts, wanted, "inner")
         .withColumn("lines", computed_once(F.split("text", "\n")))
         .select(F.inline(F.transform("wanted", with_line)))
         .distinct()

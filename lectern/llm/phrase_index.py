@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.llm.documents import KEY, keyed
+from lectern.llm.documents import KEY, keyed, with_findings
 from lectern.operators.joins import lookup_join, narrowed_to
 from lectern.plans.lineage import computed_once, settle
 from lectern.plans.sizes import Measured, measure
@@ -66,13 +66,12 @@ def search(
     numbered = measure(distinct.withColumn("phrase", F.monotonically_increasing_id()))
     candidates = _intersect(index, _rarest_terms(index, numbered.rows, probes), slop)
     places = F.collect_list(F.struct("phrase", "start", "length")).alias("places")
-    places = measure(candidates.groupBy(*KEY).agg(places), settle)
 
     def passage(place: Column) -> Column:
         return place.withField("passage", F.slice("all", place.start + 1, place.length + slop))
 
     passages = settle(
-        lookup_join(keyed(docs).select(*KEY, "doc_id", "text"), places, KEY)
+        with_findings(keyed(docs), candidates.groupBy(*KEY).agg(places), "inner")
         .withColumn("all", computed_once(words_of(F.col("text"))))
         .select(*KEY, "doc_id", F.inline(F.transform("places", passage)))
         .distinct()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.llm.batches import Batches, Texts, extended, run_bounds, text_slices
-from lectern.llm.documents import KEY, KEY_SCHEMA
+from lectern.llm.documents import KEY, KEY_SCHEMA, with_findings
 from lectern.llm.hashing import mixed, random_words, rolling_hashes, rolling_minima
 from lectern.operators.joins import lookup_join
 from lectern.plans.lineage import scratch_tables, settle
@@ -53,7 +53,7 @@ def sample_suffixes(rows: DataFrame, min_length: int, reach: int = 0) -> DataFra
             .groupBy(*KEY)
             .agg(F.collect_list(F.struct("position", "diverse")).alias("marks"))
         )
-        marked = lookup_join(texts, measure(marks, settle), KEY)
+        marked = with_findings(texts, marks, "inner")
     schema = f"{KEY_SCHEMA}, start int, end int, lead int, context binary"
     suffixes = marked.mapInArrow(partial(_contexts, min_length=min_length, reach=reach), schema)
     anchor = F.substring("context", F.col("lead") + 1, F.lit(_anchor_size(min_length)))

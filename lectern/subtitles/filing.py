@@ -1,11 +1,13 @@
 """Telling from a lesson's words which course it belongs to.
 
-The model is a table of TF-IDF weights per word and course, so it stays distributed however many
-courses there are. A word counts as evidence for a course only if that course accounts for a fair
-part of its use. That removes the noise of common words, and it means that a word points to a few
-courses at most, so scoring never compares a lesson with the whole catalogue.
+Lessons and courses are TF-IDF vectors over all their words, kept as tables, and a lesson goes to
+the course of the highest cosine. It is not compared with the whole catalogue. Both are hashed into
+a forest of prefix trees (Bawa, Condie and Ganesan, 2005). In each tree the lesson meets the courses
+of the deepest bucket that has any, and these are then scored exactly.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,13 @@ from lectern.functions.text import has_letter
 from lectern.operators.joins import lookup_join
 from lectern.operators.ranking import highest_first, top_per_group
 from lectern.plans.lineage import checkpoint
-from lectern.plans.sizes import measure
+from lectern.plans.sizes import Measured, measure
 from lectern.subtitles.words import word_counts
 
-MIN_EVIDENCE_SHARE = 0.05
+TREES = 32
+TREE_DEPTH = 4
+
+_DRAW_RANGE = 1 << 52
 
 
 def lesson_courses(lines: DataFrame, held_out: Column) -> DataFrame:
@@ -34,36 +39,108 @@ def lesson_courses(lines: DataFrame, held_out: Column) -> DataFrame:
     return checkpoint(files.withColumn("held_out", F.col("course_id").isNull() | held_out))
 
 
-def train(per_course: DataFrame) -> DataFrame:
-    """The ``weight`` of each telling word, from a stored ``total`` per ``course_id`` and word."""
-    lengths = measure(per_course.groupBy("course_id").agg(F.sum("total").alias("length")))
-    rates = lookup_join(per_course, lengths, ["course_id"]).select(
-        "word", "course_id", (F.col("total") / F.col("length")).alias("rate")
-    )
-    usage = rates.groupBy("word").agg(F.sum("rate").alias("all_rates"), F.count("*").alias("users"))
-    rarity = F.log((lengths.count + 1) / F.col("users"))
-    return (
-        lookup_join(rates, usage, ["word"], probe=per_course)
-        .where(F.col("rate") >= MIN_EVIDENCE_SHARE * F.col("all_rates"))
-        .select("word", "course_id", (F.sqrt("rate") * rarity**2).alias("weight"))
+@dataclass(frozen=True)
+class CourseModel:
+    """The ``rarity`` of each ``word``, and its ``weight`` in each ``course_id``'s unit vector."""
+
+    rarities: Measured
+    courses: DataFrame
+
+
+def train(per_course: DataFrame) -> CourseModel:
+    """Learn from a stored ``total`` per ``course_id`` and ``word``.
+
+    Of courses with just the same counts only the lowest is kept, since it would win every tie.
+    """
+    count = per_course.select("course_id").distinct().count()
+    rarity = F.log((count + 1) / F.count("*")).alias("rarity")
+    rarities = measure(per_course.groupBy("word").agg(rarity))
+    weights = checkpoint(_weighed(per_course, rarities))
+    lengths = (
+        weights.groupBy("course_id")
+        .agg(
+            F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"),
+            F.bit_xor(F.xxhash64("word", "total")).alias("content"),
+        )
+        .groupBy("content")
+        .agg(F.min("course_id").alias("course_id"), F.min("length").alias("length"))
     )
+    unit = (F.col("weight") / F.col("length")).alias("weight")
+    courses = lookup_join(weights, lengths, ["course_id"]).select("course_id", "word", unit)
+    return CourseModel(rarities, checkpoint(courses))
 
 
-def classify(counts: DataFrame, model: DataFrame) -> DataFrame:
-    """From rows of ``file_id``, ``word`` and ``total``: each file's best course, if it has one."""
+def classify(counts: DataFrame, model: CourseModel) -> DataFrame:
+    """From rows of ``file_id``, ``word`` and ``total``: the best course of each that has one."""
+    lessons = checkpoint(_weighed(counts, model.rarities).select("file_id", "word", "weight"))
+    course_weights = model.courses.withColumnRenamed("weight", "in_course")
+    words = checkpoint(lookup_join(lessons, candidate_courses(lessons, model), ["file_id"]))
     scores = (
-        lookup_join(counts.select("file_id", "word", "total"), model, ["word"])
+        lookup_join(words, course_weights, ["course_id", "word"])
         .groupBy("file_id", "course_id")
-        .agg(F.sum(F.log1p("total") * F.col("weight")).alias("score"))
+        .agg(F.sum(F.col("weight") * F.col("in_course")).alias("score"))
     )
     best = top_per_group(scores, ["file_id"], [highest_first("score"), "course_id"], 1)
     return best.select("file_id", F.col("course_id").alias("predicted_course_id"))
 
 
+def candidate_courses(lessons: DataFrame, model: CourseModel) -> DataFrame:
+    """The pairs of ``file_id`` and ``course_id`` that are worth scoring.
+
+    Beside those of the forest, a lesson gets the course that its words speak for most when each
+    names only the course in which it weighs most. So one known word is enough for a candidate.
+    """
+    filed = checkpoint(_buckets(model.courses, "course_id").drop("tree", "depth"))
+    sought = checkpoint(_buckets(lessons, "file_id"))
+    deepest = (
+        lookup_join(sought, filed.select("bucket").distinct(), ["bucket"])
+        .groupBy("file_id", "tree")
+        .agg(F.max_by("bucket", "depth").alias("bucket"))
+    )
+    hashed = lookup_join(deepest, filed, ["bucket"])
+
+    heaviest = [highest_first("weight"), "course_id"]
+    favourites = top_per_group(model.courses, ["word"], heaviest, 1).select("word", "course_id")
+    votes = lookup_join(lessons, favourites, ["word"]).groupBy("file_id", "course_id")
+    voted = top_per_group(votes.agg(F.sum("weight").alias("weight")), ["file_id"], heaviest, 1)
+    pair = ["file_id", "course_id"]
+    return hashed.select(*pair).union(voted.select(*pair)).distinct()
+
+
+def _weighed(counts: DataFrame, rarities: Measured) -> DataFrame:
+    weight = F.log1p("total") * F.col("rarity")
+    return lookup_join(counts, rarities, ["word"]).withColumn("weight", weight)
+
+
+def _buckets(weights: DataFrame, owner: str) -> DataFrame:
+    """Each vector's ``bucket`` at each ``depth`` of each ``tree``.
+
+    A level draws one of the vector's words, with a chance in proportion to its squared weight and
+    by the same random numbers for all vectors, so that alike vectors draw alike words (Moulton and
+    Jiang, 2018). A bucket is named by the words drawn down to its depth.
+    """
+
+    def drawn(level: int) -> Column:
+        draw = F.pmod(F.xxhash64("term", F.col("tree") * TREE_DEPTH + level), F.lit(_DRAW_RANGE))
+        delay = -F.log((draw + 1) / _DRAW_RANGE) / (F.col("weight") * F.col("weight"))
+        return F.min_by("term", delay).alias(f"level_{level}")
+
+    levels = [f"level_{level}" for level in range(TREE_DEPTH)]
+    prefixes = [F.xxhash64("tree", *levels[: depth + 1]) for depth in range(TREE_DEPTH)]
+    each_tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+    return (
+        weights.withColumn("term", F.xxhash64("word"))
+        .select(owner, "term", "weight", each_tree)
+        .groupBy(owner, "tree")
+        .agg(*map(drawn, range(TREE_DEPTH)))
+        .select(owner, "tree", F.posexplode(F.array(*prefixes)).alias("depth", "bucket"))
+    )
+
+
 def predict_held_out(lines: DataFrame, files: DataFrame, held_out: Column) -> DataFrame:
     """The actual and predicted course of each held-out file, learning from all the other ones.
 
-    A file without any telling word is given the course with the most training files.
+    A file without any known word is given the course with the most training files.
     """
     # Only the few mixed files need their course looked up, so the text can stay where it is.
     corrections = files.where("mixed").select("file_id", F.col("course_id").alias("corrected"))

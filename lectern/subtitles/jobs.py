@@ -124,9 +124,11 @@ def keyword_centrality(spark: SparkSession, data: Data) -> DataFrame:
 
 def keyword_neighbours(spark: SparkSession, data: Data, limit: int = 10) -> DataFrame:
     """List for each keyword those that are used most alike, for search suggestions."""
-    sequences = boring.keyword_sequences(_lines(spark, data), _boring_list(spark, data))
-    profiles = neighbours.context_profiles(neighbours.meetings(sequences))
-    return neighbours.nearest_words(profiles, limit)
+    lines, boring_list = _lines(spark, data, "file_id"), _boring_list(spark, data)
+    pairs = neighbours.meetings(boring.keyword_sequences(lines, boring_list))
+    in_lessons = boring.keywords(words.word_counts(lines, "file_id"), boring_list)
+    vectors = neighbours.word_vectors(neighbours.context_weights(pairs, in_lessons))
+    return neighbours.nearest_words(vectors, limit)
 
 
 def subtitle_cues(spark: SparkSession, data: Data) -> DataFrame:

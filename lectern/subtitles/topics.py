@@ -1,117 +1,111 @@
-"""The topics of the catalogue, found by latent Dirichlet allocation on the lessons' keywords."""
+"""The topics of the catalogue, by probabilistic latent semantic analysis (Hofmann, 1999).
+
+The model is two tables: how often each lesson and each keyword is expected to speak of each topic.
+A pass of expectation and maximisation shares out every count of a keyword in a lesson among the
+topics, and sums these shares up both ways. All keywords and all lessons take part in every pass,
+and only one total per topic ever leaves the cluster.
+"""
+
+from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.operators.joins import lookup_join
-from lectern.operators.ranking import with_position
-from lectern.plans.lineage import checkpoint
-from lectern.plans.sizes import Measured, measure, tasks_for
-from lectern.sources.schemas import schema_of
+from lectern.operators.ranking import highest_first, top_per_group
+from lectern.plans.lineage import checkpoint, scratch_tables
+from lectern.plans.sizes import Measured, measure
 from lectern.subtitles.boring import keywords
 from lectern.subtitles.words import word_counts
 
-# A term makes up at least this share of all pairs of a lesson and a keyword in it. There can be
-# no more terms than its inverse, which bounds the model that Spark sends to every task.
-MIN_TERM_SHARE = 1 / 40_000
-MAX_LESSON_SHARE = 0.5
 LABEL_WORDS = 8
 
-_ITERATIONS = 10
-_MIN_PASSES = 3
-_MIN_LESSONS_PER_ITERATION = 2_000
-# Batches of that size are hardly noisy, so the steps need not shrink much.
-_STEP_DECAY = 0.1
-_MIN_LESSONS_PER_TASK = 400
-_RESULT_SCHEMA = "file_id long, topic int, share double, topic_words array<string>"
+# Added to every expected count, so that no topic is ever ruled out for good.
+_PRIOR = 1e-3
 
 
-def topic_mixes(lines: DataFrame, boring: DataFrame, topics: int, seed: int = 0) -> DataFrame:
+def topic_mixes(
+    lines: DataFrame, boring: DataFrame, topics: int, passes: int = 20, seed: int = 0
+) -> DataFrame:
     """Each lesson's ``share`` of every topic, with the ``topic_words`` that describe the topic.
 
-    A lesson's shares add up to 1; without any term they are all equal. The result is empty if the
-    catalogue has no terms at all. The online learner's batches grow with the catalogue, so that
-    they add up to several passes over all of it.
+    A lesson's shares add up to 1. One without a single keyword has the prior's even mix.
     """
-    lessons = measure(lines.select("file_id").distinct())
-    counts = measure(keywords(word_counts(lines, "file_id"), boring))
-    most_lessons = max(MAX_LESSON_SHARE * lessons.count, 1)
-    vocabulary = measure(topic_terms(counts.rows, MIN_TERM_SHARE * counts.count, most_lessons))
-    if vocabulary.count == 0:
-        return lines.sparkSession.createDataFrame([], _RESULT_SCHEMA)
-
-    bags = checkpoint(_bags_of_terms(lessons, counts.rows, vocabulary))
-    model = _learn(bags, lessons.count, topics, seed)
-    mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
-    shares = model.transform(bags).select("file_id", "has_terms", mix)
-    share = F.when(F.col("has_terms"), F.col("share")).otherwise(1 / topics).alias("share")
-    labelled = lookup_join(shares, _labels(model, vocabulary.rows), ["topic"])
-    return labelled.select("file_id", "topic", share, "topic_words")
-
-
-def _learn(bags: DataFrame, lessons: int, topics: int, seed: int) -> LDAModel:
-    batch_share = max(_MIN_PASSES / _ITERATIONS, _MIN_LESSONS_PER_ITERATION / lessons)
-    return LDA(
-        k=topics,
-        seed=seed,
-        maxIter=_ITERATIONS,
-        subsamplingRate=min(batch_share, 1.0),
-        learningOffset=1.0,
-        learningDecay=_STEP_DECAY,
-        optimizeDocConcentration=False,
-    ).fit(bags)
-
-
-def _labels(model: LDAModel, vocabulary: DataFrame) -> DataFrame:
-    """Each ``topic`` with its likeliest words as ``topic_words``, the likeliest first."""
-    return (
-        model.describeTopics(LABEL_WORDS)
-        .select("topic", F.posexplode("termIndices").alias("rank", "term"))
-        .join(vocabulary, "term")
-        .groupBy("topic")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("topic_words"))
+    cells = checkpoint(keywords(word_counts(lines, "file_id"), boring))
+    with scratch_tables(lines.sparkSession) as store:
+        model = checkpoint(_learn(cells, topics, passes, seed, store))
+    share = (F.col("count") + _PRIOR) / (F.col("spoken") + topics * _PRIOR)
+    shares = (
+        lines.select("file_id")
+        .distinct()
+        .join(model, "file_id", "left")
+        .withColumn("counts", F.coalesce("counts", F.array_repeat(F.lit(0.0), topics)))
+        .select("file_id", *_by_topic())
     )
+    label = F.coalesce("topic_words", F.array()).alias("topic_words")
+    labelled = lookup_join(shares, _labels(model), ["topic"], "left")
+    return labelled.select("file_id", "topic", share.alias("share"), label)
 
 
-def topic_terms(counts: DataFrame, fewest_lessons: float, most_lessons: float) -> DataFrame:
-    """The ``word`` and ``term`` number from 0 of the keywords that can mark a topic.
+def _learn(
+    cells: DataFrame, topics: int, passes: int, seed: int, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The expected ``counts`` per topic of each ``file_id``, of each ``word``, and of all."""
 
-    A topic runs through many lessons but not most, so rare and everyday words are no terms.
-    """
-    spread = counts.groupBy("word").count()
-    marking = spread.where(F.col("count").between(fewest_lessons, most_lessons)).select("word")
-    return with_position(marking, ["word"]).select("word", (F.col("position") - 1).alias("term"))
-
-
-def _bags_of_terms(lessons: Measured, counts: DataFrame, vocabulary: Measured) -> DataFrame:
-    """One vector of term counts per lesson; however long the lesson, the vocabulary bounds it."""
-    entry = F.when(F.col("term").isNotNull(), F.struct("term", "total"))
-    bag = F.col("bag")
-    tasks = tasks_for(counts.sparkSession, lessons.count, _MIN_LESSONS_PER_TASK)
-    return (
-        lookup_join(counts, vocabulary, ["word"])
-        .unionByName(lessons.rows, allowMissingColumns=True)
-        .repartition(tasks, "file_id")
-        .groupBy("file_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("bag"))
-        .select(
-            "file_id",
-            (F.size(bag) > 0).alias("has_terms"),
-            _sparse_vector(vocabulary.count, bag["term"], bag["total"]).alias("features"),
+    def each_topic(expression: str) -> list[str]:
+        return [expression.format(n=number) for number in range(topics)]
+
+    scale = F.expr(f"total / ({' + '.join(each_topic('weight_{n}'))})")
+    counts = F.expr(f"array({', '.join(each_topic('sum(weight_{n} * scale)'))}) AS counts")
+
+    def shared_out(rows: DataFrame, weight: str) -> DataFrame:
+        return store(
+            rows.selectExpr(*cells.columns, *each_topic(weight + " AS weight_{n}"))
+            .withColumn("scale", scale)
+            .groupingSets([["file_id"], ["word"], []], "file_id", "word")
+            .agg(counts)
         )
-    )
+
+    model = shared_out(cells, f"1D + pmod(xxhash64(file_id, {{n}}, {seed}), 1000)")
+    weight = f"(of_file_id[{{n}}] + {_PRIOR}D) * (of_word[{{n}}] + {_PRIOR}D) / of_all[{{n}}]"
+    lessons = words = None
+    for _ in range(0 if cells.isEmpty() else passes):
+        lessons, words = _factor(model, "file_id", lessons), _factor(model, "word", words)
+        rows = lookup_join(lookup_join(cells, words, ["word"]), lessons, ["file_id"], probe=cells)
+        model = shared_out(rows.withColumn("of_all", _topic_totals(model)), weight)
+    return model
+
+
+def _factor(model: DataFrame, key: str, last: Measured | None) -> Measured:
+    """One of the model's two tables. Its size never changes, so it is measured only once."""
+    rows = model.where(F.col(key).isNotNull()).select(key, F.col("counts").alias(f"of_{key}"))
+    return measure(rows) if last is None else replace(last, rows=rows)
+
+
+def _topic_totals(model: DataFrame) -> Column:
+    return model.where("file_id IS NULL AND word IS NULL").select("counts").scalar()
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _by_topic() -> list[Column]:
+    """Generates each ``topic``'s ``count``, beside the row's total as ``spoken``."""
+    return [_sum(F.col("counts")).alias("spoken"), F.posexplode("counts").alias("topic", "count")]
 
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """Spark has no function that builds one, but can read a vector's stored form from JSON."""
-    stored = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        indices.alias("indices"),
-        values.alias("values"),
+def _labels(model: DataFrame) -> DataFrame:
+    """Each ``topic``'s ``topic_words``: those that set it furthest apart from the catalogue."""
+    by_chance = F.col("spoken") * F.col("of_all")[F.col("topic")] / _sum(F.col("of_all"))
+    score = F.col("count") * F.log(F.col("count") / by_chance)
+    scored = (
+        model.where(F.col("word").isNotNull())
+        .withColumn("of_all", _topic_totals(model))
+        .select("word", "of_all", *_by_topic())
+        .select("topic", "word", score.alias("score"))
     )
-    text = F.to_json(F.struct(stored.alias("vector")))
-    return F.from_json(text, schema_of(vector=VectorUDT()))["vector"]
+    best = top_per_group(scored, ["topic"], [highest_first("score"), "word"], LABEL_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))
+    return best.groupBy("topic").agg(in_order["word"].alias("topic_words"))

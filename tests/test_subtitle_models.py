@@ -1,20 +1,24 @@
 """Models learnt from subtitles, judged on held-out lessons and on made-up, planted structure."""
 
 import logging
-import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
 from statistics import fmean
 
+import numpy as np
 import pytest
 
-from lectern.subtitles import jobs, neighbours
-from tests.support import frame, table_rows, tuples, write_tables
+from lectern.subtitles import filing, jobs, neighbours
+from tests.support import frame, table_rows, tuples, words_of, write_tables
 
 THEMES = ("cook", "code", "sail")
 
 
+def made_up_word(number):
+    return "word" + str(number).translate(str.maketrans("0123456789", "abcdefghij"))
+
+
 @pytest.fixture(scope="module")
 def themed(tmp_path_factory):
     """Sixty lessons in twelve courses; a lesson uses its theme's words and everyday words."""
@@ -54,6 +58,33 @@ def test_filing_without_training_files_predicts_nothing(spark, tmp_path):
     assert tuples(jobs.lesson_course_prediction(spark, data)) == [(5, 1, None)]
 
 
+def test_filing_among_many_courses_that_share_all_their_words(spark, tmp_path, monkeypatch):
+    draw, pool = random.Random(9), [made_up_word(n) for n in range(500)]
+    spoken = [" ".join(draw.sample(pool, 10)) for _ in range(2000)]
+    lines = [(5 * n + copy, 1, n, line) for n, line in enumerate(spoken) for copy in (0, 1)]
+    candidates, find = [], filing.candidate_courses
+
+    def noting_candidates(lessons, model):
+        candidates.append(find(lessons, model))
+        return candidates[0]
+
+    monkeypatch.setattr(filing, "candidate_courses", noting_candidates)
+    data = write_tables(tmp_path, subtitle_lines=lines)
+    rows = tuples(jobs.lesson_course_prediction(spark, data))
+    assert sorted(rows) == [(5 * n, n, n) for n in range(2000)]
+    assert candidates[0].count() < 10 * 2000
+
+
+def test_topics_use_words_that_only_four_of_many_lessons_share(spark, tmp_path):
+    jargon = [" ".join(made_up_word(100 * course + n) for n in range(100)) for course in range(500)]
+    lines = [(lesson, 1, None, jargon[lesson // 4]) for lesson in range(2000)]
+    data = write_tables(tmp_path, subtitle_lines=lines, boring_words=[])
+    rows = sorted(tuples(jobs.lesson_topics(spark, data, topic_count=4).drop("topic_words")))
+    mixes = np.array([share for _, _, share in rows]).reshape(500, 4, 4)
+    within, between = (np.abs(mixes - np.roll(mixes, 1, axis)).mean() for axis in (1, 0))
+    assert mixes.sum(axis=2) == pytest.approx(1) and within < between / 3
+
+
 def test_topics_recover_planted_themes(spark, themed):
     mixes = defaultdict(list)
     for lesson, _, share, words in tuples(jobs.lesson_topics(spark, themed, topic_count=3)):
@@ -91,50 +122,34 @@ def test_neighbours_share_the_planted_theme(spark, themed):
     assert all(word[:4] == neighbour[:4] and word != neighbour for word, _, neighbour, _ in rows)
 
 
-def test_neighbours_equal_a_comparison_of_all_words(spark):
-    draw = random.Random(6)
-    vocabulary = [f"word{n}" for n in range(60)]
-    weights = [1 / n for n in range(1, 61)]
-    lines = [draw.choices(vocabulary, weights, k=draw.randint(1, 9)) for _ in range(400)]
-
-    def best(scores, count):
-        return sorted(scores, key=lambda name: (-round(scores[name], 9), name))[:count]
-
-    together = Counter(
-        (a, b)
-        for line in lines
-        for i, a in enumerate(line)
-        for j, b in enumerate(line)
-        if a != b and abs(i - j) <= 2
-    )
-    totals = Counter(word for word, _ in together.elements())
-    trust = {word: n / (n + neighbours.HALF_TRUST_MEETINGS) for word, n in totals.items()}
-    strength, expected_profiles = defaultdict(dict), {}
-    for (a, b), n in together.items():
-        if (lift := n * totals.total() / totals[a] / totals[b] / neighbours.MIN_LIFT) > 1:
-            strength[a][b] = n * math.log(lift) * trust[b]
-    for word, scores in strength.items():
-        contexts = best(scores, neighbours.PROFILE_SIZE)
-        whole = sum(map(scores.get, contexts))
-        trusted = trust[word] * whole / (whole + neighbours.HALF_TRUST_FOCUS * totals[word])
-        for context in contexts:
-            share = scores[context] / whole * neighbours.WHOLE_PROFILE
-            expected_profiles[word, context] = pytest.approx((share, share * trusted), abs=1)
-
-    sequences = frame(spark, "keywords array<string>", [(line,) for line in lines])
-    profiles = neighbours.context_profiles(neighbours.meetings(sequences, reach=2))
-    shares = {row[:2]: row[2:] for row in tuples(profiles)}
-    assert shares == expected_profiles
-
-    def similarity(a, b):
-        common = [c for c in vocabulary if (a, c) in shares and (b, c) in shares]
-        product = sum(shares[a, c][0] for c in common) * sum(shares[b, c][1] for c in common)
-        return math.sqrt(product) / neighbours.WHOLE_PROFILE
-
-    expected = {}
-    for a in strength:
-        scores = {b: similarity(a, b) for b in strength.keys() - {a}}
-        ranked = enumerate(best(scores, 3), start=1)
-        expected |= {(a, position, b): scores[b] for position, b in ranked if scores[b]}
-    found = tuples(neighbours.nearest_words(profiles, limit=3))
-    assert {row[:3]: row[3] for row in found} == pytest.approx(expected)
+def test_every_keyword_of_the_sample_gets_ten_neighbours(spark, sample):
+    boring = {word for (word,) in table_rows(sample, "boring_words", "word")}
+    lines = table_rows(sample, "subtitle_lines", "line")
+    found = defaultdict(set)
+    for word, _, neighbour, _ in tuples(jobs.keyword_neighbours(spark, sample)):
+        found[word].add(neighbour)
+    assert found.keys() == {word for (line,) in lines for word in words_of(line)} - boring
+    assert {len(others - {word}) for word, others in found.items()} == {10}
+
+
+def test_a_word_that_is_always_alone_goes_by_its_lessons(spark, tmp_path):
+    spoken = [(1, "alpha"), (1, "beta"), (2, "gamma"), (2, "delta")]
+    lines = [(lesson, number, 1, word) for number, (lesson, word) in enumerate(spoken)]
+    data = write_tables(tmp_path, subtitle_lines=lines, boring_words=[])
+    nearest = {row[0]: row[2] for row in tuples(jobs.keyword_neighbours(spark, data, limit=1))}
+    assert nearest == {"alpha": "beta", "beta": "alpha", "gamma": "delta", "delta": "gamma"}
+
+
+def test_the_search_finds_what_a_comparison_of_all_words_does(spark):
+    draw = np.random.default_rng(6)
+    centres = np.repeat(draw.normal(size=(150, neighbours.DIMENSIONS)), 12, axis=0)
+    vectors = centres + 0.4 * draw.normal(size=centres.shape)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors @ vectors.T - 2 * np.eye(len(vectors))
+    rows = [(str(number), vector) for number, vector in enumerate(vectors.tolist())]
+    table = frame(spark, "word string, vector array<float>", rows)
+    found = tuples(neighbours.nearest_words(table, limit=3))
+    exact = [cosines[int(word), int(neighbour)] for word, _, neighbour, _ in found]
+    assert [row[3] for row in found] == pytest.approx(exact, abs=1e-5)
+    best = np.argsort(-cosines)[:, :3]
+    assert sum(int(row[2]) in best[int(row[0])] for row in found) > 0.9 * best.size

@@ -38,24 +38,38 @@ def subject_correlations(
     )
 
 
-def _pair_sums(best: DataFrame, bands: int) -> DataFrame:
-    """Per pair of subject numbers ``a < b``, the sums over the students with a mark in both."""
+def subject_pairs(cells: DataFrame, bands: int) -> DataFrame:
+    """Every ordered pair of one student's rows, as the structs ``a`` and ``b``, to be summed up.
+
+    ``cells`` has one row per ``student_id`` and subject ``number``. The subjects are dealt into
+    ``bands``, and a task holds only two bands of a student at a time.
+    """
     band = F.col("number") % bands
     tiles = (
-        best.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
         .groupBy(
             "student_id",
             F.least(band, "other").alias("low_band"),
             F.greatest(band, "other").alias("high_band"),
         )
-        .agg(F.collect_list(F.struct("number", "mark")).alias("marks"))
+        .agg(F.collect_list(F.struct(*cells.drop("student_id").columns)).alias("cells"))
+    )
+    bands_of_pair = F.col("a.number") % bands + F.col("b.number") % bands
+    return (
+        tiles.select("*", F.explode("cells").alias("a"))
+        .select("*", F.explode("cells").alias("b"))
+        .where(bands_of_pair == F.col("low_band") + F.col("high_band"))
+        .select("a", "b")
     )
+
+
+def _pair_sums(best: DataFrame, bands: int) -> DataFrame:
+    """Per pair of subject numbers ``a < b``, the sums over the students with a mark in both."""
     a, b, x, y = map(F.col, "abxy")
-    in_this_tile = a % bands + b % bands == F.col("low_band") + F.col("high_band")
     return (
-        tiles.select("*", F.inline("marks").alias("a", "x"))
-        .select("*", F.inline("marks").alias("b", "y"))
-        .where((a < b) & in_this_tile)
+        subject_pairs(best, bands)
+        .selectExpr("a.number AS a", "b.number AS b", "a.mark AS x", "b.mark AS y")
+        .where(a < b)
         .groupBy("a", "b")
         .agg(
             F.count("*").alias("n"),

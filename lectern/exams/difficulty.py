@@ -6,96 +6,47 @@ their residuals divided by one more than their number of results. Putting that b
 linear system with a single unknown per subject.
 """
 
-import numpy as np
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lectern.exams.correlations import TILE_SUBJECTS, subject_pairs
 from lectern.exams.results import student_marks
 from lectern.operators.joins import lookup_join
 from lectern.operators.linear import conjugate_gradients
+from lectern.operators.ranking import with_position
 from lectern.plans.lineage import checkpoint
-
-MAX_DIRECT_SUBJECTS = 256
+from lectern.plans.sizes import measure
 
 
-def subject_difficulty(
-    results: DataFrame, max_direct_subjects: int = MAX_DIRECT_SUBJECTS
-) -> DataFrame:
+def subject_difficulty(results: DataFrame, tile_subjects: int = TILE_SUBJECTS) -> DataFrame:
     """Per subject: its usable ``results``, their ``raw_mean`` and the ``adjusted_mean``.
 
-    For up to ``max_direct_subjects`` the system's small matrix is summed up in one pass and
-    solved exactly. With more subjects it is never built, and is solved by conjugate gradients.
-    Either way the results are first reduced to one row per student and subject.
+    The system's matrix is summed up once over the students, in tiles of ``tile_subjects`` a side.
+    It stays a table of entries, over which conjugate gradients solve it.
     """
-    cells = (
+    student = Window.partitionBy("student_id")
+    cells = checkpoint(
         student_marks(results)
         .groupBy("student_id", "subject")
         .agg(F.count("*").alias("sittings"), F.sum("score").alias("points"))
+        .withColumn("share", F.col("sittings") / (F.sum("sittings").over(student) + 1))
+        .withColumn("rhs", F.col("points") - F.col("share") * F.sum("points").over(student))
     )
-    few_subjects = results.select("subject").distinct().count() <= max_direct_subjects
-    solved = _solve_directly(cells) if few_subjects else _solve_iteratively(cells)
-    raw_mean = (F.col("points") / F.col("results")).alias("raw_mean")
-    return solved.select("subject", "results", raw_mean, F.col("solution").alias("adjusted_mean"))
-
-
-def _solve_directly(cells: DataFrame) -> DataFrame:
-    share = F.col("sittings") / (F.col("all_sittings") + 1)
-    entries = checkpoint(
-        cells.groupBy("student_id")
-        .agg(
-            F.collect_list(F.struct("subject", "sittings", "points")).alias("record"),
-            F.sum("sittings").alias("all_sittings"),
-            F.sum("points").alias("all_points"),
-        )
-        .select("*", F.inline("record"))
-        .select("*", F.explode("record").alias("other"))
-        .groupBy("subject", F.col("other.subject").alias("other_subject"))
-        .agg(
-            F.sum(share * F.col("other.sittings")).alias("overlap"),
-            F.sum(F.col("points") - share * F.col("all_points")).alias("rhs"),
-            F.sum("sittings").alias("results"),
-            F.sum("points").alias("points"),
-        )
+    sums = [F.sum(name).alias(name) for name in ("sittings", "points", "rhs")]
+    subjects = measure(with_position(cells.groupBy("subject").agg(*sums), ["subject"], "row"))
+    numbered = lookup_join(cells, subjects.rows.selectExpr("subject", "row AS number"), ["subject"])
+    bands = math.ceil(subjects.count / tile_subjects) or 1
+    on_diagonal = (F.col("a.number") == F.col("b.number")).cast("int")
+    matrix = (
+        subject_pairs(numbered.select("student_id", "number", "sittings", "share"), bands)
+        .groupBy(F.col("a.number").alias("row"), F.col("b.number").alias("column"))
+        .agg(F.sum((on_diagonal - F.col("a.share")) * F.col("b.sittings")).alias("entry"))
     )
-    fetched = entries.collect()
-    diagonal = [entry for entry in fetched if entry.subject == entry.other_subject]
-    index = {entry.subject: i for i, entry in enumerate(diagonal)}
-    matrix = np.diag([float(entry.results) for entry in diagonal])
-    for entry in fetched:
-        matrix[index[entry.subject], index[entry.other_subject]] -= entry.overlap
-    means = np.linalg.solve(matrix, [entry.rhs for entry in diagonal])
-    by_subject = F.map_from_arrays(F.lit(list(index)), F.lit(means.tolist()))
-    solution = by_subject.cast("map<string, double>")[F.col("subject")]
-    return entries.where("subject = other_subject").withColumn("solution", solution)
-
-
-def _solve_iteratively(cells: DataFrame) -> DataFrame:
-    student = Window.partitionBy("student_id")
-    sittings, share = F.col("sittings"), F.col("share")
-    cells = checkpoint(
-        cells.withColumns(
-            {
-                "share": sittings / (F.sum(sittings).over(student) + 1),
-                "all_points": F.sum("points").over(student),
-            }
-        )
+    return subjects.rows.join(conjugate_gradients(matrix, subjects.rows), "row").select(
+        "subject",
+        F.col("sittings").alias("results"),
+        (F.col("points") / F.col("sittings")).alias("raw_mean"),
+        F.col("solution").alias("adjusted_mean"),
     )
-    equations = checkpoint(
-        cells.groupBy("subject").agg(
-            F.sum(sittings * (1 - share)).alias("diagonal"),
-            F.sum(F.col("points") - share * F.col("all_points")).alias("rhs"),
-            F.sum(sittings).alias("results"),
-            F.sum("points").alias("points"),
-        )
-    )
-
-    def multiply(means: DataFrame) -> DataFrame:
-        expected = sittings * F.col("value")
-        return (
-            lookup_join(cells, means, ["subject"])
-            .withColumn("rest", expected - share * F.sum(expected).over(student))
-            .groupBy("subject")
-            .agg(F.sum("rest").alias("value"))
-        )
-
-    return equations.join(conjugate_gradients(equations, "subject", multiply), "subject")

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.logs.records import dated, record_counts
@@ -13,14 +13,16 @@ from lectern.plans.lineage import checkpoint
 
 BASELINE_DAYS = 364
 
-_HISTORY_DAYS = 3 * BASELINE_DAYS
 _YEAR_DAYS = 365.25
 _YEARLY_WAVES = 2
-_MIN_DAYS_FOR_WEEKDAYS = 14
-_MIN_DAYS_FOR_TREND = 112
-_MIN_DAYS_FOR_SEASONS = 546
-_PENALTY = 1e-3
-# A day counts for no more than twice a busy day, so that one log storm does not bend the rhythm.
+# The penalty on the coefficients, in days of evidence. It keeps a short history near its mean.
+_PRIOR_DAYS = 1.0
+# Growth and seasons are scaled down, so that they need more evidence than the weekdays do.
+_SLOW_TERM_SCALE = 0.2
+# A day of this age weighs half, and so does an empty day within a silence of this length.
+_HALF_WEIGHT_AGE = 4 * _YEAR_DAYS
+_HALF_WEIGHT_SILENCE = 14
+# A day with over twice the records of a busy day is a storm, and weighs the less the more it has.
 _BUSY_DAY_RANK = 0.9
 _STORM_FACTOR = 2
 
@@ -28,60 +30,77 @@ _STORM_FACTOR = 2
 def daily_volume(records: DataFrame, start: date, days: int) -> DataFrame:
     """The ``actual`` records of each ``day``, counted from ``start``, empty days included.
 
-    It covers three years before ``start``, as negative days, and ``days`` days from it.
+    It runs from the first record, as negative days, until ``days`` days from ``start``. An empty
+    day before the start has the length of the ``silence`` that it is part of, as known by then.
     """
-    day = F.datediff(F.col("logged_at").cast("date"), F.lit(start)).alias("day")
-    counts = record_counts(dated(records), [day], "actual")
-    calendar = records.sparkSession.range(-_HISTORY_DAYS, days, numPartitions=1)
-    calendar = calendar.select(F.col("id").cast("int").alias("day"))
+    day = F.col("day")
+    counted = F.datediff(F.col("logged_at").cast("date"), F.lit(start)).alias("day")
+    counts = record_counts(dated(records), [counted], "actual").where(day < days)
+    coming = records.sparkSession.range(days).select(F.col("id").cast("int").alias("day"))
+    # One window over all days, of which four-digit years have fewer than four million.
+    next_day = F.lead(day, default=days).over(Window.orderBy(day))
+    spans = counts.join(coming, "day", "full").withColumn("gap", next_day - day - 1)
+    after = F.col("after")
     return checkpoint(
-        calendar.join(counts, "day", "left")
-        .fillna(0)
-        .withColumn("log_date", F.date_add(F.lit(start), "day"))
+        spans.withColumn("after", F.explode(F.sequence(F.lit(0), "gap"))).select(
+            (day + after).alias("day"),
+            F.date_add(F.lit(start), day + after).alias("log_date"),
+            F.zeroifnull(F.when(after == 0, F.col("actual"))).alias("actual"),
+            F.when(after > 0, F.col("gap")).otherwise(0).alias("silence"),
+        )
     )
 
 
 def forecast_volume(volume: DataFrame) -> DataFrame:
     """The days of :func:`daily_volume` from its start on, with a ``forecast`` and a ``baseline``.
 
-    The forecast is a Poisson regression on weekday, growth and time of year that learns from the
-    earlier days alone, leaving out those before the log begins. A short history gets fewer terms.
-    The baseline is the mean of the last 364 days.
+    The forecast is one penalised Poisson regression on weekday, growth and time of year, fitted to
+    all earlier days, however many or few. Old days weigh less, as do storms and long silences,
+    such as the decades after a clock that was reset to 1970. Without any history it is 0. The
+    baseline is the mean of the last 364 days.
     """
-    day = F.col("day")
-    past = volume.where(day < 0)
-    first_day, busy_day, baseline = past.agg(
-        F.min(F.when(F.col("actual") > 0, day)),
-        F.percentile(F.nullifzero("actual"), _BUSY_DAY_RANK),
-        F.avg(F.when(day >= -BASELINE_DAYS, F.col("actual"))),
-    ).first()
-    history_days = -(first_day or 0)
-    days = volume.where(day >= -history_days).withColumn("baseline", F.lit(baseline))
-
-    if history_days < _MIN_DAYS_FOR_WEEKDAYS:
-        daily_mean = baseline * BASELINE_DAYS / max(history_days, 1)
-        predicted = days.withColumn("forecast", F.lit(daily_mean))
-    else:
-        terms = _terms(day, history_days)
+    day, actual = F.col("day"), F.col("actual")
+    is_past = day < 0
+    trust = _fading(day, _HALF_WEIGHT_AGE) * _fading(F.col("silence"), _HALF_WEIGHT_SILENCE)
+    evidence, busy_day, recent = (
+        volume.where(is_past)
+        .agg(
+            F.sum(trust),
+            F.percentile(F.nullifzero(actual), _BUSY_DAY_RANK),
+            F.sum(F.when(day >= -BASELINE_DAYS, actual)),
+        )
+        .first()
+    )
+    predicted = volume.withColumn("forecast", F.lit(0.0))
+    if evidence:
+        excess = F.greatest(actual / (_STORM_FACTOR * busy_day), F.lit(1.0))
+        terms = _terms(day)
         assembler = VectorAssembler(inputCols=list(terms), outputCol="features")
-        label = F.least("actual", F.lit(_STORM_FACTOR * busy_day))
-        features = assembler.transform(days.withColumns({**terms, "label": label}))
+        features = assembler.transform(volume.withColumns({**terms, "weight": trust / excess**2}))
         regression = GeneralizedLinearRegression(
-            family="poisson", predictionCol="forecast", regParam=_PENALTY
+            family="poisson",
+            labelCol="actual",
+            weightCol="weight",
+            predictionCol="forecast",
+            regParam=_PRIOR_DAYS / evidence,
         )
-        predicted = regression.fit(features.where(day < 0)).transform(features)
-    return predicted.where(day >= 0).select("log_date", "actual", "forecast", "baseline")
-
-
-def _terms(day: Column, history_days: int) -> dict[str, Column]:
-    terms = {f"weekday_{n}": (F.pmod(day, F.lit(7)) == n).cast("double") for n in range(1, 7)}
-    if history_days >= _MIN_DAYS_FOR_TREND:
-        terms["growth"] = day / _YEAR_DAYS
-    if history_days >= _MIN_DAYS_FOR_SEASONS:
-        for wave in range(1, _YEARLY_WAVES + 1):
-            angle = day * (2 * math.pi * wave / _YEAR_DAYS)
-            terms |= {f"sine_{wave}": F.sin(angle), f"cosine_{wave}": F.cos(angle)}
-    return terms
+        predicted = regression.fit(features.where(is_past)).transform(features)
+    baseline = F.lit((recent or 0) / BASELINE_DAYS).alias("baseline")
+    return predicted.where(~is_past).select("log_date", "actual", "forecast", baseline)
+
+
+def _fading(amount: Column, half: float) -> Column:
+    return 1 / (1 + (amount / half) ** 2)
+
+
+def _terms(day: Column) -> dict[str, Column]:
+    weekdays = {f"weekday_{n}": (F.pmod(day, F.lit(7)) == n).cast("double") for n in range(7)}
+    # In years for recent days, but levelling off, so that a stray ancient day has no leverage.
+    slow = {"growth": F.tanh(day / _HALF_WEIGHT_AGE) * (_HALF_WEIGHT_AGE / _YEAR_DAYS)}
+    for wave in range(1, _YEARLY_WAVES + 1):
+        angle = day * (2 * math.pi * wave / _YEAR_DAYS)
+        slow |= {f"sine_{wave}": F.sin(angle), f"cosine_{wave}": F.cos(angle)}
+    return weekdays | {name: term * _SLOW_TERM_SCALE for name, term in slow.items()}
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:

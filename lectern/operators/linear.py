@@ -1,52 +1,48 @@
-"""Solving a large symmetric positive definite system whose vectors are DataFrames."""
+"""Solving a large symmetric positive definite system whose matrix and vectors are DataFrames."""
 
-from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.plans.lineage import materialize
+from lectern.operators.joins import lookup_join
+from lectern.plans.lineage import checkpoint, scratch_tables
+from lectern.plans.sizes import measure
 
 _MAX_STEPS = 1000
+_VECTORS = ("diagonal", "solution", "residual", "direction")
 
 
-def conjugate_gradients(
-    equations: DataFrame,
-    key: str,
-    multiply: Callable[[DataFrame], DataFrame],
-    tolerance: float = 1e-10,
-) -> DataFrame:
-    """The ``solution`` of ``A x = rhs`` for each ``key``, without ever building ``A``.
+def conjugate_gradients(matrix: DataFrame, rhs: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+    """The ``solution`` of ``A x = b`` for each ``row``.
 
-    ``equations`` has one row per unknown, with its ``rhs`` and the ``diagonal`` entry of ``A``,
-    which serves as preconditioner. ``multiply`` takes a vector as rows of ``key`` and ``value``
-    and returns ``A`` times it in the same shape. The search ends once the residual has shrunk to
-    ``tolerance`` times the right-hand side.
+    ``matrix`` has each non-zero ``entry`` of ``A`` with its ``row`` and ``column``, and ``rhs``
+    each ``row`` with its ``rhs``. The diagonal serves as preconditioner. The search ends once the
+    residual has shrunk to ``tolerance`` times the right-hand side. A step is one pass over the
+    entries and one written table of the vectors.
     """
-    residual, direction = F.col("residual"), F.col("direction")
+    residual, direction, image = map(F.col, ("residual", "direction", "image"))
     scaled = residual / F.col("diagonal")
-    state = materialize(
-        equations.select(key, "diagonal", F.col("rhs").alias("residual"))
-        .withColumns({"solution": F.lit(0.0), "direction": scaled})
-    )
-    norm = _total(state, residual * scaled)
-    goal = norm * tolerance**2
-    for _ in range(_MAX_STEPS):
-        if norm <= goal:
-            return state.select(key, "solution")
-        image = multiply(state.select(key, direction.alias("value")))
-        state = materialize(state.join(image, key))
-        length = norm / _total(state, direction * F.col("value"))
-        state = state.withColumns(
-            {
-                "solution": F.col("solution") + length * direction,
-                "residual": residual - length * F.col("value"),
-            }
-        ).drop("value")
-        last_norm, norm = norm, _total(state, residual * scaled)
-        state = state.withColumn("direction", scaled + norm / last_norm * direction)
+    on_diagonal = F.col("row") == F.col("column")
+    # A row's own vectors come along on its diagonal entry, which saves joining them back.
+    own = [F.max(F.when(on_diagonal, F.col(name))).alias(name) for name in _VECTORS]
+    with scratch_tables(matrix.sparkSession) as store:
+        matrix = store(matrix)
+        start = matrix.where(on_diagonal).join(rhs.select("row", "rhs"), "row")
+        start = start.selectExpr("row", "entry", "0D", "rhs", "rhs / entry").toDF("row", *_VECTORS)
+        state = measure(start, store, norm=F.sum(residual * scaled))
+        norm = state.totals["norm"] or 0.0
+        goal = norm * tolerance**2
+        for _ in range(_MAX_STEPS):
+            if norm <= goal:
+                return checkpoint(state.rows.select("row", "solution"))
+            products = lookup_join(matrix, state.renamed("column", *_VECTORS), ["column"])
+            product = F.sum(F.col("entry") * direction).alias("image")
+            vectors = store(products.groupBy("row").agg(*own, product))
+            length = norm / vectors.agg(F.sum(direction * image)).first()[0]
+            solution, rest = F.col("solution") + length * direction, residual - length * image
+            moved = vectors.withColumns({"solution": solution, "residual": rest})
+            last_norm, norm = norm, moved.agg(F.sum(residual * scaled)).first()[0]
+            turned = moved.withColumn("direction", scaled + norm / last_norm * direction)
+            state = replace(state, rows=turned.drop("image"))
     raise RuntimeError(f"The linear system was not solved within {_MAX_STEPS} steps.")
-
-
-def _total(rows: DataFrame, value: Column) -> float:
-    return rows.agg(F.sum(value)).first()[0] or 0.0

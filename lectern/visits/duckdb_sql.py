@@ -27,8 +27,8 @@ JOIN_AUDIT = f"""
            (SELECT count(*) FROM ({LEFT_JOIN})) AS left_rows,
            (SELECT count(*) FROM ({RIGHT_JOIN})) AS right_rows,
            (SELECT count(*) FROM ({FULL_JOIN})) AS full_rows,
-           (SELECT count(*) FROM site_visits) * (SELECT count(*) FROM site_users)
-               AS cartesian_rows"""
+           ((SELECT count(*) FROM site_visits)::HUGEINT * (SELECT count(*) FROM site_users))
+               ::DECIMAL(38, 0) AS cartesian_rows"""
 
 MONTH_GRID = """
     WITH reports AS (

@@ -33,7 +33,7 @@ def audit(visits: DataFrame, users: DataFrame) -> DataFrame:
     """One row with the unmatched rows of both tables and the size of each kind of join.
 
     It works on row counts per id, so it stays cheap even where the join itself would explode.
-    ``cartesian_rows`` is null if it passes 64 bits, as it does with billions of rows on each side.
+    ``cartesian_rows`` is a decimal, since it passes 64 bits with billions of rows on each side.
     """
     sides = visits.select("user_id", F.lit(True).alias("is_visit")).union(
         users.select("user_id", F.lit(False))
@@ -42,6 +42,11 @@ def audit(visits: DataFrame, users: DataFrame) -> DataFrame:
         F.count_if("is_visit").alias("visit_rows"),
         F.count_if(~F.col("is_visit")).alias("user_rows"),
     )
+    return audit_counts(per_id)
+
+
+def audit_counts(per_id: DataFrame) -> DataFrame:
+    """:func:`audit`, from each ``user_id``'s number of ``visit_rows`` and of ``user_rows``."""
     visit_rows, user_rows = F.col("visit_rows"), F.col("user_rows")
     anonymous = F.col("user_id").isNull()
     matched = ~anonymous & (visit_rows > 0) & (user_rows > 0)
@@ -51,6 +56,7 @@ def audit(visits: DataFrame, users: DataFrame) -> DataFrame:
 
     inner = total(visit_rows * user_rows, matched)
     left, idle = inner + total(visit_rows, ~matched), total(user_rows, ~matched)
+    product = total(visit_rows).cast("decimal(19,0)") * total(user_rows).cast("decimal(19,0)")
     return per_id.agg(
         F.count_if(matched).alias("matched_ids"),
         total(visit_rows, anonymous).alias("anonymous_rows"),
@@ -60,5 +66,5 @@ def audit(visits: DataFrame, users: DataFrame) -> DataFrame:
         left.alias("left_rows"),
         (inner + idle).alias("right_rows"),
         (left + idle).alias("full_rows"),
-        F.try_multiply(total(visit_rows), total(user_rows)).alias("cartesian_rows"),
+        product.cast("decimal(38,0)").alias("cartesian_rows"),
     )

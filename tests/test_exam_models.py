@@ -43,13 +43,20 @@ def test_subject_difficulty(spark, data):
     assert_difficulty(jobs.subject_difficulty(spark, data), results)
 
 
-def test_difficulty_of_too_many_subjects_to_solve_directly(spark):
+def test_difficulty_does_not_depend_on_the_tile_size(spark):
     draw = random.Random(7)
     students = [*range(30), *[999] * 15]
     results = [(draw.choice(students), draw.choice("abc"), str(n % 101)) for n in range(150)]
     results += [(999, "only one student", "12")] * 40
     rows = frame(spark, "student_id long, subject string, score string", results)
-    assert_difficulty(difficulty.subject_difficulty(rows, max_direct_subjects=2), results)
+    assert_difficulty(difficulty.subject_difficulty(rows, tile_subjects=2), results)
+
+
+def test_difficulty_of_several_hundred_subjects(spark):
+    draw = random.Random(8)
+    results = [(draw.randrange(500), f"s{n % 300}", str(draw.randrange(101))) for n in range(3000)]
+    rows = frame(spark, "student_id long, subject string, score string", results)
+    assert_difficulty(difficulty.subject_difficulty(rows), results)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])

@@ -27,3 +27,9 @@ def test_each_join_fills_its_missing_side_and_has_the_audited_size(spark, how):
     users = frame(spark, "site_users", USERS)
     assert_rows(matching.visits_with_users(visits, users, how), JOINED[how])
     assert matching.audit(visits, users).first()[f"{how}_rows"] == len(JOINED[how])
+
+
+def test_the_cartesian_size_is_exact_beyond_64_bits(spark):
+    counts = [(1, 4_000_000_001, 0), (2, 0, 4_000_000_000)]
+    per_id = frame(spark, "user_id long, visit_rows long, user_rows long", counts)
+    assert matching.audit_counts(per_id).first().cartesian_rows == 16_000_000_004_000_000_000

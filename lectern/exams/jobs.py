@@ -19,7 +19,14 @@ from lectern.exams import (
 from lectern.operators.profiling import profile_text_columns
 from lectern.operators.ranking import top_rows
 from lectern.plans.lineage import checkpoint, scratch_folder
-from lectern.sources.inputs import Data, read_like_csv, read_table, without_empty_text
+from lectern.sources.inputs import (
+    Data,
+    read_as_stored,
+    read_as_written,
+    read_like_csv,
+    read_table,
+    without_empty_text,
+)
 
 # The selection of the standard exam reports.
 DEFAULT_SUBJECT = "Modern Art"
@@ -76,9 +83,9 @@ def exam_french_scores_sql(spark: SparkSession, data: Data, subject: str = "Fren
 
 def exam_column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Log the exam file's columns and types, and count what each text column holds."""
-    rows = _as_stored(spark, data)
-    metrics.logger.info("Exam result columns: %s", rows.schema.toDDL())
-    return profile_text_columns(rows.select("subject", "year", "score", "grade"))
+    in_the_file = read_as_stored(spark, data, "exam_results").schema
+    metrics.logger.info("Exam result columns: %s", in_the_file.toDDL())
+    return profile_text_columns(_as_stored(spark, data, "subject", "year", "score", "grade"))
 
 
 def exam_year_pivot(
@@ -158,7 +165,8 @@ def subject_difficulty(spark: SparkSession, data: Data) -> DataFrame:
 
 def exam_validate(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Write the good results as a typed table, and quarantine the rest with a reason."""
-    return validation.validate(_exam_file(spark, data), output or scratch_folder(spark))
+    rows = without_empty_text(read_as_written(spark, data, "exam_results"))
+    return validation.validate(rows, output or scratch_folder(spark))
 
 
 def exam_csv_read(spark: SparkSession, data: Data) -> DataFrame:
@@ -170,7 +178,7 @@ def exam_upload_merge(spark: SparkSession, data: Data, output: str | None = None
     """Upsert the uploads into the table of current results, loading it first if it is new."""
     current = uploads.CurrentResults(spark, output or scratch_folder(spark))
     if not current.exists():
-        current.load(_exam_file(spark, data))
+        current.load(without_empty_text(read_as_written(spark, data, "exam_results")))
     current.merge(read_table(spark, data, "exam_uploads"))
     return current.read()
 

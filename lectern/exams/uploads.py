@@ -3,16 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.plans.lineage import computed_once
+from lectern.operators.joins import narrowed_to
+from lectern.plans.lineage import checkpoint, computed_once
+from lectern.plans.sizes import Measured, measure
 from lectern.sources.raw_files import CSV_DIALECT
 from lectern.sources.schemas import INT, LONG, TEXT, schema_of
-from lectern.sources.stored import SnapshotTable
+from lectern.sources.stored import SnapshotTable, UpsertTable
 
 KEY = ("student_id", "subject", "year")
 FIELDS = (*KEY, "score", "grade")
 UPLOAD_SCHEMA = schema_of(**dict.fromkeys(FIELDS, TEXT))
 
 _HEADER_LINE = 1
+# Up to so many students are named in the scan of the stored table, which can then skip the rest.
+_MAX_PUSHED_STUDENTS = 1000
 # The CSV parser fails on more fields than this, so a line that long loses its surplus beforehand.
 _PARSER_MAX_FIELDS = 20_480
 _WANTED_FIELDS = rf'\A(?:(?:"[^"]*+")*+[^,]*+(?:,|\z)){{{len(FIELDS)}}}'
@@ -43,14 +47,17 @@ class CurrentResults:
 
     Each row remembers the upload line it came from, and only a later line replaces it. Uploads
     may therefore be merged in any order and any number of times. Rows that lack a part of the key
-    go to ``<path>/rejected_results`` and ``<path>/rejected_uploads``.
+    go to ``<path>/rejected_results`` and ``<path>/rejected_uploads``. A merge looks up only the
+    uploaded keys and writes only the rows that change.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        line_schema = schema_of(file_id=LONG, line_no=INT, **dict.fromkeys(FIELDS, TEXT))
-        self._current = SnapshotTable(spark, f"{path}/current")
+        line = {"file_id": LONG, "line_no": INT, **dict.fromkeys(FIELDS, TEXT)}
+        self._current = UpsertTable(spark, f"{path}/current", schema_of(**line, status=TEXT), KEY)
         self.rejected_results = SnapshotTable(spark, f"{path}/rejected_results")
-        self.rejected_uploads = SnapshotTable(spark, f"{path}/rejected_uploads", line_schema)
+        self.rejected_uploads = UpsertTable(
+            spark, f"{path}/rejected_uploads", schema_of(**line), keys=list(line)
+        )
 
     def exists(self) -> bool:
         """Whether the table has been loaded."""
@@ -59,10 +66,11 @@ class CurrentResults:
     def load(self, results: DataFrame) -> None:
         """Start the table afresh from the exam file, where the highest ``result_id`` wins."""
         self.rejected_results.publish(results.where(~_has_key()))
+        number = F.col("result_id").try_cast(LONG)
         latest = (
             results.where(_has_key())
             .groupBy(*KEY)
-            .agg(F.max(F.struct("result_id", "score", "grade")).alias("latest"))
+            .agg(F.max(F.struct(number, "score", "grade")).alias("latest"))
             .select(
                 *[F.col(part).cast(TEXT) for part in KEY],
                 F.lit(None).cast(LONG).alias("file_id"),
@@ -72,27 +80,31 @@ class CurrentResults:
                 F.lit("kept").alias("status"),
             )
         )
-        self._current.publish(latest, "loaded")
+        self._current.replace(latest)
 
     def merge(self, upload_lines: DataFrame) -> None:
         """Upsert uploads, where the highest ``file_id`` and then ``line_no`` wins."""
-        uploads = parse_uploads(upload_lines)
-        rejected = self.rejected_uploads.read().unionByName(uploads.where(~_has_key()))
-        self.rejected_uploads.publish(rejected.distinct())
+        uploads = checkpoint(parse_uploads(upload_lines))
+        self.rejected_uploads.upsert(uploads.where(~_has_key()).distinct(), "rejected")
 
         origin = F.struct("file_id", "line_no", "score", "grade")
-        newest = uploads.where(_has_key()).groupBy(*KEY).agg(F.max(origin).alias("upload"))
-        status = (
-            F.when(F.col("status").isNull(), "inserted")
-            .when(F.col("upload").isNotNull() & (F.col("status") == "kept"), "updated")
-            .otherwise(F.col("status"))
-        )
-        merged = (
-            self._current.read()
-            .join(newest, list(KEY), "full")
-            .select(*KEY, F.greatest(origin, "upload").alias("winner"), status.alias("status"))
+        newest = measure(uploads.where(_has_key()).groupBy(*KEY).agg(F.max(origin).alias("upload")))
+        in_exam_file = F.col("status").isin("kept", "updated")
+        status = F.when(in_exam_file, "updated").otherwise("inserted")
+        changes = (
+            newest.rows.join(self.stored_for(newest), list(KEY), "left")
+            .where(F.col("upload") > origin)
+            .select(*KEY, "upload.*", status.alias("status"))
         )
-        self._current.publish(merged.select(*KEY, "winner.*", "status"), "merged")
+        self._current.upsert(changes, "merged")
+
+    def stored_for(self, keys: Measured) -> DataFrame:
+        """At least the stored rows with these keys, and hardly more where the keys are few."""
+        stored = self._current.read()
+        students = keys.rows.select("student_id").distinct().take(_MAX_PUSHED_STUDENTS + 1)
+        if len(students) <= _MAX_PUSHED_STUDENTS:
+            stored = stored.where(F.col("student_id").isin([row.student_id for row in students]))
+        return narrowed_to(stored, keys, KEY)
 
     def read(self) -> DataFrame:
         """The current results. ``status`` is ``kept``, ``updated`` or ``inserted`` by uploads."""

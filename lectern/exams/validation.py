@@ -6,20 +6,21 @@ from pyspark.sql import functions as F
 from lectern.exams.results import usable_score
 from lectern.functions.numbers import whole_number
 from lectern.operators.counting import without_ids
-from lectern.plans.lineage import computed_once
-from lectern.sources.stored import SnapshotTable
+from lectern.plans.lineage import scratch_tables
+from lectern.sources.stored import TableSet
 
 _CONTENT = ("student_id", "subject", "year", "score", "grade")
 
 
 def validate(results: DataFrame, output: str) -> DataFrame:
-    """Publish every result in one of ``<output>/valid`` and ``<output>/quarantine``.
+    """Publish every result in one of the tables ``valid`` and ``quarantine`` at ``output``.
 
     A result's ``outcome`` is its first fault among ``no_student``, ``no_subject``, ``bad_year``,
-    ``bad_score`` and ``repeat`` (an earlier result reads the same), or else ``ok``. A rerun
-    replaces both tables. Returns each ``result_id`` and outcome as read back from them.
+    ``bad_score`` and ``repeat`` (an earlier result reads the same), or else ``ok``. Fields are
+    judged and stored as written, so ``S-17`` is a student like any other; only the year and score
+    of valid rows become integers. The input is read once, both tables are committed together, and
+    a rerun replaces them. Returns each ``result_id`` and outcome as read back from them.
     """
-    spark = results.sparkSession
     four_digit_year = whole_number(F.col("year")).between(1000, 9999)
     fault = (
         F.when(F.col("student_id").isNull(), "no_student")
@@ -27,18 +28,19 @@ def validate(results: DataFrame, output: str) -> DataFrame:
         .when(~four_digit_year.eqNullSafe(True), "bad_year")
         .when(usable_score(F.col("score")).isNull(), "bad_score")
     )
-    checked = results.withColumn("outcome", computed_once(fault))
-
-    # An aggregate finds the first of equal rows, so a result repeated endlessly is no hot spot.
-    firsts = (
-        checked.where(F.col("outcome").isNull())
-        .groupBy(*_CONTENT)
-        .agg(F.min("result_id").alias("result_id"))
-        .withColumns({name: F.col(name).cast("int") for name in ("year", "score")})
-    )
-    valid = SnapshotTable(spark, f"{output}/valid").publish(firsts.select("result_id", *_CONTENT))
-    others = without_ids(checked, valid, "result_id").fillna("repeat", "outcome")
-    quarantine = SnapshotTable(spark, f"{output}/quarantine").publish(others)
-
-    accepted = valid.select("result_id", F.lit("ok").alias("outcome"))
-    return accepted.union(quarantine.select("result_id", "outcome"))
+    number, row = F.col("result_id").try_cast("long"), F.monotonically_increasing_id()
+    with scratch_tables(results.sparkSession) as store:
+        checked = store(results.withColumns({"outcome": fault, "row": row}))
+        # An aggregate finds the first of equal rows, so a result repeated endlessly is no hot spot.
+        firsts = store(
+            checked.where(F.col("outcome").isNull())
+            .groupBy(*_CONTENT)
+            .agg(F.min(F.struct(number.alias("number"), "result_id", "row")).alias("first"))
+            .select("first.row", "first.result_id", *_CONTENT)
+            .withColumns({name: F.col(name).cast("int") for name in ("year", "score")})
+        )
+        others = without_ids(checked, firsts, "row").fillna("repeat", "outcome")
+        tables = TableSet(results.sparkSession, output)
+        valid, quarantine = tables.publish(valid=firsts.drop("row"), quarantine=others.drop("row"))
+    accepted = valid.select(number, F.lit("ok").alias("outcome"))
+    return accepted.union(quarantine.select(number, "outcome"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lectern import metrics
 from lectern.logs import arrival, errors, forecast, loading, messages, months
-from lectern.plans.lineage import scratch_folder
-from lectern.sources.inputs import Data, read_like_csv, read_table
-from lectern.sources.schemas import split_by_schema
+from lectern.plans.lineage import checkpoint, scratch_folder
+from lectern.sources.inputs import Data, read_as_written, read_like_csv, read_table
+from lectern.sources.schemas import check_schema
 
 
 def _log(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
@@ -34,9 +34,11 @@ def log_month_totals_sql(spark: SparkSession, data: Data) -> DataFrame:
 
     Rows with a null level or datetime break the schema; their number is logged.
     """
-    accepted, broken = split_by_schema(_log(spark, data, "level"), months.LOG_SCHEMA)
-    metrics.report("Log schema check", broken.agg(F.count("*").alias("broken_rows")))
-    return months.month_totals_in_sql(accepted)
+    checked = check_schema(_log(spark, data, "level"), months.LOG_SCHEMA)
+    totals = checkpoint(months.month_totals_in_sql(checked))
+    broken_rows = F.zeroifnull(F.sum("total")).alias("broken_rows")
+    metrics.report("Log schema check", totals.where("broken").agg(broken_rows))
+    return totals.where("NOT broken").drop("broken")
 
 
 def log_level_counts_sql(spark: SparkSession, data: Data) -> DataFrame:
@@ -56,7 +58,7 @@ def log_calendar_rollup(spark: SparkSession, data: Data) -> DataFrame:
 
 def log_load_by_month(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Load the raw log into a typed table split by month, setting bad records aside."""
-    records = read_table(spark, data, "log_records")
+    records = read_as_written(spark, data, "log_records")
     return loading.load_by_month(records, output or scratch_folder(spark))
 
 

@@ -4,36 +4,40 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from lectern.functions.text import empty_to_null
 from lectern.functions.times import month_start
 from lectern.logs.records import dated, with_logged_at
-from lectern.operators.counting import id_runs
-from lectern.sources.schemas import INT, LONG, TEXT, TIME, schema_of
-from lectern.sources.stored import SnapshotTable
+from lectern.operators.counting import id_runs, without_ids
+from lectern.plans.lineage import scratch_tables
+from lectern.sources.schemas import LONG, TEXT, TIME, schema_of
+from lectern.sources.stored import TableSet
 
 
 def load_by_month(records: DataFrame, output: str) -> DataFrame:
-    """Publish the log as ``<output>/records``, split by month, and ``<output>/quarantine``.
+    """Publish the log as the tables ``records``, split by month, and ``quarantine`` at ``output``.
 
-    Each record lands once in one of the two; the quarantine keeps it unchanged beside its
-    ``outcome``, ``bad_time`` or ``no_level``. A rerun replaces both tables. Returns the number
-    and time span of the records per outcome and month, as read back from the written files.
+    Each record lands once in one of the two. Loaded records get typed times; the quarantine keeps
+    a record as written beside its ``outcome``, ``bad_time`` or ``no_level``. The input is read
+    once, both tables are committed together, and a rerun replaces them. Returns the number and
+    time span of the records per outcome and month, as read back from the written files.
     """
-    spark = records.sparkSession
     outcome = (
         F.when(F.col("logged_at").isNull(), "bad_time")
         .when(empty_to_null(F.col("level")).isNull(), "no_level")
         .otherwise("loaded")
     )
     month = month_start(F.col("logged_at")).alias("month_start")
-    judged = with_logged_at(records).withColumn("outcome", outcome)
     is_loaded = F.col("outcome") == "loaded"
-    good = judged.where(is_loaded).drop("datetime", "outcome").distinct().select("*", month)
-    bad = judged.where(~is_loaded).drop("logged_at").distinct()
-
-    loaded = SnapshotTable(spark, f"{output}/records").publish(good, partition_by=["month_start"])
-    set_aside = SnapshotTable(spark, f"{output}/quarantine").publish(bad)
+    typed = {"received_at": F.col("received_at").try_cast(TIME), "month_start": month}
+    with scratch_tables(records.sparkSession) as store:
+        judged = store(with_logged_at(records.distinct()).withColumn("outcome", outcome))
+        loaded, set_aside = TableSet(records.sparkSession, output).publish(
+            records=judged.where(is_loaded).drop("datetime", "outcome").withColumns(typed),
+            quarantine=judged.where(~is_loaded).drop("logged_at"),
+            partition_by=["month_start"],
+        )
 
     written = loaded.select(F.lit("loaded").alias("outcome"), "logged_at").union(
         with_logged_at(set_aside).select("outcome", "logged_at")
@@ -46,47 +50,63 @@ def load_by_month(records: DataFrame, output: str) -> DataFrame:
 
 
 class MonthCounts:
-    """A stored table of records per level and month, kept current one batch at a time."""
+    """A stored table of records per level and month, kept current one batch at a time.
+
+    Each commit holds the ``counts`` and the ``ids`` of the records that its batch has brought.
+    """
 
     # The month is stored as a time because Spark refuses to write dates before 1582 to Parquet.
     _SCHEMA = schema_of(
-        level=TEXT, month_start=TIME, total=LONG, batches=INT, last_received_at=TIME
+        level=TEXT, month_start=TIME, total=LONG, batches=ArrayType(TEXT), last_received_at=TIME
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path, self._SCHEMA)
+        self._tables = TableSet(spark, path)
 
     def merge(self, batch: DataFrame, batch_name: str) -> bool:
-        """Add a batch's dated records to the counts, unless a batch of that name is already in.
+        """Add those of a batch's dated records that it has not brought before.
 
-        The counts and the batch's name are committed together, so a stop never separates them.
-        All deliveries of a record must be in the same batch. Returns whether anything was done.
+        A batch that is offered unchanged is passed over, and one that has grown adds only its new
+        records and still counts as one batch. Counts and ids are committed together, so a stop
+        never separates them. All deliveries of a record must be in the batch of one name. Returns
+        whether anything was written.
         """
-        if self._table.versions.has(batch_name):
+        rows, checksum = batch.agg(F.count("*"), F.bit_xor(F.xxhash64("record_id"))).first()
+        label = f"{rows}.{(checksum or 0) % 2**64:016x}-{batch_name}"
+        if self._tables.versions.has(label):
             return False
+        ids, versions = batch.select("record_id"), self._tables.versions.committed()
+        if earlier := [each for each in versions if each.label.partition("-")[2] == batch_name]:
+            held = self._tables.read("ids", ids.schema, earlier[-1])
+            batch = without_ids(batch, held, "record_id")
+            ids = held.union(batch.select("record_id"))
+        self._tables.publish(label, counts=self._with_batch(batch, batch_name), ids=ids)
+        return True
+
+    def _with_batch(self, batch: DataFrame, batch_name: str) -> DataFrame:
         month = month_start(F.col("logged_at")).cast(TIME).alias("month_start")
         latest = F.max("received_at").alias("received_at")
         added = (
             id_runs(dated(batch), ["level", month], "record_id", latest)
             .groupBy("level", "month_start")
-            .agg(F.sum("ids"), F.lit(1), latest)
+            .agg(F.sum("ids"), F.lit([batch_name]), latest)
         )
-        merged = (
-            self._table.read()
+        return (
+            self._tables.read("counts", self._SCHEMA)
             .union(added)
             .groupBy("level", "month_start")
             .agg(
                 F.sum("total").alias("total"),
-                F.sum("batches").cast(INT).alias("batches"),
+                F.array_distinct(F.flatten(F.collect_list("batches"))).alias("batches"),
                 F.max("last_received_at").alias("last_received_at"),
             )
         )
-        self._table.publish(merged, batch_name)
-        return True
 
     def read(self) -> DataFrame:
         """The current counts, with how many batches added to each and their latest arrival."""
-        return self._table.read().withColumn("month_start", F.col("month_start").cast("date"))
+        return self._tables.read("counts", self._SCHEMA).withColumns(
+            {"month_start": F.col("month_start").cast("date"), "batches": F.size("batches")}
+        )
 
 
 def yearly_batches(records: DataFrame) -> Iterator[tuple[str, DataFrame]]:

@@ -68,16 +68,20 @@ def level_counts_in_sql(records: DataFrame) -> DataFrame:
     return numbered_report(counts, ["level"], counts.columns)
 
 
-def month_totals_in_sql(records: DataFrame) -> DataFrame:
-    """Offer the log to SQL as ``log_data``, and count its rows per level and month name."""
-    spark = records.sparkSession
-    records.createOrReplaceTempView(LOG_VIEW)
+def month_totals_in_sql(checked: DataFrame) -> DataFrame:
+    """Count the rows per level and month name, with the ``broken`` ones apart, in one pass.
+
+    The other rows are offered to SQL as ``log_data``.
+    """
+    spark = checked.sparkSession
+    checked.where("NOT broken").drop("broken").createOrReplaceTempView(LOG_VIEW)
     register_month_name(spark)
     return spark.sql(
-        f"""
-        WITH labelled AS (SELECT level, month_name_of(datetime) AS month FROM {LOG_VIEW})
-        SELECT level, month, count(*) AS total FROM labelled GROUP BY level, month
         """
+        WITH labelled AS (SELECT broken, level, month_name_of(datetime) AS month FROM {checked})
+        SELECT broken, level, month, count(*) AS total FROM labelled GROUP BY broken, level, month
+        """,
+        checked=checked,
     )
 
 

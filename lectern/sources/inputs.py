@@ -67,6 +67,12 @@ def read_table(spark: SparkSession, data: Data, name: str, *columns: str) -> Dat
     Only the columns asked for have to exist; :class:`MissingColumnError` names those that don't.
     A raw field that cannot be read as its declared type is null.
     """
+    rows, schema = read_as_written(spark, data, name, *columns), TABLES[name].schema
+    return rows.select(*[F.col(each).try_cast(schema[each].dataType) for each in rows.columns])
+
+
+def read_as_written(spark: SparkSession, data: Data, name: str, *columns: str) -> DataFrame:
+    """:func:`read_table` without the casts: a raw file's fields stay text, and nothing is lost."""
     inputs, table = Inputs.of(data), TABLES[name]
     wanted = list(columns) or table.schema.names
     path = inputs.locate(spark, name)
@@ -76,8 +82,7 @@ def read_table(spark: SparkSession, data: Data, name: str, *columns: str) -> Dat
     missing = [column for column in wanted if column not in rows.columns]
     if missing:
         raise MissingColumnError(f"The input {name} at {path} lacks: {', '.join(missing)}.")
-    typed = [F.col(column).try_cast(table.schema[column].dataType) for column in wanted]
-    return rows.select(*typed)
+    return rows.select(*wanted)
 
 
 def read_as_stored(spark: SparkSession, data: Data, name: str) -> DataFrame:

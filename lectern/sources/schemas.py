@@ -77,8 +77,8 @@ TABLES = {
 }
 
 
-def split_by_schema(rows: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """The rows that fit a schema, cast to it, and the rows that break it, unchanged.
+def check_schema(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows cast to a schema, each with whether it is ``broken``.
 
     A row breaks the schema with a value that cannot be cast or a null in a non-nullable column.
     """
@@ -87,5 +87,4 @@ def split_by_schema(rows: DataFrame, schema: StructType) -> tuple[DataFrame, Dat
         typed[field.name].isNull() & (F.col(field.name).isNotNull() | F.lit(not field.nullable))
         for field in schema
     ]
-    broken = reduce(or_, faults)
-    return rows.where(~broken).withColumns(typed).select(*typed), rows.where(broken)
+    return rows.select(*typed.values(), reduce(or_, faults).alias("broken"))

@@ -7,9 +7,13 @@ A table must have only one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,31 +52,38 @@ class Versions:
         """Whether a write with this label has finished."""
         return any(version.label == label for version in self._committed_like(f"v*-{label}"))
 
-    def write(
-        self,
-        rows: DataFrame,
-        label: str,
-        file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
-    ) -> Version:
-        """Write and commit the next version. Leftovers of a stopped write are passed over."""
+    @contextmanager
+    def begin(self, label: str) -> Iterator[Version]:
+        """The next version, to be written within a ``with`` block and committed at its end.
+
+        Leftovers of a stopped write are passed over.
+        """
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label holds only letters, digits, '_', '.' and '-': {label!r}")
         begun = _parse_versions(filesystem.glob(self._spark, f"{self._path}/v*"))
         number = begun[-1].number + 1 if begun else 1
         folder = filesystem.OwnFolder(self._spark, f"{self._path}/v{number:06d}-{label}")
         self._own[number] = folder
-        if partition_by:
-            # Gathers small partitions into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.save(folder.path, file_format, "append", list(partition_by))
+        yield Version(number, label, folder.path)
         filesystem.touch(self._spark, f"{folder.path}/{_MARKER}")
-        return Version(number, label, folder.path)
 
-    def discard_before(self, version: Version) -> None:
-        """Remove the older versions that this object wrote. Those of earlier runs stay."""
-        for number in [number for number in self._own if number < version.number]:
-            self._own.pop(number).remove()
+    def write(
+        self,
+        rows: DataFrame,
+        label: str,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+    ) -> Version:
+        """Write and commit the next version."""
+        with self.begin(label) as version:
+            _save(rows, version.path, file_format, partition_by)
+        return version
+
+    def discard(self, versions: Collection[Version]) -> None:
+        """Remove those of the versions that this object wrote. Those of earlier runs stay."""
+        for version in versions:
+            if version.number in self._own:
+                self._own.pop(version.number).remove()
 
     def _committed_like(self, pattern: str) -> list[Version]:
         markers = filesystem.glob(self._spark, f"{self._path}/{pattern}/{_MARKER}")
@@ -84,11 +95,42 @@ def _parse_versions(paths: Sequence[str]) -> list[Version]:
     return sorted(Version(int(match[1]), match[2], match[0]) for match in matches)
 
 
+def _save(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str]) -> None:
+    if partition_by:
+        # Gathers small partitions into few files and splits large ones over many tasks.
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.save(path, file_format, "append", list(partition_by))
+
+
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 
-class SnapshotTable:
+class _Table:
+    def __init__(self, spark: SparkSession, path: str):
+        self.versions = Versions(spark, path)
+        self._spark = spark
+        self._path = path
+
+    def current(self) -> Version | None:
+        """The latest version. Its folder holds ordinary files for any other tool."""
+        return max(self.versions.committed(), default=None)
+
+    def superseded(self) -> list[Version]:
+        """The versions that are no longer read, oldest first. Their folders are safe to remove."""
+        return self.versions.committed()[:-1]
+
+    def prune(self, spare: int = 0) -> list[Version]:
+        """Remove the superseded versions that this object wrote, and return those still there.
+
+        The latest ``spare`` of them stay for readers still at work, and so do those of other runs.
+        """
+        superseded = self.superseded()
+        self.versions.discard(superseded[: max(0, len(superseded) - spare)])
+        return self.superseded()
+
+
+class SnapshotTable(_Table):
     """A table that each write replaces as a whole.
 
     With a ``schema``, a table that was never written reads as empty.
@@ -101,16 +143,10 @@ class SnapshotTable:
         schema: StructType | None = None,
         file_format: str = "parquet",
     ):
-        self.versions = Versions(spark, path)
-        self._spark = spark
-        self._path = path
+        super().__init__(spark, path)
         self._schema = schema
         self._format = file_format
 
-    def current(self) -> Version | None:
-        """The version that readers see. Its folder holds ordinary files for any other tool."""
-        return max(self.versions.committed(), default=None)
-
     def read(self) -> DataFrame:
         """The rows of the current version."""
         current = self.current()
@@ -120,50 +156,128 @@ class SnapshotTable:
             raise FileNotFoundError(f"Nothing has been published at {self._path}.")
         return _no_rows(self._spark, self._schema)
 
+    def publish(self, rows: DataFrame, label: str = "full") -> DataFrame:
+        """Make ``rows`` the table's content, and return them as read back from its files."""
+        version = self.versions.write(rows, label, self._format)
+        return self._spark.read.load(version.path, self._format, rows.schema)
+
+    def keep_latest(self, versions: int) -> None:
+        """Discard this object's own versions, except for so many of the table's latest."""
+        self.prune(spare=versions - 1)
+
+
+class TableSet(_Table):
+    """Named tables that each write replaces together, as subfolders of one version."""
+
     def publish(
-        self, rows: DataFrame, label: str = "full", partition_by: Sequence[str] = ()
+        self, label: str = "full", partition_by: Sequence[str] = (), **tables: DataFrame
+    ) -> list[DataFrame]:
+        """Commit all the tables or none, and return them as read back from their files.
+
+        A table is split into folders by those ``partition_by`` columns that it has.
+        """
+        with self.versions.begin(label) as version:
+            for name, rows in tables.items():
+                split = [column for column in partition_by if column in rows.columns]
+                _save(rows, f"{version.path}/{name}", "parquet", split)
+        return [
+            self.read(name, rows.schema, version).select(*rows.columns)
+            for name, rows in tables.items()
+        ]
+
+    def read(
+        self, name: str, schema: StructType | None = None, version: Version | None = None
     ) -> DataFrame:
-        """Make ``rows`` the table's content, and return them as read back from its files."""
-        version = self.versions.write(rows, label, self._format, partition_by)
-        return self._spark.read.load(version.path, self._format, rows.schema).select(*rows.columns)
+        """A table of the current or a given version. With a ``schema``, none reads as empty."""
+        if version := version or self.current():
+            return self._spark.read.load(f"{version.path}/{name}", "parquet", schema)
+        if schema is None:
+            raise FileNotFoundError(f"Nothing has been published at {self._path}.")
+        return _no_rows(self._spark, schema)
 
-    def keep_latest(self, count: int) -> None:
-        """Discard this object's own versions, except for the table's latest ``count``."""
-        kept = self.versions.committed()[-count:]
-        if kept:
-            self.versions.discard_before(kept[0])
 
+class _Layer(NamedTuple):
+    version: Version
+    tier: int
+    path: str
 
-class AppendTable:
-    """A table that each write adds rows to, split into folders by one column."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str):
-        self.versions = Versions(spark, path)
-        self._spark = spark
-        self._path = path
-        self._schema = schema
-        self._partition = partition
+class PartitionedTable(_Table):
+    """A table split by an integer column, of which a write touches only its own partitions.
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows that hold the schema's columns and the partition column."""
-        self.versions.write(rows, label, partition_by=[self._partition])
+    Each write adds a layer to these partitions. When one has ``fan_in`` layers of a tier, they are
+    written as one layer of the next, which supersedes all lower layers before it. So the folders
+    of a partition, and the rewrites of a row, grow only with the logarithm of the writes.
+    """
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition: str, fan_in: int = 8
+    ):
+        super().__init__(spark, path)
+        self._schema = schema
+        self._partition = partition
+        self._fan_in = fan_in
+
+    def append(self, rows: DataFrame, partitions: Collection[int], label: str) -> None:
+        """Add rows of the given partitions; they hold the schema's and the partition column."""
+        tiers = dict.fromkeys(partitions, 0)
+        for value, layers in self._layers(partitions).items():
+            taken = [layer.tier for layer in layers]
+            tiers[value] = next(tier for tier in count() if taken.count(tier) < self._fan_in - 1)
+            if absorbed := [layer for layer in layers if layer.tier < tiers[value]]:
+                earlier = self._rows(absorbed).withColumn(self._partition, F.lit(value))
+                rows = rows.unionByName(earlier)
+        self._write(rows, tiers, label)
+
+    def replace(self, rows: DataFrame, partitions: Collection[int], label: str) -> None:
+        """Like :meth:`append`, but a partition that gets rows loses those that it had."""
+        above = {value: layers[0].tier + 1 for value, layers in self._layers(partitions).items()}
+        self._write(rows, dict.fromkeys(partitions, 0) | above, label)
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The schema's columns of all rows, or of those in some partitions only."""
+        return self._rows([each for layers in self._layers(partitions).values() for each in layers])
+
+    def superseded(self) -> list[Version]:
+        """The versions, but for the latest, of which no layer is read any longer."""
+        live = {layer.version for layers in self._layers(None).values() for layer in layers}
+        return [version for version in super().superseded() if version not in live]
+
+    def _write(self, rows: DataFrame, tiers: Mapping[int, int], label: str) -> None:
+        pairs = ", ".join(f"{value}L, {tier}" for value, tier in tiers.items() if tier)
+        tier = F.expr(f"cast(map({pairs}) AS map<long, int>)")[F.col(self._partition)]
+        rows = rows.withColumn("tier", F.zeroifnull(tier))
+        version = self.versions.write(rows, label, partition_by=[self._partition, "tier"])
+        if version.number % self._fan_in == 0:
+            self.prune(spare=self._fan_in)
+
+    def _layers(self, partitions: Collection[int] | None) -> dict[int, list[_Layer]]:
+        """The layers that are read of each partition, oldest and highest first."""
         wanted = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
-        committed = {version.path for version in self.versions.committed()}
-        folders = filesystem.glob(self._spark, f"{self._path}/v*/{self._partition}={wanted}")
-        folders = [folder for folder in folders if folder.rpartition("/")[0] in committed]
-        if not folders:
+        committed = {version.path: version for version in self.versions.committed()}
+        pattern, found = f"{self._path}/v*/{self._partition}={wanted}/tier=*", []
+        for path in filesystem.glob(self._spark, pattern):
+            folder, *parts = path.rsplit("/", 2)
+            value, tier = (int(part.partition("=")[2]) for part in parts)
+            if folder in committed:
+                found.append((_Layer(committed[folder], tier, path), value))
+        live = defaultdict(list)
+        for layer, value in sorted(found):
+            live[value] = [*(each for each in live[value] if each.tier >= layer.tier), layer]
+        return live
+
+    def _rows(self, layers: Sequence[_Layer]) -> DataFrame:
+        if not layers:
             return _no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return self._spark.read.schema(self._schema).parquet(*[layer.path for layer in layers])
 
 
-class UpsertTable:
+class UpsertTable(_Table):
     """A keyed table whose writes hold only the changed rows.
 
     Reading lays the recent changes over the last full copy. After ``compact_after`` writes a new
     full copy is made, so a write costs about as much as its changes, whatever the table's size.
+    Full copies are sorted by key, so that a filter on the first key column skips most of one.
     """
 
     _FULL_COPY = "compacted"
@@ -176,8 +290,7 @@ class UpsertTable:
         keys: Sequence[str],
         compact_after: int = 20,
     ):
-        self.versions = Versions(spark, path)
-        self._spark = spark
+        super().__init__(spark, path)
         types = {field.name: field.dataType for field in schema}
         self._stored_schema = schema_of(**types, _removed=BooleanType())
         self._keys = list(keys)
@@ -190,11 +303,19 @@ class UpsertTable:
             gone = removed.select(*self._keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self.versions.write(changes.to(self._stored_schema), label)
-        live = self._live_versions()
-        if len(live) > self._compact_after:
-            self.versions.write(self.read().withColumn("_removed", F.lit(False)), self._FULL_COPY)
-            # The versions just compacted stay until next time, for readers still at work.
-            self.versions.discard_before(live[0])
+        if len(self._live_versions()) > self._compact_after:
+            # The versions about to be compacted stay until next time, for readers still at work.
+            self.prune()
+            self.replace(self.read())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
+        stored = rows.withColumn("_removed", F.lit(False)).to(self._stored_schema)
+        self.versions.write(stored.sort(*self._keys), self._FULL_COPY)
+
+    def superseded(self) -> list[Version]:
+        """The versions before the last full copy."""
+        return sorted(set(self.versions.committed()) - set(self._live_versions()))
 
     def read(self) -> DataFrame:
         """The latest row of every key that has not been removed."""

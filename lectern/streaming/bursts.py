@@ -3,62 +3,46 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.functions.times import HOUR_SECONDS
+from lectern.functions.times import DAY_SECONDS
 from lectern.logs.errors import as_bursts, as_runs, error_deliveries
-from lectern.operators.joins import lookup_join
 from lectern.operators.sequences import merge_runs
 from lectern.plans.lineage import checkpoint
-from lectern.sources.stored import UpsertTable
+from lectern.sources.stored import PartitionedTable
 from lectern.streaming.runner import LiveTable
 
 
 def live_error_bursts(
-    records: DataFrame, folder: str, gap_seconds: int, min_errors: int
+    records: DataFrame, folder: str, gap_seconds: int, min_errors: int, period_days: int = 7
 ) -> LiveTable:
     """Each source's bursts so far, equal to those that one batch over all records would find.
 
-    The table keeps every run of errors, since a short one may still grow into a burst. A batch
-    replaces only the stored runs near its own errors, by their union with these errors. The
-    stream's state holds the errors seen, so that a redelivered one is not counted twice.
+    ``<folder>/seen`` holds the errors counted, so that a redelivered one is known by its id, and
+    ``<folder>/table`` every run of errors, since a short one may still grow into a burst. Both are
+    split into periods of ``period_days``, and a batch reads and writes only the periods of its own
+    errors; the stream itself keeps no state. Runs that cross into the next period are stored in
+    pieces and united on reading.
     """
-    errors = as_runs(_first_seen(error_deliveries(records)))
-    table = UpsertTable(records.sparkSession, f"{folder}/table", errors.schema, ["source", "start"])
-
-    def merge(batch: DataFrame, label: str) -> None:
-        fresh = merge_runs(batch, ["source"], gap_seconds)
-        if not table.versions.committed():
-            table.upsert(fresh, label)
-            return
-        fresh = checkpoint(fresh)
-        nearby = checkpoint(_runs_near(table.read(), fresh, gap_seconds))
-        united = merge_runs(fresh.unionByName(nearby), ["source"], gap_seconds)
-        table.upsert(united, label, removed=nearby)
-
-    def bursts() -> DataFrame:
-        return as_bursts(table.read(), min_errors)
-
-    return LiveTable(errors, "update", folder, table.versions, merge, bursts)
 
+    def period_of(second: str) -> Column:
+        return F.floor(F.col(second) / (period_days * DAY_SECONDS)).alias("period")
 
-def _first_seen(stream: DataFrame) -> DataFrame:
-    """Each different row of a stream, as an update of only the batch that first brings it.
+    spark, errors = records.sparkSession, error_deliveries(records)
+    seen_schema = errors.withColumn("batch", F.lit("")).schema
+    seen = PartitionedTable(spark, f"{folder}/seen", seen_schema, "period")
+    runs = PartitionedTable(spark, f"{folder}/table", as_runs(errors).schema, "period")
 
-    A stream's own ``distinct`` sends all copies of a row to one task. An aggregate combines them
-    before the shuffle, and the time of a batch, which is kept across restarts, tells what is new.
-    """
-    is_new = (F.min("batch") == F.max("batch")).alias("is_new")
-    seen = stream.withColumn("batch", F.current_timestamp()).groupBy(*stream.columns).agg(is_new)
-    return seen.where("is_new").drop("is_new")
-
-
-def _runs_near(stored: DataFrame, fresh: DataFrame, gap_seconds: int) -> DataFrame:
-    """The stored runs that lie in a clock hour which a fresh run of their source can reach."""
+    def merge(batch: DataFrame, label: str) -> None:
+        batch = checkpoint(batch.distinct().select("*", period_of("second")))
+        periods = batch.agg(F.collect_set("period")).first()[0]
+        # Errors carry their batch's name, so a batch offered again finds the same ones new.
+        earlier = seen.read(periods).where(F.col("batch") != label)
+        new = checkpoint(batch.join(earlier, "record_id", "left_anti"))
+        if not seen.versions.has(label):
+            seen.append(new.withColumn("batch", F.lit(label)), periods, label)
+        pieces = runs.read(periods).union(as_runs(new)).select("*", period_of("start"))
+        runs.replace(merge_runs(pieces, ["source", "period"], gap_seconds), periods, label)
 
-    def hours(margin: int) -> Column:
-        first = F.floor((F.col("start") - margin) / HOUR_SECONDS)
-        last = F.floor((F.col("end") + margin) / HOUR_SECONDS)
-        return F.explode(F.sequence(first, last)).alias("hour")
+    def bursts() -> DataFrame:
+        return as_bursts(merge_runs(runs.read(), ["source"], gap_seconds), min_errors)
 
-    reached = fresh.select("source", hours(gap_seconds)).distinct()
-    near = lookup_join(stored.select("*", hours(0)), reached, ["source", "hour"])
-    return near.drop("hour").distinct()
+    return LiveTable(errors, "append", folder, runs.versions, merge, bursts)

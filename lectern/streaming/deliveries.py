@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lectern.logs.records import with_logged_at
 from lectern.sources.schemas import LONG, TEXT, TIME, schema_of
-from lectern.sources.stored import AppendTable
+from lectern.sources.stored import PartitionedTable
 from lectern.streaming.runner import LiveTable
 
 RECORD_SCHEMA = schema_of(record_id=LONG, source=TEXT, level=TEXT, logged_at=TIME, received_at=TIME)
@@ -18,20 +18,19 @@ def live_first_deliveries(records: DataFrame, folder: str) -> LiveTable:
 
     The table itself is the memory of what has been seen, so the stream keeps no state that grows
     with the log. A redelivery carries the original ``received_at``; a batch is therefore checked
-    only against the ids stored for its own months and within its own range of ids.
+    only against the ids stored for its own months and within its own range of ids. Each month
+    is compacted as its batches pile up.
     """
-    table = AppendTable(records.sparkSession, f"{folder}/table", RECORD_SCHEMA, _PARTITION)
+    table = PartitionedTable(records.sparkSession, f"{folder}/table", RECORD_SCHEMA, _PARTITION)
     month = F.coalesce(F.year("received_at") * 100 + F.month("received_at"), F.lit(0))
 
     def append_new(batch: DataFrame, label: str) -> None:
         new = with_logged_at(batch).select(*RECORD_SCHEMA.names, _PARTITION).distinct()
-        if table.versions.committed():
-            months, lowest, highest = batch.agg(
-                F.collect_set(_PARTITION), F.min("record_id"), F.max("record_id")
-            ).first()
-            stored = table.read(months).where(F.col("record_id").between(lowest, highest))
-            new = new.join(stored, "record_id", "left_anti")
-        table.append(new, label)
+        months, lowest, highest = batch.agg(
+            F.collect_set(_PARTITION), F.min("record_id"), F.max("record_id")
+        ).first()
+        stored = table.read(months).where(F.col("record_id").between(lowest, highest))
+        table.append(new.join(stored, "record_id", "left_anti"), months, label)
 
     updates = records.withColumn(_PARTITION, month)
     return LiveTable(updates, "append", folder, table.versions, append_new, table.read)

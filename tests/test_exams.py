@@ -2,16 +2,27 @@
 
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 
 from lectern.exams import correlations, duckdb_sql, jobs, summaries
 from lectern.exams.uploads import CurrentResults, parse_uploads
 from lectern.operators.pivots import TooManyValuesError
+from lectern.plans.inspection import plan_text
+from lectern.plans.settings import settings
+from lectern.plans.sizes import measure
 from lectern.sources import filesystem
 from lectern.sources.inputs import read_like_csv, read_table
-from lectern.sources.stored import SnapshotTable
+from lectern.sources.stored import SnapshotTable, TableSet
 from tests.odd_tables import EXAM_RESULTS
-from tests.support import assert_matches_sql, assert_rows, frame, tuples, write_tables
+from tests.support import (
+    NO_COALESCING,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -50,6 +61,22 @@ def test_the_profile_reports_the_columns(spark, odd, caplog):
     assert "student_id BIGINT,subject STRING" in caplog.text
 
 
+def test_raw_fields_are_reported_judged_and_stored_as_written(spark, tmp_path, caplog):
+    lines = ["result_id,student_id,subject,year,score,grade,room", "8,S-17,Art,2007,absent,,a"]
+    lines += ["10,017,Art,2007,50,C,a", "9,017,Art,2007,50,C,b", "11,17,Art,2007,50,C,a"]
+    (tmp_path / "exam_results.csv").write_text("\n".join([*lines, "12,S-17,Art,2007,50,C,a"]))
+    with caplog.at_level(logging.INFO, "lectern"):
+        jobs.exam_column_profile(spark, str(tmp_path))
+    assert "student_id STRING" in caplog.text and "room STRING" in caplog.text
+
+    outcomes = jobs.exam_validate(spark, str(tmp_path), str(tmp_path / "checked"))
+    assert_rows(outcomes, [(8, "bad_score"), (9, "ok"), (10, "repeat"), (11, "ok"), (12, "ok")])
+    tables = TableSet(spark, str(tmp_path / "checked"))
+    assert_rows(tables.read("valid").select("student_id"), [("017",), ("17",), ("S-17",)])
+    set_aside = ("8", "S-17", "Art", "2007", "absent", None, "bad_score")
+    assert set_aside in tuples(tables.read("quarantine")) and len(tables.versions.committed()) == 1
+
+
 def test_a_mean_of_exactly_a_half_goes_away_from_zero(spark):
     scores = [("up", "1.00"), ("up", "1.01"), ("down", "-0.1"), ("down", "-0.15")]
     rows = frame(spark, "year string, subject string, score string", [("2004", *s) for s in scores])
@@ -80,8 +107,8 @@ def test_correlations_do_not_depend_on_the_tile_size(spark, sample):
 def test_validating_twice_stores_each_result_once(spark, odd, tmp_path):
     for _ in range(2):
         jobs.exam_validate(spark, odd, str(tmp_path))
-    valid = SnapshotTable(spark, str(tmp_path / "valid")).read()
-    quarantine = SnapshotTable(spark, str(tmp_path / "quarantine")).read()
+    valid = TableSet(spark, str(tmp_path)).read("valid")
+    quarantine = TableSet(spark, str(tmp_path)).read("quarantine")
     assert sorted(ids(valid) + ids(quarantine)) == sorted(row[0] for row in EXAM_RESULTS)
     assert {("year", "int"), ("score", "int")} <= set(valid.dtypes)
     as_read = set(tuples(read_like_csv(spark, odd, "exam_results")))
@@ -119,6 +146,25 @@ def test_uploads_may_be_merged_in_any_order_and_again(spark, odd, tmp_path):
     assert ids(current.rejected_results.read()) == keyless
 
 
+def test_a_small_upload_reads_and_writes_little_of_a_large_table(spark, tmp_path):
+    fields = ["id AS student_id", "'Art' AS subject", "'2007' AS year", "'50' AS score"]
+    current = CurrentResults(spark, str(tmp_path))
+    with settings(spark, NO_COALESCING):
+        current.load(spark.range(50_000).selectExpr("id AS result_id", *fields, "'C' AS grade"))
+    for _ in range(2):
+        current.merge(frame(spark, "exam_uploads", [(1, 2, "777,Art,2007,90,A")]))
+    merges = sorted(tmp_path.glob("current/*-merged"))
+    assert [spark.read.parquet(str(merge)).count() for merge in merges] == [1, 0]
+
+    key = frame(spark, "student_id string, subject string, year string", [("777", "Art", "2007")])
+    stored = current.stored_for(measure(key))
+    assert "EqualTo(student_id,777)" in plan_text(stored)
+    assert_rows(stored.select("score", "status"), [("90", "updated")])
+    files = tmp_path.glob("current/*-compacted/*.parquet")
+    ranges = [pq.read_metadata(file).row_group(0).column(2).statistics for file in files]
+    assert sorted(each.min <= "777" <= each.max for each in ranges) == [False] * 7 + [True]
+
+
 def test_a_merge_stopped_before_its_commit_changes_nothing(spark, odd, tmp_path, monkeypatch):
     touch = filesystem.touch
 

@@ -14,7 +14,7 @@ from lectern.sources.inputs import (
     read_table,
 )
 from lectern.sources.raw_files import write_csv
-from lectern.sources.schemas import INT, schema_of, split_by_schema
+from lectern.sources.schemas import INT, check_schema, schema_of
 from tests.support import assert_rows, frame, tuples
 
 
@@ -71,13 +71,10 @@ def test_missing_inputs_and_columns_are_named(spark, tmp_path):
 
 def test_nulls_break_a_schema_only_where_it_forbids_them(spark):
     rows = frame(spark, "level string, datetime string", [("", ""), (None, "x"), ("WARN", None)])
-    accepted, broken = split_by_schema(rows, LOG_SCHEMA)
-    assert_rows(accepted, [("", "")])
-    assert_rows(broken, [(None, "x"), ("WARN", None)])
+    checked = [("", "", False), (None, "x", True), ("WARN", None, True)]
+    assert_rows(check_schema(rows, LOG_SCHEMA), checked)
 
 
 def test_values_of_the_wrong_type_break_a_schema(spark):
     rows = frame(spark, "n string", [("1",), ("one",), (None,)])
-    accepted, broken = split_by_schema(rows, schema_of(n=INT))
-    assert_rows(accepted, [(1,), (None,)])
-    assert_rows(broken, [("one",)])
+    assert_rows(check_schema(rows, schema_of(n=INT)), [(1, False), (None, True), (None, False)])

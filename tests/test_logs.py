@@ -7,7 +7,7 @@ import pytest
 
 from lectern.logs import duckdb_sql, jobs, loading
 from lectern.sources.inputs import Inputs, read_table
-from lectern.sources.stored import SnapshotTable
+from lectern.sources.stored import TableSet
 from tests.odd_tables import LOG_RECORDS
 from tests.support import (
     ask_duckdb,
@@ -46,13 +46,38 @@ def test_loading_twice_stores_each_record_once(spark, odd, tmp_path):
     for _ in range(2):
         summary = jobs.log_load_by_month(spark, odd, str(tmp_path))
     assert_matches_sql(summary, duckdb_sql.LOAD_SUMMARY, odd)
-    loaded = SnapshotTable(spark, str(tmp_path / "records")).read()
-    quarantined = tuples(SnapshotTable(spark, str(tmp_path / "quarantine")).read())
+    loaded = TableSet(spark, str(tmp_path)).read("records")
+    quarantined = tuples(TableSet(spark, str(tmp_path)).read("quarantine"))
     stored_ids = [row[0] for row in (*tuples(loaded), *quarantined)]
     assert sorted(stored_ids) == sorted({row[0] for row in LOG_RECORDS})
     assert {row[:-1] for row in quarantined} <= set(LOG_RECORDS)
     assert ("logged_at", "timestamp_ntz") in loaded.dtypes
-    assert list(tmp_path.glob("records/v*/month_start=2021-03-01/*.parquet"))
+    assert list(tmp_path.glob("v*/records/month_start=2021-03-01/*.parquet"))
+
+
+def test_bad_raw_records_are_set_aside_as_written(spark, tmp_path):
+    lines = ["record_id,source,level,datetime,received_at", "r1,api,WARN,never,soon"]
+    lines += ["r2,api,WARN,never,soon", "r3,api,INFO,2022-3-7 09:15:02,2022-03-07 09:15:03"] * 2
+    (tmp_path / "log_records.csv").write_text("\n".join(lines))
+    jobs.log_load_by_month(spark, str(tmp_path), str(tmp_path / "loaded"))
+    tables, logged = TableSet(spark, str(tmp_path / "loaded")), datetime(2022, 3, 7, 9, 15, 2)
+    bad = [(name, "api", "WARN", "never", "soon", "bad_time") for name in ("r1", "r2")]
+    assert_rows(tables.read("quarantine"), bad)
+    good = ("r3", "api", "INFO", logged + timedelta(seconds=1), logged, date(2022, 3, 1))
+    assert_rows(tables.read("records"), [good])
+
+
+def test_a_year_that_has_grown_adds_its_new_records_and_stays_one_batch(spark, tmp_path):
+    def record(number, received):
+        return number, "api", "WARN", "2022-12-31 23:00:00", received
+
+    records = [record(1, datetime(2022, 12, 31)), record(5, datetime(2023, 1, 1))]
+    for more in ([], [record(3, datetime(2023, 2, 2)), records[1]], []):
+        records += more
+        data = write_tables(tmp_path, log_records=records)
+        merged = jobs.log_month_counts_merge(spark, data, str(tmp_path / "counts"))
+    assert_rows(merged, [("WARN", date(2022, 12, 1), 3, 2, datetime(2023, 2, 2))])
+    assert len(list(tmp_path.glob("counts/v*"))) == 3
 
 
 def test_merging_resumes_and_applies_each_batch_once(spark, odd, tmp_path):
@@ -78,7 +103,7 @@ def test_forecast_error_beside_the_yearly_mean(spark, scale, ratio):
     assert error <= ratio * sum(abs(baseline - actual) for _, actual, _ in rows)
 
 
-@pytest.mark.parametrize("history_days", [0, 3, 30, 600])
+@pytest.mark.parametrize("history_days", [0, 1, 3, 30, 600, 1500])
 def test_a_steady_history_of_any_length_is_continued_whatever_follows(
     spark, tmp_path, history_days
 ):
@@ -97,6 +122,25 @@ def test_one_log_storm_does_not_bend_the_forecast(spark, tmp_path):
     assert [row[2] for row in rows] == pytest.approx([5] * 28, abs=0.25)
 
 
+def forecast_from(spark, folder, offsets):
+    times = [f"{START + timedelta(offset)} 00:00:00" for offset in offsets]
+    records = [(n, None, None, time, datetime(2024, 1, 1)) for n, time in enumerate(times)]
+    rows = tuples(jobs.log_volume_forecast(spark, write_tables(folder, log_records=records)))
+    return [forecast for _, _, forecast in sorted(rows)]
+
+
+def test_a_rhythm_of_over_three_years_ago_still_counts(spark, tmp_path):
+    forecast = forecast_from(spark, tmp_path, [*range(-2100, 0)] * 2 + [*range(-2100, -1100, 7)])
+    assert forecast[0] > 1.08 * max(forecast[1:7])
+
+
+def test_neither_reset_clocks_nor_later_records_move_the_forecast(spark, tmp_path):
+    history = [*range(-200, -2)] * 5 + [(date(1970, 1, 1) - START).days] * 20
+    forecast = forecast_from(spark, tmp_path / "before", history)
+    assert forecast == pytest.approx([5] * 28, rel=0.15)
+    assert forecast_from(spark, tmp_path / "after", [*history, 3, 90]) == pytest.approx(forecast)
+
+
 def test_a_silence_is_long_both_by_the_clock_and_for_its_source(spark, tmp_path):
     def at(minute):
         return datetime(2021, 3, 14) + timedelta(minutes=minute)

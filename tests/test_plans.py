@@ -6,10 +6,13 @@ import pytest
 
 from lectern.exams import jobs as exams
 from lectern.logs import jobs as logs
+from lectern.logs import months
 from lectern.logs.loading import yearly_batches
 from lectern.measurements import jobs as measurements
 from lectern.plans.inspection import plan_text
 from lectern.sources.inputs import read_table
+from lectern.sources.inputs import read_table
+from lectern.sources.schemas import check_schema
 from lectern.subtitles import jobs as subtitles
 from lectern.visits import jobs as visits
 
@@ -24,7 +27,6 @@ SHUFFLES_OF_JOB = {
     logs.log_month_labels: 0,
     logs.message_words: 0,
     logs.message_level_counts: 1,
-    logs.log_month_totals_sql: 1,
     exams.exam_filter_text_year: 0,
     exams.exam_filter_numeric_year: 0,
     exams.exam_pass_flag: 0,
@@ -78,3 +80,9 @@ def test_a_yearly_batch_scans_only_its_range_of_ids(spark, sample):
     _, batch = next(yearly_batches(read_table(spark, sample, "log_records")))
     (pushed,) = details(plan_text(batch), "PushedFilters")
     assert "GreaterThanOrEqual(record_id" in pushed and "LessThanOrEqual(record_id" in pushed
+
+
+def test_one_scan_and_one_shuffle_both_check_and_count_the_log(spark, sample):
+    checked = check_schema(read_table(spark, sample, "log_records"), months.LOG_SCHEMA)
+    plan = plan_text(months.month_totals_in_sql(checked))
+    assert re.findall(r"^\(\d+\) (Scan|Exchange)", plan, re.MULTILINE) == ["Scan", "Exchange"]

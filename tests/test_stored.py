@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lectern.sources.filesystem import OwnFolder
 from lectern.sources.schemas import INT, TEXT, schema_of
-from lectern.sources.stored import AppendTable, SnapshotTable, UpsertTable
+from lectern.sources.stored import PartitionedTable, SnapshotTable, TableSet, UpsertTable
 from tests.support import assert_rows, frame
 
 SCHEMA = schema_of(key=TEXT, n=INT)
@@ -59,13 +59,42 @@ def test_a_label_cannot_leave_the_table(spark, tmp_path):
 
 
 def test_appends_are_read_by_partition_and_only_once_committed(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), schema_of(key=TEXT), partition="n")
-    table.append(rows_of(spark, ("a", 1), ("b", 2)), "first")
-    rows_of(spark, ("lost", 1)).write.partitionBy("n").parquet(str(tmp_path / "v000002-stopped"))
-    table.append(rows_of(spark, ("c", 1), ("d", 3)), "second")
+    table = PartitionedTable(spark, str(tmp_path), schema_of(key=TEXT), partition="n")
+    table.append(rows_of(spark, ("a", 1), ("b", 2)), [1, 2], "first")
+    rows_of(spark, ("lost", 1)).write.parquet(str(tmp_path / "v000002-stopped/n=1/tier=0"))
+    table.append(rows_of(spark, ("c", 1), ("d", 3)), [1, 3], "second")
     assert_rows(table.read(), [("a",), ("b",), ("c",), ("d",)])
     assert_rows(table.read([1, 9]), [("a",), ("c",)])
     assert_rows(table.read([]), [])
+    table.replace(rows_of(spark, ("e", 1), ("f", -4)), [1, -4], "third")
+    assert_rows(table.read(), [("b",), ("d",), ("e",), ("f",)])
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), schema_of(key=TEXT), "n", fan_in=2)
+    table.append(rows_of(spark, ("old", 0)), [0], "old")
+    for number in range(1, 18):
+        table.append(rows_of(spark, (str(number), 1)), [1], f"write-{number}")
+        assert len(table.read([1]).inputFiles()) == number.bit_count()
+    assert_rows(table.read(), [("old",), *[(str(number),) for number in range(1, 18)]])
+    assert len(folder_names(tmp_path)) == 5
+    assert table.prune() == [] and len(folder_names(tmp_path)) == 3
+
+
+def test_pruning_names_the_versions_of_other_runs_but_leaves_them(spark, tmp_path):
+    SnapshotTable(spark, str(tmp_path)).publish(rows_of(spark), "earlier")
+    table = SnapshotTable(spark, str(tmp_path))
+    table.publish(rows_of(spark))
+    assert [version.label for version in table.prune()] == ["earlier"]
+    assert len(folder_names(tmp_path)) == 2
+
+
+def test_tables_of_a_set_are_committed_together_or_not_at_all(spark, tmp_path):
+    tables, failing = TableSet(spark, str(tmp_path)), F.raise_error("stopped").cast("int")
+    tables.publish(good=rows_of(spark, ("a", 1)), bad=rows_of(spark))
+    with pytest.raises(Exception, match="stopped"):
+        tables.publish(good=rows_of(spark, ("b", 2)), bad=spark.range(1).select(failing))
+    assert_rows(tables.read("good"), [("a", 1)])
 
 
 def test_upserts_and_removals_survive_compaction(spark, tmp_path):

@@ -77,6 +77,31 @@ def test_a_late_error_unites_two_bursts_in_a_running_stream(spark, tmp_path):
         query.stop()
 
 
+def test_a_batch_touches_only_its_own_period_and_bursts_cross_periods(spark, tmp_path):
+    def arrive(name, *times):
+        records = [(int(time.timestamp()), "api", "ERROR", str(time), time) for time in times]
+        write_rows(tmp_path / "log_records.parquet" / f"{name}.parquet", "log_records", records)
+        stream = read_stream(spark, str(tmp_path), "log_records")
+        live = bursts.live_error_bursts(stream, str(tmp_path / "output"), 300, 3, period_days=1)
+        live.start().awaitTermination()
+        return live
+
+    late, midnight = datetime(1970, 1, 10, 23, 59), datetime(1970, 1, 11)
+    arrive("first", *[datetime(1970, 1, day, 12) for day in range(1, 21)], late, midnight)
+    # The other days' files are spoilt on purpose for a while; reading any would fail the batch.
+    files = tmp_path.glob("output/*/v*/period=*/tier=*/*.parquet")
+    others = {file: file.read_bytes() for file in files if "period=10" not in file.parts}
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    live = arrive("second", midnight, midnight.replace(minute=5))
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert len(others) == 2 * 19
+    written = [each.name for each in tmp_path.glob("output/*/v*-batch-1/period=*")]
+    assert written == ["period=10"] * 2
+    assert_rows(live.read(), [("api", late, midnight.replace(minute=5), 3, 0)])
+
+
 def test_a_word_enters_the_ranking_with_counts_from_earlier_batches(spark, tmp_path):
     arriving = tmp_path / "subtitle_lines.txt"
     arriving.mkdir()

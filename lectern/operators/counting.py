@@ -26,7 +26,7 @@ def id_runs(
 
 
 def without_ids(rows: DataFrame, others: DataFrame, id_column: str) -> DataFrame:
-    """The rows whose unique id is not among those of ``others``, as in an anti join."""
+    """The rows whose id is not among those of ``others``, as in an anti join."""
     masks = others.groupBy(_run(id_column)).agg(F.bit_or(_bit(id_column)).alias("_mask"))
     return (
         rows.select("*", _run(id_column))

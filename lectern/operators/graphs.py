@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lectern.operators.joins import lookup_join
 from lectern.plans.lineage import materialize
-from lectern.plans.settings import settings
+from lectern.plans.settings import side_session
 from lectern.plans.sizes import Measured, measure, tasks_for
 
 MAX_PIECE_LINKS = 100_000
@@ -104,13 +104,15 @@ def page_rank(
         "id", "pieces", guess.alias("score"), guess.alias("last"), F.lit(1.0).alias("weight")
     )
     place = ["id"] if nodes.totals["pieces"] == 1 else ["id", "piece"]
-    tasks = tasks_for(links.sparkSession, distinct.count, _MIN_LINKS_PER_TASK)
-    lists = _neighbour_lists(distinct.rows, nodes).repartition(tasks, *place)
-    with settings(links.sparkSession, {"spark.sql.shuffle.partitions": str(tasks), **_SAME_PLAN}):
-        try:
-            scores = _settle(start, _page_rank_step(lists.persist(), place, damping), tolerance)
-        finally:
-            lists.unpersist()
+    spark = links.sparkSession
+    tasks = tasks_for(spark, distinct.count, _MIN_LINKS_PER_TASK)
+    side = side_session(spark, {"spark.sql.shuffle.partitions": str(tasks), **_SAME_PLAN})
+    lists = materialize(_neighbour_lists(distinct.rows, nodes), side).repartition(tasks, *place)
+    try:
+        advance = _page_rank_step(lists.persist(), place, damping)
+        scores = materialize(_settle(materialize(start, side), advance, tolerance), spark)
+    finally:
+        lists.unpersist()
     return lookup_join(scores, nodes, ["id"]).select("node", "degree", "score")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.plans.lineage import checkpoint
-from lectern.plans.sizes import task_count
+from lectern.plans.sizes import looks_small, task_count
 
 Order = Sequence[Column | str]
 
@@ -67,13 +67,13 @@ def _ranges(rows: DataFrame, order: Order) -> DataFrame:
     """The rows cut into consecutive ranges of the order, one per partition and ``_range`` number.
 
     Spark draws the cuts at random, so the ranges are checkpointed before they are read twice.
-    An aggregate so small that Spark leaves it in one partition is a single range as it stands.
+    A small aggregate that Spark leaves in one partition is a single range as it stands.
     """
-    ranges = checkpoint(rows.withColumn("_range", F.spark_partition_id()))
-    if task_count(ranges) <= 1:
-        return ranges
-    ranges = ranges.repartitionByRange(*order)
-    return checkpoint(ranges.withColumn("_range", F.spark_partition_id()))
+    if looks_small(rows):
+        rows = checkpoint(rows.withColumn("_range", F.spark_partition_id()))
+        if task_count(rows) <= 1:
+            return rows
+    return checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
 def _totals_of_earlier_ranges(

@@ -64,13 +64,14 @@ def settle(rows: DataFrame) -> DataFrame:
     return kept
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows now and keep them as a Parquet table.
 
     Unlike after :func:`checkpoint`, later steps read only the columns they need and the
-    optimizer sees the true size, at the price of forgetting how the rows were partitioned.
+    optimizer sees the true size, at the price of forgetting how the rows were partitioned. The
+    result belongs to the session ``reader``, if one is given.
     """
-    return _write_table(scratch_folder(rows.sparkSession), rows)
+    return _write_table(scratch_folder(rows.sparkSession), rows, reader)
 
 
 @contextmanager
@@ -83,10 +84,10 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         folder.remove()
 
 
-def _write_table(folder: str, rows: DataFrame) -> DataFrame:
+def _write_table(folder: str, rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def computed_once(expression: Column) -> Column:

@@ -24,3 +24,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A session with the same cluster and settings but for ``values``, which no one else sees."""
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for key, value in {**spark.conf.getAll, **values}.items():
+        if inherited.get(key) != value:
+            side.conf.set(key, value)
+    return side

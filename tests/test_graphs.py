@@ -5,11 +5,13 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import SparkSession
 
 from lectern.operators.graphs import connected_components, page_rank
+from lectern.plans.settings import settings
 from lectern.plans.sizes import looks_small
 from lectern.subtitles.jobs import keyword_centrality
-from tests.support import assert_rows, frame, table_rows, tuples, words_of
+from tests.support import LIKE_A_CLUSTER, assert_rows, frame, table_rows, tuples, words_of
 
 
 def assert_page_rank(found, links):
@@ -41,6 +43,22 @@ def test_planning_stays_cheap_over_the_many_passes_of_a_very_long_chain(spark):
     assert looks_small(found)
 
 
+def test_components_of_struct_nodes_around_a_hub_too_large_to_broadcast(spark):
+    links = spark.range(1, 3000).selectExpr("struct(id) AS a", "struct(3000L AS id) AS b")
+    with settings(spark, LIKE_A_CLUSTER):
+        found = connected_components(links).select("node.id", "component.id")
+        assert_rows(found, [(node, 1) for node in range(1, 3001)])
+
+
+def test_page_rank_changes_no_setting_of_the_session(spark, monkeypatch):
+    changed = []
+    monkeypatch.setattr(spark.conf, "set", lambda *setting: changed.append(setting))
+    scores = page_rank(frame(spark, "a long, b long", [(1, 2)]))
+    assert_page_rank(scores, [(1, 2)])
+    assert scores.sparkSession is spark and SparkSession.getActiveSession() is spark
+    assert not changed
+
+
 def test_page_rank_with_a_hub_cut_into_pieces(spark):
     links = [*[(0, leaf) for leaf in range(1, 60)], *pairwise(range(50, 90)), (1, 0), (7, 7)]
     assert_page_rank(page_rank(frame(spark, "a long, b long", links), max_piece_links=8), links)

@@ -1,10 +1,18 @@
-"""Intermediate results go to shared storage, and are measured as they are written."""
+"""Intermediate results go to shared storage, are measured, and leave the session as it was."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from lectern.operators.joins import lookup_join
 from lectern.plans import lineage, sizes
 from lectern.plans.settings import settings
 from tests.support import assert_rows, frame, tuples
@@ -32,7 +40,7 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         lineage.shared_folder(cluster_session({}))
 
 
-@pytest.mark.parametrize("keep", [lineage.checkpoint, lineage.materialize])
+@pytest.mark.parametrize("keep", [lineage.checkpoint, lineage.settle, lineage.materialize])
 def test_kept_rows_need_neither_their_source_nor_an_executor(spark, tmp_path, keep):
     source = tmp_path / "lines.txt"
     source.write_text("before\n")
@@ -60,3 +68,45 @@ def test_settings_are_put_back_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), settings(spark, changed):
         raise ZeroDivisionError
     assert [spark.conf.get(key, None) for key in changed] == ["8", None]
+
+
+def test_settling_releases_the_shuffle_files_behind_the_rows(spark):
+    stored_blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return set(stored_blocks.getAllBlocks().mkString(" ").split())
+
+    before = shuffle_files()
+    counts = spark.range(100).groupBy(F.col("id") % 10).count().groupBy("count").count()
+    assert tuples(lineage.settle(counts.toDF("size", "groups"))) == [(10, 10)]
+    assert shuffle_files() <= before
+
+
+def test_scratch_tables_last_only_for_their_block(spark):
+    with lineage.scratch_tables(spark) as store:
+        file = Path(urlparse(store(spark.range(3)).inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists()
+
+
+def test_mllib_models_still_work_after_a_lookup(spark):
+    rows = frame(spark, "key int, label double", [(0, 0.0), (1, 1.0)])
+    joined = lookup_join(rows, rows.selectExpr("key", "array(label) AS values"), ["key"])
+    examples = joined.withColumn("features", array_to_vector(F.col("values")))
+    predicted = LogisticRegression(maxIter=5).fit(examples).transform(examples)
+    assert_rows(predicted.select("label", "prediction"), [(0.0, 0.0), (1.0, 1.0)])
+
+
+def test_the_folder_of_a_local_session_goes_when_it_ends(tmp_path):
+    script = """
+from lectern.plans.lineage import checkpoint, shared_folder
+from lectern.session import open_session
+spark = open_session({"spark.master": "local[1]"})
+checkpoint(spark.range(3))
+print(shared_folder(spark))
+"""
+    environment = os.environ | dict.fromkeys(["TMPDIR", "SPARK_CONF_DIR"], str(tmp_path))
+    environment["PYTHONPATH"] = os.pathsep.join(sys.path)
+    # The JVM inherits the output pipe, so reading to its end also waits for the JVM's exit.
+    said = subprocess.check_output([sys.executable, "-c", script], env=environment, timeout=300)
+    assert f"{tmp_path}/lectern-" in said.decode() and not list(tmp_path.glob("lectern-*"))

@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -37,11 +38,11 @@ _JOB_MODULES = (
 _TRUTH_VALUES = {"true": True, "false": False}
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """Every job by its name: the public functions of the job modules."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -49,17 +50,17 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job or SQL query, and show or save its result."""
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    """Run one of the modules' jobs or a SQL query, and show or save its result."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.list:
-        print("\n".join(_describe(job) for job in all_jobs().values()))
+        print("\n".join(_describe(job) for job in all_jobs(modules).values()))
         return
     if unknown := sorted(dict(arguments.input).keys() - TABLES.keys()):
         parser.error(f"unknown input {', '.join(unknown)}; the tables are {', '.join(TABLES)}")
     try:
-        job = _chosen_job(arguments)
+        job = _chosen_job(arguments, all_jobs(modules))
     except ValueError as error:
         parser.error(str(error))
 
@@ -73,14 +74,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     _deliver(result, arguments)
 
 
-def _chosen_job(arguments: argparse.Namespace) -> Job:
+def _chosen_job(arguments: argparse.Namespace, jobs: Mapping[str, Job]) -> Job:
     """The job with its options filled in. Raises ``ValueError`` for arguments that make none."""
     given = arguments.set + ([("output", arguments.output)] if arguments.output else [])
     if arguments.sql:
         if arguments.job or given:
             raise ValueError("--sql takes the place of a job and its options")
         return partial(run_sql, query=arguments.sql)
-    job = all_jobs().get(arguments.job)
+    job = jobs.get(arguments.job)
     if job is None:
         raise ValueError("name one of the jobs that --list shows")
     return partial(job, **{name: _option_value(job, name, text) for name, text in given})

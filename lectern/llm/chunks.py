@@ -15,7 +15,7 @@ from lectern.plans.lineage import scratch_tables
 
 GEAR = random_words(256).astype(np.uint32)
 
-# In ``hash = (hash << 1) + GEAR[byte]`` a byte has left the hash after as many steps as it has bits.
+# In ``hash = (hash << 1) + GEAR[byte]`` a byte is gone after as many steps as there are bits.
 _WINDOW = 32
 _MAX_CONTINUATION_BYTES = 3
 

@@ -48,10 +48,9 @@ def near_duplicate_vectors(
     if not (0 < threshold <= 1 and 0 < recall < 1 and 0 <= spill < 1):
         raise ValueError("threshold, recall and spill must lie between 0 and 1.")
     vec_id, vector = F.col("vec_id"), F.col("embedding")
-    digest = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
-    rows = vectors.select(
-        *key_of(vec_id, vector), vec_id, vector, F.when(_has_direction(vector), digest).alias("digest")
-    )
+    hashes = F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
+    digest = F.when(_has_direction(vector), hashes).alias("digest")
+    rows = vectors.select(*key_of(vec_id, vector), vec_id, vector, digest)
     usable = rows.where(F.col("digest").isNotNull())
     with scratch_tables(vectors.sparkSession) as store:
         nodes = store(usable.groupBy("digest").agg(*as_nodes(), F.first(vector).alias("embedding")))
@@ -65,9 +64,8 @@ def near_duplicate_vectors(
         links = verified_links(tiles, partial(_close_enough, threshold=threshold))
         classed = with_classes(rows.drop("embedding"), nodes, links)
     component = id_of(F.col("head.rank"))
-    return classed.select(
-        vec_id, "n_links", component.alias("component_id"), vec_id.eqNullSafe(component).alias("kept")
-    )
+    kept = vec_id.eqNullSafe(component).alias("kept")
+    return classed.select(vec_id, "n_links", component.alias("component_id"), kept)
 
 
 def _has_direction(vector: Column) -> Column:

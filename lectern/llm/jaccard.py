@@ -63,10 +63,9 @@ def similar_documents(
         links = verified_links(tiles, verify)
 
         classed = with_classes(signed.select(*KEY, "doc_id", "digest"), nodes, links)
-        class_id, kept = id_of(F.col("head.rank")), F.col("head") == F.struct(*KEY)
-        return settle(
-            classed.select(*KEY, "doc_id", class_id.alias("class_id"), "n_links", kept.alias("kept"))
-        )
+        class_id = id_of(F.col("head.rank")).alias("class_id")
+        kept = (F.col("head") == F.struct(*KEY)).alias("kept")
+        return settle(classed.select(*KEY, "doc_id", class_id, "n_links", kept))
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:

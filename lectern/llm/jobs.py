@@ -22,16 +22,17 @@ from lectern.llm.patterns import KINDS
 from lectern.llm.personal_data import sanitise
 from lectern.llm.repeats import remove_repeats
 from lectern.llm.tokens import Tokenizer
+from lectern.sources.inputs import Data, Inputs
 
 
-def suffix_array_dedup(spark: SparkSession, data: str, min_length: int = 100) -> DataFrame:
+def suffix_array_dedup(spark: SparkSession, data: Data, min_length: int = 100) -> DataFrame:
     """How much of each document repeats earlier text, with a digest of the bytes that stay."""
     cut = remove_repeats(_table(spark, data, "documents"), min_length)
     return cut.select("doc_id", *_removal_figures(F.col("kept")))
 
 
 def benchmark_decontamination(
-    spark: SparkSession, data: str, width: int = 10, slop: int = 0
+    spark: SparkSession, data: Data, width: int = 10, slop: int = 0
 ) -> DataFrame:
     """How many words of each document quote the benchmark, and from how many items."""
     docs = _table(spark, data, "documents")
@@ -47,13 +48,13 @@ def benchmark_decontamination(
     )
 
 
-def license_scan(spark: SparkSession, data: str, min_coverage: float = 0.85) -> DataFrame:
+def license_scan(spark: SparkSession, data: Data, min_coverage: float = 0.85) -> DataFrame:
     """The license that each document states, and all its notices as ``license:start:end``."""
     found = scan_licenses(_table(spark, data, "documents"), min_coverage=min_coverage)
     return found.withColumn("notices", _listed(F.col("notices"), "license", "start", "end"))
 
 
-def language_id(spark: SparkSession, data: str) -> DataFrame:
+def language_id(spark: SparkSession, data: Data) -> DataFrame:
     """The language of each document. A quarter are ``held_out`` from learning, to judge it by."""
     docs = _table(spark, data, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
@@ -61,13 +62,13 @@ def language_id(spark: SparkSession, data: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
-def best_fit_packing(spark: SparkSession, data: str, vocabulary: str | None = None) -> DataFrame:
+def best_fit_packing(spark: SparkSession, data: Data, vocabulary: str | None = None) -> DataFrame:
     """The training sequence and the place in it for every piece of every document."""
     counts = count_tokens(_table(spark, data, "documents"), Tokenizer.load(spark, vocabulary))
     return pack(counts).drop(*KEY)
 
 
-def personal_data_scan(spark: SparkSession, data: str, max_disclosure: float = 0.9) -> DataFrame:
+def personal_data_scan(spark: SparkSession, data: Data, max_disclosure: float = 0.9) -> DataFrame:
     """The personal data in each document and the terms that reveal it, as ``kind:start:end``."""
 
     def of_kind(*kinds: str) -> Column:
@@ -81,12 +82,12 @@ def personal_data_scan(spark: SparkSession, data: str, max_disclosure: float = 0
     )
 
 
-def embedding_dedup(spark: SparkSession, data: str, threshold: float = 0.9) -> DataFrame:
+def embedding_dedup(spark: SparkSession, data: Data, threshold: float = 0.9) -> DataFrame:
     """Each vector's number of near duplicates and its component, of which the first is kept."""
     return near_duplicate_vectors(_table(spark, data, "embeddings"), threshold)
 
 
-def fuzzy_line_dedup(spark: SparkSession, data: str, min_similarity: float = 0.8) -> DataFrame:
+def fuzzy_line_dedup(spark: SparkSession, data: Data, min_similarity: float = 0.8) -> DataFrame:
     """Each document without the lines that repeat earlier ones exactly or nearly."""
     docs = _table(spark, data, "documents")
     found = line_removals(docs, duplicate_lines(docs, min_similarity))
@@ -94,19 +95,21 @@ def fuzzy_line_dedup(spark: SparkSession, data: str, min_similarity: float = 0.8
     return found.select("doc_id", "n_lines", n_removed.alias("n_removed"), "text")
 
 
-def chunk_dedup(spark: SparkSession, data: str, min_run: int = 100) -> DataFrame:
+def chunk_dedup(spark: SparkSession, data: Data, min_run: int = 100) -> DataFrame:
     """Each document without the runs of content-defined chunks that occur earlier."""
     cut = remove_repeated_chunks(_table(spark, data, "documents"), min_run)
     return cut.select("doc_id", *_removal_figures(F.col("text")), "text")
 
 
-def jaccard_join(spark: SparkSession, data: str, threshold: float = 0.8) -> DataFrame:
+def jaccard_join(spark: SparkSession, data: Data, threshold: float = 0.8) -> DataFrame:
     """Each document's class of near copies by word 5-grams, and its number of links."""
     return similar_documents(_table(spark, data, "documents"), threshold).drop(*KEY)
 
 
-def _table(spark: SparkSession, data: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data}/{name}.parquet")
+def _table(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    inputs = Inputs.of(data)
+    files = {name: f"{inputs.folder or '.'}/{name}.parquet", **inputs.files}
+    return spark.read.parquet(Inputs(files=files).locate(spark, name))
 
 
 def _listed(spans: Column, *fields: str) -> Column:

@@ -96,9 +96,9 @@ def repeat_groups(
         found = lookup_join(array.suffixes.select("digest", *SPAN), members, ["digest"])
         found = store(found.select("repeat", "length", *KEY, start).distinct())
         shared = found.groupBy("repeat").count().where(F.col("count") > 1)
-        name, doc_id = F.lower(F.hex("repeat")), id_of(F.col("rank"))
+        name, doc_id = F.lower(F.hex("repeat")), id_of(F.col("rank")).alias("doc_id")
         groups = lookup_join(found, shared, ["repeat"])
-        return settle(groups.select(name.alias("repeat"), "length", doc_id.alias("doc_id"), "start"))
+        return settle(groups.select(name.alias("repeat"), "length", doc_id, "start"))
 
 
 def _suffix_array(

@@ -74,8 +74,8 @@ def _cut(batches: Batches, min_run: int) -> Batches:
     for batch in text_slices(batches):
         texts = batch["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
         removed, kept = [], []
-        for text, starts, ends in zip(texts, batch["starts"].to_pylist(), batch["ends"].to_pylist()):
-            runs = merged_runs(starts or (), ends or ())
+        for text, spans in zip(texts, batch.select(["starts", "ends"]).to_pylist()):
+            runs = merged_runs(spans["starts"] or (), spans["ends"] or ())
             removed.append([(start, end) for start, end in runs if end - start >= min_run])
             edges = [0, *(edge for run in removed[-1] for edge in run), len(text)]
             kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))

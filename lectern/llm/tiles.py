@@ -11,7 +11,9 @@ from lectern.plans.sizes import measure
 TILE = ["bucket", "tile"]
 
 
-def tiled(rows: DataFrame, member: Column, load: Column, sizes: DataFrame | None = None) -> DataFrame:
+def tiled(
+    rows: DataFrame, member: Column, load: Column, sizes: DataFrame | None = None
+) -> DataFrame:
     """Deal out the rows of each ``bucket`` so that any two meet in a ``tile``, sorted by these.
 
     ``load`` is the share of a block that a row takes up. A bucket of up to one block is one tile.

@@ -63,7 +63,8 @@ def test_a_crowd_a_chain_ties_and_odd_rows(spark, block_texts):
     assert_rows(classes.select("doc_id", "class_id", "n_links", "kept"), expected)
     kept = keep_one_per_class(docs, classes)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text"), {r for r, found in zip(ordered, expected) if found[3]})
+    firsts = {row for row, (*_, is_kept) in zip(ordered, expected) if is_kept}
+    assert_rows(kept.select("doc_id", "text"), firsts)
 
 
 def test_the_job_on_the_sample(spark, sample):

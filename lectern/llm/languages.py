@@ -15,8 +15,10 @@ from lectern.llm.batches import Batches, Texts, text_slices
 from lectern.llm.documents import keyed, restored
 from lectern.llm.ppm import MAX_ORDER, Level, byte_grams, code_lengths, context_tree
 from lectern.operators.joins import lookup_join
+from lectern.plans.sizes import measure
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 5000
 
 _LOTTERY_SIZE = 1 << 53
 # Each different gram in so much text is coded only once.
@@ -39,7 +41,8 @@ def fit_languages(
     The model is fitted on a sample of whole texts. The languages share ``training_bytes`` evenly,
     and each passes its share by one text at most. That bounds the model, which is all that is
     collected. The sample is drawn by hash, so it does not depend on the order of the rows, and
-    copies of a text count once. Without labelled text the model knows no language.
+    copies of a text count once. Without labelled text the model knows no language, and labels with
+    over ``MAX_LANGUAGES`` values are refused, as they cannot be languages.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}, not {order}.")
@@ -85,21 +88,21 @@ def _training_sample(labelled: DataFrame, training_bytes: int) -> DataFrame:
     size, ticket = F.octet_length("text"), F.pmod(F.xxhash64("text"), F.lit(_LOTTERY_SIZE))
     texts = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     texts = texts.where(F.col("lang").isNotNull() & (size > 0))
-    supply = texts.groupBy("lang").agg(
-        (F.approx_count_distinct(ticket) * F.avg(size)).alias("supply"),
-        F.min(ticket).alias("first_ticket"),
-    )
-    supply = supply.withColumn("share", training_bytes / F.count("*").over(Window.partitionBy()))
+    distinct_bytes = (F.approx_count_distinct(ticket) * F.avg(size)).alias("supply")
+    supply = measure(texts.groupBy("lang").agg(distinct_bytes, F.min(ticket).alias("first_ticket")))
+    if supply.count > MAX_LANGUAGES:
+        raise ValueError(f"The labels name {supply.count} languages; {MAX_LANGUAGES} is the most.")
+    share = training_bytes / max(1, supply.count)
     # About twice the share is drawn, so that the running sum below sees a bounded amount.
-    drawn = ticket / _LOTTERY_SIZE < 2 * F.col("share") / F.col("supply")
+    drawn = ticket / _LOTTERY_SIZE < 2 * share / F.col("supply")
     in_turn = Window.partitionBy("lang").orderBy(ticket, "text")
     return (
         lookup_join(texts, supply, ["lang"])
         .where(drawn | (ticket == F.col("first_ticket")))
-        .select("lang", "text", "share")
+        .select("lang", "text")
         .distinct()
         .withColumn("before", F.sum(size).over(in_turn) - size)
-        .where(F.col("before") < F.col("share"))
+        .where(F.col("before") < share)
         .select("lang", "text")
     )
 

@@ -191,6 +191,70 @@ MERGED_RESULTS = f"""
     FROM offers WHERE student_id IS NOT NULL AND subject IS NOT NULL AND year IS NOT NULL
     GROUP BY 1, 2, 3"""
 
+RESULT_HISTORY = f"""
+    WITH {_RESULTS}, {UPLOAD_STEPS},
+    reports AS (
+        SELECT student_id::VARCHAR AS student_id, subject, year, score, grade,
+               NULL::BIGINT AS file_id, result_id AS place
+        FROM exam_file
+        UNION ALL
+        SELECT student_id, subject, year, score, grade, file_id, line_no FROM uploads
+    ),
+    marked AS (
+        SELECT *, row_number() OVER in_turn AS turn,
+               turn = 1 OR score IS DISTINCT FROM lag(score) OVER in_turn
+                        OR grade IS DISTINCT FROM lag(grade) OVER in_turn AS opens
+        FROM reports WHERE student_id IS NOT NULL AND subject IS NOT NULL AND year IS NOT NULL
+        WINDOW in_turn AS (
+            PARTITION BY student_id, subject, year ORDER BY file_id NULLS FIRST, place
+        )
+    ),
+    numbered AS (
+        SELECT *, count(*) FILTER (opens) OVER (sitting ORDER BY turn) AS version,
+               count(*) FILTER (opens) OVER sitting AS versions
+        FROM marked WINDOW sitting AS (PARTITION BY student_id, subject, year)
+    )
+    SELECT student_id, subject, year, version, score, grade, count(*) AS reports,
+           max(file_id) FILTER (opens) AS from_file_id, version = max(versions) AS is_current
+    FROM numbered GROUP BY 1, 2, 3, 4, 5, 6"""
+
+UPLOAD_SCHEMAS = r"""
+    WITH lines AS (
+        SELECT file_id, line_no, regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1) AS fields
+        FROM exam_uploads WHERE trim(line, ' ') <> ''
+    ),
+    widths AS (SELECT file_id, max(len(fields)) AS width FROM lines GROUP BY file_id),
+    places AS (SELECT file_id, unnest(generate_series(1, width))::INT AS position FROM widths),
+    cells AS (
+        SELECT *, nullif(regexp_replace(fields[position], '^"(.*)"$', '\1'), '') AS field,
+               CASE WHEN line_no <> 1 THEN field END AS value
+        FROM lines JOIN places USING (file_id)
+    )
+    SELECT file_id, position, max(field) FILTER (line_no = 1) AS column_name,
+           count(*) FILTER (line_no <> 1) AS records, count(value) AS filled,
+           count(*) FILTER (regexp_full_match(value, ' *[+-]?\d+(\.\d+)? *')) AS numbers,
+           CASE WHEN filled = 0 THEN 'empty' WHEN numbers < filled THEN 'text'
+                WHEN bool_or(contains(value, '.')) THEN 'decimal' ELSE 'integer' END AS value_type
+    FROM cells GROUP BY file_id, position"""
+
+SUBJECT_COMBINATIONS = """
+    WITH RECURSIVE taken AS (
+        SELECT DISTINCT student_id, subject FROM exam_results
+        WHERE student_id IS NOT NULL AND subject <> ''
+    ),
+    everyone AS (SELECT count(DISTINCT student_id) AS n FROM taken),
+    takers AS (SELECT subject, list(student_id) AS ids FROM taken GROUP BY subject),
+    sets AS (
+        SELECT [subject] AS subjects, ids FROM takers
+        UNION ALL
+        SELECT list_append(s.subjects, t.subject), list_intersect(s.ids, t.ids)
+        FROM sets s JOIN takers t ON t.subject > s.subjects[-1], everyone
+        WHERE len(list_intersect(s.ids, t.ids)) * 100 >= greatest(1000, n)
+    )
+    SELECT subjects, len(subjects)::INT AS subject_count, len(ids) AS students,
+           len(ids) / n AS share
+    FROM sets, everyone WHERE len(subjects) > 1"""
+
 RESIT_GAINS = f"""
     WITH {_RESULTS},
     yearly AS (

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from lectern import metrics
 from lectern.exams import (
+    combinations,
     correlations,
     difficulty,
     grading,
+    history,
     prediction,
     results,
     standing,
     summaries,
     transcripts,
+    upload_schemas,
     uploads,
     validation,
 )
@@ -38,6 +41,10 @@ def _exam_file(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
     return read_like_csv(spark, data, "exam_results", *columns)
 
 
+def _as_written(spark: SparkSession, data: Data) -> DataFrame:
+    return without_empty_text(read_as_written(spark, data, "exam_results"))
+
+
 def _as_stored(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
     return read_table(spark, data, "exam_results", *columns)
 
@@ -158,6 +165,14 @@ def subject_correlations(spark: SparkSession, data: Data, min_students: int = 10
     return correlations.subject_correlations(rows, min_students)
 
 
+def subject_combinations(
+    spark: SparkSession, data: Data, min_students: int = 10, min_share: float = 0.01
+) -> DataFrame:
+    """Find every set of subjects that many students take together, for planning timetables."""
+    rows = _as_stored(spark, data, "student_id", "subject")
+    return combinations.frequent_combinations(rows, min_students, min_share)
+
+
 def subject_difficulty(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate each subject's mean score, corrected for the ability of its students."""
     return difficulty.subject_difficulty(_as_stored(spark, data, "student_id", "subject", "score"))
@@ -165,8 +180,7 @@ def subject_difficulty(spark: SparkSession, data: Data) -> DataFrame:
 
 def exam_validate(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Write the good results as a typed table, and quarantine the rest with a reason."""
-    rows = without_empty_text(read_as_written(spark, data, "exam_results"))
-    return validation.validate(rows, output or scratch_folder(spark))
+    return validation.validate(_as_written(spark, data), output or scratch_folder(spark))
 
 
 def exam_csv_read(spark: SparkSession, data: Data) -> DataFrame:
@@ -174,11 +188,22 @@ def exam_csv_read(spark: SparkSession, data: Data) -> DataFrame:
     return uploads.parse_uploads(read_table(spark, data, "exam_uploads")).drop("line_no")
 
 
+def exam_upload_schemas(spark: SparkSession, data: Data) -> DataFrame:
+    """Report each uploaded file's own column names, its surplus columns and their types."""
+    return upload_schemas.file_schemas(read_table(spark, data, "exam_uploads"))
+
+
+def exam_result_history(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Store each result's trail of corrections as written, and set unusable reports aside."""
+    lines = read_table(spark, data, "exam_uploads")
+    return history.publish_history(_as_written(spark, data), lines, output or scratch_folder(spark))
+
+
 def exam_upload_merge(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Upsert the uploads into the table of current results, loading it first if it is new."""
     current = uploads.CurrentResults(spark, output or scratch_folder(spark))
     if not current.exists():
-        current.load(without_empty_text(read_as_written(spark, data, "exam_results")))
+        current.load(_as_written(spark, data))
     current.merge(read_table(spark, data, "exam_uploads"))
     return current.read()
 

@@ -37,7 +37,8 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
     return records.withColumn("fields", fields).select(*lines.drop("line").columns, "fields.*")
 
 
-def _has_key() -> Column:
+def has_key() -> Column:
+    """Whether a row names its student, subject and year."""
     student, subject, year = (F.col(part).isNotNull() for part in KEY)
     return student & subject & year
 
@@ -65,10 +66,10 @@ class CurrentResults:
 
     def load(self, results: DataFrame) -> None:
         """Start the table afresh from the exam file, where the highest ``result_id`` wins."""
-        self.rejected_results.publish(results.where(~_has_key()))
+        self.rejected_results.publish(results.where(~has_key()))
         number = F.col("result_id").try_cast(LONG)
         latest = (
-            results.where(_has_key())
+            results.where(has_key())
             .groupBy(*KEY)
             .agg(F.max(F.struct(number, "score", "grade")).alias("latest"))
             .select(
@@ -85,10 +86,10 @@ class CurrentResults:
     def merge(self, upload_lines: DataFrame) -> None:
         """Upsert uploads, where the highest ``file_id`` and then ``line_no`` wins."""
         uploads = checkpoint(parse_uploads(upload_lines))
-        self.rejected_uploads.upsert(uploads.where(~_has_key()).distinct(), "rejected")
+        self.rejected_uploads.upsert(uploads.where(~has_key()).distinct(), "rejected")
 
         origin = F.struct("file_id", "line_no", "score", "grade")
-        newest = measure(uploads.where(_has_key()).groupBy(*KEY).agg(F.max(origin).alias("upload")))
+        newest = measure(uploads.where(has_key()).groupBy(*KEY).agg(F.max(origin).alias("upload")))
         in_exam_file = F.col("status").isin("kept", "updated")
         status = F.when(in_exam_file, "updated").otherwise("inserted")
         changes = (

@@ -197,3 +197,12 @@ COURSE_FAMILIES = f"""
     )
     SELECT course_id, min(other) AS family_id, count(*) AS family_size
     FROM reachable GROUP BY course_id"""
+
+MISSPELLINGS = f"""
+    WITH {WORD_STEPS}
+    SELECT w.word, w.total, count(*)::INT AS candidates,
+           first(c.word ORDER BY c.total DESC, c.word) AS suggestion,
+           max(c.total) AS suggestion_total
+    FROM word_totals w JOIN word_totals c ON c.total >= 20 * w.total
+    WHERE CASE WHEN abs(len(w.word) - len(c.word)) <= 1 THEN levenshtein(w.word, c.word) END = 1
+    GROUP BY w.word, w.total"""

@@ -17,6 +17,7 @@ from lectern.subtitles import (
     phrases,
     similarity,
     sketches,
+    spelling,
     topics,
     words,
 )
@@ -111,6 +112,11 @@ def keyword_index(spark: SparkSession, data: Data, output: str | None = None) ->
     return table.publish(index.sortWithinPartitions("word"))
 
 
+def subtitle_misspellings(spark: SparkSession, data: Data, min_ratio: int = 20) -> DataFrame:
+    """Find the words that are one character away from a far more frequent one, and suggest it."""
+    return spelling.misspellings(words.word_counts(_lines(spark, data)), min_ratio)
+
+
 def subtitle_key_phrases(spark: SparkSession, data: Data, min_total: int = 3) -> DataFrame:
     """Find recurring phrases of two keywords."""
     lines = _lines(spark, data, "course_id")

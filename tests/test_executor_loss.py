@@ -23,30 +23,6 @@ JOBS = (
 )
 
 
-def lose_executors(spark):
-    """Forget all shuffle files and cached blocks, as Spark does when their executor is gone."""
-    context = spark.sparkContext._jsc
-    services = context.sc().env()
-    services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
-    for cached_id in context.getPersistentRDDs():
-        services.blockManager().master().removeRdd(cached_id, True)
-
-
-@pytest.fixture
-def losses(spark, monkeypatch):
-    """Loses the executors after every checkpoint, and lists these checkpoints."""
-    frame_type, seen = type(spark.range(0)), []
-    checkpoint = frame_type.checkpoint
-
-    def checkpoint_then_lose(rows):
-        seen.append(checkpoint(rows))
-        lose_executors(spark)
-        return seen[-1]
-
-    monkeypatch.setattr(frame_type, "checkpoint", checkpoint_then_lose)
-    return seen
-
-
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_reports_survive(spark, odd, losses, job):
     with settings(spark, LIKE_A_CLUSTER):

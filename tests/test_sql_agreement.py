@@ -31,6 +31,7 @@ SQL_OF_JOB = {
     subtitles.course_text_profile: subtitle_sql.TEXT_PROFILE,
     subtitles.document_source_keywords: subtitle_sql.SOURCE_KEYWORDS,
     subtitles.keyword_index: subtitle_sql.SEARCH_INDEX,
+    subtitles.subtitle_misspellings: subtitle_sql.MISSPELLINGS,
     subtitles.subtitle_key_phrases: subtitle_sql.KEY_PHRASES,
     subtitles.subtitle_cues: subtitle_sql.CUES,
     subtitles.keyword_moments: subtitle_sql.KEYWORD_MOMENTS,
@@ -74,6 +75,9 @@ SQL_OF_JOB = {
     exams.exam_grade_mismatches: exam_sql.GRADE_MISMATCHES,
     exams.subject_correlations: exam_sql.SUBJECT_CORRELATIONS,
     exams.exam_validate: exam_sql.VALIDATION_OUTCOMES,
+    exams.subject_combinations: exam_sql.SUBJECT_COMBINATIONS,
+    exams.exam_upload_schemas: exam_sql.UPLOAD_SCHEMAS,
+    exams.exam_result_history: exam_sql.RESULT_HISTORY,
     exams.exam_csv_read: exam_sql.UPLOADED_ROWS,
     exams.exam_upload_merge: exam_sql.MERGED_RESULTS,
     visits.visits_users_inner: visit_sql.INNER_JOIN,

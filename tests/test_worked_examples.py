@@ -6,6 +6,7 @@ import pytest
 
 from lectern.exams import jobs as exams
 from lectern.logs import jobs as logs
+from lectern.sources.stored import TableSet
 from lectern.subtitles import jobs as subtitles
 from lectern.visits import jobs as visits
 from tests.support import assert_rows, write_tables
@@ -177,3 +178,45 @@ def test_retention_counts_real_visits_of_known_users_once_a_month(spark, tmp_pat
     january, february = date(2023, 1, 1), date(2023, 2, 1)
     expected = [(january, 0, 2, 1.0), (january, 2, 1, 0.5), (february, 0, 1, 1.0)]
     assert_rows(visits.visitor_retention(spark, data), expected)
+
+
+def test_returning_to_an_earlier_score_starts_another_version(spark, tmp_path, results):
+    data = results((17, "Art", "2007", "50"), (17, "Art", "2007", "50"), (17, "", "2007", "1"))
+    lines = [(4, 2, "17,Art,2007,50,"), (4, 3, "17,Art,2007,60,C"), (9, 2, "17,Art,2007,50")]
+    write_tables(tmp_path, exam_uploads=[*lines, (4, 4, "017,Art,2007"), (4, 5, "S-17,Art")])
+    for _ in range(2):
+        found = exams.exam_result_history(spark, data, str(tmp_path / "trail"))
+    expected = [
+        ("17", "Art", "2007", 1, "50", None, 3, None, False),
+        ("17", "Art", "2007", 2, "60", "C", 1, 4, False),
+        ("17", "Art", "2007", 3, "50", None, 1, 9, True),
+        ("017", "Art", "2007", 1, None, None, 1, 4, True),
+    ]
+    assert_rows(found, expected)
+    set_aside = TableSet(spark, str(tmp_path / "trail")).read("quarantine")
+    origins = set_aside.select("student_id", "result_id", "file_id", "line_no")
+    assert_rows(origins, [("17", 3, None, None), ("S-17", None, 4, 5)])
+
+
+def test_a_files_schema_comes_from_its_own_lines(spark, tmp_path):
+    lines = enumerate(['id,"a, b",id', " +1 ,2.50,3.", "  ", '"2",7,4,""', "3"], start=1)
+    data = write_tables(tmp_path, exam_uploads=[(5, *line) for line in lines])
+    expected = [(5, 1, "id", 3, 3, 3, "integer"), (5, 2, "a, b", 3, 2, 2, "decimal")]
+    expected += [(5, 3, "id", 3, 2, 1, "text"), (5, 4, None, 3, 0, 0, "empty")]
+    assert_rows(exams.exam_upload_schemas(spark, data), expected)
+
+
+def test_a_combination_needs_ten_students_who_take_all_of_it(spark, results):
+    takers = {"art": range(20), "Zoo": range(11), "Law": range(1, 11), "Gym": range(9)}
+    data = results(*[(n, subject, None, None) for subject in takers for n in takers[subject]] * 2)
+    expected = [(["Zoo", "art"], 2, 11, 0.55), (["Law", "Zoo", "art"], 3, 10, 0.5)]
+    expected += [(["Law", "Zoo"], 2, 10, 0.5), (["Law", "art"], 2, 10, 0.5)]
+    assert_rows(exams.subject_combinations(spark, data), expected)
+
+
+def test_a_misspelling_is_one_edit_from_a_word_twenty_times_as_frequent(spark, tmp_path):
+    speech = "spark shark " * 20 + "stark park sparks sprak spork spork"
+    data = write_tables(tmp_path, subtitle_lines=[(1, 1, 1, speech)])
+    expected = [("stark", 1, 2, "shark", 20), ("park", 1, 1, "spark", 20)]
+    expected += [("sparks", 1, 1, "spark", 20)]
+    assert_rows(subtitles.subtitle_misspellings(spark, data), expected)

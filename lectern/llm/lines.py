@@ -15,7 +15,14 @@ from xxhash import xxh3_128_digest
 from lectern.llm.batches import Batches, Texts, extended, run_bounds, text_slices, whole_groups
 from lectern.llm.documents import KEY, KEY_SCHEMA, id_of, keyed, restored, with_findings
 from lectern.llm.edit_distance import within_edits
-from lectern.llm.simhash import BLOCK_BYTES, buckets, close_pairs, fingerprints
+from lectern.llm.simhash import (
+    BLOCK_BYTES,
+    FAN_OUT,
+    MAX_LEVELS,
+    close_pairs,
+    fingerprints,
+    sub_buckets,
+)
 from lectern.llm.tiles import TILE, tiled, united
 from lectern.llm.words import WORD_BYTES, Words
 from lectern.operators.graphs import connected_components
@@ -25,8 +32,6 @@ from lectern.plans.sizes import Measured, measure
 
 _PLACE = "struct<rank: long, variant: long, line_no: int>"
 _FOLDED_BYTES = WORD_BYTES.translate(bytes.maketrans(b"123456789", b"000000000"))
-# A usual bucket fills this part of a tile, so that only a crowd of near copies needs several.
-_SLOTS_PER_TILE = 32
 _TILE_LINES = 2048
 _TILE_BYTES = 8 << 20
 
@@ -115,11 +120,19 @@ def _without(rows: DataFrame, duplicates: DataFrame) -> DataFrame:
 def _candidates(distinct: Measured, blocks: int, tile_prints: int) -> DataFrame:
     """The ``first`` place of each line with a close fingerprint, and each ``bucket`` they share.
 
-    Only fingerprints are shuffled, packed together for each bucket.
+    Only fingerprints are shuffled, packed together for each bucket. As in a radix sort, a shuffle
+    splits a bucket only so many ways, which keeps the packs large at any size of the corpus.
+    Further shuffles follow until a usual bucket fills less than half a tile.
     """
-    slots = math.ceil(_SLOTS_PER_TILE * distinct.count / tile_prints)
-    deal = partial(_deal, blocks=blocks, slots=slots)
-    packs = distinct.rows.select("print").mapInArrow(deal, "bucket long, prints binary")
+
+    def dealt(packs: DataFrame, level: int) -> DataFrame:
+        deal = partial(_deal, blocks=blocks, level=level)
+        return packs.mapInArrow(deal, "bucket long, prints binary")
+
+    packs = dealt(distinct.rows.selectExpr("0L AS bucket", "print AS prints"), 0)
+    for level in range(1, MAX_LEVELS):
+        if distinct.count / FAN_OUT**level > tile_prints / 2:
+            packs = settle(dealt(packs.hint("rebalance", "bucket"), level))
     load = F.octet_length("prints") / (BLOCK_BYTES * blocks * tile_prints)
     tiles = tiled(packs, F.col("prints"), load)
     paired = tiles.mapInArrow(partial(_paired, blocks=blocks), "print binary, bucket long")
@@ -180,26 +193,30 @@ def _as_prints(column: pa.Array, blocks: int) -> np.ndarray:
     return Texts.of(column).data.view(np.uint16).reshape(-1, blocks)
 
 
-def _deal(batches: Batches, blocks: int, slots: int) -> Batches:
-    for batch in batches:
-        prints = _as_prints(batch["print"], blocks)
-        for numbers in buckets(prints, slots):
-            order = np.argsort(numbers)
-            bounds = run_bounds(numbers[order])
-            packed = _as_binary(prints[order], bounds)
-            yield pa.record_batch({"bucket": numbers[order[bounds[:-1]]], "prints": packed})
+def _unpacked(packs: pa.RecordBatch, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """All the fingerprints, and for each the row of its pack."""
+    counts = pc.binary_length(packs["prints"]).to_numpy() // (BLOCK_BYTES * blocks)
+    return _as_prints(packs["prints"], blocks), np.repeat(np.arange(len(packs)), counts)
+
+
+def _deal(batches: Batches, blocks: int, level: int) -> Batches:
+    for packs in batches:
+        prints, rows = _unpacked(packs, blocks)
+        for chosen, buckets in sub_buckets(prints, packs["bucket"].to_numpy()[rows], level):
+            order = np.argsort(buckets)
+            bounds = run_bounds(buckets[order])
+            packed = _as_binary(chosen[order], bounds)
+            yield pa.record_batch({"bucket": buckets[order[bounds[:-1]]], "prints": packed})
 
 
 def _paired(batches: Batches, blocks: int) -> Batches:
     for tiles, bounds in whole_groups(batches, *TILE):
-        for start, end in pairwise(bounds):
-            prints, bucket = _as_prints(tiles["prints"][start:end], blocks), tiles["bucket"][start]
-            first_blocks = np.full(len(prints), bucket.as_py() % blocks)
-            paired = np.zeros(len(prints), bool)
-            for left, right in close_pairs(prints, first_blocks, np.zeros_like(first_blocks)):
-                paired[left] = paired[right] = True
-            found = _as_binary(prints[paired])
-            yield pa.record_batch({"print": found, "bucket": pa.repeat(bucket, len(found))})
+        prints, rows = _unpacked(tiles, blocks)
+        buckets, groups = tiles["bucket"].to_numpy()[rows], np.searchsorted(bounds, rows, "right")
+        paired = np.zeros(len(prints), bool)
+        for left, right in close_pairs(prints, buckets, groups):
+            paired[left] = paired[right] = True
+        yield pa.record_batch({"print": _as_binary(prints[paired]), "bucket": buckets[paired]})
 
 
 def _connect(batches: Batches, blocks: int, min_similarity: float) -> Batches:
@@ -213,7 +230,7 @@ def _connect(batches: Batches, blocks: int, min_similarity: float) -> Batches:
         lines, prints = normalised(tiles["line"]), _as_prints(tiles["print"], blocks)
         groups = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         roots = np.arange(len(tiles))
-        for left, right in close_pairs(prints, tiles["bucket"].to_numpy() % blocks, groups):
+        for left, right in close_pairs(prints, tiles["bucket"].to_numpy(), groups):
             apart = np.flatnonzero(roots[left] != roots[right])
             similar = [pair for pair in apart if is_similar(lines[left[pair]], lines[right[pair]])]
             if similar:

@@ -6,7 +6,6 @@ Many that differ in more bits do so too.
 """
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 
@@ -17,6 +16,8 @@ from lectern.llm.words import Words
 BLOCK_BYTES = 2
 # Unrelated lines differ in half their bits. Those that differ in over a quarter are not close.
 MAX_BITS_PER_BLOCK = 4
+FAN_OUT = 256
+MAX_LEVELS = 3
 
 _BLOCK_VALUES = 1 << (8 * BLOCK_BYTES)
 # A feature is a word's hash with its weight in the lowest bits; the bits above name its line.
@@ -52,38 +53,45 @@ def fingerprints(words: Words, lines: np.ndarray, blocks: int) -> np.ndarray:
     return np.packbits(majority, axis=1).view(np.uint16)
 
 
-def buckets(prints: np.ndarray, slots: int) -> Iterator[np.ndarray]:
-    """Ways of dealing fingerprints into ``slots`` buckets, so that all close pairs share one.
+def sub_buckets(
+    prints: np.ndarray, buckets: np.ndarray, level: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ways of splitting buckets, each as fingerprints and their new buckets, that lose no pair.
 
-    There is one way for each first block of a pair. If a block has too few values for the slots,
-    there is one for each pair. The remainder of a bucket's number by the number of blocks names
-    its first block.
+    Level 0 splits by half of each block that could be a pair's first, and level 1 by that block's
+    other half. Level 2 splits by half of each block that could be its second. A bucket's number
+    is made of the halves so far, the second block (0 while it may be any) and the first block.
     """
-    values, blocks = prints.astype(np.int64).T, prints.shape[1]
-    for first, second in combinations(range(blocks), 2):
-        key = values[first]
-        if slots > _BLOCK_VALUES:
-            key = key * _BLOCK_VALUES + values[second]
-        elif second > first + 1:
-            continue
-        yield ((key % slots) * blocks + second) * blocks + first
+    blocks = prints.shape[1]
+    paths, firsts = buckets // blocks**2, buckets % blocks
+    for block, values in enumerate(prints.T):
+        high, low = np.divmod(values.astype(np.int64), FAN_OUT)
+        if level == 0:
+            chosen, half, second, first = np.full(len(prints), block < blocks - 1), low, 0, block
+        elif level == 1:
+            chosen, half, second, first = firsts == block, high, 0, block
+        else:
+            chosen, half, second, first = firsts < block, low, block, firsts
+        numbers = ((paths * FAN_OUT + half) * blocks + second) * blocks + first
+        yield prints[chosen], numbers[chosen]
 
 
 def close_pairs(
-    prints: np.ndarray, first_blocks: np.ndarray, groups: np.ndarray
+    prints: np.ndarray, buckets: np.ndarray, groups: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of the pairs within a group that agree in two blocks and in most bits.
 
-    A group reports only the pairs whose first equal block is the one that ``first_blocks`` names
-    for its rows. They come in instalments no longer than the rows, so that memory does not grow
-    with the number of pairs.
+    A group is of one bucket, and reports only the pairs whose first equal blocks are those that
+    the bucket names. They come in instalments no longer than the rows, so that memory does not
+    grow with the number of pairs.
     """
     count, blocks = prints.shape
+    second_blocks, first_blocks = np.divmod(buckets % blocks**2, blocks)
     prefixes = groups * _BLOCK_VALUES + prints[np.arange(count), first_blocks]
     prefixes = np.unique(prefixes, return_inverse=True)[1] * _BLOCK_VALUES
-    row_bits = count.bit_length()
+    row_bits, is_open = count.bit_length(), second_blocks == 0
     for second in range(1, blocks):
-        rows = np.flatnonzero(first_blocks < second)
+        rows = np.flatnonzero((second_blocks == second) | (is_open & (first_blocks < second)))
         ordered = np.sort((prefixes[rows] + prints[rows, second]) << row_bits | rows)
         rows, keys = ordered & ((1 << row_bits) - 1), np.append(ordered >> row_bits, -1)
         starts, distance = np.flatnonzero(keys[:-1] == keys[1:]), 1

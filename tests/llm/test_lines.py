@@ -87,15 +87,15 @@ def test_the_share_of_lines_with_one_other_word_that_become_candidates(words, re
     assert not are_candidates(one[1:], other[:-1]).any()
 
 
-@pytest.mark.parametrize("slots", [1, 7, 100_003])
-def test_the_buckets_yield_just_the_close_pairs_however_many_there_are(slots):
+def test_every_level_of_buckets_yields_each_close_pair_once():
     prints = fingerprints([edited(prose(n % 4, 20), n) for n in range(40)], 12)
-    found = set()
-    for numbers in simhash.buckets(prints, slots):
-        for pairs in simhash.close_pairs(prints, numbers % 12, numbers):
-            found |= set(map(frozenset, zip(*pairs)))
     close = np.argwhere(np.triu(are_candidates(prints[:, None], prints), 1))
-    assert len(close) > 30 and found == set(map(frozenset, close))
+    expected = sorted(sorted(prints[pair].tolist()) for pair in close)
+    buckets = np.zeros(len(prints), np.int64)
+    for level in range(simhash.MAX_LEVELS):
+        prints, buckets = map(np.concatenate, zip(*simhash.sub_buckets(prints, buckets, level)))
+        found = np.hstack(list(simhash.close_pairs(prints, buckets, buckets))).T
+        assert len(found) > 30 and sorted(sorted(prints[p].tolist()) for p in found) == expected
 
 
 @pytest.mark.parametrize("crowded", [False, True])
@@ -118,7 +118,7 @@ def test_one_line_of_each_connected_group_stays(spark, monkeypatch, crowded):
 
     if crowded:
         monkeypatch.setattr(lines, "_TILE_LINES", 8)
-    duplicates = lines.duplicate_lines(docs, tile_prints=10 if crowded else 1000)
+    duplicates = lines.duplicate_lines(docs, tile_prints=1 if crowded else 1000)
     expected = [result(*row) for row in rows]
     assert_rows(lines.line_removals(docs, duplicates), expected)
     kept = lines.drop_lines(docs, duplicates)

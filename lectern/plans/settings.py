@@ -1,8 +1,9 @@
 """Changing a session's settings for one piece of work."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -29,8 +30,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def side_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
     """A session with the same cluster and settings but for ``values``, which no one else sees."""
     side = spark.newSession()
-    inherited = side.conf.getAll
     for key, value in {**spark.conf.getAll, **values}.items():
-        if inherited.get(key) != value:
+        # What a session cannot set belongs to the application, and both have it already.
+        with suppress(AnalysisException):
             side.conf.set(key, value)
     return side

@@ -60,14 +60,17 @@ def lose_executors(spark):
 
 @pytest.fixture
 def losses(spark, monkeypatch):
-    """Loses the executors after every checkpoint, and lists these checkpoints."""
+    """Loses the executors after every checkpoint and every fetch of rows, and lists these."""
     frame_type, seen = type(spark.range(0)), []
-    checkpoint = frame_type.checkpoint
 
-    def checkpoint_then_lose(rows):
-        seen.append(checkpoint(rows))
-        lose_executors(spark)
-        return seen[-1]
+    def then_losing(action):
+        def act_then_lose(rows):
+            seen.append(action(rows))
+            lose_executors(spark)
+            return seen[-1]
 
-    monkeypatch.setattr(frame_type, "checkpoint", checkpoint_then_lose)
+        return act_then_lose
+
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(frame_type, name, then_losing(getattr(frame_type, name)))
     return seen

@@ -1,7 +1,6 @@
 """Removing lines that repeat across a corpus, exactly or nearly."""
 
 import math
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 

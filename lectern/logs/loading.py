@@ -53,6 +53,7 @@ class MonthCounts:
     """A stored table of records per level and month, kept current one batch at a time.
 
     Each commit holds the ``counts`` and the ``ids`` of the records that its batch has brought.
+    Earlier versions are thus the memory of earlier batches, and none of them may be deleted.
     """
 
     # The month is stored as a time because Spark refuses to write dates before 1582 to Parquet.

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from lectern.operators.joins import lookup_join
 from lectern.operators.ranking import highest_first, top_per_group
-from lectern.plans.lineage import checkpoint, scratch_tables
-from lectern.plans.sizes import Measured, measure
+from lectern.plans.lineage import checkpoint, computed_once, scratch_tables
+from lectern.plans.sizes import Measured, measure, tasks_for
 from lectern.subtitles.boring import keywords
 from lectern.subtitles.words import word_counts
 
@@ -23,6 +23,7 @@ LABEL_WORDS = 8
 
 # Added to every expected count, so that no topic is ever ruled out for good.
 _PRIOR = 1e-3
+_MIN_CELLS_PER_TASK = 20_000
 
 
 def topic_mixes(
@@ -32,7 +33,10 @@ def topic_mixes(
 
     A lesson's shares add up to 1. One without a single keyword has the prior's even mix.
     """
-    cells = checkpoint(keywords(word_counts(lines, "file_id"), boring))
+    counts = measure(keywords(word_counts(lines, "file_id"), boring))
+    tasks = tasks_for(lines.sparkSession, counts.count, _MIN_CELLS_PER_TASK)
+    # In ranges of words, most sums are complete within a task, and a common word is still split.
+    cells = checkpoint(counts.rows.repartitionByRange(tasks, "word", "file_id"))
     with scratch_tables(lines.sparkSession) as store:
         model = checkpoint(_learn(cells, topics, passes, seed, store))
     share = (F.col("count") + _PRIOR) / (F.col("spoken") + topics * _PRIOR)
@@ -52,28 +56,29 @@ def _learn(
     cells: DataFrame, topics: int, passes: int, seed: int, store: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The expected ``counts`` per topic of each ``file_id``, of each ``word``, and of all."""
+    sums = ", ".join(f"sum(weights[{topic}] * scale)" for topic in range(topics))
+    scale = F.col("total") / _sum(F.col("weights"))
 
-    def each_topic(expression: str) -> list[str]:
-        return [expression.format(n=number) for number in range(topics)]
-
-    scale = F.expr(f"total / ({' + '.join(each_topic('weight_{n}'))})")
-    counts = F.expr(f"array({', '.join(each_topic('sum(weight_{n} * scale)'))}) AS counts")
-
-    def shared_out(rows: DataFrame, weight: str) -> DataFrame:
+    def shared_out(rows: DataFrame, weights: Column) -> DataFrame:
         return store(
-            rows.selectExpr(*cells.columns, *each_topic(weight + " AS weight_{n}"))
+            rows.select(*cells.columns, computed_once(weights).alias("weights"))
             .withColumn("scale", scale)
             .groupingSets([["file_id"], ["word"], []], "file_id", "word")
-            .agg(counts)
+            .agg(F.expr(f"array({sums}) AS counts"))
         )
 
-    model = shared_out(cells, f"1D + pmod(xxhash64(file_id, {{n}}, {seed}), 1000)")
-    weight = f"(of_file_id[{{n}}] + {_PRIOR}D) * (of_word[{{n}}] + {_PRIOR}D) / of_all[{{n}}]"
-    lessons = words = None
+    def at_random(topic: Column) -> Column:
+        return 1.0 + F.pmod(F.xxhash64("file_id", topic, F.lit(seed)), F.lit(1000))
+
+    def expected(of_all: Column, topic: Column) -> Column:
+        return (F.col("of_file_id")[topic] + _PRIOR) * (F.col("of_word")[topic] + _PRIOR) / of_all
+
+    model = shared_out(cells, F.transform(F.lit(list(range(topics))), at_random))
+    by_the_model, lessons, words = F.transform("of_all", expected), None, None
     for _ in range(0 if cells.isEmpty() else passes):
         lessons, words = _factor(model, "file_id", lessons), _factor(model, "word", words)
         rows = lookup_join(lookup_join(cells, words, ["word"]), lessons, ["file_id"], probe=cells)
-        model = shared_out(rows.withColumn("of_all", _topic_totals(model)), weight)
+        model = shared_out(rows.withColumn("of_all", _topic_totals(model)), by_the_model)
     return model
 
 

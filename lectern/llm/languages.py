@@ -22,7 +22,7 @@ MAX_LANGUAGES = 5000
 
 _LOTTERY_SIZE = 1 << 53
 # Each different gram in so much text is coded only once.
-_CODED_AT_ONCE = 2 << 20
+_CODED_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)

@@ -50,7 +50,9 @@ def duplicate_lines(
     never removed. Equal lines are linked. Others are linked if their SimHash fingerprints, of
     ``blocks`` times 16 bits, agree in two whole blocks and three quarters of all bits, and their
     edit similarity (1 less the distance over the greater length) is at least ``min_similarity``.
-    More blocks find more pairs. Of each connected group only the earliest occurrence stays.
+    Lines of six or more words that differ in one word always agree in two of four or more blocks,
+    and more blocks find more of the other pairs. Of each connected group only the earliest
+    occurrence stays.
 
     A null text has no lines. Rows equal in id and text are one document and do not remove each
     other's lines; texts that tie on their id are ordered by their hash, and a null id is last.

@@ -3,6 +3,9 @@
 A fingerprint is a row of 16-bit blocks. Two that differ in fewer bits than there are blocks less
 one must agree in two whole blocks, by the pigeonhole principle (Manku, Jain and Das Sarma, 2007).
 Many that differ in more bits do so too.
+
+One word of a short line sways so many bits that chance alone would seldom spare two blocks. So each
+two blocks ignore one stretch of the line, and lines that differ only there surely agree in them.
 """
 
 from collections.abc import Iterator
@@ -20,9 +23,13 @@ FAN_OUT = 256
 MAX_LEVELS = 3
 
 _BLOCK_VALUES = 1 << (8 * BLOCK_BYTES)
-# A feature is a word's hash with its weight in the lowest bits; the bits above name its line.
-_FEATURE_BITS = 34
+# A feature is a word's hash with its weight in the lowest bits.
+_FEATURE_BITS = 29
 _MAX_WEIGHT = 15
+_STRETCH_BITS = 5
+_NO_STRETCH = 1 << _STRETCH_BITS
+# What is left of a shorter line without one of its words is shared by too many unlike lines.
+_MIN_WORDS_FOR_STRETCHES = 6
 # So many votes of the greatest weight fit a byte, so one 64-bit addition counts for eight bits.
 _VOTES_PER_BYTE = 17
 _LOWEST_BITS = 0x0101010101010101
@@ -31,26 +38,53 @@ _LOWEST_BITS = 0x0101010101010101
 def fingerprints(words: Words, lines: np.ndarray, blocks: int) -> np.ndarray:
     """A row of blocks for each of the ``lines`` that the words lie in.
 
-    Each distinct word of a line votes for the bits of its hash, with the weight of its length.
+    Each distinct word of a line votes for the bits of its hash, with the weight of its length. A
+    word that occurs in one stretch only has no vote in the two blocks that ignore this stretch.
     """
-    hashes = (words.hashes >> (64 - _FEATURE_BITS)) & ~np.uint64(_MAX_WEIGHT)
-    weights = np.minimum(words.lengths, _MAX_WEIGHT).astype(np.uint64)
-    features = np.sort((lines.astype(np.uint64) << _FEATURE_BITS) | hashes | weights)
-    features = features[run_bounds(features)[:-1]]
-    bounds = run_bounds(features >> _FEATURE_BITS)
-    features, weights = features & ((1 << _FEATURE_BITS) - 1), features & _MAX_WEIGHT
-
+    features, stretches, bounds = _distinct_features(words, lines, _stretches(lines, blocks // 2))
     parts = -(-np.diff(bounds) // _VOTES_PER_BYTE)
     part_starts = np.repeat(bounds[:-1], parts) + _VOTES_PER_BYTE * counted_up(parts)
-    subtotals = [
-        np.add.reduceat(((bits >> shift) & _LOWEST_BITS) * weights, part_starts)
-        for bits in (mixed(features ^ salt) for salt in random_words(-(-blocks // 4), seed=4))
-        for shift in range(8)
-    ]
-    votes = np.column_stack(subtotals[: BLOCK_BYTES * blocks]).view(np.uint8)
+    hashes = [mixed(features ^ salt) for salt in random_words(-(-blocks // 4), seed=4)]
+    subtotals, halves = [], []
+    for stretch in range(-(-blocks // 2)):
+        weights = (features & _MAX_WEIGHT) * (stretches != stretch)
+        bits, lowest = hashes[stretch // 2], 4 * (stretch % 2)
+        subtotals += [
+            np.add.reduceat(((bits >> shift) & _LOWEST_BITS) * weights, part_starts)
+            for shift in range(lowest, lowest + 4)
+        ]
+        halves.append(np.add.reduceat(weights, bounds[:-1]).astype(np.uint32) // 2)
+    votes = np.column_stack(subtotals).view(np.uint8)
     totals = np.add.reduceat(votes, np.cumsum(parts) - parts, dtype=np.uint32)
-    majority = totals > np.add.reduceat(weights, bounds[:-1])[:, None] // 2
-    return np.packbits(majority, axis=1).view(np.uint16)
+    majority = totals.reshape(-1, len(halves), 32) > np.column_stack(halves)[:, :, None]
+    return np.packbits(majority).view(np.uint16).reshape(-1, 2 * len(halves))[:, :blocks]
+
+
+def _stretches(lines: np.ndarray, count: int) -> np.ndarray:
+    """For each word, which of its line's ``count`` even stretches it lies in."""
+    sizes = np.diff(run_bounds(lines))
+    line_sizes = np.repeat(sizes, sizes)
+    is_cut = (line_sizes >= _MIN_WORDS_FOR_STRETCHES) & (count > 1)
+    return np.where(is_cut, counted_up(sizes) * count // line_sizes, _NO_STRETCH).astype(np.uint64)
+
+
+def _distinct_features(
+    words: Words, lines: np.ndarray, stretches: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of each line once, the only stretch of each if any, and the lines' bounds."""
+    hashes = (words.hashes >> (64 - _FEATURE_BITS)) & ~np.uint64(_MAX_WEIGHT)
+    weights = np.minimum(words.lengths, _MAX_WEIGHT).astype(np.uint64)
+    features = (lines.astype(np.uint64) << _FEATURE_BITS) | hashes | weights
+    ordered = np.sort((features << _STRETCH_BITS) | (stretches & (_NO_STRETCH - 1)))
+    runs = run_bounds(ordered >> _STRETCH_BITS)
+    first, last = ordered[runs[:-1]], ordered[runs[1:] - 1]
+    # Sorting moves a word only within its line, so its place still tells if that has stretches.
+    in_one = (first == last) & (stretches[runs[:-1]] != _NO_STRETCH)
+    return (
+        (first >> _STRETCH_BITS) & ((1 << _FEATURE_BITS) - 1),
+        np.where(in_one, first & (_NO_STRETCH - 1), _NO_STRETCH).astype(np.uint8),
+        run_bounds(first >> (_STRETCH_BITS + _FEATURE_BITS)),
+    )
 
 
 def sub_buckets(

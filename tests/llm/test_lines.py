@@ -59,6 +59,7 @@ def removals(ordered):
 
 
 PIECES = st.lists(st.sampled_from(["a", "é", "ab", "the same long piece"]), max_size=8).map("".join)
+WORDS = st.sampled_from(prose("few words", 12).split())
 
 
 @settings(deadline=None)
@@ -70,15 +71,31 @@ def test_edit_distance_is_exact(first, second):
 
 
 def test_each_bit_is_the_vote_of_the_words_by_their_length():
-    line = f"{prose(1, 700)} {'w' * 40} twice twice"
+    line = f"apart {prose(1, 700)} {'w' * 40} twice twice apart"
     words = sorted(set(line.split()))
     signs = 2 * np.unpackbits(fingerprints(words, 5).view(np.uint8), axis=1).astype(int) - 1
-    votes = np.array([min(len(word), 15) for word in words]) @ signs
+    spoken, weights = line.split(), np.zeros_like(signs)
+    for bit in range(signs.shape[1]):
+        voters = {word for n, word in enumerate(spoken) if 2 * n // len(spoken) != bit // 32}
+        weights[:, bit] = [min(len(word), 15) * (word in voters) for word in words]
+    votes = (weights * signs).sum(axis=0)
     found = fingerprints(["before", line, "after it"], 5)[1]
     assert np.array_equal(np.unpackbits(found.view(np.uint8)), votes > 0)
 
 
-@pytest.mark.parametrize(("words", "recall"), [(20, 0.6), (50, 0.92), (150, 0.99)])
+@settings(deadline=None)
+@given(st.lists(WORDS, min_size=6, max_size=40), st.integers(0), WORDS, st.integers(4, 64))
+def test_lines_that_differ_in_one_word_agree_in_two_blocks(words, place, other, blocks):
+    changed = [other if n == place % len(words) else word for n, word in enumerate(words)]
+    one, two = fingerprints([" ".join(words), " ".join(changed)], blocks)
+    assert len(one) == blocks and (one == two).sum() >= 2
+
+
+def test_texts_without_words_have_no_fingerprints():
+    assert fingerprints(["", "?!"], 12).shape == (0, 12)
+
+
+@pytest.mark.parametrize(("words", "recall"), [(6, 0.95), (10, 0.99), (20, 0.999), (150, 0.999)])
 def test_the_share_of_lines_with_one_other_word_that_become_candidates(words, recall):
     originals = [prose(n, words) for n in range(600)]
     one = fingerprints(originals, 12)

@@ -20,6 +20,7 @@ from lectern.llm.simhash import (
     MAX_LEVELS,
     close_pairs,
     fingerprints,
+    may_be_paired,
     sub_buckets,
 )
 from lectern.llm.tiles import TILE, tiled, united
@@ -68,8 +69,7 @@ def duplicate_lines(
         facts = [F.min(place).alias("first"), F.count("*").alias("copies")]
         distinct = measure(lines.groupBy("digest", "print").agg(*facts), settle)
         candidates = _candidates(distinct, blocks, tile_prints)
-        links = _verified(_with_text(candidates, texts), blocks, min_similarity)
-        groups = connected_components(links).toDF("first", "earliest")
+        groups = _groups(_with_text(candidates, texts), blocks, min_similarity)
         originals = (
             distinct.rows.join(groups, "first", "left")
             .where((F.col("copies") > 1) | (F.col("earliest") != F.col("first")))
@@ -157,12 +157,39 @@ def _with_text(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _verified(candidates: DataFrame, blocks: int, min_similarity: float) -> DataFrame:
-    """Links between first places that connect just what all the similar pairs would."""
+def _groups(candidates: DataFrame, blocks: int, min_similarity: float) -> DataFrame:
+    """The ``first`` place of each linked line, with the ``earliest`` that similar pairs lead to.
+
+    The lines of a crowded bucket at first meet only two of its blocks, which is enough to connect
+    a crowd of near copies. Lines of one group need not meet again, so only those outside the
+    bucket's largest group go on to meet all others. The groups are those that all pairs give.
+    """
     by_size = F.least(F.octet_length("line") / _TILE_BYTES, F.lit(1))
-    tiles = tiled(candidates, F.col("first"), F.greatest(F.lit(1 / _TILE_LINES), by_size))
+    load = F.greatest(F.lit(1 / _TILE_LINES), by_size)
     connect = partial(_connect, blocks=blocks, min_similarity=min_similarity)
-    return tiles.mapInArrow(connect, f"first {_PLACE}, root {_PLACE}")
+
+    def links(rows: DataFrame, meets_all: Column | bool) -> DataFrame:
+        tiles = tiled(rows, F.col("first"), load, meets_all=meets_all)
+        return tiles.mapInArrow(connect, f"first {_PLACE}, root {_PLACE}")
+
+    groups = connected_components(links(candidates, False)).toDF("first", "earliest")
+    loads = candidates.groupBy("bucket").agg(F.sum(load).alias("load"))
+    crowded = measure(loads.where(F.col("load") >= 2).drop("load"), settle)
+    if not crowded.count:
+        return groups
+    members = _with_outsiders(lookup_join(candidates, crowded, ["bucket"]), groups)
+    further_links = links(members, F.col("outside"))
+    return connected_components(groups.union(further_links)).toDF(*groups.columns)
+
+
+def _with_outsiders(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add whether each candidate is ``outside`` the largest group of its bucket."""
+    members = settle(candidates.join(groups, "first", "left"))
+    sizes = members.dropna(subset="earliest").groupBy("bucket", "earliest").count()
+    largest = sizes.groupBy("bucket").agg(F.max_by("earliest", "count").alias("largest"))
+    outside = F.coalesce(F.col("earliest") != F.col("largest"), F.lit(True)).alias("outside")
+    members = lookup_join(members, largest, ["bucket"], "left")
+    return settle(members.select(*candidates.columns, outside))
 
 
 def _fingerprint(batches: Batches, blocks: int) -> Batches:
@@ -214,9 +241,7 @@ def _paired(batches: Batches, blocks: int) -> Batches:
     for tiles, bounds in whole_groups(batches, *TILE):
         prints, rows = _unpacked(tiles, blocks)
         buckets, groups = tiles["bucket"].to_numpy()[rows], np.searchsorted(bounds, rows, "right")
-        paired = np.zeros(len(prints), bool)
-        for left, right in close_pairs(prints, buckets, groups):
-            paired[left] = paired[right] = True
+        paired = may_be_paired(prints, buckets, groups, _TILE_LINES)
         yield pa.record_batch({"print": _as_binary(prints[paired]), "bucket": buckets[paired]})
 
 

@@ -119,6 +119,31 @@ def close_pairs(
     the bucket names. They come in instalments no longer than the rows, so that memory does not
     grow with the number of pairs.
     """
+    for second, rows, keys in _by_two_blocks(prints, buckets, groups):
+        yield from _close_within_keys(prints, second, rows, keys)
+
+
+def may_be_paired(
+    prints: np.ndarray, buckets: np.ndarray, groups: np.ndarray, crowd: int
+) -> np.ndarray:
+    """A mask of at least the rows that :func:`close_pairs` reports, in time linear in the rows.
+
+    Where more than ``crowd`` rows agree in two blocks, all of them pass without being compared.
+    """
+    paired = np.zeros(len(prints), bool)
+    for second, rows, keys in _by_two_blocks(prints, buckets, groups):
+        sizes = np.diff(run_bounds(keys))
+        few = np.repeat(sizes <= crowd, sizes)
+        paired[rows[~few]] = True
+        for left, right in _close_within_keys(prints, second, rows[few], keys[few]):
+            paired[left] = paired[right] = True
+    return paired
+
+
+def _by_two_blocks(
+    prints: np.ndarray, buckets: np.ndarray, groups: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each second block, its rows sorted by a key of their group, first and second block."""
     count, blocks = prints.shape
     second_blocks, first_blocks = np.divmod(buckets % blocks**2, blocks)
     prefixes = groups * _BLOCK_VALUES + prints[np.arange(count), first_blocks]
@@ -127,14 +152,20 @@ def close_pairs(
     for second in range(1, blocks):
         rows = np.flatnonzero((second_blocks == second) | (is_open & (first_blocks < second)))
         ordered = np.sort((prefixes[rows] + prints[rows, second]) << row_bits | rows)
-        rows, keys = ordered & ((1 << row_bits) - 1), np.append(ordered >> row_bits, -1)
-        starts, distance = np.flatnonzero(keys[:-1] == keys[1:]), 1
-        while len(starts):
-            left, right = rows[starts], rows[starts + distance]
-            difference = prints[left] ^ prints[right]
-            is_first = (difference[:, :second] == 0).sum(axis=1) == 1
-            is_close = np.bitwise_count(difference).sum(axis=1) <= MAX_BITS_PER_BLOCK * blocks
-            if (chosen := is_first & is_close).any():
-                yield left[chosen], right[chosen]
-            distance += 1
-            starts = starts[keys[starts] == keys[starts + distance]]
+        yield second, ordered & ((1 << row_bits) - 1), ordered >> row_bits
+
+
+def _close_within_keys(
+    prints: np.ndarray, second: int, rows: np.ndarray, keys: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    keys, max_bits = np.append(keys, -1), MAX_BITS_PER_BLOCK * prints.shape[1]
+    starts, distance = np.flatnonzero(keys[:-1] == keys[1:]), 1
+    while len(starts):
+        left, right = rows[starts], rows[starts + distance]
+        difference = prints[left] ^ prints[right]
+        is_first = (difference[:, :second] == 0).sum(axis=1) == 1
+        is_close = np.bitwise_count(difference).sum(axis=1) <= max_bits
+        if (chosen := is_first & is_close).any():
+            yield left[chosen], right[chosen]
+        distance += 1
+        starts = starts[keys[starts] == keys[starts + distance]]

@@ -12,7 +12,11 @@ TILE = ["bucket", "tile"]
 
 
 def tiled(
-    rows: DataFrame, member: Column, load: Column, sizes: DataFrame | None = None
+    rows: DataFrame,
+    member: Column,
+    load: Column,
+    sizes: DataFrame | None = None,
+    meets_all: Column | bool = True,
 ) -> DataFrame:
     """Deal out the rows of each ``bucket`` so that any two meet in a ``tile``, sorted by these.
 
@@ -20,15 +24,25 @@ def tiled(
     A larger one is cut into blocks by the hash of ``member``. Each block is then a tile, with
     ``side`` 0, and so is each pair of blocks, with the sides -1 and 1. The tiles of one bucket go
     to different tasks. Loads are summed over ``sizes``, where that is cheaper to read.
+
+    Two rows are sure to meet only if ``meets_all`` holds for either. Such rows go to the first few
+    blocks, the hubs, and only hubs are paired with other blocks. A bucket always has one hub, so
+    with few such rows its tiles grow in line with its size rather than with its square.
     """
+    meets_all = F.lit(meets_all)
     loads = (rows if sizes is None else sizes).groupBy("bucket")
-    crowded = loads.agg(F.ceil(F.sum(load)).alias("blocks")).where(F.col("blocks") > 1)
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64(member), blocks), F.col("other")
+    crowded = loads.agg(
+        F.ceil(F.sum(load)).alias("blocks"), F.ceil(F.sum(F.when(meets_all, load))).alias("hubs")
+    ).where(F.col("blocks") > 1)
+    blocks, hubs = F.coalesce("blocks", F.lit(1)), F.coalesce("hubs", F.lit(1))
+    own = F.pmod(F.xxhash64(member), F.when(meets_all, hubs).otherwise(blocks))
+    partners = F.when(own < hubs, F.sequence(F.lit(0), blocks - 1))
+    partners = partners.otherwise(F.array_append(F.sequence(F.lit(0), hubs - 1), own))
+    other = F.col("other")
     tile = F.least(own, other) * blocks + F.greatest(own, other)
     return (
         lookup_join(rows, measure(crowded, settle), ["bucket"], "left", sizes)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("other", F.explode(partners))
         .select(*rows.columns, tile.alias("tile"), F.sign(own - other).cast("byte").alias("side"))
         .repartition(*TILE)
         .sortWithinPartitions(*TILE)

@@ -115,6 +115,17 @@ def test_every_level_of_buckets_yields_each_close_pair_once():
         assert len(found) > 30 and sorted(sorted(prints[p].tolist()) for p in found) == expected
 
 
+def test_crowds_pass_uncompared_and_no_paired_line_is_lost():
+    texts = [edited(prose(n % 4, 20), n) for n in range(40)] + [prose(~n, 20) for n in range(9)]
+    prints = np.vstack([fingerprints(texts, 12), *[fingerprints(["a crowd"], 12)] * 100_000])
+    buckets = np.zeros(len(prints), np.int64)
+    few = slice(len(texts))
+    exact = np.hstack(list(simhash.close_pairs(prints[few], buckets[few], buckets[few])))
+    passed = simhash.may_be_paired(prints, buckets, buckets, crowd=100)
+    assert np.array_equal(np.flatnonzero(passed[few]), np.unique(exact))
+    assert passed[len(texts) :].all()
+
+
 @pytest.mark.parametrize("crowded", [False, True])
 def test_one_line_of_each_connected_group_stays(spark, monkeypatch, crowded):
     footer, drifting = prose("footer", 50), [prose("drift", 60)]

@@ -4,6 +4,7 @@ The patterns never backtrack into a run of characters and never start in the mid
 find what their plain forms would, but in linear time and without recursion on very long runs.
 """
 
+import operator
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -26,7 +27,7 @@ def located(text: Column, pattern: str) -> Column:
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
         return F.zip_with(
             values,
-            bound(steps, _running_sums),
+            running(steps, operator.add),
             lambda value, end: F.struct(
                 (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
             ),
@@ -36,19 +37,43 @@ def located(text: Column, pattern: str) -> Column:
     return bound(found, lambda both: with_places(both[0], both[1]))
 
 
-def _running_sums(steps: Column) -> Column:
-    """Appending copies an array, so the sums grow block by block rather than one by one."""
+def excerpts(text: Column, starts: Column, ends: Column) -> Column:
+    """The text from each start to its end, in code points; empty where the end is not later.
 
-    def add_step(sums: Column, step: Column) -> Column:
-        return F.array_append(sums, F.element_at(sums, -1) + step)
+    ``substring`` walks from the beginning of its text, so each gets only the blocks it lies in.
+    """
+
+    def from_blocks(blocks: Column) -> Column:
+        def excerpt(start: Column, end: Column) -> Column:
+            offset, length = start % _BLOCK, F.greatest(end - start, F.lit(0))
+            first, more = (start / _BLOCK).cast("int"), ((offset + length) / _BLOCK).cast("int")
+            around = F.array_join(F.slice(blocks, first + 1, more + 1), "")
+            return F.substring(around, offset + 1, length)
+
+        return F.zip_with(starts, ends, excerpt)
+
+    return bound(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0), from_blocks)
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What combining the integers, starting from 0, has given after each of them.
+
+    Appending copies an array, so the results grow block by block rather than one by one.
+    """
+
+    def add_number(done: Column, number: Column) -> Column:
+        return F.array_append(done, combine(F.element_at(done, -1), number))
+
+    def in_blocks(values: Column) -> Column:
+        def add_block(done: Column, first: Column) -> Column:
+            block, last = F.slice(values, first + 1, _BLOCK), F.slice(done, -1, 1)
+            return F.concat(done, F.slice(F.aggregate(block, last, add_number), 2, _BLOCK))
 
-    def add_block(sums: Column, first: Column) -> Column:
-        block = F.aggregate(F.slice(steps, first + 1, _BLOCK), F.slice(sums, -1, 1), add_step)
-        return F.concat(sums, F.slice(block, 2, _BLOCK))
+        firsts = F.sequence(F.lit(0), F.size(values), F.lit(_BLOCK))
+        results = F.aggregate(firsts, F.array(F.lit(0)).cast("array<int>"), add_block)
+        return F.slice(results, 2, F.size(values))
 
-    firsts = F.sequence(F.lit(0), F.size(steps), F.lit(_BLOCK))
-    sums = F.aggregate(firsts, F.array(F.lit(0)).cast("array<int>"), add_block)
-    return F.slice(sums, 2, F.size(steps))
+    return bound(numbers, in_blocks)
 
 
 def _digits(value: Column) -> Column:

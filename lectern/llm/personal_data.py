@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.llm.documents import keyed
-from lectern.llm.patterns import KINDS, bound, located, mentions
+from lectern.llm.patterns import KINDS, bound, excerpts, located, mentions, running
 from lectern.operators.joins import lookup_join, narrowed_to
 from lectern.plans.lineage import checkpoint, computed_once, settle
 from lectern.plans.sizes import measure
@@ -178,14 +178,12 @@ def _spans(text: Column, found: Column, revealing: Column) -> Column:
 def _replaced(text: Column, spans: Column) -> Column:
     """The text with each span's replacement, but for spans that lie within earlier ones."""
 
-    def write(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, F.greatest(span["start"] - done["end"], F.lit(0)))
-        longer = F.concat(done["text"], gap, span["replacement"])
-        further = F.struct(longer.alias("text"), span["end"].alias("end"))
-        return F.when(span["end"] > done["end"], further).otherwise(done)
+    def written(reached: Column) -> Column:
+        def replacement(span: Column, number: Column) -> Column:
+            return F.when(span["end"] > reached[number], span["replacement"])
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+        gaps = excerpts(text, reached, F.array_append(spans["start"], F.octet_length(text)))
+        parts = F.zip_with(gaps, F.transform(spans, replacement), lambda a, b: F.array(a, b))
+        return F.array_join(F.flatten(parts), "")
 
-    nothing = F.struct(F.lit(""), F.lit(0)).cast("struct<text: string, end: int>")
-    return F.aggregate(spans, nothing, write, finish)
+    return bound(F.array_prepend(running(spans["end"], F.greatest), 0), written)

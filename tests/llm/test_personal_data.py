@@ -86,6 +86,12 @@ def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(spark):
     assert_rows(found, [(doc_id, changed.get(doc_id, text)) for doc_id, text in rows])
 
 
+def test_a_long_list_of_addresses_is_masked_whole(spark):
+    gaps = [f" {'é😀' * (n % 7)}{'.' * 600 * (n % 999 == 0)}\r\n" for n in range(20_000)]
+    found = sanitise(documents(spark, [(1, "ann@example.org".join(gaps))]))
+    assert tuples(found.select("text")) == [("[EMAIL]".join(gaps),)]
+
+
 def test_the_job_on_the_sample(spark, sample):
     found = {row[0]: row[1:] for row in tuples(personal_data_scan(spark, sample))}
     rows = table_rows(sample, "documents", "doc_id", "text")

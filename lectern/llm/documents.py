@@ -5,6 +5,7 @@
 * Documents are ordered by ``doc_id``, a null id last. Different texts under one id are different
   documents, ordered by a hash of the text, so that no result depends on the order of the rows.
 * A null text counts as empty, and a text of any length is processed whole.
+* Bytes that are not UTF-8 count as U+FFFD wherever a text is read as characters.
 * Other columns are never read, whatever their names. Operators that return documents hand them
   on unchanged, and those that return findings leave them out.
 * An empty table gives an empty result with the usual columns.
@@ -45,6 +46,11 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def readable(docs: DataFrame) -> DataFrame:
+    """The rows' ``KEY``, ``doc_id`` and ``text``, with U+FFFD for bytes that are not UTF-8."""
+    return keyed(docs).select(*KEY, "doc_id", F.make_valid_utf8("text").alias("text"))
+
+
 def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """:func:`keyed` rows with the columns of ``docs`` again, and the text that they have now."""
     names = docs.columns

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from lectern.llm.batches import Batches, extended, text_slices
-from lectern.llm.documents import KEY, KEY_SCHEMA, id_of, keyed, restored, with_findings
+from lectern.llm.documents import KEY, KEY_SCHEMA, id_of, keyed, readable, restored, with_findings
 from lectern.llm.links import as_nodes, verified_links, with_classes
 from lectern.llm.minhash import Banding, band_hashes, gram_sets, jaccard_matrix, plan_banding
 from lectern.llm.tiles import tiled
@@ -43,7 +43,7 @@ def similar_documents(
     ordered by their hash, and a null id is last. Other columns are left out. Equal sets are
     compared once, and a bucket of over ``block_texts`` is compared in tiles.
     """
-    texts = keyed(docs).select(*KEY, "doc_id", "text")
+    texts = readable(docs)
     sign = partial(_sign, gram_size=gram_size, banding=plan_banding(threshold, recall, max_hashes))
     schema = f"{KEY_SCHEMA}, doc_id long, bytes int, digest binary, bands array<long>"
     with scratch_tables(docs.sparkSession) as store:

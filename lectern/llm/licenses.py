@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lectern.llm.alignment import Pair, patience_alignment
 from lectern.llm.batches import Batches, text_slices
-from lectern.llm.documents import keyed
+from lectern.llm.documents import KEY, readable
 from lectern.llm.license_notices import STANDARD_NOTICES
 from lectern.llm.words import WORD_BYTES
 
@@ -95,7 +95,7 @@ def scan_licenses(
         if (words := _words(text))
     ]
     scan = partial(_scan, templates=prepared)
-    scanned = keyed(docs).select("doc_id", "text").mapInArrow(scan, from_arrow_schema(_SCANNED))
+    scanned = readable(docs).drop(*KEY).mapInArrow(scan, from_arrow_schema(_SCANNED))
     best = F.get("notices", 0)
     return scanned.select(
         "doc_id",

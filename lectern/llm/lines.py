@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from lectern.llm.batches import Batches, Texts, extended, run_bounds, text_slices, whole_groups
-from lectern.llm.documents import KEY, KEY_SCHEMA, id_of, keyed, restored, with_findings
+from lectern.llm.documents import KEY, KEY_SCHEMA, id_of, keyed, readable, restored, with_findings
 from lectern.llm.edit_distance import within_edits
 from lectern.llm.simhash import (
     BLOCK_BYTES,
@@ -61,7 +61,7 @@ def duplicate_lines(
     """
     if not 0 <= min_similarity <= 1 or not 2 <= blocks <= 64:
         raise ValueError("min_similarity must be from 0 to 1, and blocks from 2 to 64.")
-    texts = keyed(docs).select(*KEY, "text")
+    texts = readable(docs).drop("doc_id")
     schema = f"{KEY_SCHEMA}, line_no int, digest binary, print binary"
     place = F.struct(*KEY, "line_no")
     with scratch_tables(docs.sparkSession) as store:

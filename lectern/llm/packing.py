@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.llm.batches import Batches, extended, text_slices
-from lectern.llm.documents import KEY, KEY_SCHEMA, keyed
+from lectern.llm.documents import KEY, KEY_SCHEMA, readable
 from lectern.llm.tokens import Tokenizer
 from lectern.operators.joins import lookup_join
 from lectern.plans.lineage import settle
@@ -30,8 +30,7 @@ _PLACE = "sequence_id long, capacity long, used long, offset long"
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each row's key, ``doc_id`` and ``n_tokens``. A null or empty text has only the end token."""
     count = partial(_count, tokenizer=tokenizer)
-    texts = keyed(docs).select(*KEY, "doc_id", "text")
-    return texts.mapInArrow(count, f"{KEY_SCHEMA}, doc_id long, n_tokens long")
+    return readable(docs).mapInArrow(count, f"{KEY_SCHEMA}, doc_id long, n_tokens long")
 
 
 def pack(
@@ -112,7 +111,7 @@ def fill_sequences(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> Da
     plan = settle(plan)
     piece = F.struct("token_start", "n_tokens")
     cuts = plan.groupBy(*KEY).agg(F.collect_set(piece).alias("cuts"))
-    texts = lookup_join(keyed(docs).select(*KEY, "text").distinct(), cuts, KEY)
+    texts = lookup_join(readable(docs).drop("doc_id").distinct(), cuts, KEY)
     schema = f"{KEY_SCHEMA}, token_start long, tokens array<int>"
     pieces = texts.mapInArrow(partial(_cut_tokens, tokenizer=tokenizer), schema)
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens")))

@@ -64,13 +64,16 @@ def _moved_up(links: DataFrame, parents: Measured) -> DataFrame:
         named = parents.renamed(node, parent, "unsettled")
         return lookup_join(rows, named, [node], probe=links).drop("unsettled")
 
-    to_parent = F.col("low") == F.col("above")
-    moved = with_parent(links, "high", "above").select(
-        F.when(to_parent, F.col("high")).otherwise(F.col("above")).alias("high"), "low"
-    )
+    # Whether a link leads to a parent is decided at the first hop. Only then its high end stays.
+    to_parent = F.coalesce("to_parent", F.col("low") == F.col("over_high"))
+    moved = links.withColumn("to_parent", F.lit(None).cast("boolean"))
     for _ in range(_HOPS_PER_BROADCAST if parents.is_small else 1):
-        moved = with_parent(moved, "low", "above").select("high", F.col("above").alias("low"))
-    return moved
+        moved = with_parent(with_parent(moved, "high", "over_high"), "low", "over_low").select(
+            F.when(to_parent, F.col("high")).otherwise(F.col("over_high")).alias("high"),
+            F.col("over_low").alias("low"),
+            to_parent.alias("to_parent"),
+        )
+    return moved.drop("to_parent")
 
 
 def page_rank(

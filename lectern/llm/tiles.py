@@ -28,6 +28,9 @@ def tiled(
     Two rows are sure to meet only if ``meets_all`` holds for either. Such rows go to the first few
     blocks, the hubs, and only hubs are paired with other blocks. A bucket always has one hub, so
     with few such rows its tiles grow in line with its size rather than with its square.
+
+    A tile's rows are in the order of ``member``, so that :func:`united` picks the same roots in
+    all tiles where it can, which leaves fewer steps to connect them.
     """
     meets_all = F.lit(meets_all)
     loads = (rows if sizes is None else sizes).groupBy("bucket")
@@ -45,7 +48,7 @@ def tiled(
         .withColumn("other", F.explode(partners))
         .select(*rows.columns, tile.alias("tile"), F.sign(own - other).cast("byte").alias("side"))
         .repartition(*TILE)
-        .sortWithinPartitions(*TILE)
+        .sortWithinPartitions(*TILE, member)
     )
 
 

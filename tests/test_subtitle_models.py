@@ -153,3 +153,15 @@ def test_the_search_finds_what_a_comparison_of_all_words_does(spark):
     assert [row[3] for row in found] == pytest.approx(exact, abs=1e-5)
     best = np.argsort(-cosines)[:, :3]
     assert sum(int(row[2]) in best[int(row[0])] for row in found) > 0.9 * best.size
+
+
+def test_the_search_is_exact_without_clusters_and_ties_go_to_the_first_word(spark):
+    vectors = np.random.default_rng(7).normal(size=(3000, neighbours.DIMENSIONS))
+    vectors[::100] = vectors[0]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = (vectors @ vectors.T).round(12) - 3 * np.eye(len(vectors))
+    rows = [(f"{number:04d}", vector) for number, vector in enumerate(vectors.tolist())]
+    table = frame(spark, "word string, vector array<float>", rows)
+    found = sorted(tuples(neighbours.nearest_words(table, limit=10)))
+    best = np.argsort(-cosines, kind="stable")[:, :10]
+    assert np.array_equal([int(row[2]) for row in found], best.ravel())

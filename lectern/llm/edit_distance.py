@@ -1,5 +1,6 @@
 """Deciding exactly whether two strings are within a Levenshtein distance."""
 
+import math
 from collections import defaultdict, deque
 from itertools import chain
 
@@ -8,6 +9,11 @@ from lectern.llm.interval_tree import common_prefix
 _SEED_LENGTH = 12
 
 
+def allowed_edits(length: int, min_similarity: float) -> int:
+    """The greatest distance of two similar strings, of which the longer has this length."""
+    return math.floor(round((1 - min_similarity) * length, 9))
+
+
 def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether ``limit`` insertions, deletions and substitutions turn one string into the other.
 

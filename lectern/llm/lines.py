@@ -1,6 +1,6 @@
 """Removing lines that repeat across a corpus, exactly or nearly."""
 
-import math
+from collections.abc import Iterable
 from functools import partial
 from itertools import pairwise
 
@@ -13,11 +13,13 @@ from xxhash import xxh3_128_digest
 
 from lectern.llm.batches import Batches, Texts, extended, run_bounds, text_slices, whole_groups
 from lectern.llm.documents import KEY, KEY_SCHEMA, id_of, keyed, readable, restored, with_findings
-from lectern.llm.edit_distance import within_edits
+from lectern.llm.edit_distance import allowed_edits, within_edits
+from lectern.llm.short_lines import length_bands, possible_pairs
 from lectern.llm.simhash import (
     BLOCK_BYTES,
     FAN_OUT,
     MAX_LEVELS,
+    MIN_WORDS_FOR_STRETCHES,
     close_pairs,
     fingerprints,
     may_be_paired,
@@ -31,9 +33,11 @@ from lectern.plans.lineage import computed_once, scratch_tables, settle
 from lectern.plans.sizes import Measured, measure
 
 _PLACE = "struct<rank: long, variant: long, line_no: int>"
+_LINK_SCHEMA = f"first {_PLACE}, root {_PLACE}"
 _FOLDED_BYTES = WORD_BYTES.translate(bytes.maketrans(b"123456789", b"000000000"))
 _TILE_LINES = 2048
 _TILE_BYTES = 8 << 20
+_SHORT_TILE_CHARS = 1 << 18
 
 
 def normalised(lines: pa.Array) -> list[str]:
@@ -48,10 +52,11 @@ def duplicate_lines(
     """The lines to remove: document key, ``line_no`` from 0, ``kept_doc_id``, ``kept_line_no``.
 
     Lines end at a line feed and are compared once :func:`normalised`; those with nothing left are
-    never removed. Equal lines are linked. Others are linked if their SimHash fingerprints, of
-    ``blocks`` times 16 bits, agree in two whole blocks and three quarters of all bits, and their
-    edit similarity (1 less the distance over the greater length) is at least ``min_similarity``.
-    Lines of six or more words that differ in one word always agree in two of four or more blocks,
+    never removed. Two lines are similar if their edit similarity (1 less the distance over the
+    greater length) is at least ``min_similarity``. They are always linked if they are equal or
+    either has fewer than six words, however long these are. Other similar lines are linked if
+    their SimHash fingerprints, of ``blocks`` times 16 bits, agree in two whole blocks and three
+    quarters of all bits. Those that differ in one word always agree in two of four or more blocks,
     and more blocks find more of the other pairs. Of each connected group only the earliest
     occurrence stays.
 
@@ -62,14 +67,18 @@ def duplicate_lines(
     if not 0 <= min_similarity <= 1 or not 2 <= blocks <= 64:
         raise ValueError("min_similarity must be from 0 to 1, and blocks from 2 to 64.")
     texts = readable(docs).drop("doc_id")
-    schema = f"{KEY_SCHEMA}, line_no int, digest binary, print binary"
+    schema = f"{KEY_SCHEMA}, line_no int, digest binary, print binary, length int, short boolean"
     place = F.struct(*KEY, "line_no")
     with scratch_tables(docs.sparkSession) as store:
         lines = store(texts.mapInArrow(partial(_fingerprint, blocks=blocks), schema))
         facts = [F.min(place).alias("first"), F.count("*").alias("copies")]
-        distinct = measure(lines.groupBy("digest", "print").agg(*facts), settle)
-        candidates = _candidates(distinct, blocks, tile_prints)
-        groups = _groups(_with_text(candidates, texts), blocks, min_similarity)
+        distinct = measure(lines.groupBy("digest", "print", "length", "short").agg(*facts), settle)
+        by_print = _candidates(distinct, blocks, tile_prints)
+        by_length = length_bands(distinct.rows, min_similarity).select("first", "bucket", "at_home")
+        both = _with_text(by_print.unionByName(by_length, allowMissingColumns=True), texts)
+        short_links = _short_links(both.where("print IS NULL").drop("print"), min_similarity)
+        candidates = both.where("print IS NOT NULL").drop("at_home")
+        groups = _groups(candidates, short_links, blocks, min_similarity)
         originals = (
             distinct.rows.join(groups, "first", "left")
             .where((F.col("copies") > 1) | (F.col("earliest") != F.col("first")))
@@ -157,7 +166,17 @@ def _with_text(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _groups(candidates: DataFrame, blocks: int, min_similarity: float) -> DataFrame:
+def _short_links(banded: DataFrame, min_similarity: float) -> DataFrame:
+    """Links that connect each line with all similar ones of the bucket where it is ``at_home``."""
+    by_size = F.least(F.length("line") / _SHORT_TILE_CHARS, F.lit(1))
+    load = F.greatest(F.lit(1 / _TILE_LINES), by_size)
+    tiles = tiled(banded, F.col("first"), load, meets_all=F.col("at_home"))
+    return tiles.mapInArrow(partial(_connect_short, min_similarity=min_similarity), _LINK_SCHEMA)
+
+
+def _groups(
+    candidates: DataFrame, known_links: DataFrame, blocks: int, min_similarity: float
+) -> DataFrame:
     """The ``first`` place of each linked line, with the ``earliest`` that similar pairs lead to.
 
     The lines of a crowded bucket at first meet only two of its blocks, which is enough to connect
@@ -170,9 +189,10 @@ def _groups(candidates: DataFrame, blocks: int, min_similarity: float) -> DataFr
 
     def links(rows: DataFrame, meets_all: Column | bool) -> DataFrame:
         tiles = tiled(rows, F.col("first"), load, meets_all=meets_all)
-        return tiles.mapInArrow(connect, f"first {_PLACE}, root {_PLACE}")
+        return tiles.mapInArrow(connect, _LINK_SCHEMA)
 
-    groups = connected_components(links(candidates, False)).toDF("first", "earliest")
+    first_links = links(candidates, False).union(known_links)
+    groups = connected_components(first_links).toDF("first", "earliest")
     loads = candidates.groupBy("bucket").agg(F.sum(load).alias("load"))
     crowded = measure(loads.where(F.col("load") >= 2).drop("load"), settle)
     if not crowded.count:
@@ -201,11 +221,16 @@ def _fingerprint(batches: Batches, blocks: int) -> Batches:
         owners = words.texts.owners(words.starts[bounds[:-1]])
         numbers = lines[bounds[:-1]] - np.searchsorted(breaks, words.texts.bounds[owners])
         digests = [xxh3_128_digest(words.hashes[a:b]) for a, b in pairwise(bounds.tolist())]
+        later_bytes = np.flatnonzero(words.texts.data >> 6 == 0b10)
+        later = np.diff(np.searchsorted(later_bytes, breaks), prepend=0)[lines[bounds[:-1]]]
+        lengths = np.add.reduceat(words.lengths + 1, bounds[:-1]) - 1 - later
         yield extended(
             batch.select(KEY).take(owners),
             line_no=numbers.astype(np.int32),
             digest=pa.array(digests, pa.binary()),
             print=_as_binary(fingerprints(words, lines, blocks)),
+            length=lengths.astype(np.int32),
+            short=np.diff(bounds) < MIN_WORDS_FOR_STRETCHES,
         )
 
 
@@ -246,20 +271,41 @@ def _paired(batches: Batches, blocks: int) -> Batches:
 
 
 def _connect(batches: Batches, blocks: int, min_similarity: float) -> Batches:
-    """Verify the close pairs, but for those that earlier links have already connected."""
-
-    def is_similar(first: str, second: str) -> bool:
-        edits = (1 - min_similarity) * max(len(first), len(second))
-        return within_edits(first, second, math.floor(round(edits, 9)))
-
     for tiles, bounds in whole_groups(batches, *TILE):
         lines, prints = normalised(tiles["line"]), _as_prints(tiles["print"], blocks)
         groups = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        roots = np.arange(len(tiles))
-        for left, right in close_pairs(prints, tiles["bucket"].to_numpy(), groups):
-            apart = np.flatnonzero(roots[left] != roots[right])
-            similar = [pair for pair in apart if is_similar(lines[left[pair]], lines[right[pair]])]
-            if similar:
-                roots = united(roots, left[similar], right[similar])
-        links = extended(tiles.select(["first"]), root=tiles["first"].take(roots))
-        yield links.filter(roots != np.arange(len(tiles)))
+        pairs = close_pairs(prints, tiles["bucket"].to_numpy(), groups)
+        yield _verified(tiles, lines, pairs, min_similarity)
+
+
+def _connect_short(batches: Batches, min_similarity: float) -> Batches:
+    for tiles, bounds in whole_groups(batches, *TILE):
+        for start, end in pairwise(bounds):
+            tile = tiles.slice(start, end - start)
+            at_home = tile["at_home"].to_numpy(zero_copy_only=False)
+            if at_home.any():
+                lines = normalised(tile["line"])
+                pairs = possible_pairs(lines, at_home, tile["side"].to_numpy(), min_similarity)
+                yield _verified(tile, lines, pairs, min_similarity)
+
+
+def _verified(
+    rows: pa.RecordBatch,
+    lines: list[str],
+    pairs: Iterable[tuple[np.ndarray, np.ndarray]],
+    min_similarity: float,
+) -> pa.RecordBatch:
+    """Verify the pairs, but for those that earlier links have already connected."""
+
+    def is_similar(first: str, second: str) -> bool:
+        edits = allowed_edits(max(len(first), len(second)), min_similarity)
+        return within_edits(first, second, edits)
+
+    roots = np.arange(len(rows))
+    for left, right in pairs:
+        apart = np.flatnonzero(roots[left] != roots[right])
+        similar = [pair for pair in apart if is_similar(lines[left[pair]], lines[right[pair]])]
+        if similar:
+            roots = united(roots, left[similar], right[similar])
+    links = extended(rows.select(["first"]), root=rows["first"].take(roots))
+    return links.filter(roots != np.arange(len(rows)))

@@ -21,6 +21,9 @@ BLOCK_BYTES = 2
 MAX_BITS_PER_BLOCK = 4
 FAN_OUT = 256
 MAX_LEVELS = 3
+# What is left of a shorter line without one of its words is shared by too many unlike lines.
+# The near copies of such lines are found by their characters, in lectern.llm.short_lines.
+MIN_WORDS_FOR_STRETCHES = 6
 
 _BLOCK_VALUES = 1 << (8 * BLOCK_BYTES)
 # A feature is a word's hash with its weight in the lowest bits.
@@ -28,8 +31,6 @@ _FEATURE_BITS = 29
 _MAX_WEIGHT = 15
 _STRETCH_BITS = 5
 _NO_STRETCH = 1 << _STRETCH_BITS
-# What is left of a shorter line without one of its words is shared by too many unlike lines.
-_MIN_WORDS_FOR_STRETCHES = 6
 # So many votes of the greatest weight fit a byte, so one 64-bit addition counts for eight bits.
 _VOTES_PER_BYTE = 17
 _LOWEST_BITS = 0x0101010101010101
@@ -64,7 +65,7 @@ def _stretches(lines: np.ndarray, count: int) -> np.ndarray:
     """For each word, which of its line's ``count`` even stretches it lies in."""
     sizes = np.diff(run_bounds(lines))
     line_sizes = np.repeat(sizes, sizes)
-    is_cut = (line_sizes >= _MIN_WORDS_FOR_STRETCHES) & (count > 1)
+    is_cut = (line_sizes >= MIN_WORDS_FOR_STRETCHES) & (count > 1)
     return np.where(is_cut, counted_up(sizes) * count // line_sizes, _NO_STRETCH).astype(np.uint64)
 
 

@@ -1,6 +1,8 @@
 """Fuzzy line deduplication against comparing all pairs of lines."""
 
+import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -154,3 +156,31 @@ def test_one_line_of_each_connected_group_stays(spark, monkeypatch, crowded):
     left = [(doc_id, text) for doc_id, _, gone, text in expected if not gone or text.strip()]
     assert 103 not in dict(left) and {9001, 9002, 9003} <= dict(left).keys()
     assert_rows(kept.select("doc_id", "text"), left)
+
+
+@pytest.mark.parametrize(("tile_lines", "percent"), [(2048, 80), (16, 70)])
+def test_short_and_unspaced_lines_are_grouped_as_by_all_edit_distances(
+    spark, monkeypatch, tile_lines, percent
+):
+    # The lines and their typing errors are made up for the test.
+    draw = random.Random(3)
+    originals = [normalised(prose(n, 1 + n % 5)) for n in range(40)]
+    originals += ["".join(map(chr, draw.sample(range(0x4E00, 0x5000), n))) for n in (5, 20, 300)]
+    texts = [*originals, "one two three four five", "one two three four fi ve", "a" * 20, "a" * 25]
+    for line in originals * 3:
+        for _ in range(draw.randint(1, 1 + len(line) // 3)):
+            place = draw.randrange(len(line) + 1)
+            line = line[:place] + draw.choice(["", "x", "é"]) + line[place + draw.randint(0, 1) :]
+        texts.append(normalised(line))
+    texts = list(filter(None, texts))
+    links = [
+        (a, b)
+        for (a, one), (b, other) in combinations(enumerate(texts), 2)
+        if 100 * edit_distance(one, other) <= (100 - percent) * max(len(one), len(other))
+    ]
+    earliest = lowest_connected(len(texts), links)
+    expected = [(number, kept) for number, kept in enumerate(earliest) if number != kept]
+    monkeypatch.setattr(lines, "_TILE_LINES", tile_lines)
+    found = lines.duplicate_lines(documents(spark, [(1, "\n".join(texts))]), percent / 100)
+    assert len(expected) > 60
+    assert_rows(found.select("line_no", "kept_line_no"), expected)

@@ -21,7 +21,7 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _STEM_LENGTH = 3
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 2) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.9, *, smoothing: float = 0) -> DataFrame:
     """Each row's ``doc_id``, its sanitised ``text``, and the ``spans`` that were replaced.
 
     Every e-mail address, IP address, card and phone number is a protected entity and becomes
@@ -39,7 +39,7 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 2) -
     """
     rows = keyed(docs).select("variant", "doc_id", "text")
     holders = _holders(rows)
-    risks, members = _risks(rows, holders, max_disclosure, min_texts)
+    risks, members = _risks(rows, holders, max_disclosure, smoothing)
     revealing = (
         lookup_join(_group_terms(holders, members), risks, ["group", "term"])
         .groupBy("variant")
@@ -57,16 +57,20 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 2) -
     )
 
 
-def disclosures(docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 2) -> DataFrame:
+def disclosures(docs: DataFrame, max_disclosure: float = 0.9, *, smoothing: float = 0) -> DataFrame:
     """Each ``entity`` and ``term`` whose ``disclosure`` is above ``max_disclosure``.
 
     The disclosure is their pointwise mutual information as a share of the entity's information:
-    1 if the term occurs only with the entity. Terms are lower-case words and their stems. A pair
-    must meet in ``min_texts`` different texts, since any rare word meets something once. All rows
-    are counted, repeated ones too. An entity in every row has no information to disclose.
+    1 if the term occurs only with the entity. Terms are lower-case words and their stems. Every
+    entity is weighed with every term that it meets, even once. All rows are counted, repeated ones
+    too. An entity in every row has no information to disclose.
+
+    Counts cannot tell a name from another rare word beside an address, so both disclose it. To
+    discount such meetings, ``smoothing`` adds so many rows to each term in which the entity is as
+    likely as anywhere. That lowers the rarest terms most, rare names among them.
     """
     rows = keyed(docs).select("variant", "text")
-    risks, members = _risks(rows, _holders(rows), max_disclosure, min_texts)
+    risks, members = _risks(rows, _holders(rows), max_disclosure, smoothing)
     return lookup_join(risks, members, ["group"]).select("entity", "term", "disclosure")
 
 
@@ -109,35 +113,31 @@ def _group_terms(holders: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _risks(
-    rows: DataFrame, holders: DataFrame, max_disclosure: float, min_texts: int
+    rows: DataFrame, holders: DataFrame, max_disclosure: float, smoothing: float
 ) -> tuple[DataFrame, DataFrame]:
     """Each ``group`` and ``term`` of too high a ``disclosure``, and each ``entity``'s group.
 
     Entities that occur in just the same texts have the same statistics and form a group. A list
     of a thousand addresses therefore meets each of its words once, and not a thousand times.
     """
+    if smoothing < 0:
+        raise ValueError(f"smoothing must not be negative, but is {smoothing}.")
     members = checkpoint(
         _entities(holders)
         .groupBy("entity")
-        .agg(
-            F.bit_xor("variant").alias("group"),
-            F.sum("copies").alias("with_entity"),
-            F.count("*").alias("texts"),
-        )
-        .where(F.col("texts") >= min_texts)
-        .drop("texts")
+        .agg(F.bit_xor("variant").alias("group"), F.sum("copies").alias("with_entity"))
     )
     pairs = settle(
         _group_terms(holders, members)
         .groupBy("group", "with_entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= min_texts)
+        .agg(F.sum("copies").alias("with_both"))
     )
     uses = rows.select(F.explode(_terms(F.col("text"))).alias("term"))
     uses = narrowed_to(uses, measure(pairs.select("term").distinct()), ["term"])
     frequencies = measure(uses.groupBy("term").agg(F.count("*").alias("with_term")), settle)
-    information = F.log(F.lit(rows.count()) / F.col("with_entity"))
-    disclosure = 1 + F.try_divide(F.log(F.col("with_both") / F.col("with_term")), information)
+    anywhere = F.col("with_entity") / F.lit(rows.count())
+    beside_term = (F.col("with_both") + smoothing * anywhere) / (F.col("with_term") + smoothing)
+    disclosure = 1 - F.try_divide(F.log(beside_term), F.log(anywhere))
     risks = (
         lookup_join(pairs, frequencies, ["term"])
         .select("group", "term", disclosure.alias("disclosure"))
@@ -161,20 +161,36 @@ def _spans(text: Column, found: Column, revealing: Column) -> Column:
         return _span(mention["start"], mention["end"], mention["kind"], _label(mention["kind"]))
 
     def is_exposed(word: Column) -> Column:
-        masked = F.exists(found, lambda m: (m["start"] < word["end"]) & (word["start"] < m["end"]))
-        return F.array_contains(revealing, F.lower(word["value"])) & ~masked
+        return F.array_contains(revealing, F.lower(word["value"]))
 
     def of_term(word: Column) -> Column:
         stem = _stem(F.lower(word["value"]))
         general = F.when(~F.array_contains(revealing, stem), stem).otherwise(_label(F.lit(TERM)))
         return _span(word["start"], word["end"], F.lit(TERM), general)
 
-    terms = F.transform(F.filter(located(text, _WORD), is_exposed), of_term)
+    terms = F.transform(F.filter(_outside(located(text, _WORD), found), is_exposed), of_term)
     terms = F.when(revealing.isNotNull(), terms).otherwise(F.array())
     ordered = F.sort_array(F.concat(F.transform(found, of_entity), terms))
     return F.transform(ordered, lambda span: span.dropFields("order"))
 
 
+def _outside(words: Column, found: Column) -> Column:
+    """The words that overlap no mention, by one sweep rather than by comparing all with all."""
+
+    def event(at: Column, reach: Column, word: Column) -> Column:
+        return F.struct(at.alias("at"), reach.alias("reach"), word.alias("word"))
+
+    def free(event: Column, reached: Column) -> Column:
+        return F.when(reached <= event["word"]["start"], event["word"])
+
+    def swept(events: Column) -> Column:
+        return F.array_compact(F.zip_with(events, running(events["reach"], F.greatest), free))
+
+    ends = F.transform(words, lambda word: event(word["end"], F.lit(0), word))
+    starts = F.transform(found, lambda each: event(each["start"], each["end"], F.lit(None)))
+    return bound(F.sort_array(F.concat(ends, starts)), swept)
+
+
 def _replaced(text: Column, spans: Column) -> Column:
     """The text with each span's replacement, but for spans that lie within earlier ones."""
 

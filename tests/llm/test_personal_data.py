@@ -68,7 +68,20 @@ def test_disclosure_is_the_share_of_the_entitys_information(spark):
     found = disclosures(documents(spark, [*CLINIC[:-1], (41, "Marktown")]), max_disclosure=0.5)
     marktown = math.log((2 / 3) / (2 / 40)) / -math.log(2 / 40)
     terms = [("zörblat", 1.0), ("zör*", 1.0), ("marktown", marktown)]
-    assert_rows(found, [("email:ann@example.org", *term) for term in terms])
+    of_one_text = [("ip:10.0.0.1", term, 1.0) for term in ("quuxville", "quu*", "10", "0", "1")]
+    assert_rows(found, [("email:ann@example.org", *term) for term in terms] + of_one_text)
+
+
+def test_a_name_that_meets_an_entity_only_once_is_removed(spark):
+    rows = [(41, "Write to Yxwald at bo@example.org"), (42, "Write to Vrimm at ann@example.org")]
+    found = sanitise(documents(spark, CLINIC + rows)).where("doc_id > 40").select("text")
+    assert tuples(found) == [("Write to [TERM] at [EMAIL]",)] * 2
+
+
+def test_smoothing_draws_a_rare_term_towards_chance(spark):
+    found = disclosures(documents(spark, CLINIC), 0.5, smoothing=1).where("term = 'quuxville'")
+    share = math.log((2 + 2 / 40) / 3 / (2 / 40)) / -math.log(2 / 40)
+    assert_rows(found, [("ip:10.0.0.1", "quuxville", share)])
 
 
 def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(spark):
@@ -77,10 +90,10 @@ def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(spark):
     changed = {
         1: "Write to [TERM] at [EMAIL] in mar*",
         2: "[TERM], mar*: [EMAIL]",
-        3: "Write to the market at [IP] in Quuxville",
-        4: "Write to the market at [IP] in Quuxville",
+        3: "Write to the market at [IP] in [TERM]",
+        4: "Write to the market at [IP] in [TERM]",
         52: "[EMAIL]",
-        53: "é [PHONE]!",
+        53: "[TERM] [PHONE]!",
     }
     found = sanitise(documents(spark, rows)).select("doc_id", "text")
     assert_rows(found, [(doc_id, changed.get(doc_id, text)) for doc_id, text in rows])

@@ -70,6 +70,16 @@ def test_edited_repeated_late_and_scattered_notices(spark):
     assert found[4] == found[5] == (None, 0.0, 0, [])
 
 
+def test_conditions_count_and_gnu_headers_are_told_apart(spark):
+    whole, header = STANDARD_NOTICES["MIT"][-1], STANDARD_NOTICES["GPL-3.0"][-1]
+    # The replaced conditions are made up for the test.
+    altered = whole.partition(", and to permit")[0] + ", but only for teaching."
+    texts = [whole, altered, *[header.replace("GNU", f"GNU {k}") for k in ("Affero", "Lesser")]]
+    found = scan_licenses(documents(spark, list(enumerate(texts))))
+    expected = [(0, "MIT", 1.0), (1, None, 0.0), (2, "AGPL-3.0", 1.0), (3, "LGPL-3.0", 1.0)]
+    assert_rows(found.select("doc_id", "license", "coverage"), expected)
+
+
 def test_the_job_finds_just_the_license_lines_of_the_sample(spark, sample):
     signs = {"MIT License": "MIT", "Apache License": "Apache-2.0", "GNU General": "GPL-3.0"}
     signs |= {"CC BY-NC": "CC-BY-NC-4.0", "All rights reserved": "LicenseRef-All-Rights-Reserved"}

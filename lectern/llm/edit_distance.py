@@ -4,8 +4,13 @@ import math
 from collections import defaultdict, deque
 from itertools import chain
 
+import numpy as np
+
+from lectern.llm.batches import counted_up
 from lectern.llm.interval_tree import common_prefix
 
+COLUMN_BITS = 64
+
 _SEED_LENGTH = 12
 
 
@@ -42,6 +47,40 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
+def edit_distances(
+    letters: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """:func:`edit_distance` of many pairs at once, given by the numbers of their strings.
+
+    String i is ``letters[bounds[i]:bounds[i + 1]]``, in code points. The ``left`` ones should be
+    few, and must have at most ``COLUMN_BITS`` letters.
+    """
+    lengths, one = bounds[right + 1] - bounds[right], np.uint64(1)
+    order = np.argsort(-lengths, kind="stable")
+    firsts, owners = np.unique(left[order], return_inverse=True)
+    sizes, starts = bounds[firsts + 1] - bounds[firsts], bounds[right[order]]
+    offsets = counted_up(sizes)
+    spelt = letters[np.repeat(bounds[firsts], sizes) + offsets]
+    known, codes = np.unique(spelt, return_inverse=True)
+    code_of = np.full(known.max(initial=0) + 2, len(known))
+    code_of[known] = np.arange(len(known))
+    places = np.zeros((len(firsts), len(known) + 1), np.uint64)
+    bits = one << offsets.astype(np.uint64)
+    np.bitwise_or.at(places, (np.repeat(np.arange(len(firsts)), sizes), codes), bits)
+    columns, origins = np.bitwise_or.reduce(places, axis=1)[owners], owners * places.shape[1]
+    all_rises, all_falls = columns.copy(), np.zeros_like(columns)
+    for place, going in enumerate(len(order) - np.cumsum(np.bincount(lengths))[:-1]):
+        rises, falls = all_rises[:going], all_falls[:going]
+        codes = code_of.take(letters.take(starts[:going] + place), mode="clip")
+        matches = places.take(origins[:going] + codes)
+        level = (((matches & rises) + rises) ^ rises) | matches | falls
+        gains = ((falls | ~(level | rises)) << one) | one
+        rises[:], falls[:] = (rises & level) << one | ~(level | gains), gains & level
+    lengths[order] += np.bitwise_count(all_rises & columns)
+    lengths[order] -= np.bitwise_count(all_falls & columns)
+    return lengths
+
+
 def _trimmed(first: str, second: str) -> tuple[str, str]:
     """The strings without their equal ends, which cost nothing. Each turn drops one end."""
     for _ in range(2):

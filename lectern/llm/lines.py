@@ -1,5 +1,6 @@
 """Removing lines that repeat across a corpus, exactly or nearly."""
 
+import math
 from collections.abc import Iterable
 from functools import partial
 from itertools import pairwise
@@ -14,7 +15,7 @@ from xxhash import xxh3_128_digest
 from lectern.llm.batches import Batches, Texts, extended, run_bounds, text_slices, whole_groups
 from lectern.llm.documents import KEY, KEY_SCHEMA, id_of, keyed, readable, restored, with_findings
 from lectern.llm.edit_distance import allowed_edits, within_edits
-from lectern.llm.short_lines import length_bands, possible_pairs
+from lectern.llm.short_lines import length_bands, similar_roots
 from lectern.llm.simhash import (
     BLOCK_BYTES,
     FAN_OUT,
@@ -29,7 +30,7 @@ from lectern.llm.tiles import TILE, tiled, united
 from lectern.llm.words import WORD_BYTES, Words
 from lectern.operators.graphs import connected_components
 from lectern.operators.joins import lookup_join
-from lectern.plans.lineage import computed_once, scratch_tables, settle
+from lectern.plans.lineage import computed_once, in_turns, scratch_tables, settle
 from lectern.plans.sizes import Measured, measure
 
 _PLACE = "struct<rank: long, variant: long, line_no: int>"
@@ -38,6 +39,8 @@ _FOLDED_BYTES = WORD_BYTES.translate(bytes.maketrans(b"123456789", b"000000000")
 _TILE_LINES = 2048
 _TILE_BYTES = 8 << 20
 _SHORT_TILE_CHARS = 1 << 18
+_MAX_SHORT_TILE_GROWTH = 32
+_SHORT_HUBS_PER_TURN = 3
 
 
 def normalised(lines: pa.Array) -> list[str]:
@@ -167,11 +170,21 @@ def _with_text(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _short_links(banded: DataFrame, min_similarity: float) -> DataFrame:
-    """Links that connect each line with all similar ones of the bucket where it is ``at_home``."""
-    by_size = F.least(F.length("line") / _SHORT_TILE_CHARS, F.lit(1))
-    load = F.greatest(F.lit(1 / _TILE_LINES), by_size)
+    """Links that connect each line with all similar ones of the bucket where it is ``at_home``.
+
+    A line is copied once for each hub of its bucket. So the blocks grow with the buckets as far as
+    a task's memory allows, and beyond that the tiles take turns, each with a few copies on disk.
+    """
+    by_size = F.length("line") / _SHORT_TILE_CHARS
+    load = F.greatest(F.lit(1 / _TILE_LINES), F.least(by_size, F.lit(_MAX_SHORT_TILE_GROWTH)))
+    loads = banded.where("at_home").groupBy("bucket").agg(F.sum(load).alias("load"))
+    excess = math.ceil((loads.agg(F.max("load")).first()[0] or 1) / _SHORT_HUBS_PER_TURN)
+    growth = min(excess, _MAX_SHORT_TILE_GROWTH)
+    turns, load = math.ceil(excess / growth), F.least(load / growth, F.lit(1))
     tiles = tiled(banded, F.col("first"), load, meets_all=F.col("at_home"))
-    return tiles.mapInArrow(partial(_connect_short, min_similarity=min_similarity), _LINK_SCHEMA)
+    connect = partial(_connect_short, min_similarity=min_similarity)
+    turn = F.pmod(F.xxhash64(*TILE), F.lit(turns))
+    return in_turns(tiles.where(turn == n).mapInArrow(connect, _LINK_SCHEMA) for n in range(turns))
 
 
 def _groups(
@@ -284,9 +297,8 @@ def _connect_short(batches: Batches, min_similarity: float) -> Batches:
             tile = tiles.slice(start, end - start)
             at_home = tile["at_home"].to_numpy(zero_copy_only=False)
             if at_home.any():
-                lines = normalised(tile["line"])
-                pairs = possible_pairs(lines, at_home, tile["side"].to_numpy(), min_similarity)
-                yield _verified(tile, lines, pairs, min_similarity)
+                lines, sides = normalised(tile["line"]), tile["side"].to_numpy()
+                yield _as_links(tile, similar_roots(lines, at_home, sides, min_similarity))
 
 
 def _verified(
@@ -307,5 +319,9 @@ def _verified(
         similar = [pair for pair in apart if is_similar(lines[left[pair]], lines[right[pair]])]
         if similar:
             roots = united(roots, left[similar], right[similar])
+    return _as_links(rows, roots)
+
+
+def _as_links(rows: pa.RecordBatch, roots: np.ndarray) -> pa.RecordBatch:
     links = extended(rows.select(["first"]), root=rows["first"].take(roots))
     return links.filter(roots != np.arange(len(rows)))

@@ -6,26 +6,32 @@ and never a similar one. The work grows with the short lines times the lines of
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise, product
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.llm.batches import counted_up, run_bounds
-from lectern.llm.edit_distance import allowed_edits
+from lectern.llm.edit_distance import COLUMN_BITS, allowed_edits, edit_distances, within_edits
 from lectern.llm.hashing import mixed
+from lectern.llm.tiles import united
 
 _BAND_RATIO = 1.25
 _CHARACTER_BITS = 21
 _SLOTS_PER_BIGRAM = 4
 _MAX_SLOTS = 1 << 18
-_STEP_LINES = 128
+_STEP_LINES = 256
+_STEP_OTHERS = 8192
+_STEP_SLOTS = 1 << 21
+_STEP_PAIRS = 1 << 15
 
 
 def length_bands(lines: DataFrame, min_similarity: float) -> DataFrame:
     """Add each ``bucket`` of ``short`` lines that a line's ``length`` lets it be similar to.
 
-    A short line is ``at_home`` in one bucket. Lengths are 32-bit, so there are under 100 buckets.
+    A short line is ``at_home`` in one bucket, and skips the lower ones, whose lines come to it.
+    Lengths are 32-bit, so there are under 100 buckets.
     """
     length = F.col("length")
     band = F.floor(F.log(_BAND_RATIO, length))
@@ -36,41 +42,87 @@ def length_bands(lines: DataFrame, min_similarity: float) -> DataFrame:
     ]
     buckets = F.explode(F.array_compact(F.array(*fitting).cast("array<long>")))
     at_home = F.col("short") & (F.col("bucket") == band)
-    return lines.withColumn("bucket", buckets).withColumn("at_home", at_home)
+    needed = ~F.col("short") | (F.col("bucket") >= band)
+    return lines.withColumn("bucket", buckets).where(needed).withColumn("at_home", at_home)
 
 
-def possible_pairs(
+def similar_roots(
     lines: Sequence[str], at_home: np.ndarray, sides: np.ndarray, min_similarity: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of at least the similar pairs across a tile of which one line is ``at_home``."""
+) -> np.ndarray:
+    """Each row's lowest row that similar pairs across a tile, one line ``at_home``, lead to."""
     lengths = np.array([len(line) for line in lines])
-    needed = np.array([n + 1 - 2 * allowed_edits(n, min_similarity) for n in lengths.tolist()])
-    counts, needed = _bigram_counts(lines, lengths), needed.astype(np.float32)
-    for side in np.unique(sides[at_home]):
-        seekers, others = np.flatnonzero(at_home & (sides == side)), np.flatnonzero(sides == -side)
-        present = np.minimum(counts[others], 1).T
-        for start in range(0, len(seekers), _STEP_LINES):
-            rows = seekers[start : start + _STEP_LINES]
-            is_longer = lengths[rows, None] > lengths[others]
-            shared = counts[rows] @ present
-            enough = shared >= np.where(is_longer, needed[rows, None], needed[others])
-            for place in np.flatnonzero(enough.any(axis=1)):
-                partners = others[enough[place]]
-                yield np.full(len(partners), rows[place]), partners
-
-
-def _bigram_counts(lines: Sequence[str], lengths: np.ndarray) -> np.ndarray:
+    sizes, kinds = np.unique(lengths, return_inverse=True)
+    edits = np.array([allowed_edits(size, min_similarity) for size in sizes.tolist()])[kinds]
+    letters, bounds = _code_points("".join(lines)), np.append(0, np.cumsum(lengths))
+    roots = np.arange(len(lines))
+    for left, right in _possible_pairs(lines, lengths, edits, at_home, sides):
+        apart = roots[left] != roots[right]
+        if not apart.any():
+            continue
+        left, right = left[apart], right[apart]
+        limits = np.maximum(edits[left], edits[right])
+        if lengths[left[0]] <= COLUMN_BITS:
+            similar = edit_distances(letters, bounds, left, right) <= limits
+        else:
+            similar = [within_edits(lines[a], lines[b], n) for a, b, n in zip(left, right, limits)]
+        if np.any(similar):
+            roots = united(roots, left[similar], right[similar])
+    return roots
+
+
+def _possible_pairs(
+    lines: Sequence[str],
+    lengths: np.ndarray,
+    edits: np.ndarray,
+    at_home: np.ndarray,
+    sides: np.ndarray,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of at least the similar pairs, in instalments whose left lines are equally long.
+
+    Of two lines at home the longer one seeks the other. Memory does not grow with the pairs.
+    """
+    order, needed = np.argsort(lengths, kind="stable"), (lengths + 1 - 2 * edits).astype(np.float32)
+    width = min(_SLOTS_PER_BIGRAM * int(lengths[at_home].max()), _MAX_SLOTS)
+    most = min(_STEP_SLOTS // width, _STEP_OTHERS)
+    counts = np.vstack([_bigram_counts(part, width) for part in _steps(lines, most)])
+    for side, are_home in product(np.unique(sides[at_home]), (True, False)):
+        seekers = order[(at_home & (sides == side))[order]]
+        sought = order[((at_home == are_home) & (sides == -side))[order]]
+        longest, shortest = lengths[sought], (lengths - edits)[sought]
+        for start, end in pairwise(run_bounds(lengths[seekers])):
+            own = seekers[start]
+            first = np.searchsorted(longest, lengths[own] - edits[own])
+            last = np.searchsorted(longest if are_home else shortest, lengths[own], "right")
+            if are_home and side < 0:
+                last = np.searchsorted(longest, lengths[own])
+            for others in _steps(sought[first:last], most):
+                present = (counts[others] > 0).astype(np.float32).T
+                enough = np.where(lengths[others] < lengths[own], needed[own], needed[others])
+                # Long lines are dear to verify, so each link should at once spare further pairs.
+                instalment = _STEP_PAIRS if lengths[own] <= COLUMN_BITS else _STEP_LINES
+                for rows in _steps(seekers[start:end], min(most, _STEP_LINES)):
+                    shared = counts[rows].astype(np.float32) @ present
+                    for found in _steps(np.flatnonzero(shared >= enough), instalment):
+                        yield rows[found // len(others)], others[found % len(others)]
+
+
+def _steps(values: Sequence, size: int) -> Iterator[Sequence]:
+    return (values[start : start + size] for start in range(0, len(values), size))
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<i4")
+
+
+def _bigram_counts(lines: Sequence[str], width: int) -> np.ndarray:
     """How many of each line's bigrams, its ends included, are hashed to each slot.
 
     The repeats of a bigram are numbered. Bigrams that collide only make lines seem more alike.
     """
-    text = "\n".join(["", *lines, ""]).encode("utf-32-le")
-    letters, bits = np.frombuffer(text, "<u4").astype(np.int64), 2 * _CHARACTER_BITS
-    rows = np.repeat(np.arange(len(lines)), lengths + 1)
+    letters, bits = _code_points("\n".join(["", *lines, ""])).astype(np.int64), 2 * _CHARACTER_BITS
+    rows = np.repeat(np.arange(len(lines)), [len(line) + 1 for line in lines])
     ordered = np.sort(rows << bits | letters[:-1] << _CHARACTER_BITS | letters[1:])
     numbered = counted_up(np.diff(run_bounds(ordered))) << bits | ordered & ((1 << bits) - 1)
-    width = min(_SLOTS_PER_BIGRAM * int(lengths.max()), _MAX_SLOTS)
     slots = (mixed(numbered.astype(np.uint64)) % width).astype(np.int64)
-    counts = np.zeros(len(lines) * width, np.float32)
-    np.add.at(counts, rows * width + slots, np.float32(1))
-    return counts.reshape(-1, width)
+    counts = np.bincount(rows * width + slots, minlength=len(lines) * width)
+    return counts.astype(np.min_scalar_type(counts.max())).reshape(-1, width)

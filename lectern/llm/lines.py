@@ -1,7 +1,7 @@
 """Removing lines that repeat across a corpus, exactly or nearly."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -30,7 +30,8 @@ from lectern.llm.tiles import TILE, tiled, united
 from lectern.llm.words import WORD_BYTES, Words
 from lectern.operators.graphs import connected_components
 from lectern.operators.joins import lookup_join
-from lectern.plans.lineage import computed_once, in_turns, scratch_tables, settle
+from lectern.plans.lineage import RELEASE_SHUFFLES, computed_once, in_turns, scratch_tables, settle
+from lectern.plans.settings import settings
 from lectern.plans.sizes import Measured, measure
 
 _PLACE = "struct<rank: long, variant: long, line_no: int>"
@@ -38,6 +39,8 @@ _LINK_SCHEMA = f"first {_PLACE}, root {_PLACE}"
 _FOLDED_BYTES = WORD_BYTES.translate(bytes.maketrans(b"123456789", b"000000000"))
 _TILE_LINES = 2048
 _TILE_BYTES = 8 << 20
+_LINES_PER_TURN = 4_000_000
+_MAX_TURNS = 3
 _SHORT_TILE_CHARS = 1 << 18
 _MAX_SHORT_TILE_GROWTH = 32
 _SHORT_HUBS_PER_TURN = 3
@@ -78,10 +81,11 @@ def duplicate_lines(
         distinct = measure(lines.groupBy("digest", "print", "length", "short").agg(*facts), settle)
         by_print = _candidates(distinct, blocks, tile_prints)
         by_length = length_bands(distinct.rows, min_similarity).select("first", "bucket", "at_home")
-        both = _with_text(by_print.unionByName(by_length, allowMissingColumns=True), texts)
+        turns = _turns(distinct)
+        both = _with_text(by_print.unionByName(by_length, allowMissingColumns=True), texts, turns)
         short_links = _short_links(both.where("print IS NULL").drop("print"), min_similarity)
         candidates = both.where("print IS NOT NULL").drop("at_home")
-        groups = _groups(candidates, short_links, blocks, min_similarity)
+        groups = _groups(candidates, short_links, blocks, min_similarity, turns)
         originals = (
             distinct.rows.join(groups, "first", "left")
             .where((F.col("copies") > 1) | (F.col("earliest") != F.col("first")))
@@ -130,30 +134,45 @@ def _without(rows: DataFrame, duplicates: DataFrame) -> DataFrame:
     )
 
 
+def _turns(distinct: Measured) -> int:
+    """In how many parts a shuffle as large as the corpus is done, each gone before the next."""
+    return min(distinct.count // _LINES_PER_TURN + 1, _MAX_TURNS)
+
+
 def _candidates(distinct: Measured, blocks: int, tile_prints: int) -> DataFrame:
     """The ``first`` place of each line with a close fingerprint, and each ``bucket`` they share.
 
     Only fingerprints are shuffled, packed together for each bucket. As in a radix sort, a shuffle
     splits a bucket only so many ways, which keeps the packs large at any size of the corpus.
-    Further shuffles follow until a usual bucket fills less than half a tile.
+    Further shuffles follow until a usual bucket fills less than half a tile. They copy the packs,
+    so then the buckets take turns, and the copies of one turn are gone before the next begins.
     """
+    spark = distinct.rows.sparkSession
+    levels = [n for n in range(1, MAX_LEVELS) if distinct.count / FAN_OUT**n > tile_prints / 2]
+    turns = _MAX_TURNS if levels else _turns(distinct)
+    load = F.octet_length("prints") / (BLOCK_BYTES * blocks * tile_prints)
+    find = partial(_paired, blocks=blocks)
 
     def dealt(packs: DataFrame, level: int) -> DataFrame:
         deal = partial(_deal, blocks=blocks, level=level)
         return packs.mapInArrow(deal, "bucket long, prints binary")
 
-    packs = dealt(distinct.rows.selectExpr("0L AS bucket", "print AS prints"), 0)
-    for level in range(1, MAX_LEVELS):
-        if distinct.count / FAN_OUT**level > tile_prints / 2:
-            packs = settle(dealt(packs.hint("rebalance", "bucket"), level))
-    load = F.octet_length("prints") / (BLOCK_BYTES * blocks * tile_prints)
-    tiles = tiled(packs, F.col("prints"), load)
-    paired = tiles.mapInArrow(partial(_paired, blocks=blocks), "print binary, bucket long")
-    paired = measure(paired.distinct(), settle)
+    def searches() -> Iterator[DataFrame]:
+        for turn in range(turns):
+            packs = dealt(distinct.rows.selectExpr("0L AS bucket", "print AS prints"), 0)
+            packs = packs.where(F.pmod(F.xxhash64("bucket"), F.lit(turns)) == turn)
+            with scratch_tables(spark) as store:
+                with settings(spark, RELEASE_SHUFFLES):
+                    for level in levels:
+                        packs = store(dealt(packs.hint("rebalance", "bucket"), level))
+                tiles = tiled(packs, F.col("prints"), load)
+                yield tiles.mapInArrow(find, "print binary, bucket long").distinct()
+
+    paired = measure(in_turns(searches()), lambda kept: kept)
     return lookup_join(distinct.rows.select("print", "first"), paired, ["print"])
 
 
-def _with_text(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_text(candidates: DataFrame, texts: DataFrame, turns: int) -> DataFrame:
     """Add each candidate's ``line``, read from the document in which it first occurs."""
     wanted = F.collect_list(F.struct(*candidates.columns)).alias("wanted")
     wanted = candidates.groupBy(*[f"first.{name}" for name in KEY]).agg(wanted)
@@ -161,14 +180,21 @@ def _with_text(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     def with_line(candidate: Column) -> Column:
         return candidate.withField("line", F.col("lines")[candidate["first"]["line_no"]])
 
-    return settle(
-        with_findings(texts, wanted, "inner")
+    turn = F.pmod(F.xxhash64("rank"), F.lit(turns))
+    return in_turns(
+        with_findings(texts.where(turn == n), wanted.where(turn == n), "inner")
         .withColumn("lines", computed_once(F.split("text", "\n")))
         .select(F.inline(F.transform("wanted", with_line)))
         .distinct()
+        for n in range(turns)
     )
 
 
+def _links(tiles: DataFrame, connect: Callable[[Batches], Batches], turns: int) -> DataFrame:
+    turn = F.pmod(F.xxhash64(*TILE), F.lit(turns))
+    return in_turns(tiles.where(turn == n).mapInArrow(connect, _LINK_SCHEMA) for n in range(turns))
+
+
 def _short_links(banded: DataFrame, min_similarity: float) -> DataFrame:
     """Links that connect each line with all similar ones of the bucket where it is ``at_home``.
 
@@ -182,13 +208,11 @@ def _short_links(banded: DataFrame, min_similarity: float) -> DataFrame:
     growth = min(excess, _MAX_SHORT_TILE_GROWTH)
     turns, load = math.ceil(excess / growth), F.least(load / growth, F.lit(1))
     tiles = tiled(banded, F.col("first"), load, meets_all=F.col("at_home"))
-    connect = partial(_connect_short, min_similarity=min_similarity)
-    turn = F.pmod(F.xxhash64(*TILE), F.lit(turns))
-    return in_turns(tiles.where(turn == n).mapInArrow(connect, _LINK_SCHEMA) for n in range(turns))
+    return _links(tiles, partial(_connect_short, min_similarity=min_similarity), turns)
 
 
 def _groups(
-    candidates: DataFrame, known_links: DataFrame, blocks: int, min_similarity: float
+    candidates: DataFrame, known_links: DataFrame, blocks: int, min_similarity: float, turns: int
 ) -> DataFrame:
     """The ``first`` place of each linked line, with the ``earliest`` that similar pairs lead to.
 
@@ -201,8 +225,7 @@ def _groups(
     connect = partial(_connect, blocks=blocks, min_similarity=min_similarity)
 
     def links(rows: DataFrame, meets_all: Column | bool) -> DataFrame:
-        tiles = tiled(rows, F.col("first"), load, meets_all=meets_all)
-        return tiles.mapInArrow(connect, _LINK_SCHEMA)
+        return _links(tiled(rows, F.col("first"), load, meets_all=meets_all), connect, turns)
 
     first_links = links(candidates, False).union(known_links)
     groups = connected_components(first_links).toDF("first", "earliest")

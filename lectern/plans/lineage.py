@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from lectern.sources.filesystem import OwnFolder
 
+# With this setting, writing a table releases the shuffle files that led up to it.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, as named by ``spark.checkpoint.dir``.

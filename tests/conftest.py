@@ -5,7 +5,7 @@ import pytest
 from lectern.session import open_session
 from lectern.sources.schemas import TABLES
 from tests.odd_tables import ODD_TABLES
-from tests.support import sample_data, write_tables
+from tests.support import DiskUse, sample_data, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -74,3 +74,18 @@ def losses(spark, monkeypatch):
     for name in ("checkpoint", "collect"):
         monkeypatch.setattr(frame_type, name, then_losing(getattr(frame_type, name)))
     return seen
+
+
+@pytest.fixture
+def disk(spark, monkeypatch):
+    """Looks at the new scratch files after every checkpoint, before any of them are released."""
+    frame_type, use = type(spark.range(0)), DiskUse(spark)
+    checkpoint = frame_type.checkpoint
+
+    def checkpoint_then_look(rows):
+        kept = checkpoint(rows)
+        use.now()
+        return kept
+
+    monkeypatch.setattr(frame_type, "checkpoint", checkpoint_then_look)
+    return use

@@ -4,6 +4,7 @@ import math
 import os
 import re
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -21,6 +22,32 @@ NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 LIKE_A_CLUSTER = NO_BROADCASTS | NO_COALESCING
 
 
+class DiskUse:
+    """The bytes of the shuffle files, checkpoints and scratch tables that appear from now on."""
+
+    def __init__(self, spark: SparkSession):
+        local = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+        self._folders = [*local.localDirsString(), spark.conf.get("spark.checkpoint.dir")]
+        self._earlier, self._peak = self._files(), 0
+
+    def _files(self) -> set[str]:
+        listings = (listing for folder in self._folders for listing in os.walk(folder))
+        return {f"{parent}/{name}" for parent, _, names in listings for name in names}
+
+    def now(self) -> int:
+        """The bytes on disk at this moment."""
+        size = 0
+        for path in self._files() - self._earlier:
+            with suppress(FileNotFoundError):
+                size += os.path.getsize(path)
+        self._peak = max(self._peak, size)
+        return size
+
+    def peak(self) -> int:
+        """The most bytes that were seen at once."""
+        return max(self.now(), self._peak)
+
+
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
     if "TEST_DATA_DIR" not in os.environ:

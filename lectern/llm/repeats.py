@@ -116,7 +116,8 @@ def _suffix_array(
     oversized = measure(sizes.where(F.col("excess") > max_bucket_bytes), settle)
     leaves = lookup_join(leaves, oversized, ["anchor"], "left")
     bounded = leaves.where(F.col("excess").isNull()).repartition("anchor")
-    in_order = bounded.sortWithinPartitions("anchor", *KEY, "start")
+    # Contexts near the beginning of a text all start at 0, so only their leads tell their order.
+    in_order = bounded.sortWithinPartitions("anchor", *KEY, "start", "lead")
     return _SuffixArray(suffixes, in_order, leaves.where(F.col("excess").isNotNull()))
 
 

@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 from lectern.llm.interval_tree import maximal_groups
 from lectern.llm.jobs import suffix_array_dedup
 from lectern.llm.repeats import remove_repeats, repeat_groups
+from lectern.plans.settings import settings as spark_settings
 from tests.llm.corpora import ODD_ROWS, documents, edited, in_corpus_order, prose
-from tests.support import assert_rows, table_rows, tuples
+from tests.support import NO_COALESCING, assert_rows, table_rows, tuples
 
 
 def removal(ordered, length):
@@ -89,6 +90,15 @@ def test_copies_passages_runs_and_odd_rows(spark):
     assert_rows(remove_repeats(docs), [(row[0], *expected[row]) for row in rows])
 
 
+def test_a_text_that_begins_by_repeating_itself_keeps_its_first_period(spark):
+    periods = [*"-=é", "ab", *(prose(n, 9)[: n + 2] for n in range(40))]
+    rows = [(n, prose(~n, n % 3) + period * 150 + prose(n, 5)) for n, period in enumerate(periods)]
+    expected = removal(rows, 100)
+    with spark_settings(spark, NO_COALESCING):
+        found = remove_repeats(documents(spark, rows))
+        assert_rows(found, [(row[0], *expected[row]) for row in rows])
+
+
 def test_groups_are_the_maximal_repeats_of_the_corpus(spark):
     rows = [*mosaics(1, 14, 5), (14, "ab" * 20), (15, "ab" * 20)]
     expected = [

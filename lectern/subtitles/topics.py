@@ -3,28 +3,20 @@
 The model is two tables: how often each lesson and each keyword is expected to speak of each topic.
 A pass of expectation and maximisation shares out every count of a keyword in a lesson among the
 topics, and sums these shares up both ways. All keywords and all lessons take part in every pass,
-and only one total per topic ever leaves the cluster.
+and nothing of the model ever leaves the cluster.
 """
 
-from collections.abc import Callable
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.operators.joins import lookup_join
 from lectern.operators.ranking import highest_first, top_per_group
-from lectern.plans.lineage import checkpoint, computed_once, scratch_tables
-from lectern.plans.sizes import Measured, measure, tasks_for
 from lectern.subtitles.boring import keywords
+from lectern.subtitles.topic_tiles import PRIOR, expected_counts
 from lectern.subtitles.words import word_counts
 
 LABEL_WORDS = 8
 
-# Added to every expected count, so that no topic is ever ruled out for good.
-_PRIOR = 1e-3
-_MIN_CELLS_PER_TASK = 20_000
-
 
 def topic_mixes(
     lines: DataFrame, boring: DataFrame, topics: int, passes: int = 20, seed: int = 0
@@ -33,13 +25,13 @@ def topic_mixes(
 
     A lesson's shares add up to 1. One without a single keyword has the prior's even mix.
     """
-    counts = measure(keywords(word_counts(lines, "file_id"), boring))
-    tasks = tasks_for(lines.sparkSession, counts.count, _MIN_CELLS_PER_TASK)
-    # In ranges of words, most sums are complete within a task, and a common word is still split.
-    cells = checkpoint(counts.rows.repartitionByRange(tasks, "word", "file_id"))
-    with scratch_tables(lines.sparkSession) as store:
-        model = checkpoint(_learn(cells, topics, passes, seed, store))
-    share = (F.col("count") + _PRIOR) / (F.col("spoken") + topics * _PRIOR)
+
+    def at_random(topic: Column) -> Column:
+        return 1.0 + F.pmod(F.xxhash64("file_id", topic, F.lit(seed)), F.lit(1000))
+
+    start = F.transform(F.lit(list(range(topics))), at_random)
+    model = expected_counts(keywords(word_counts(lines, "file_id"), boring), start, topics, passes)
+    share = (F.col("count") + PRIOR) / (F.col("spoken") + topics * PRIOR)
     shares = (
         lines.select("file_id")
         .distinct()
@@ -52,42 +44,6 @@ def topic_mixes(
     return labelled.select("file_id", "topic", share.alias("share"), label)
 
 
-def _learn(
-    cells: DataFrame, topics: int, passes: int, seed: int, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The expected ``counts`` per topic of each ``file_id``, of each ``word``, and of all."""
-    sums = ", ".join(f"sum(weights[{topic}] * scale)" for topic in range(topics))
-    scale = F.col("total") / _sum(F.col("weights"))
-
-    def shared_out(rows: DataFrame, weights: Column) -> DataFrame:
-        return store(
-            rows.select(*cells.columns, computed_once(weights).alias("weights"))
-            .withColumn("scale", scale)
-            .groupingSets([["file_id"], ["word"], []], "file_id", "word")
-            .agg(F.expr(f"array({sums}) AS counts"))
-        )
-
-    def at_random(topic: Column) -> Column:
-        return 1.0 + F.pmod(F.xxhash64("file_id", topic, F.lit(seed)), F.lit(1000))
-
-    def expected(of_all: Column, topic: Column) -> Column:
-        return (F.col("of_file_id")[topic] + _PRIOR) * (F.col("of_word")[topic] + _PRIOR) / of_all
-
-    model = shared_out(cells, F.transform(F.lit(list(range(topics))), at_random))
-    by_the_model, lessons, words = F.transform("of_all", expected), None, None
-    for _ in range(0 if cells.isEmpty() else passes):
-        lessons, words = _factor(model, "file_id", lessons), _factor(model, "word", words)
-        rows = lookup_join(lookup_join(cells, words, ["word"]), lessons, ["file_id"], probe=cells)
-        model = shared_out(rows.withColumn("of_all", _topic_totals(model)), by_the_model)
-    return model
-
-
-def _factor(model: DataFrame, key: str, last: Measured | None) -> Measured:
-    """One of the model's two tables. Its size never changes, so it is measured only once."""
-    rows = model.where(F.col(key).isNotNull()).select(key, F.col("counts").alias(f"of_{key}"))
-    return measure(rows) if last is None else replace(last, rows=rows)
-
-
 def _topic_totals(model: DataFrame) -> Column:
     return model.where("file_id IS NULL AND word IS NULL").select("counts").scalar()
 

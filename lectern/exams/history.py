@@ -1,14 +1,19 @@
 """The audit trail of each sitting through all its corrections."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.exams.uploads import FIELDS, KEY, has_key, parse_uploads
 from lectern.operators.joins import lookup_join
-from lectern.operators.ranking import with_position, with_running_totals
-from lectern.plans.lineage import checkpoint, scratch_tables
+from lectern.plans.lineage import scratch_tables, settle
+from lectern.plans.sizes import tasks_for
 from lectern.sources.stored import TableSet
 
+_MIN_TASK_REPORTS = 20_000
+_MAX_TASK_REPORTS = 250_000
+
 
 def publish_history(results: DataFrame, upload_lines: DataFrame, output: str) -> DataFrame:
     """Publish the tables ``history`` and ``quarantine`` at ``output``, and return the former.
@@ -30,26 +35,79 @@ def publish_history(results: DataFrame, upload_lines: DataFrame, output: str) ->
 def versions(reports: DataFrame) -> DataFrame:
     """One row for each run of a sitting's consecutive reports with the same score and grade.
 
-    All reports are put in one order and cut into even ranges, so a sitting with very many of them
-    is spread over tasks like any other rows.
+    All reports are put in one order and cut into ranges of bounded size, so a sitting with very
+    many of them is spread over tasks like any other rows. Runs are found within the ranges, and
+    only those of the few sittings that lie across a cut are joined up afterwards.
     """
+    count, order = reports.count(), ["file_id", "place"]
+    tasks = tasks_for(reports.sparkSession, count, _MIN_TASK_REPORTS)
+    tasks = max(tasks, math.ceil(count / _MAX_TASK_REPORTS))
     place = F.coalesce("line_no", F.col("result_id").try_cast("long")).alias("place")
-    placed = with_position(reports.select(*FIELDS, "file_id", place), [*KEY, "file_id", "place"])
-    content, position, run = F.struct(*FIELDS), F.col("position"), F.col("run")
-    previous = placed.select((position + 1).alias("position"), content.alias("previous"))
-    opens = (~content.eqNullSafe(F.col("previous"))).cast("long")
-    runs = checkpoint(
-        with_running_totals(placed.join(previous, "position", "left"), ["position"], run=opens)
-        .groupBy(run, *FIELDS)
-        .agg(F.count("*").alias("reports"), F.min_by("file_id", position).alias("from_file_id"))
+    # Spark draws the cuts at random, so the ranges are kept before they are read twice.
+    ranges = settle(
+        reports.select(*FIELDS, "file_id", place)
+        .repartitionByRange(tasks, *KEY, *order)
+        .withColumn("range", F.spark_partition_id())
+    )
+    piece, marks = Window.partitionBy(*KEY, "range"), F.struct("score", "grade")
+    in_order, position = piece.orderBy(*order), F.col("position")
+    following = F.lead(position).over(piece.orderBy(position))
+    runs = settle(
+        ranges.repartition(tasks, *KEY, "range")
+        .select(
+            "*",
+            F.row_number().over(in_order).cast("long").alias("position"),
+            F.lag(marks).over(in_order).alias("previous"),
+            F.count("*").over(piece).alias("size"),
+        )
+        .where(~marks.eqNullSafe(F.col("previous")))
+        .select(
+            *KEY,
+            F.row_number().over(piece.orderBy(position)).cast("long").alias("version"),
+            "score",
+            "grade",
+            (F.coalesce(following, F.col("size") + 1) - position).alias("reports"),
+            F.col("file_id").alias("from_file_id"),
+            following.isNull().alias("is_current"),
+            "range",
+        )
     )
-    sittings = runs.groupBy(*KEY).agg(F.min(run).alias("first"), F.max(run).alias("last"))
-    return lookup_join(runs, sittings, KEY).select(
-        *KEY,
-        (run - F.col("first") + 1).alias("version"),
-        "score",
-        "grade",
-        "reports",
-        "from_file_id",
-        (run == F.col("last")).alias("is_current"),
+    openers = ranges.groupBy("range").agg(F.min(F.struct(*KEY)).alias("sitting"))
+    at_cuts = openers.select("sitting.*", F.lit(True).alias("at_cut")).distinct()
+    marked, columns = lookup_join(runs, at_cuts, KEY, "left"), runs.drop("range").columns
+    joined_up = _joined_up(marked.where("at_cut").drop("at_cut"), tasks)
+    return marked.where("at_cut IS NULL").select(*columns).union(joined_up.select(*columns))
+
+
+def _joined_up(runs: DataFrame, tasks: int) -> DataFrame:
+    """The versions of whole sittings, from those that each ``range`` has by itself."""
+    marks, version = F.struct("score", "grade"), F.col("version")
+    sitting = Window.partitionBy(*KEY)
+    in_order = sitting.orderBy("range")
+    continues = F.col("first").eqNullSafe(F.lag("last").over(in_order)).cast("long")
+    pieces = (
+        runs.where((version == 1) | F.col("is_current"))
+        .groupBy(*KEY, "range")
+        .agg(
+            F.max(version).alias("runs"),
+            F.min_by(marks, version).alias("first"),
+            F.max_by(marks, version).alias("last"),
+        )
+        .withColumn("new", F.col("runs") - continues)
+        .select(
+            *KEY,
+            "range",
+            (F.sum("new").over(in_order) - F.col("runs")).alias("earlier"),
+            F.sum("new").over(sitting).alias("latest"),
+        )
+    )
+    return (
+        lookup_join(runs, pieces, [*KEY, "range"])
+        .withColumn("version", version + F.col("earlier"))
+        .repartition(tasks, *KEY, "version")
+        .groupBy(*FIELDS, "version", (version == F.col("latest")).alias("is_current"))
+        .agg(
+            F.sum("reports").alias("reports"),
+            F.min_by("from_file_id", "range").alias("from_file_id"),
+        )
     )

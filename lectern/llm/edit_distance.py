@@ -84,9 +84,12 @@ def edit_distances(
 def _trimmed(first: str, second: str) -> tuple[str, str]:
     """The strings without their equal ends, which cost nothing. Each turn drops one end."""
     for _ in range(2):
-        # In UTF-32 every character takes four bytes, and so does the mark at the start.
-        same = common_prefix(first.encode("utf-32"), second.encode("utf-32")) // 4 - 1
-        first, second = first[same:][::-1], second[same:][::-1]
+        if first[:1] == second[:1]:
+            spelt = first.encode()
+            # The equal bytes may end within a character, which then is not an equal one.
+            same = len(spelt[: common_prefix(spelt, second.encode())].decode(errors="ignore"))
+            first, second = first[same:], second[same:]
+        first, second = first[::-1], second[::-1]
     return first, second
 
 

@@ -32,7 +32,7 @@ from lectern.operators.graphs import connected_components
 from lectern.operators.joins import lookup_join
 from lectern.plans.lineage import RELEASE_SHUFFLES, computed_once, in_turns, scratch_tables, settle
 from lectern.plans.settings import settings
-from lectern.plans.sizes import Measured, measure
+from lectern.plans.sizes import Measured, estimated_bytes, measure
 
 _PLACE = "struct<rank: long, variant: long, line_no: int>"
 _LINK_SCHEMA = f"first {_PLACE}, root {_PLACE}"
@@ -44,12 +44,20 @@ _MAX_TURNS = 3
 _SHORT_TILE_CHARS = 1 << 18
 _MAX_SHORT_TILE_GROWTH = 32
 _SHORT_HUBS_PER_TURN = 3
+_BATCH_TEXT_BYTES = 2 << 20
+_PROBED_PRINTS_PER_TILE = 2000
 
 
 def normalised(lines: pa.Array) -> list[str]:
     """The lines in lower case, with 0 for each digit and one space for ASCII punctuation."""
-    lowered = pc.utf8_lower(lines).cast(pa.large_binary()).to_pylist()
-    return [b" ".join(line.translate(_FOLDED_BYTES).split()).decode() for line in lowered]
+    texts = Texts.of(pc.binary_join_element_wise(pc.utf8_lower(lines.cast(pa.string())), "", " "))
+    data = np.frombuffer(texts.data.tobytes().translate(_FOLDED_BYTES), np.uint8)
+    in_word = np.append(False, data != ord(" "))
+    staying = in_word[1:] | in_word[:-1]
+    bounds = texts.bounds - np.searchsorted(np.flatnonzero(~staying), texts.bounds)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data[staying])]
+    spaced = pa.Array.from_buffers(pa.large_string(), len(lines), buffers)
+    return pc.ascii_rtrim(spaced, " ").to_numpy(zero_copy_only=False).tolist()
 
 
 def duplicate_lines(
@@ -72,35 +80,24 @@ def duplicate_lines(
     """
     if not 0 <= min_similarity <= 1 or not 2 <= blocks <= 64:
         raise ValueError("min_similarity must be from 0 to 1, and blocks from 2 to 64.")
-    texts = readable(docs).drop("doc_id")
     schema = f"{KEY_SCHEMA}, line_no int, digest binary, print binary, length int, short boolean"
-    place = F.struct(*KEY, "line_no")
-    with scratch_tables(docs.sparkSession) as store:
-        lines = store(texts.mapInArrow(partial(_fingerprint, blocks=blocks), schema))
-        facts = [F.min(place).alias("first"), F.count("*").alias("copies")]
-        distinct = measure(lines.groupBy("digest", "print", "length", "short").agg(*facts), settle)
+    spark, describe = docs.sparkSession, partial(_fingerprint, blocks=blocks)
+    with scratch_tables(spark) as store:
+        lines = store(readable(docs).drop("doc_id").mapInArrow(describe, schema))
+        facts = [F.min(F.struct(*KEY, "line_no")).alias("first"), F.count("*").alias("copies")]
+        with settings(spark, RELEASE_SHUFFLES):
+            firsts = store(lines.groupBy("digest", "print", "length", "short").agg(*facts))
+        distinct = Measured(firsts, firsts.count(), estimated_bytes(firsts), {})
         by_print = _candidates(distinct, blocks, tile_prints)
-        by_length = length_bands(distinct.rows, min_similarity).select("first", "bucket", "at_home")
+        by_length = length_bands(firsts, min_similarity).select("first", "bands", "home")
         turns = _turns(distinct)
-        both = _with_text(by_print.unionByName(by_length, allowMissingColumns=True), texts, turns)
-        short_links = _short_links(both.where("print IS NULL").drop("print"), min_similarity)
-        candidates = both.where("print IS NOT NULL").drop("at_home")
+        both = _with_text(by_print.unionByName(by_length, allowMissingColumns=True), docs, turns)
+        banded = both.select("first", "line", "home", F.explode("bands").alias("bucket"))
+        banded = banded.withColumn("at_home", F.col("home").eqNullSafe(F.col("bucket")))
+        short_links = _short_links(banded.drop("home"), min_similarity)
+        candidates = both.where("print IS NOT NULL").drop("bands", "home")
         groups = _groups(candidates, short_links, blocks, min_similarity, turns)
-        originals = (
-            distinct.rows.join(groups, "first", "left")
-            .where((F.col("copies") > 1) | (F.col("earliest") != F.col("first")))
-            .select("digest", F.coalesce("earliest", "first").alias("kept"))
-        )
-        return settle(
-            lookup_join(lines.drop("print"), measure(originals, settle), ["digest"])
-            .where(place != F.col("kept"))
-            .select(
-                *KEY,
-                "line_no",
-                id_of(F.col("kept.rank")).alias("kept_doc_id"),
-                F.col("kept.line_no").alias("kept_line_no"),
-            )
-        )
+        return settle(_later_occurrences(lines, firsts, groups))
 
 
 def line_removals(docs: DataFrame, duplicates: DataFrame) -> DataFrame:
@@ -134,6 +131,29 @@ def _without(rows: DataFrame, duplicates: DataFrame) -> DataFrame:
     )
 
 
+def _later_occurrences(lines: DataFrame, firsts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The place of each line that is not the earliest of its group, and the place of that one.
+
+    A line without exact copies occurs at its ``first`` place only, so it need not be looked up.
+    """
+    repeated = firsts.where(F.col("copies") > 1).select("first", "digest")
+    kept = F.coalesce("earliest", "first").alias("kept")
+    fates = settle(repeated.join(groups, "first", "full").select("first", "digest", kept))
+    originals = measure(fates.where("digest IS NOT NULL").drop("first"), lambda stored: stored)
+    copies = lookup_join(lines.select("digest", *KEY, "line_no"), originals, ["digest"])
+    return (
+        copies.drop("digest")
+        .unionByName(fates.where("digest IS NULL").select("first.*", "kept"))
+        .where(F.struct(*KEY, "line_no") != F.col("kept"))
+        .select(
+            *KEY,
+            "line_no",
+            id_of(F.col("kept.rank")).alias("kept_doc_id"),
+            F.col("kept.line_no").alias("kept_line_no"),
+        )
+    )
+
+
 def _turns(distinct: Measured) -> int:
     """In how many parts a shuffle as large as the corpus is done, each gone before the next."""
     return min(distinct.count // _LINES_PER_TURN + 1, _MAX_TURNS)
@@ -146,45 +166,55 @@ def _candidates(distinct: Measured, blocks: int, tile_prints: int) -> DataFrame:
     splits a bucket only so many ways, which keeps the packs large at any size of the corpus.
     Further shuffles follow until a usual bucket fills less than half a tile. They copy the packs,
     so then the buckets take turns, and the copies of one turn are gone before the next begins.
+
+    Packs that are not stored would have to be made twice to size their buckets, so a sample does
+    that. It decides only into how many tiles a bucket is cut; all fingerprints meet either way.
     """
     spark = distinct.rows.sparkSession
     levels = [n for n in range(1, MAX_LEVELS) if distinct.count / FAN_OUT**n > tile_prints / 2]
     turns = _MAX_TURNS if levels else _turns(distinct)
     load = F.octet_length("prints") / (BLOCK_BYTES * blocks * tile_prints)
+    probed = 1.0 if levels else min(_PROBED_PRINTS_PER_TILE / tile_prints, 1.0)
     find = partial(_paired, blocks=blocks)
 
     def dealt(packs: DataFrame, level: int) -> DataFrame:
         deal = partial(_deal, blocks=blocks, level=level)
         return packs.mapInArrow(deal, "bucket long, prints binary")
 
+    def of_turn(rows: DataFrame, turn: int) -> DataFrame:
+        packs = dealt(rows.selectExpr("0L AS bucket", "print AS prints"), 0)
+        return packs.where(F.pmod(F.xxhash64("bucket"), F.lit(turns)) == turn)
+
     def searches() -> Iterator[DataFrame]:
         for turn in range(turns):
-            packs = dealt(distinct.rows.selectExpr("0L AS bucket", "print AS prints"), 0)
-            packs = packs.where(F.pmod(F.xxhash64("bucket"), F.lit(turns)) == turn)
+            packs = of_turn(distinct.rows, turn)
             with scratch_tables(spark) as store:
                 with settings(spark, RELEASE_SHUFFLES):
                     for level in levels:
                         packs = store(dealt(packs.hint("rebalance", "bucket"), level))
-                tiles = tiled(packs, F.col("prints"), load)
+                sizes = packs if levels else of_turn(distinct.rows.sample(probed, seed=0), turn)
+                tiles = tiled(packs, F.col("prints"), load / probed, sizes)
                 yield tiles.mapInArrow(find, "print binary, bucket long").distinct()
 
     paired = measure(in_turns(searches()), lambda kept: kept)
     return lookup_join(distinct.rows.select("print", "first"), paired, ["print"])
 
 
-def _with_text(candidates: DataFrame, texts: DataFrame, turns: int) -> DataFrame:
+def _with_text(candidates: DataFrame, docs: DataFrame, turns: int) -> DataFrame:
     """Add each candidate's ``line``, read from the document in which it first occurs."""
-    wanted = F.collect_list(F.struct(*candidates.columns)).alias("wanted")
-    wanted = candidates.groupBy(*[f"first.{name}" for name in KEY]).agg(wanted)
+    facts, texts = candidates.drop("first").columns, keyed(docs).select(*KEY, "text")
+    wanted = F.collect_list(F.struct("line_no", *facts)).alias("wanted")
+    wanted = candidates.select("first.*", *facts).groupBy(*KEY).agg(wanted)
 
     def with_line(candidate: Column) -> Column:
-        return candidate.withField("line", F.col("lines")[candidate["first"]["line_no"]])
+        return candidate.withField("line", F.col("lines")[candidate["line_no"]])
 
     turn = F.pmod(F.xxhash64("rank"), F.lit(turns))
     return in_turns(
         with_findings(texts.where(turn == n), wanted.where(turn == n), "inner")
-        .withColumn("lines", computed_once(F.split("text", "\n")))
-        .select(F.inline(F.transform("wanted", with_line)))
+        .withColumn("lines", computed_once(F.split(F.make_valid_utf8("text"), "\n")))
+        .select(*KEY, F.inline(F.transform("wanted", with_line)))
+        .select(F.struct(*KEY, "line_no").alias("first"), *facts, "line")
         .distinct()
         for n in range(turns)
     )
@@ -207,7 +237,7 @@ def _short_links(banded: DataFrame, min_similarity: float) -> DataFrame:
     excess = math.ceil((loads.agg(F.max("load")).first()[0] or 1) / _SHORT_HUBS_PER_TURN)
     growth = min(excess, _MAX_SHORT_TILE_GROWTH)
     turns, load = math.ceil(excess / growth), F.least(load / growth, F.lit(1))
-    tiles = tiled(banded, F.col("first"), load, meets_all=F.col("at_home"))
+    tiles = tiled(banded, F.col("first"), load, meets_all=F.col("at_home"), hubs_only=True)
     return _links(tiles, partial(_connect_short, min_similarity=min_similarity), turns)
 
 
@@ -249,25 +279,30 @@ def _with_outsiders(candidates: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _fingerprint(batches: Batches, blocks: int) -> Batches:
-    for batch in text_slices(batches):
-        words = Words.of(batch["text"], _FOLDED_BYTES)
-        breaks = np.flatnonzero(words.texts.data == ord("\n"))
-        lines = np.searchsorted(breaks, words.starts)
-        bounds = run_bounds(lines)
-        owners = words.texts.owners(words.starts[bounds[:-1]])
-        numbers = lines[bounds[:-1]] - np.searchsorted(breaks, words.texts.bounds[owners])
-        digests = [xxh3_128_digest(words.hashes[a:b]) for a, b in pairwise(bounds.tolist())]
-        later_bytes = np.flatnonzero(words.texts.data >> 6 == 0b10)
-        later = np.diff(np.searchsorted(later_bytes, breaks), prepend=0)[lines[bounds[:-1]]]
-        lengths = np.add.reduceat(words.lengths + 1, bounds[:-1]) - 1 - later
-        yield extended(
-            batch.select(KEY).take(owners),
-            line_no=numbers.astype(np.int32),
-            digest=pa.array(digests, pa.binary()),
-            print=_as_binary(fingerprints(words, lines, blocks)),
-            length=lengths.astype(np.int32),
-            short=np.diff(bounds) < MIN_WORDS_FOR_STRETCHES,
-        )
+    for batch in text_slices(batches, _BATCH_TEXT_BYTES):
+        yield pa.concat_batches([_described(part, blocks) for part in text_slices([batch])])
+
+
+def _described(docs: pa.RecordBatch, blocks: int) -> pa.RecordBatch:
+    """A row for each line that has a word."""
+    words = Words.of(docs["text"], _FOLDED_BYTES)
+    breaks = np.flatnonzero(words.texts.data == ord("\n"))
+    sizes = np.diff(np.searchsorted(words.starts, breaks), prepend=0)
+    lines = np.flatnonzero(sizes)
+    sizes, owners = sizes[lines], words.texts.owners(breaks[lines])
+    bounds, hashes = np.append(0, np.cumsum(sizes)), words.hashes.tobytes()
+    digests = [xxh3_128_digest(hashes[a:b]) for a, b in pairwise((8 * bounds).tolist())]
+    later_bytes = np.flatnonzero(words.texts.data & 0b11000000 == 0b10000000)
+    later = np.diff(np.searchsorted(later_bytes, breaks), prepend=0)[lines]
+    lengths = np.add.reduceat(words.lengths, bounds[:-1]) + sizes - 1 - later
+    return extended(
+        docs.select(KEY).take(owners),
+        line_no=(lines - np.searchsorted(breaks, words.texts.bounds)[owners]).astype(np.int32),
+        digest=pa.array(digests, pa.binary()),
+        print=_as_binary(fingerprints(words, np.repeat(lines, sizes), blocks)),
+        length=lengths.astype(np.int32),
+        short=sizes < MIN_WORDS_FOR_STRETCHES,
+    )
 
 
 def _as_binary(prints: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
@@ -294,7 +329,7 @@ def _deal(batches: Batches, blocks: int, level: int) -> Batches:
         for chosen, buckets in sub_buckets(prints, packs["bucket"].to_numpy()[rows], level):
             order = np.argsort(buckets)
             bounds = run_bounds(buckets[order])
-            packed = _as_binary(chosen[order], bounds)
+            packed = _as_binary(chosen.take(order, axis=0), bounds)
             yield pa.record_batch({"bucket": buckets[order[bounds[:-1]]], "prints": packed})
 
 

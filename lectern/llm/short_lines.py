@@ -5,8 +5,11 @@ characters at most (Ukkonen, 1992), so counting the shared ones rules out nearly
 and never a similar one. The work grows with the short lines times the lines of about their length.
 """
 
+import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import pairwise, product
+from operator import or_
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,22 +31,25 @@ _STEP_PAIRS = 1 << 15
 
 
 def length_bands(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """Add each ``bucket`` of ``short`` lines that a line's ``length`` lets it be similar to.
+    """The lines whose ``length`` lets them be similar to ``short`` ones, with those ``bands``.
 
-    A short line is ``at_home`` in one bucket, and skips the lower ones, whose lines come to it.
-    Lengths are 32-bit, so there are under 100 buckets.
+    A short line has one band as its ``home``, and skips the lower ones, whose lines come to it.
+    Lengths are 32-bit, so there are under 100 bands.
     """
     length = F.col("length")
-    band = F.floor(F.log(_BAND_RATIO, length))
-    bands = lines.where("short").groupBy(band).agg(F.min(length), F.max(length)).collect()
-    fitting = [
-        F.when((length + 1 > min_similarity * least) & (min_similarity * length < most + 1), bucket)
-        for bucket, least, most in bands
-    ]
-    buckets = F.explode(F.array_compact(F.array(*fitting).cast("array<long>")))
-    at_home = F.col("short") & (F.col("bucket") == band)
-    needed = ~F.col("short") | (F.col("bucket") >= band)
-    return lines.withColumn("bucket", buckets).where(needed).withColumn("at_home", at_home)
+    home = F.when(F.col("short"), F.floor(F.log(_BAND_RATIO, length)))
+    spans = lines.where("short").groupBy(home).agg(F.min(length), F.max(length)).collect()
+    fits = {
+        band: (length >= math.floor(min_similarity * least)) & (min_similarity * length < most + 1)
+        for band, least, most in spans
+    }
+    lowest = F.coalesce("home", F.lit(0))
+    fitting = [F.when(fit & (lowest <= band), band) for band, fit in fits.items()]
+    return (
+        lines.where(reduce(or_, fits.values(), F.lit(False)))
+        .withColumn("home", home)
+        .withColumn("bands", F.array_compact(F.array(*fitting).cast("array<long>")))
+    )
 
 
 def similar_roots(

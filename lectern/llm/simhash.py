@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from lectern.llm.batches import counted_up, run_bounds
+from lectern.llm.batches import run_bounds
 from lectern.llm.hashing import mixed, random_words
 from lectern.llm.words import Words
 
@@ -26,11 +26,11 @@ MAX_LEVELS = 3
 MIN_WORDS_FOR_STRETCHES = 6
 
 _BLOCK_VALUES = 1 << (8 * BLOCK_BYTES)
-# A feature is a word's hash with its weight in the lowest bits.
+# A feature is a word's hash with its weight in the lowest bits. A voter has a stretch below these.
 _FEATURE_BITS = 29
 _MAX_WEIGHT = 15
-_STRETCH_BITS = 5
-_NO_STRETCH = 1 << _STRETCH_BITS
+_STRETCH_BITS = 6
+_NO_STRETCH = (1 << _STRETCH_BITS) - 1
 # So many votes of the greatest weight fit a byte, so one 64-bit addition counts for eight bits.
 _VOTES_PER_BYTE = 17
 _LOWEST_BITS = 0x0101010101010101
@@ -42,50 +42,62 @@ def fingerprints(words: Words, lines: np.ndarray, blocks: int) -> np.ndarray:
     Each distinct word of a line votes for the bits of its hash, with the weight of its length. A
     word that occurs in one stretch only has no vote in the two blocks that ignore this stretch.
     """
-    features, stretches, bounds = _distinct_features(words, lines, _stretches(lines, blocks // 2))
-    parts = -(-np.diff(bounds) // _VOTES_PER_BYTE)
-    part_starts = np.repeat(bounds[:-1], parts) + _VOTES_PER_BYTE * counted_up(parts)
-    hashes = [mixed(features ^ salt) for salt in random_words(-(-blocks // 4), seed=4)]
-    subtotals, halves = [], []
-    for stretch in range(-(-blocks // 2)):
-        weights = (features & _MAX_WEIGHT) * (stretches != stretch)
-        bits, lowest = hashes[stretch // 2], 4 * (stretch % 2)
-        subtotals += [
-            np.add.reduceat(((bits >> shift) & _LOWEST_BITS) * weights, part_starts)
-            for shift in range(lowest, lowest + 4)
-        ]
-        halves.append(np.add.reduceat(weights, bounds[:-1]).astype(np.uint32) // 2)
-    votes = np.column_stack(subtotals).view(np.uint8)
-    totals = np.add.reduceat(votes, np.cumsum(parts) - parts, dtype=np.uint32)
-    majority = totals.reshape(-1, len(halves), 32) > np.column_stack(halves)[:, :, None]
-    return np.packbits(majority).view(np.uint16).reshape(-1, 2 * len(halves))[:, :blocks]
-
-
-def _stretches(lines: np.ndarray, count: int) -> np.ndarray:
-    """For each word, which of its line's ``count`` even stretches it lies in."""
-    sizes = np.diff(run_bounds(lines))
-    line_sizes = np.repeat(sizes, sizes)
-    is_cut = (line_sizes >= MIN_WORDS_FOR_STRETCHES) & (count > 1)
-    return np.where(is_cut, counted_up(sizes) * count // line_sizes, _NO_STRETCH).astype(np.uint64)
-
-
-def _distinct_features(
-    words: Words, lines: np.ndarray, stretches: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features of each line once, the only stretch of each if any, and the lines' bounds."""
-    hashes = (words.hashes >> (64 - _FEATURE_BITS)) & ~np.uint64(_MAX_WEIGHT)
-    weights = np.minimum(words.lengths, _MAX_WEIGHT).astype(np.uint64)
-    features = (lines.astype(np.uint64) << _FEATURE_BITS) | hashes | weights
-    ordered = np.sort((features << _STRETCH_BITS) | (stretches & (_NO_STRETCH - 1)))
-    runs = run_bounds(ordered >> _STRETCH_BITS)
-    first, last = ordered[runs[:-1]], ordered[runs[1:] - 1]
-    # Sorting moves a word only within its line, so its place still tells if that has stretches.
-    in_one = (first == last) & (stretches[runs[:-1]] != _NO_STRETCH)
-    return (
-        (first >> _STRETCH_BITS) & ((1 << _FEATURE_BITS) - 1),
-        np.where(in_one, first & (_NO_STRETCH - 1), _NO_STRETCH).astype(np.uint8),
-        run_bounds(first >> (_STRETCH_BITS + _FEATURE_BITS)),
-    )
+    sizes, pairs = np.diff(run_bounds(lines)), -(-blocks // 2)
+    voters, parts = _in_parts(*_voters(words, sizes, blocks // 2))
+    features = (voters >> _STRETCH_BITS) & ((1 << _FEATURE_BITS) - 1)
+    weights = features.astype(np.uint8) & _MAX_WEIGHT
+    stretches = voters.astype(np.uint8) & _NO_STRETCH
+    votes, halves = np.empty((4 * pairs, parts.sum()), np.uint64), []
+    firsts, ones = np.cumsum(parts) - parts, np.empty_like(features)
+    for pair, salt in enumerate(np.repeat(random_words(pairs, seed=4), 2)[:pairs]):
+        if pair % 2 == 0:
+            bits = mixed(features ^ salt)
+        counted = weights * (stretches != pair)
+        halves.append(counted.sum(axis=0, dtype=np.uint8))
+        counted = counted.astype(np.uint64)
+        for row in votes[4 * pair : 4 * pair + 4]:
+            np.einsum("ij,ij->j", np.bitwise_and(bits, _LOWEST_BITS, out=ones), counted, out=row)
+            bits >>= 1
+    counter = np.min_scalar_type(_MAX_WEIGHT * sizes.max(initial=0))
+    votes = np.ascontiguousarray(votes.T).view(np.uint8).astype(counter)
+    totals = np.add.reduceat(votes.view(np.uint64), firsts).view(counter)
+    halves = np.add.reduceat(np.column_stack(halves), firsts, dtype=counter) // 2
+    majority = totals.reshape(-1, pairs, 32) > halves[:, :, None]
+    return np.packbits(majority).view(np.uint16).reshape(-1, 2 * pairs)[:, :blocks]
+
+
+def _voters(words: Words, sizes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features of each line once, each with its only stretch if any, and how many a line has.
+
+    The lines have ``sizes`` words, and those that have enough are cut into ``count`` stretches.
+    """
+    numbers = np.arange(len(sizes) + 1, dtype=np.uint64) << (_FEATURE_BITS + _STRETCH_BITS)
+    is_cut = (sizes >= MIN_WORDS_FOR_STRETCHES) & (count > 1)
+    stretches = np.where(is_cut[:, None], np.arange(count, dtype=np.uint64), _NO_STRETCH)
+    starts = -(-sizes[:, None] * np.arange(count + 1) // count)
+    voters = (words.hashes >> (64 - _FEATURE_BITS)) & ~np.uint64(_MAX_WEIGHT)
+    voters |= np.minimum(words.lengths, _MAX_WEIGHT).view(np.uint64)
+    voters <<= _STRETCH_BITS
+    voters |= np.repeat(numbers[:-1, None] | stretches, np.diff(starts).ravel())
+    voters.sort()
+    changes = voters[1:] ^ voters[:-1]
+    is_new = np.ones(len(voters), bool)
+    is_new[1:] = changes > _NO_STRETCH
+    repeats, voters = np.flatnonzero(~is_new) - 1, voters[is_new]
+    voters[(repeats - np.arange(len(repeats)))[changes[repeats] > 0]] |= _NO_STRETCH
+    return voters, np.diff(np.searchsorted(voters, numbers))
+
+
+def _in_parts(voters: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The voters in columns of one height, filled up with zeros, and how many columns a line has.
+
+    Adding up the rows of this table is much cheaper than adding up many short runs one by one.
+    """
+    parts = -(-sizes // _VOTES_PER_BYTE)
+    runs = np.column_stack([sizes, parts * _VOTES_PER_BYTE - sizes]).ravel()
+    table = np.zeros(runs.sum(), np.uint64)
+    table[np.repeat(np.tile([True, False], len(sizes)), runs)] = voters
+    return np.ascontiguousarray(table.reshape(-1, _VOTES_PER_BYTE).T), parts
 
 
 def sub_buckets(
@@ -100,7 +112,7 @@ def sub_buckets(
     blocks = prints.shape[1]
     paths, firsts = buckets // blocks**2, buckets % blocks
     for block, values in enumerate(prints.T):
-        high, low = np.divmod(values.astype(np.int64), FAN_OUT)
+        high, low = values // FAN_OUT, values & (FAN_OUT - 1)
         if level == 0:
             chosen, half, second, first = np.full(len(prints), block < blocks - 1), low, 0, block
         elif level == 1:
@@ -108,7 +120,7 @@ def sub_buckets(
         else:
             chosen, half, second, first = firsts < block, low, block, firsts
         numbers = ((paths * FAN_OUT + half) * blocks + second) * blocks + first
-        yield prints[chosen], numbers[chosen]
+        yield prints.compress(chosen, axis=0), numbers[chosen]
 
 
 def close_pairs(
@@ -144,15 +156,24 @@ def may_be_paired(
 def _by_two_blocks(
     prints: np.ndarray, buckets: np.ndarray, groups: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each second block, its rows sorted by a key of their group, first and second block."""
+    """For each second block, the rows that share a key of their group, first and second block.
+
+    They come sorted by that key. Nearly all rows are alone with theirs, and are left out.
+    """
     count, blocks = prints.shape
-    second_blocks, first_blocks = np.divmod(buckets % blocks**2, blocks)
+    second_blocks, first_blocks = np.divmod((buckets % blocks**2).astype(np.int16), blocks)
     prefixes = groups * _BLOCK_VALUES + prints[np.arange(count), first_blocks]
     prefixes = np.unique(prefixes, return_inverse=True)[1] * _BLOCK_VALUES
     row_bits, is_open = count.bit_length(), second_blocks == 0
+    numbered = prefixes << row_bits | np.arange(count)
     for second in range(1, blocks):
-        rows = np.flatnonzero((second_blocks == second) | (is_open & (first_blocks < second)))
-        ordered = np.sort((prefixes[rows] + prints[rows, second]) << row_bits | rows)
+        ordered = np.left_shift(prints[:, second], row_bits, dtype=np.int64)
+        ordered |= numbered
+        ordered = ordered[(second_blocks == second) | (is_open & (first_blocks < second))]
+        ordered.sort()
+        repeats = np.zeros(len(ordered) + 1, bool)
+        repeats[1:-1] = ordered[1:] ^ ordered[:-1] < 1 << row_bits
+        ordered = ordered[repeats[1:] | repeats[:-1]]
         yield second, ordered & ((1 << row_bits) - 1), ordered >> row_bits
 
 
@@ -163,7 +184,7 @@ def _close_within_keys(
     starts, distance = np.flatnonzero(keys[:-1] == keys[1:]), 1
     while len(starts):
         left, right = rows[starts], rows[starts + distance]
-        difference = prints[left] ^ prints[right]
+        difference = prints.take(left, axis=0) ^ prints.take(right, axis=0)
         is_first = (difference[:, :second] == 0).sum(axis=1) == 1
         is_close = np.bitwise_count(difference).sum(axis=1) <= max_bits
         if (chosen := is_first & is_close).any():

@@ -17,6 +17,7 @@ def tiled(
     load: Column,
     sizes: DataFrame | None = None,
     meets_all: Column | bool = True,
+    hubs_only: bool = False,
 ) -> DataFrame:
     """Deal out the rows of each ``bucket`` so that any two meet in a ``tile``, sorted by these.
 
@@ -27,7 +28,8 @@ def tiled(
 
     Two rows are sure to meet only if ``meets_all`` holds for either. Such rows go to the first few
     blocks, the hubs, and only hubs are paired with other blocks. A bucket always has one hub, so
-    with few such rows its tiles grow in line with its size rather than with its square.
+    with few such rows its tiles grow in line with its size rather than with its square. With
+    ``hubs_only`` every tile has a hub, and any other row is copied just once for each hub.
 
     A tile's rows are in the order of ``member``, so that :func:`united` picks the same roots in
     all tiles where it can, which leaves fewer steps to connect them.
@@ -39,8 +41,12 @@ def tiled(
     ).where(F.col("blocks") > 1)
     blocks, hubs = F.coalesce("blocks", F.lit(1)), F.coalesce("hubs", F.lit(1))
     own = F.pmod(F.xxhash64(member), F.when(meets_all, hubs).otherwise(blocks))
+    if hubs_only:
+        apart = ~meets_all & (blocks > hubs)
+        own = F.when(apart, hubs + F.pmod(F.xxhash64(member), blocks - hubs)).otherwise(own)
+    all_hubs = F.sequence(F.lit(0), hubs - 1)
     partners = F.when(own < hubs, F.sequence(F.lit(0), blocks - 1))
-    partners = partners.otherwise(F.array_append(F.sequence(F.lit(0), hubs - 1), own))
+    partners = partners.otherwise(all_hubs if hubs_only else F.array_append(all_hubs, own))
     other = F.col("other")
     tile = F.least(own, other) * blocks + F.greatest(own, other)
     return (

@@ -41,10 +41,13 @@ class Words:
 def _hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Takes in eight bytes of every word in each pass, and so needs few passes for most."""
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    hashes, unfinished = np.zeros(len(starts), np.uint64), np.arange(len(starts))
+
+    def leading(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return eights[starts] << (64 - 8 * np.minimum(lengths, 8)).view(np.uint64)
+
+    hashes, unfinished, done = mixed(leading(starts, lengths)), np.flatnonzero(lengths > 8), 8
     while len(unfinished):
-        surplus_bits = (64 - 8 * np.minimum(lengths, 8)).astype(np.uint64)
-        hashes[unfinished] = mixed(hashes[unfinished] ^ (eights[starts] << surplus_bits))
-        longer = np.flatnonzero(lengths > 8)
-        unfinished, starts, lengths = unfinished[longer], starts[longer] + 8, lengths[longer] - 8
+        left = lengths[unfinished] - done
+        hashes[unfinished] = mixed(hashes[unfinished] ^ leading(starts[unfinished] + done, left))
+        unfinished, done = unfinished[left > 8], done + 8
     return hashes

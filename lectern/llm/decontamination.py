@@ -7,6 +7,7 @@ from lectern.llm.documents import KEY, keyed, restored, with_findings
 from lectern.llm.phrase_index import build_index, search, terms_of, word_count, words_of
 from lectern.operators.joins import lookup_join
 from lectern.plans.lineage import checkpoint, computed_once, scratch_tables, settle
+from lectern.plans.sizes import Measured
 
 
 def benchmark_windows(benchmark: DataFrame, width: int = 10) -> DataFrame:
@@ -38,10 +39,12 @@ def benchmark_matches(
     stored ``index`` of the documents to use it for several benchmarks; otherwise one is built.
     """
     windows = checkpoint(benchmark_windows(benchmark, width))
+    paired = False
     with scratch_tables(docs.sparkSession) as store:
         if index is None:
-            index = store(build_index(docs, terms_of(windows)))
-        matches = settle(search(index, docs, windows, slop))
+            terms, paired = _terms_to_index(windows, slop)
+            index = store(build_index(docs, terms, paired))
+        matches = settle(search(index, docs, windows, slop, paired=paired))
     return lookup_join(matches, windows, ["words"]).select(*KEY, "doc_id", "item_id", "positions")
 
 
@@ -70,3 +73,13 @@ def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """The rows of ``docs`` without a match, unchanged. Null and empty texts are among them."""
     found = matches.select(*KEY, F.lit(True).alias("hit")).distinct()
     return restored(with_findings(keyed(docs), found).where(F.col("hit").isNull()), docs)
+
+
+def _terms_to_index(windows: DataFrame, slop: int) -> tuple[Measured, bool]:
+    """The terms by which to look up the windows, and whether these are pairs of adjacent words.
+
+    Pairs too many to broadcast would not narrow the index but double it, so words are used then.
+    """
+    if slop == 0 and (pairs := terms_of(windows, paired=True)).is_small:
+        return pairs, True
+    return terms_of(windows), False

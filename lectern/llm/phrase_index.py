@@ -28,43 +28,58 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(_WORD_IN_ANY_CASE)).cast("long")
 
 
-def terms_of(phrases: DataFrame) -> Measured:
-    """The distinct ``term`` of each of the phrases' ``words``."""
-    words = phrases.select(F.explode("words").alias("word"))
-    return measure(words.select(F.xxhash64("word").alias("term")).distinct())
+def terms_of(phrases: DataFrame, paired: bool = False) -> Measured:
+    """Each distinct ``term`` by which the phrases' ``words`` are looked up in an index."""
+    return measure(_phrase_terms(phrases.select("words"), paired).select("term").distinct())
 
 
-def build_index(docs: DataFrame, terms: Measured | None = None) -> DataFrame:
+def build_index(docs: DataFrame, terms: Measured | None = None, paired: bool = False) -> DataFrame:
     """The postings of the documents: each word's ``term``, document key and ``position`` from 0.
 
     A term is the hash of a word. Each partition holds the postings of its own documents in order
     of term, so the index takes no shuffle, a frequent word is spread over all partitions, and
     written as Parquet it can serve any number of searches. An index that is to serve only
-    phrases with the given ``terms`` may leave out the other words.
+    phrases with the given ``terms`` may leave out the other terms.
+
+    In a ``paired`` index each two adjacent words are a term too, at the position of the first.
+    Their list is far shorter than that of either word, but serves only searches without slop.
     """
-    words = keyed(docs).select(*KEY, F.posexplode(words_of(F.col("text"))))
-    postings = words.select(F.xxhash64("col").alias("term"), *KEY, F.col("pos").alias("position"))
+    words = _each_word(keyed(docs).select(*KEY, words_of(F.col("text")).alias("words")))
+    term = F.xxhash64("word")
+    if paired:
+        pair = F.when(F.col("next").isNotNull(), F.xxhash64("word", "next"))
+        term = F.explode(F.array(term, pair))
+    postings = words.select(term.alias("term"), *KEY, "position").where(F.col("term").isNotNull())
     if terms is not None:
         postings = narrowed_to(postings, terms, ["term"])
     return postings.sortWithinPartitions("term")
 
 
 def search(
-    index: DataFrame, docs: DataFrame, phrases: DataFrame, slop: int = 0, probes: int = 3
+    index: DataFrame,
+    docs: DataFrame,
+    phrases: DataFrame,
+    slop: int = 0,
+    probes: int = 3,
+    paired: bool = False,
 ) -> DataFrame:
     """Every match of the phrases' ``words``: document key, ``doc_id``, ``words``, ``positions``.
 
     A match has the phrase's words in order, with at most ``slop`` others between them in all;
     each word is taken as early as it can be. The posting lists of a phrase's ``probes`` rarest
-    words are shifted by their offsets and intersected. The few places left are then read in the
+    terms are shifted by their offsets and intersected. The few places left are then read in the
     documents, which is exact and spares moving the long lists of common words. So ``probes``
     changes only the cost. A repeated phrase or row matches once, and an empty phrase never.
+
+    Set ``paired`` if the index was built so. The matches are the same, from shorter lists.
     """
     if slop < 0 or not 1 <= probes <= 63:
         raise ValueError("slop must not be negative, and probes must be from 1 to 63.")
+    if paired and slop:
+        raise ValueError("Pairs of adjacent words cannot serve a search with slop.")
     distinct = phrases.select("words").where(F.size("words") > 0).distinct()
     numbered = measure(distinct.withColumn("phrase", F.monotonically_increasing_id()))
-    candidates = _intersect(index, _rarest_terms(index, numbered.rows, probes), slop)
+    candidates = _intersect(index, _rarest_terms(index, numbered.rows, probes, paired), slop)
     places = F.collect_list(F.struct("phrase", "start", "length")).alias("places")
 
     def passage(place: Column) -> Column:
@@ -86,17 +101,35 @@ def search(
     )
 
 
-def _rarest_terms(index: DataFrame, phrases: DataFrame, probes: int) -> Measured:
-    """For each ``phrase``, the ``term`` and ``offset`` of the words with the fewest postings."""
-    frequencies = narrowed_to(index, terms_of(phrases), ["term"]).groupBy("term").count()
-    words = phrases.select("phrase", F.posexplode("words").alias("offset", "word"))
-    terms = words.select("phrase", "offset", F.xxhash64("word").alias("term"))
+def _each_word(rows: DataFrame) -> DataFrame:
+    """In place of the rows' ``words``, each ``word`` with its ``position`` and the ``next`` one."""
+    following = F.slice("words", 2, F.size("words"))
+    adjacent = F.arrays_zip(F.col("words").alias("word"), following.alias("next"))
+    placed = rows.select("*", F.posexplode(adjacent).alias("position", "adjacent"))
+    return placed.select(*rows.drop("words").columns, "position", "adjacent.*")
+
+
+def _phrase_terms(phrases: DataFrame, paired: bool) -> DataFrame:
+    """The phrases once for each ``term`` to look up, with its ``offset`` and their ``length``."""
+    words = _each_word(phrases.withColumn("length", F.size("words")))
+    term = F.xxhash64("word")
+    if paired:
+        alone = F.col("length") == 1
+        words = words.where(alone | F.col("next").isNotNull())
+        term = F.when(alone, term).otherwise(F.xxhash64("word", "next"))
+    return words.withColumn("term", term).withColumnRenamed("position", "offset")
+
+
+def _rarest_terms(index: DataFrame, phrases: DataFrame, probes: int, paired: bool) -> Measured:
+    """For each ``phrase``, the ``term`` and ``offset`` of its terms with the fewest postings."""
+    frequencies = narrowed_to(index, terms_of(phrases, paired), ["term"]).groupBy("term").count()
+    terms = _phrase_terms(phrases, paired).select("phrase", "length", "offset", "term")
     ranked = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term")
     rarest = F.slice(F.sort_array(F.collect_list(ranked)), 1, probes)
     return measure(
         lookup_join(terms, frequencies, ["term"], "left")
-        .groupBy("phrase")
-        .agg(F.count("*").cast("int").alias("length"), rarest.alias("rarest"))
+        .groupBy("phrase", "length")
+        .agg(rarest.alias("rarest"))
         .where(F.col("rarest")[0]["count"] > 0)
         .select("phrase", "length", F.size("rarest").alias("lists"), F.posexplode("rarest"))
         .select("phrase", "length", "lists", F.col("pos").alias("list"), "col.offset", "col.term")

@@ -1,14 +1,19 @@
 """The inverted index against reading every document word by word."""
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
+import pytest
+
+from lectern.llm import phrase_index
 from lectern.llm.decontamination import benchmark_matches, contamination, drop_contaminated
 from lectern.llm.jobs import benchmark_decontamination
 from lectern.llm.phrase_index import build_index, search
+from lectern.plans.settings import settings
 from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose
-from tests.support import assert_rows, frame, table_rows
+from tests.support import NO_BROADCASTS, assert_rows, frame, table_rows
 
 
 def words_of(text):
@@ -67,6 +72,49 @@ def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path):
     assert_rows(near, [*exact, (1, [0, 2, 3, 5]), (4, [1, 3, 4, 5])])
 
 
+def test_words_of_an_item_in_another_order_hardly_reach_a_join(spark, monkeypatch):
+    words = prose("question", 200).split()
+    rows = [(n, " ".join(random.Random(n).sample(words, len(words)))) for n in range(100)]
+    rows += [(100, " ".join(words[50:61]))]
+    joined, join = [], phrase_index.lookup_join
+
+    def join_then_count_postings(*arguments):
+        result = join(*arguments)
+        if "position" in result.columns:
+            joined.append(result.count())
+        return result
+
+    monkeypatch.setattr(phrase_index, "lookup_join", join_then_count_postings)
+    benchmark = frame(spark, "item_id long, text string", [(1, " ".join(words))])
+    matches = benchmark_matches(documents(spark, rows), benchmark)
+    assert_rows(matches.selectExpr("doc_id", "positions[0]"), [(100, 0), (100, 1)])
+    assert max(joined) < len(rows) * len(words) / 20
+
+
+@pytest.mark.parametrize("options", [{}, NO_BROADCASTS], ids=["by pairs", "by words"])
+def test_short_items_are_found_at_the_edges_of_odd_rows(spark, options):
+    items = [(1, "fox"), (2, "red fox"), (2, "red fox"), (3, "fox fox"), (None, "ab c"), (4, None)]
+    rows = [(1, "fox"), (2, "Red fox"), (2, "Red fox"), (2, "fox red"), (None, "fox fox fox")]
+    rows += [(3, "a bc"), (4, "ab c red"), (5, "redfox"), (6, ""), (7, None), (None, None)]
+    docs = documents(spark, rows)
+    with settings(spark, options):
+        matches = benchmark_matches(docs, frame(spark, "item_id long, text string", items))
+        assert_rows(contamination(docs, matches), findings(rows, items))
+
+
+def test_slop_and_stored_indexes_look_up_single_words(spark):
+    docs = documents(spark, [(1, "red fox jumps"), (2, "red quick fox never jumps")])
+    benchmark = frame(spark, "item_id long, text string", [(1, "red fox jumps")])
+    near = benchmark_matches(docs, benchmark, slop=2)
+    assert_rows(near.select("doc_id", "positions"), [(1, [0, 1, 2]), (2, [0, 2, 4])])
+    exact = benchmark_matches(docs, benchmark, index=build_index(docs))
+    assert_rows(exact.select("doc_id", "positions"), [(1, [0, 1, 2])])
+
+    phrases = frame(spark, "words array<string>", [(["red", "fox"],)])
+    with pytest.raises(ValueError, match="slop"):
+        search(build_index(docs, paired=True), docs, phrases, slop=1, paired=True)
+
+
 def test_the_job_on_the_sample(spark, sample):
     rows = table_rows(sample, "documents", "doc_id", "text")
     expected = []

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.operators.joins import narrowed_to
+from lectern.operators.skew import hot_keys, is_among
 from lectern.plans.lineage import checkpoint, computed_once
 from lectern.plans.sizes import Measured, measure
 from lectern.sources.raw_files import CSV_DIALECT
@@ -43,6 +44,25 @@ def has_key() -> Column:
     return student & subject & year
 
 
+def _latest(reports: DataFrame) -> DataFrame:
+    """Of each key's reports, the one with the highest ``number``."""
+    latest = F.max(F.struct("number", "score", "grade")).alias("latest")
+    return reports.groupBy(*KEY).agg(latest).select(*KEY, "latest.*")
+
+
+def _in_key_ranges(reports: DataFrame) -> DataFrame:
+    """The reports with their keys as text, shuffled once to serve both grouping and sorting.
+
+    Spark combines no rows before such a shuffle, so a hot key sends only its latest report.
+    """
+    key = F.xxhash64(*KEY)
+    if hot := hot_keys(reports, key):
+        is_hot = is_among(key, hot)
+        reports = reports.where(~is_hot).unionByName(_latest(reports.where(is_hot)))
+    as_text = {part: F.col(part).cast(TEXT) for part in KEY}
+    return reports.repartitionByRange(*as_text.values()).withColumns(as_text)
+
+
 class CurrentResults:
     """The latest score and grade per student, subject and year, stored at ``<path>/current``.
 
@@ -67,19 +87,13 @@ class CurrentResults:
     def load(self, results: DataFrame) -> None:
         """Start the table afresh from the exam file, where the highest ``result_id`` wins."""
         self.rejected_results.publish(results.where(~has_key()))
-        number = F.col("result_id").try_cast(LONG)
-        latest = (
-            results.where(has_key())
-            .groupBy(*KEY)
-            .agg(F.max(F.struct(number, "score", "grade")).alias("latest"))
-            .select(
-                *[F.col(part).cast(TEXT) for part in KEY],
-                F.lit(None).cast(LONG).alias("file_id"),
-                F.lit(None).cast(INT).alias("line_no"),
-                "latest.score",
-                "latest.grade",
-                F.lit("kept").alias("status"),
-            )
+        number = F.col("result_id").try_cast(LONG).alias("number")
+        reports = results.where(has_key()).select(*KEY, number, "score", "grade")
+        latest = _latest(_in_key_ranges(reports)).select(
+            *FIELDS,
+            F.lit(None).cast(LONG).alias("file_id"),
+            F.lit(None).cast(INT).alias("line_no"),
+            F.lit("kept").alias("status"),
         )
         self._current.replace(latest)
 

@@ -1,6 +1,7 @@
 """Exam jobs: parameters, SQL names, stored tables, and the cases that SQL does not cover."""
 
 import logging
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,9 +14,10 @@ from lectern.plans.settings import settings
 from lectern.plans.sizes import measure
 from lectern.sources import filesystem
 from lectern.sources.inputs import read_like_csv, read_table
-from lectern.sources.stored import SnapshotTable, TableSet
+from lectern.sources.stored import SnapshotTable, TableSet, Versions
 from tests.odd_tables import EXAM_RESULTS
 from tests.support import (
+    LIKE_A_CLUSTER,
     NO_COALESCING,
     assert_matches_sql,
     assert_rows,
@@ -165,6 +167,41 @@ def test_a_small_upload_reads_and_writes_little_of_a_large_table(spark, tmp_path
     assert sorted(each.min <= "777" <= each.max for each in ranges) == [False] * 7 + [True]
 
 
+def test_loading_shuffles_the_results_once(spark, odd, tmp_path, monkeypatch):
+    plans, write = {}, Versions.write
+
+    def explain_then_write(versions, rows, label, *options):
+        plans[label] = plan_text(rows, "simple")
+        return write(versions, rows, label, *options)
+
+    monkeypatch.setattr(Versions, "write", explain_then_write)
+    jobs.exam_upload_merge(spark, odd, str(tmp_path))
+    assert re.findall(r"Exchange (\w+)", plans["compacted"]) == ["rangepartitioning"]
+
+
+def test_a_hot_key_is_loaded_as_one_row_beside_odd_ones(spark, tmp_path, monkeypatch):
+    hot = [(str(n), "7", "Art", "2007", str(n), "C") for n in range(5000)]
+    rows = [("1", "10", "Art", "2007", "50", "C")] * 2 + [("1", "10", "Art", "2007", "60", None)]
+    rows += [(None, "9", "Art", "2007", "99", "A"), ("2", "9", "Art", "2007", None, None)]
+    rows += [("x", "09", "Art", "2007", "1", "F"), ("3", None, "Art", "2007", "50", "C")]
+    names = ("result_id", "student_id", "subject", "year", "score", "grade")
+    results = frame(spark, ", ".join(f"{name} string" for name in names), hot + rows)
+    shuffled, by_range = [], type(results).repartitionByRange
+
+    def count_then_shuffle(reports, *keys):
+        shuffled.append(reports.where("student_id = '7'").count())
+        return by_range(reports, *keys)
+
+    monkeypatch.setattr(type(results), "repartitionByRange", count_then_shuffle)
+    current = CurrentResults(spark, str(tmp_path))
+    with settings(spark, LIKE_A_CLUSTER):
+        current.load(results)
+    assert shuffled == [1]
+    latest = [("7", "4999", "C"), ("10", "60", None), ("9", None, None), ("09", "1", "F")]
+    assert_rows(current.read().select("student_id", "score", "grade"), latest)
+    assert_rows(current.rejected_results.read(), rows[-1:])
+
+
 def test_a_merge_stopped_before_its_commit_changes_nothing(spark, odd, tmp_path, monkeypatch):
     touch = filesystem.touch
 

personal_data_scan: regroup only the words of shared entities

Symptom: The job shuffled more than its input: 123 MB written and read for 0.10 GB of documents.
Evidence: Every word of every text with an entity was shuffled to be summed per entity (15 MB) and again to find its text (15 MB), even where the entity has only one text.
Fix: Each text is marked once with its groups of entities and whether other texts share them. Only shared groups are summed and joined back, since the others already know their count and their text. Every entity is still weighed with every term.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 602 -> 578 s, shuffle 0.45 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 52 -> 50 MB; at 6 GB of input CPU 3923 -> 3713 s, shuffle 5.31 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 24.11 -> 24.11 GB, longest task 48 -> 43 s, peak JVM execution memory of a task 659 -> 101 MB; with hot keys, at 0.6 GB of input CPU 371 -> 320 s, shuffle 0.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -38,13 +38,8 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.9, *, smoothing: float =
     null ones included, and other columns are left out.
     """
     rows = keyed(docs).select("variant", "doc_id", "text")
-    holders = _holders(rows)
-    risks, members = _risks(rows, holders, max_disclosure, smoothing)
-    revealing = (
-        lookup_join(_group_terms(holders, members), risks, ["group", "term"])
-        .groupBy("variant")
-        .agg(F.collect_set("term").alias("revealing"))
-    )
+    holders, _ = _with_groups(_holders(rows))
+    revealing = _revealing(holders, _risks(rows, holders, max_disclosure, smoothing))
     spans = lookup_join(holders, revealing, ["variant"], "left").select(
         "variant", _spans(F.col("text"), F.col("mentions"), F.col("revealing")).alias("spans")
     )
@@ -70,7 +65,8 @@ def disclosures(docs: DataFrame, max_disclosure: float = 0.9, *, smoothing: floa
     likely as anywhere. That lowers the rarest terms most, rare names among them.
     """
     rows = keyed(docs).select("variant", "text")
-    risks, members = _risks(rows, _holders(rows), max_disclosure, smoothing)
+    holders, members = _with_groups(_holders(rows))
+    risks = _risks(rows, holders, max_disclosure, smoothing).drop("shared")
     return lookup_join(risks, members, ["group"]).select("entity", "term", "disclosure")
 
 
@@ -98,15 +94,35 @@ def _entities(holders: DataFrame) -> DataFrame:
     return holders.select("variant", "copies", entity)
 
 
-def _group_terms(holders: DataFrame, members: DataFrame) -> DataFrame:
-    """For each text, every ``term`` in it with every ``group`` of entities that it mentions."""
+def _with_groups(holders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The holders with the ``groups`` that they mention, and each ``entity``'s ``group``.
+
+    Entities that occur in just the same texts have the same statistics and form a group. A list
+    of a thousand addresses therefore meets each of its words once, and not a thousand times.
+    A group is either ``shared`` by several texts, or has the ``variant`` of its only one as name.
+    """
+    members = checkpoint(
+        _entities(holders)
+        .groupBy("entity")
+        .agg(
+            F.bit_xor("variant").alias("group"),
+            F.sum("copies").alias("with_entity"),
+            (F.count("*") > 1).alias("shared"),
+        )
+    )
     groups = (
         lookup_join(_entities(holders), members, ["entity"])
         .groupBy("variant")
-        .agg(F.collect_set(F.struct("group", "with_entity")).alias("groups"))
+        .agg(F.collect_set(F.struct("group", "with_entity", "shared")).alias("groups"))
     )
+    return settle(lookup_join(holders, groups, ["variant"])), members
+
+
+def _group_terms(holders: DataFrame, shared: bool) -> DataFrame:
+    """For each text, every ``term`` in it with every ``group`` that it shares, or has alone."""
     return (
-        lookup_join(holders.drop("mentions"), groups, ["variant"])
+        holders.withColumn("groups", F.filter("groups", lambda group: group["shared"] == shared))
+        .where(F.size("groups") > 0)
         .select("variant", "copies", "groups", F.explode(_terms(F.col("text"))).alias("term"))
         .select("variant", "copies", "term", F.inline("groups"))
     )
@@ -114,23 +130,19 @@ def _group_terms(holders: DataFrame, members: DataFrame) -> DataFrame:
 
 def _risks(
     rows: DataFrame, holders: DataFrame, max_disclosure: float, smoothing: float
-) -> tuple[DataFrame, DataFrame]:
-    """Each ``group`` and ``term`` of too high a ``disclosure``, and each ``entity``'s group.
+) -> DataFrame:
+    """Each ``group``, ``shared`` or not, and ``term`` of too high a ``disclosure``.
 
-    Entities that occur in just the same texts have the same statistics and form a group. A list
-    of a thousand addresses therefore meets each of its words once, and not a thousand times.
+    A group of one text meets each of its terms once per copy, so its pairs need no summing up.
     """
     if smoothing < 0:
         raise ValueError(f"smoothing must not be negative, but is {smoothing}.")
-    members = checkpoint(
-        _entities(holders)
-        .groupBy("entity")
-        .agg(F.bit_xor("variant").alias("group"), F.sum("copies").alias("with_entity"))
-    )
+    pair = ["group", "with_entity", "shared", "term"]
     pairs = settle(
-        _group_terms(holders, members)
-        .groupBy("group", "with_entity", "term")
+        _group_terms(holders, shared=True)
+        .groupBy(*pair)
         .agg(F.sum("copies").alias("with_both"))
+        .union(_group_terms(holders, shared=False).select(*pair, "copies"))
     )
     uses = rows.select(F.explode(_terms(F.col("text"))).alias("term"))
     uses = narrowed_to(uses, measure(pairs.select("term").distinct()), ["term"])
@@ -140,10 +152,22 @@ def _risks(
     disclosure = 1 - F.try_divide(F.log(beside_term), F.log(anywhere))
     risks = (
         lookup_join(pairs, frequencies, ["term"])
-        .select("group", "term", disclosure.alias("disclosure"))
+        .select("group", "shared", "term", disclosure.alias("disclosure"))
         .where(F.col("disclosure") > max_disclosure)
     )
-    return settle(risks), members
+    return settle(risks)
+
+
+def _revealing(holders: DataFrame, risks: DataFrame) -> DataFrame:
+    """Each ``variant``'s ``revealing`` terms. Only those of shared groups must be looked for."""
+    own = risks.where(~F.col("shared")).select(F.col("group").alias("variant"), "term")
+    terms = _group_terms(holders, shared=True).select("variant", "group", "term")
+    found = lookup_join(terms, risks.where("shared").select("group", "term"), ["group", "term"])
+    return (
+        own.union(found.select("variant", "term"))
+        .groupBy("variant")
+        .agg(F.collect_set("term").alias("revealing"))
+    )
 
 
 def _span(start: Column, end: Column, kind: Column, replacement: Column) -> Column:

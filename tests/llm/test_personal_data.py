@@ -8,10 +8,14 @@ import math
 import random
 import re
 
+import pytest
+
+from lectern.llm import personal_data
 from lectern.llm.jobs import personal_data_scan
 from lectern.llm.personal_data import disclosures, sanitise
+from lectern.plans.settings import settings
 from tests.llm.corpora import ODD_ROWS, documents
-from tests.support import assert_rows, table_rows, tuples
+from tests.support import NO_BROADCASTS, assert_rows, table_rows, tuples
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -105,6 +109,32 @@ def test_a_long_list_of_addresses_is_masked_whole(spark):
     assert tuples(found.select("text")) == [("[EMAIL]".join(gaps),)]
 
 
+@pytest.fixture
+def lookups(monkeypatch):
+    """Lists the rows, the lookup table and the keys of every join."""
+    seen, join = [], personal_data.lookup_join
+
+    def note_then_join(rows, lookup, keys, *options):
+        seen.append((rows, lookup, keys))
+        return join(rows, lookup, keys, *options)
+
+    monkeypatch.setattr(personal_data, "lookup_join", note_then_join)
+    return seen
+
+
+def test_only_texts_that_share_an_entity_are_searched_for_its_terms(spark, lookups):
+    rows = [(41, "Write to Yxwald at bo@example.org")] * 2 + [(41, "Vrimm at cy@example.org")]
+    rows += [(None, "Zörblat at ann@example.org, Plugh at di@example.org"), (None, None), (42, "")]
+    expected = [(41, "Write to [TERM] at [EMAIL]")] * 2 + [(41, "[TERM] at [EMAIL]")]
+    expected += [(None, "[TERM] at [EMAIL], [TERM] at [EMAIL]"), (None, None), (42, "")]
+    expected += [(1, "Write to [TERM] at [EMAIL] in mar*"), (2, "[TERM], mar*: [EMAIL]")]
+    with settings(spark, NO_BROADCASTS):
+        found = sanitise(documents(spark, [*CLINIC[:2], *CLINIC[4:], *rows]))
+        assert_rows(found.select("doc_id", "text"), [*CLINIC[4:], *expected])
+    (searched,) = [terms for terms, _, keys in lookups if keys == ["group", "term"]]
+    assert searched.select("variant", "group").distinct().count() == 3
+
+
 def test_the_job_on_the_sample(spark, sample):
     found = {row[0]: row[1:] for row in tuples(personal_data_scan(spark, sample))}
     rows = table_rows(sample, "documents", "doc_id", "text")

personal_data_scan: keep common and single terms out of the count join

Symptom: The job still wrote and read 91 MB of shuffle for 0.10 GB of documents.
Evidence: Joining entity-term pairs to term counts shuffled all of both (14 and 16 MB), though most pairs have a common term and most terms occur once.
Fix: The counts of at most 5,000 commonest terms are broadcast, if they measure small, and terms used once get no entry. Only the rest is shuffled. Hot keys are sought in the stored pairs, since seeking them behind the broadcast raised task memory.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 602 -> 578 s, shuffle 0.45 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 52 -> 50 MB; at 6 GB of input CPU 3923 -> 3713 s, shuffle 5.31 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 24.11 -> 24.11 GB, longest task 48 -> 43 s, peak JVM execution memory of a task 659 -> 101 MB; with hot keys, at 0.6 GB of input CPU 371 -> 320 s, shuffle 0.10 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -19,6 +19,7 @@ SPAN_KINDS = [*KINDS, TERM]
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _STEM_LENGTH = 3
+_COMMON_TERMS = 5000
 
 
 def sanitise(docs: DataFrame, max_disclosure: float = 0.9, *, smoothing: float = 0) -> DataFrame:
@@ -146,12 +147,12 @@ def _risks(
     )
     uses = rows.select(F.explode(_terms(F.col("text"))).alias("term"))
     uses = narrowed_to(uses, measure(pairs.select("term").distinct()), ["term"])
-    frequencies = measure(uses.groupBy("term").agg(F.count("*").alias("with_term")), settle)
-    anywhere = F.col("with_entity") / F.lit(rows.count())
+    n_rows = rows.count()
+    anywhere = F.col("with_entity") / F.lit(n_rows)
     beside_term = (F.col("with_both") + smoothing * anywhere) / (F.col("with_term") + smoothing)
     disclosure = 1 - F.try_divide(F.log(beside_term), F.log(anywhere))
     risks = (
-        lookup_join(pairs, frequencies, ["term"])
+        _with_frequencies(pairs, uses, n_rows)
         .select("group", "shared", "term", disclosure.alias("disclosure"))
         .where(F.col("disclosure") > max_disclosure)
     )
@@ -170,6 +171,29 @@ def _revealing(holders: DataFrame, risks: DataFrame) -> DataFrame:
     )
 
 
+def _with_frequencies(pairs: DataFrame, uses: DataFrame, n_rows: int) -> DataFrame:
+    """The pairs with the number of ``uses`` of their term, as ``with_term``.
+
+    Neither end of the vocabulary is shuffled for this. A term that is used once needs no entry,
+    and a fixed number of the commonest, which most pairs have, is broadcast.
+    """
+    counts = uses.groupBy("term").agg(F.count("*").alias("with_term"))
+    repeated = measure(counts.where(F.col("with_term") > 1), settle)
+
+    def looked_up(some: DataFrame) -> DataFrame:
+        return lookup_join(some, repeated, ["term"], "left", probe=pairs).fillna(1, "with_term")
+
+    if repeated.is_small:
+        return looked_up(pairs)
+    # The terms that are in a given share of the rows do not grow in number with the corpus.
+    frequent = repeated.rows.where(F.col("with_term") > n_rows / _COMMON_TERMS)
+    common = measure(frequent.sort(F.desc("with_term"), "term").limit(_COMMON_TERMS))
+    if not common.is_small:
+        return looked_up(pairs)
+    others = pairs.join(common.hinted(), "term", "left_anti")
+    return lookup_join(pairs, common, ["term"]).unionByName(looked_up(others))
+
+
 def _span(start: Column, end: Column, kind: Column, replacement: Column) -> Column:
     order = F.array_position(F.lit(SPAN_KINDS), kind)
     fields = {"start": start, "order": order, "end": end, "kind": kind, "replacement": replacement}

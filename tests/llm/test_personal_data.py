@@ -7,6 +7,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -14,7 +15,7 @@ from lectern.llm import personal_data
 from lectern.llm.jobs import personal_data_scan
 from lectern.llm.personal_data import disclosures, sanitise
 from lectern.plans.settings import settings
-from tests.llm.corpora import ODD_ROWS, documents
+from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import NO_BROADCASTS, assert_rows, table_rows, tuples
 
 PATTERNS = {
@@ -135,6 +136,26 @@ def test_only_texts_that_share_an_entity_are_searched_for_its_terms(spark, looku
     assert searched.select("variant", "group").distinct().count() == 3
 
 
+def test_common_and_single_terms_are_not_shuffled_for_their_frequency(spark, lookups):
+    greeting, filler = prose("greeting", 20), prose("filler", 6000)
+    rows = [(n, f"{greeting} name{n}@example.org") for n in range(10)]
+    rows += [(10, f"{filler} name10@example.org"), (11, filler), (11, filler), (None, None)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        found = disclosures(documents(spark, rows), -1).where("term NOT LIKE '%*'")
+        texts = [set(re.findall(r"\w+", text or "")) for _, text in rows]
+        uses = Counter(word for words in texts for word in words)
+        expected = [
+            (f"email:name{n}@example.org", word, 1 - math.log(uses[word], len(rows)))
+            for n in range(11)
+            for word in texts[n]
+        ]
+        assert_rows(found, expected)
+        by_term = [(pairs, lookup) for pairs, lookup, keys in lookups if keys == ["term"]]
+        ((pairs, counts),) = [(pairs, lookup) for pairs, lookup in by_term if not lookup.is_small]
+    assert pairs.where(pairs.term.isin(greeting.split())).isEmpty()
+    assert counts.rows.where("with_term = 1").isEmpty()
+
+
 def test_the_job_on_the_sample(spark, sample):
     found = {row[0]: row[1:] for row in tuples(personal_data_scan(spark, sample))}
     rows = table_rows(sample, "documents", "doc_id", "text")

@@ -115,9 +115,9 @@ def lookups(monkeypatch):
     """Lists the rows, the lookup table and the keys of every join."""
     seen, join = [], personal_data.lookup_join
 
-    def note_then_join(rows, lookup, keys, *options):
+    def note_then_join(rows, lookup, keys, *options, **named):
         seen.append((rows, lookup, keys))
-        return join(rows, lookup, keys, *options)
+        return join(rows, lookup, keys, *options, **named)
 
     monkeypatch.setattr(personal_data, "lookup_join", note_then_join)
     return seen
